@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyarrow import fs
+
+from watchloom.storage.files import open_in_task
 
 EMBEDDING_SIZE = 1408
 
@@ -40,7 +41,7 @@ class ServiceModel:
 
     Attributes:
         service: takes a file's bytes and the segments, and returns their vectors or raises ``ServiceBusyError``.
-        locate: turns an object's uri into one that ``pyarrow.fs`` can open.
+        locate: turns an object's uri into the location of its file.
         attempts: after this many refusals the task fails, so that a busy service never marks a file as failed.
         first_wait: the longest wait after the first refusal, in seconds. It doubles each time.
     """
@@ -61,7 +62,7 @@ class ServiceModel:
         return self.service(content, segments)
 
     def _read(self, uri: str) -> bytes:
-        system, path = fs.FileSystem.from_uri(self.locate(uri))
+        system, path = open_in_task(self.locate(uri))
         try:
             with system.open_input_file(path) as file:
                 return file.read()

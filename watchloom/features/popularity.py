@@ -19,6 +19,7 @@ from watchloom.storage.warehouse import Warehouse
 
 WEEK = 7
 QUARTER = 90
+WINDOWS = (WEEK, QUARTER)
 GLOBAL_SCORE = "global_popularity_score"
 LOCAL_SCORE = "local_popularity_score"
 
@@ -41,14 +42,14 @@ def local_table(warehouse: Warehouse, days: int) -> Table:
 
 def build_global(pairs: DataFrame, as_of: datetime, days: int, shifted: bool = False) -> DataFrame:
     """Score the videos watched in the window. ``shifted`` returns the shifted z-scores instead of the plain ones."""
-    scored = score_videos(watched_since(pairs, as_of, days))
+    scored = score_videos(video_rates(watched_since(pairs, as_of, days)))
     return scored.select("video_id", *(_SHIFTED_Z_SCORES if shifted else _Z_SCORES), F.col("score").alias(GLOBAL_SCORE))
 
 
 def build_local(pairs: DataFrame, facts: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Score the videos watched in the window within each region. Unknown viewers form the null region."""
     regional = lookup(watched_since(pairs, as_of, days), user_facts.regions(facts), "user_id")
-    scored = score_videos(regional, within="region", flat_stddev=_FLAT_REGION_STDDEV)
+    scored = score_videos(video_rates(regional, within="region"), within="region", flat_stddev=_FLAT_REGION_STDDEV)
     return scored.select("video_id", "region", *_Z_SCORES, F.col("score").alias(LOCAL_SCORE))
 
 
@@ -69,12 +70,16 @@ def watched_since(pairs: DataFrame, as_of: datetime, days: int) -> DataFrame:
     return pairs.where(F.col("last_watched_timestamp") >= timestamp(as_of - timedelta(days=days)))
 
 
-def score_videos(pairs: DataFrame, within: str | None = None, flat_stddev: float | None = None) -> DataFrame:
-    """Plain and shifted z-scores and the ``score`` of each video in some relation rows; see ``standardize``."""
+def video_rates(pairs: DataFrame, within: str | None = None) -> DataFrame:
+    """The like and watch rate of each video in some relation rows, optionally per value of a further column."""
     outcomes = relation.measures()
-    rates = pairs.groupBy("video_id", *([within] if within else [])).agg(
+    return pairs.groupBy("video_id", *([within] if within else [])).agg(
         F.avg(outcomes["like"]).alias("like_rate"), F.avg(outcomes["watch_percentage"]).alias("watch_rate")
     )
+
+
+def score_videos(rates: DataFrame, within: str | None = None, flat_stddev: float | None = None) -> DataFrame:
+    """Add plain and shifted z-scores and the ``score`` to ``video_rates``; see ``standardize``."""
     like_z, watch_z = map(F.col, _Z_SCORES)
     lower = strict_least(like_z, watch_z)
     like, watch = like_z - lower + 1, watch_z - lower + 1

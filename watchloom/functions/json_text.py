@@ -2,17 +2,18 @@
 
 Spark's JSON functions alone are too forgiving for ids. They ignore whatever follows the first value, rewrite
 numbers (``1.50`` becomes ``1.5``) and hand back nested objects as if they were strings. These expressions close
-those gaps and still parse nearly every row just once. An object that repeats a member name counts as malformed.
+those gaps and still parse nearly every row just once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = -7046029254386353131
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_END_MARK = "watchloom_end_of_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-# Parser output that may stand for a nested value or a rewritten number.
-_AMBIGUOUS = r"\A(?:[\[{]|-?(?:[0-9][0-9.E+-]*+|Infinity)\z)"
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 # In well-formed JSON: all text up to the next member with a scalar value (1), then that value,
 # either as the inside of a string (2) or bare (3).
@@ -20,37 +21,33 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NEXT_SCALAR = rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?=\s*+[\[{{n]))*+:\s*+)(?:"({_STRING_BODY})"|([^\s,}}]++))'
 
 
-def parse(text: Column) -> Column:
-    """Parse text for ``is_object`` and ``member`` to read.
+def parse(text: Column, names: Sequence[str]) -> Column:
+    """Parse text for ``members`` to read.
 
     It is parsed as the start of a list, followed by an end mark that comes second only if nothing trails it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-
-
-def is_object(parsed: Column, text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object. Never null."""
-    return F.coalesce(_is_one_value(parsed) & text.rlike(r"\A\s*\{"), F.lit(False))
-
-
-def member(parsed: Column, name: str) -> Column:
-    """A top-level member as the parser renders it, for ``as_scalar`` or ``as_number`` to check."""
-    return F.when(_is_one_value(parsed), F.try_variant_get(parsed, f"$[0].{name}", "string"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    fields = ", ".join(f"`{name}` string" for name in (*names, _END_MARK))
+    return F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STRICT)
 
 
-def as_scalar(value: Column, text: Column, name: str) -> Column:
-    """A ``member`` as text: a string unescaped, a number or boolean as written, anything else null."""
-    return F.when(value.rlike(_AMBIGUOUS), _as_written(text, name)).otherwise(value)
+def members(parsed: Column) -> Column:
+    """The named members as the parser renders them; null unless the text is exactly one well-formed object."""
+    items = parsed["items"]
+    return F.when(parsed["fault"].isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
 
-def as_number(value: Column) -> Column:
-    """A ``member`` that is a finite JSON number, or a string holding exactly one; otherwise null."""
-    number = value.try_cast("double")
-    return F.when(value.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+def as_scalar(member: Column, text: Column, name: str) -> Column:
+    """One of ``members`` as text: a string unescaped, a number or boolean as written, anything else null."""
+    may_be_nested = F.substring(member, 1, 1).isin("{", "[")
+    may_be_rewritten = member.isin("0", '"Infinity"', '"-Infinity"') | (member.contains(".") & member.rlike(_NUMBER))
+    return F.when(may_be_nested | may_be_rewritten, _as_written(text, name)).otherwise(member)
 
 
-def _is_one_value(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "long") == _END_MARK
+def as_number(member: Column) -> Column:
+    """One of ``members`` if it is a finite JSON number, or a string holding exactly one; otherwise null."""
+    number = member.try_cast("double")
+    return F.when((F.abs(number) < float("inf")) & member.rlike(_NUMBER), number)
 
 
 def _as_written(text: Column, name: str) -> Column:

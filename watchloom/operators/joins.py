@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salting.deal(rows).join(salting.repeat(table), salting.join_keys, how).drop(Salting.COLUMN)
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same stored rows in one table after another, as in an iterative algorithm.
+
+    The rows are salted, shuffled and sorted once and then cached, so each join moves only the table. If an
+    executor is lost, its share is rebuilt from the stored rows.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(table, key)
+        return
+    salting = Salting(rows, [key])
+    dealt = salting.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *salting.join_keys)
+    placed = dealt.sortWithinPartitions(*salting.join_keys).persist()
+    try:
+        yield lambda table: placed.join(salting.repeat(table), salting.join_keys).drop(Salting.COLUMN)
+    finally:
+        placed.unpersist()
+
+
 class Salting:
     """Counts the keys of a join's large side, and cuts each hot one (null included) into as many pieces as it needs.
 

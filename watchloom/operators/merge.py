@@ -3,7 +3,7 @@
 Assignments are written with ``old`` and ``new``. As in SQL, all of them see the row as it was before the merge.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
@@ -48,6 +48,16 @@ def largest(*names: str) -> dict[str, Column]:
     return {name: F.greatest(old(name), new(name)) for name in names}
 
 
+def smallest(*names: str) -> dict[str, Column]:
+    """Assignments for earliest times. Nulls are skipped."""
+    return {name: F.least(old(name), new(name)) for name in names}
+
+
+def ordering(side: Callable[[str], Column], names: Iterable[str]) -> Column:
+    """Columns of the ``old`` or ``new`` row as one value that compares column by column, with null smallest."""
+    return F.struct(*map(side, names))
+
+
 def replaced_if(condition: Column, names: Iterable[str]) -> dict[str, Column]:
     """Assignments that take the batch row whole where a condition holds, and else keep the stored row whole."""
     return {name: F.when(condition, new(name)).otherwise(old(name)) for name in names}
@@ -64,37 +74,22 @@ def merge(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignme
     A matched row gets the values of ``on_match``, and the batch's values in all other columns. Other batch rows
     are inserted and other stored rows stay.
     """
-    return _join_and_assign(stored, batch, key, on_match or {}, "full_outer")
-
-
-def changed_rows(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignments) -> DataFrame:
-    """Only those rows of ``merge`` that are updated or inserted.
-
-    The stored rows are narrowed to the batch's keys first, so a small batch never causes them to be shuffled.
-    """
-    matched = stored.alias("old").join(batch.alias("new"), key.matches(), "left_semi")
-    return _join_and_assign(matched, batch, key, on_match, "right_outer")
-
+    on_match = on_match or {}
 
-def apply_patches(base: DataFrame, patches: Sequence[DataFrame], key: MergeKey) -> DataFrame:
-    """The rows of a table and its patches, oldest first, except those whose key recurs in a later patch."""
-    if not patches:
-        return base
-    layers = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate([base, *patches])]
-    superseded = key.matches() & (old("_layer") < new("_layer"))
-    current = union_all(layers).alias("old").join(union_all(layers[1:]).alias("new"), superseded, "left_anti")
-    return current.drop("_layer")
-
-
-def _join_and_assign(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignments, how: str) -> DataFrame:
     def side(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.withColumn("_present", F.lit(True)).alias(alias)
+        return rows.selectExpr("*", "true AS _present").alias(alias)
+
+    def merged(name: str) -> str:
+        incoming = f"if(old._present, _matched_{name}, new.{name})" if name in on_match else f"new.{name}"
+        return f"if(new._present, {incoming}, old.{name}) AS {name}"
 
-    untouched, inserted = new("_present").isNull(), old("_present").isNull()
+    joined = side(stored, "old").join(side(batch, "new"), key.matches(), "full_outer")
+    assigned = joined.withColumns({f"_matched_{name}": value for name, value in on_match.items()})
+    return assigned.selectExpr(*map(merged, stored.columns))
 
-    def merged(name: str) -> Column:
-        incoming = new(name)
-        return F.when(untouched, old(name)).when(inserted, incoming).otherwise(on_match.get(name, incoming))
 
-    joined = side(stored, "old").join(side(batch, "new"), key.matches(), how)
-    return joined.select(*(merged(name).alias(name) for name in stored.columns))
+def last_per_key(parts: Sequence[DataFrame], key: MergeKey) -> DataFrame:
+    """The rows of all parts, except those whose key recurs in a later part."""
+    rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    superseded = key.matches() & (old("_part") < new("_part"))
+    return rows.alias("old").join(rows.where("_part > 0").alias("new"), superseded, "left_anti").drop("_part")

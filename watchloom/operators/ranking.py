@@ -66,6 +66,7 @@ def first_unseen(readers: DataFrame, lists: DataFrame, seen: DataFrame, limit: i
     Returns:
         ``reader``, ``list_position`` and the columns of ``lists``.
     """
+    lists = materialize(lists)
     seen_in_list = lookup(seen, readers, "reader", "inner")
     seen_ranks = lookup(seen_in_list, lists.select("list", "item", "rank"), ["list", "item"], "inner")
     seen_ranks = materialize(seen_ranks.select("reader", "rank"))

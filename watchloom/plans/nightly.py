@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.features import event_counts, popularity, relation, user_facts
+from watchloom.features.popularity import WINDOWS
 from watchloom.operators.merge import union_all
 from watchloom.session import run_together
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS
 from watchloom.storage.tables import Table
 from watchloom.storage.warehouse import Warehouse
 
-_WINDOWS = (popularity.WEEK, popularity.QUARTER)
-
 
 def run(warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
     """Refresh all seven tables and return a report with one row per table.
@@ -30,14 +29,14 @@ def run(warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
         )
         run_together(
             spark,
-            *(partial(popularity.refresh_global, warehouse, as_of, days) for days in _WINDOWS),
-            *(partial(popularity.refresh_local, warehouse, as_of, days) for days in _WINDOWS),
+            *(partial(popularity.refresh_global, warehouse, as_of, days) for days in WINDOWS),
+            *(partial(popularity.refresh_local, warehouse, as_of, days) for days in WINDOWS),
         )
     return union_all(
         [
             *(_measure(feature.table(warehouse)) for feature in (relation, user_facts, event_counts)),
-            *(_measure(popularity.global_table(warehouse, days), popularity.GLOBAL_SCORE) for days in _WINDOWS),
-            *(_measure(popularity.local_table(warehouse, days), popularity.LOCAL_SCORE) for days in _WINDOWS),
+            *(_measure(popularity.global_table(warehouse, days), popularity.GLOBAL_SCORE) for days in WINDOWS),
+            *(_measure(popularity.local_table(warehouse, days), popularity.LOCAL_SCORE) for days in WINDOWS),
         ]
     )
 

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A refresh compiles more classes than the default cache holds, and the next one needs them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,6 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs side by side and return their results in order.
 

@@ -24,10 +24,15 @@ def received_before(events: DataFrame, moment: datetime) -> DataFrame:
     return events.where(F.col("received_at") < timestamp(moment))
 
 
+def happened_before(events: DataFrame, moment: datetime) -> DataFrame:
+    """The rows with an event time before ``moment``, whenever they arrived."""
+    return events.where(F.col("event_ts") < timestamp(moment))
+
+
 def with_payload(events: DataFrame) -> DataFrame:
     """Add ``user_id``, ``video_id``, ``percentage_watched`` and ``is_well_formed``. A bad payload gives nulls."""
     parsed, members, fields = _payload_steps()
-    return spread_out(events, "params").withColumn("_parsed", parsed).withColumns(members).select(*events.columns, fields)
+    return spread_out(events, "params").select("*", parsed).select("*", members).select(*events.columns, fields)
 
 
 def watches(events: DataFrame) -> DataFrame:
@@ -68,16 +73,21 @@ def event_date() -> Column:
     return F.col("event_ts").cast("date").alias("event_date")
 
 
+def received_date() -> Column:
+    """The UTC date on which a row reached the log."""
+    return F.col("received_at").cast("date").alias("received_date")
+
+
 @cache
-def _payload_steps() -> tuple[Column, dict[str, Column], Column]:
-    params, parsed = F.col("params"), F.col("_parsed")
-    members = {f"_{name}": json_text.member(parsed, name) for name in ("user_id", "video_id", "percentage_watched")}
+def _payload_steps() -> tuple[Column, Column, Column]:
+    params, members = F.col("params"), F.col("_members")
+    parsed = json_text.parse(params, ("user_id", "video_id", "percentage_watched"))
     fields = F.struct(
-        json_text.as_scalar(F.col("_user_id"), params, "user_id").alias("user_id"),
-        json_text.as_scalar(F.col("_video_id"), params, "video_id").alias("video_id"),
-        json_text.as_number(F.col("_percentage_watched")).alias("percentage_watched"),
-        json_text.is_object(parsed, params).alias("is_well_formed"),
+        json_text.as_scalar(members["user_id"], params, "user_id").alias("user_id"),
+        json_text.as_scalar(members["video_id"], params, "video_id").alias("video_id"),
+        json_text.as_number(members["percentage_watched"]).alias("percentage_watched"),
+        members.isNotNull().alias("is_well_formed"),
     )
     # Catalyst copies a projected expression into every filter that uses it, but never a generated one.
     # Generating the fields from a list of one therefore keeps it to a single parse per row.
-    return json_text.parse(params), members, F.inline(F.array(fields))
+    return parsed.alias("_parsed"), json_text.members(F.col("_parsed")).alias("_members"), F.inline(F.array(fields))

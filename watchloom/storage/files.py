@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location as Spark spells it, and the path there. Tasks have no Hadoop client."""
+    if location.startswith("/"):
+        return fs.LocalFileSystem(), location
+    scheme, _, rest = location.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -21,23 +21,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates that were taken while the rows were written."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    measured = write_measured(rows, path, measures)
+    measured = write_measured(rows, lambda observed: observed.write.parquet(path), measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
 def write_measured(
-    rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: Sequence[str] = ()
+    rows: DataFrame, write: Callable[[DataFrame], None], measures: Mapping[str, Column]
 ) -> dict[str, Any]:
-    """Write Parquet to a new folder and return the named aggregates of the rows, without a second pass."""
+    """Write rows and return the named aggregates of them, without a second pass.
+
+    The aggregates are taken in the writing stage, where a retried task counts once. They should be numbers or text:
+    Spark hands times and dates back in its internal form.
+    """
+    if not measures:
+        write(rows)
+        return {}
     observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return observation.get if measures else {}
+    write(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return observation.get
 
 
 def _shared_folder(spark: SparkSession) -> str:

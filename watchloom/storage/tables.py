@@ -11,6 +11,7 @@ import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchloom.functions.times import timestamp
-from watchloom.operators.merge import Assignments, MergeKey, apply_patches, changed_rows, merge
+from watchloom.operators.merge import Assignments, MergeKey, last_per_key, merge, union_all
+from watchloom.session import no_rows, shuffle_partitions
+from watchloom.storage.buckets import read_bucketed, write_bucketed
 from watchloom.storage.files import Location
 from watchloom.storage.scratch import materialize, write_measured
 from watchloom.storage.warehouse import Warehouse
@@ -29,6 +32,11 @@ Notes = Mapping[str, Any]
 # Readers pay for every patch, so after this many an upsert folds them into the table.
 MAX_PATCHES = 24
 
+_KEY = "_key"
+_BUCKET_BYTES = 128 << 20
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
+
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
@@ -36,6 +44,7 @@ class _Version:
     schema: dict[str, Any] | None = None
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
+    buckets: int = 0
     mark: str | None = None
     notes: Notes = dataclasses.field(default_factory=dict)
 
@@ -94,12 +103,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Create the table or replace all of its rows."""
         written = self._write(rows)
-        self._publish(rows.schema, notes, folders=[written.folder], patches=[], mark=written.mark)
-
-    def adopt(self, paths: Iterable[str], schema: StructType) -> None:
-        """Like ``replace``, with rows that already lie in Parquet. The files are shared, and never written to."""
-        folders = [Location(self.warehouse.spark, path).uri for path in paths]
-        self._publish(schema, None, folders=folders, patches=[], mark=None)
+        self._publish(rows.schema, notes, folders=[written.folder], patches=[], buckets=0, mark=written.mark)
 
     def note(self, notes: Notes) -> None:
         """Publish notes without changing the rows."""
@@ -117,19 +121,24 @@ class Table:
         return StructType.fromJson(self._version.schema)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(self._schema)
-        return reader.parquet(*(folder if ":" in folder else (self._root / folder).path for folder in folders))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Written:
-        folder = f"rows-{uuid4().hex}"
-        measures = {"row_count": F.count("*")}
-        if self.mark_column:
-            measures["mark"] = F.max(self.mark_column).cast("string")
-        measured = write_measured(self._arrange(rows), (self._root / folder).path, measures, partition_by)
+        spark = self.warehouse.spark
+        if not folders:
+            return no_rows(spark, self._schema)
+        paths = (folder if ":" in folder else (self._root / folder).path for folder in folders)
+        return spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> _Written:
+        folder = _new_folder()
+        measured = write_measured(
+            rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows,
+            lambda observed: observed.write.parquet((self._root / folder).path, partitionBy=partition_by),
+            self._measures(),
+        )
         return _Written(folder, measured["row_count"], measured.get("mark"))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+    def _measures(self) -> dict[str, Column]:
+        mark = {"mark": F.expr(f"string(max({self.mark_column}))")} if self.mark_column else {}
+        return {"row_count": F.count("*"), **mark}
 
     def _publish(self, schema: StructType, notes: Notes | None, **changes: Any) -> None:
         version = dataclasses.replace(
@@ -149,6 +158,10 @@ class AppendTable(Table):
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
 
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Like ``replace``, with rows that already lie in Parquet. The files are shared, and never written to."""
+        self._publish(schema, None, folders=[Location(self.warehouse.spark, path).uri])
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, creating the table if needed, and return them as stored. No rows, no new version."""
         written = self._write(rows)
@@ -177,15 +190,20 @@ class DailyTable(Table):
         self._publish(rows.schema, notes, folders=kept + added)
 
     def _write_days(self, rows: DataFrame) -> list[str]:
-        by_day = rows.withColumn("day", F.col(self._date_column)).hint("rebalance", "day")
-        folder = self._write(by_day, partition_by=["day"]).folder
+        tasks = shuffle_partitions(self.warehouse.spark)
+        by_day = rows.withColumn("day", F.col(self._date_column)).repartition(tasks, "day")
+        folder = self._write(by_day, partition_by="day").folder
         return [f"{folder}/{day.name}" for day in (self._root / folder).children("day=*")]
 
 
 class KeyedTable(Table):
     """A table that is kept current by upserts.
 
-    Once it is large, an upsert writes only the changed rows, as a patch that supersedes older rows on reading.
+    A small table is simply rewritten. A large one is bucketed by key, so that it is never shuffled again, and an
+    upsert writes only the changed rows: a patch, which supersedes older rows on reading.
+
+    Args:
+        time_key: a time or date among the key's columns. An upsert then reads only the batch's stretch of time.
     """
 
     def __init__(
@@ -195,45 +213,74 @@ class KeyedTable(Table):
         key: MergeKey,
         mark_column: str | None = None,
         sort_by: Sequence[str] = (),
+        time_key: str | None = None,
     ) -> None:
         super().__init__(warehouse, name, mark_column, sort_by)
         self.key = key
+        self._time_key = time_key
 
     def read(self) -> DataFrame:
         """The rows of this version, with all patches applied."""
-        return apply_patches(super().read(), [self._scan([patch]) for patch in self._version.patches], self.key)
+        if not self._version.buckets:
+            return super().read()
+        return union_all(self._layers()).select(*self._schema.names)
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        on_match: Assignments | None = None,
-        *,
-        within: Column | None = None,
-        notes: Notes | None = None,
-    ) -> None:
-        """Merge in a batch with one row per key, creating the table if needed.
-
-        Args:
-            on_match: see ``operators.merge.merge``.
-            within: a filter that every stored row with a key in the batch passes, such as a time range.
-                It spares a large table from being scanned in full.
-        """
+    def upsert(self, batch: DataFrame, on_match: Assignments | None = None, notes: Notes | None = None) -> None:
+        """Merge in a batch with one row per key, creating the table if needed; see ``operators.merge.merge``."""
         if not self.exists:
             self.replace(batch, notes)
-        elif self._should_rewrite():
-            self.replace(merge(self.read(), batch, self.key, on_match), notes)
+        elif self._version.buckets and len(self._version.patches) < MAX_PATCHES:
+            self._patch(self._changed_rows(batch, on_match) if on_match else batch, notes)
         else:
-            if on_match:
-                stored = self.read() if within is None else self.read().where(within)
-                batch = changed_rows(stored, materialize(batch), self.key, on_match)
-            self._patch(batch, notes)
-
-    def _should_rewrite(self) -> bool:
-        size = sum((self._root / folder).size_bytes() for folder in self._version.folders)
-        return size < self.warehouse.rewrite_below_bytes or len(self._version.patches) >= MAX_PATCHES
+            self._rewrite(merge(self.read(), batch, self.key, on_match), notes)
+
+    def _packed_key(self) -> Column:
+        """The key as one struct: Spark would not use the buckets for a null-safe join on separate columns."""
+        time_first = sorted(self.key.columns, key=lambda name: name != self._time_key)
+        return F.struct(*time_first).alias(_KEY)
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._packed_key(), *(name for name in rows.columns if name not in self.key.columns))
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        matchable = rows if self.key.nulls_match else rows.dropna(subset=self.key.columns)
+        return matchable.select(self._packed_key())
+
+    def _layers(self) -> list[DataFrame]:
+        """The current rows of the bucketed folder and those of the patches, with their packed keys."""
+        version, patches = self._version, [self._scan([patch]) for patch in self._version.patches]
+        path, schema = (self._root / version.folders[0]).uri, self._packed(self._scan([])).schema
+        base = read_bucketed(self.warehouse.spark, path, schema, _KEY, version.buckets).select("*", f"{_KEY}.*")
+        if not patches:
+            return [base]
+        unpatched = base.join(self._keys_of(union_all(patches)), _KEY, "left_anti")
+        return [unpatched, last_per_key(patches, self.key).select("*", self._packed_key())]
+
+    def _changed_rows(self, batch: DataFrame, on_match: Assignments) -> DataFrame:
+        batch, layers = materialize(batch), self._layers()
+        if self._time_key:
+            time = F.col(self._time_key)
+            first, last = (batch.agg(bound(time)).scalar() for bound in (F.min, F.max))
+            layers = [layer.where(time.between(first, last) | time.isNull()) for layer in layers]
+        matched = union_all(layer.join(self._keys_of(batch), _KEY, "left_semi") for layer in layers)
+        return merge(matched.select(*self._schema.names), batch, self.key, on_match)
 
     def _patch(self, rows: DataFrame, notes: Notes | None) -> None:
         written = self._write(rows)
         patches = [*self._version.patches, written.folder] if written.row_count else self._version.patches
         mark = max(filter(None, (self._version.mark, written.mark)), default=None)
         self._publish(self._schema, notes, patches=patches, mark=mark)
+
+    def _rewrite(self, rows: DataFrame, notes: Notes | None) -> None:
+        size = sum((self._root / folder).size_bytes() for folder in (*self._version.folders, *self._version.patches))
+        if size < self.warehouse.rewrite_below_bytes:
+            self.replace(rows, notes)
+            return
+        folder, buckets = _new_folder(), min(size // _BUCKET_BYTES + 2, _MAX_BUCKETS)
+        save = partial(write_bucketed, path=(self._root / folder).uri, column=_KEY, buckets=buckets)
+        measured = write_measured(self._packed(rows).repartition(buckets, _KEY), save, self._measures())
+        self._publish(rows.schema, notes, folders=[folder], patches=[], buckets=buckets, mark=measured.get("mark"))
+
+
+def _new_folder() -> str:
+    return f"rows-{uuid4().hex}"
