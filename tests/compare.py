@@ -1,13 +1,10 @@
 """Comparison of Spark results with DuckDB statements over the same files."""
 
-import inspect
 import math
-from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,15 +44,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _is_close(found, wanted), f"{found!r:.600} is not {wanted!r:.600}"
 
 
-def stated_queries(queries: ModuleType, statements: ModuleType) -> list:
-    """Test parameters for each query that has a statement of its name."""
-    return [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and not name.startswith("_") and hasattr(statements, name.upper())
-    ]
-
-
 def plan(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,7 @@
 """The session, data folders and warehouses that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -72,8 +72,26 @@ def large_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+def session_setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change settings from their defaults for the length of one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_broadcasts(session_setting: Callable[[str, str], None]) -> None:
     """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def no_coalescing(session_setting: Callable[[str, str], None]) -> None:
+    """Spread even a few rows over all tasks of a shuffle."""
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

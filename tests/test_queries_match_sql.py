@@ -1,20 +1,37 @@
 """Every query with a fixed result equals its plain SQL statement, on realistic, awkward and empty inputs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.compare import assert_matches_sql, stated_queries
+from tests.compare import assert_matches_sql
+from watchloom.cli import ready_made_queries
 
-PACKAGES = ("features", "plans", "embeddings", "audits", "serving", "engagement", "models", "streaming")
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper(), None))
+}
 
-CASES = [
-    case
-    for package in PACKAGES
-    for case in stated_queries(import_module(f"watchloom.{package}.queries"), import_module(f"watchloom.{package}.sql"))
-]
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected comparisons for one input. Each alone would leave most cores idle, so they run side by side."""
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    if request.param == "awkward":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    def compare(name):
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,9 +8,8 @@ from watchloom.embeddings import cells, index, inventory, projection, search, ve
 from watchloom.features import popularity, relation
 from watchloom.functions.times import timestamp
 from watchloom.operators.vectors import unpacked
-from watchloom.session import run_together
-from watchloom.sources.inputs import EVENT_LOG, VIDEO_EMBEDDINGS, VIDEO_OBJECTS
-from watchloom.storage.scratch import materialize
+from watchloom.plans.content_run import pairs_and_vectors
+from watchloom.sources.inputs import VIDEO_EMBEDDINGS, VIDEO_OBJECTS
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -66,13 +65,3 @@ def video_vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, videos = Warehouse.temporary(spark), vectors.pool(VIDEO_EMBEDDINGS.read(spark, data_dir))
     projection.fit(warehouse, videos.rows)
     return projection.project(videos.rows, projection.load(warehouse))
-
-
-def pairs_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, vectors.VideoVectors]:
-    """The relation and the video vectors of a data folder, built side by side."""
-    pairs, videos = run_together(
-        spark,
-        lambda: materialize(relation.build(EVENT_LOG.read(spark, data_dir))),
-        lambda: vectors.pool(VIDEO_EMBEDDINGS.read(spark, data_dir)),
-    )
-    return pairs, videos

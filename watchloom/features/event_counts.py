@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.times import falls_within, timestamp
 from watchloom.operators.merge import MergeKey, new, old
-from watchloom.sources.events import event_date
+from watchloom.sources.events import event_date, received_before
 from watchloom.storage.tables import DailyTable, KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -49,8 +49,13 @@ def refresh(warehouse: Warehouse, events: DataFrame, as_of: date) -> None:
 
 
 def backfill(warehouse: Warehouse, events: DataFrame, received_since: datetime) -> DataFrame:
-    """Recount every date that newly received rows fall on, and return the counts that changed."""
+    """Recount every date that newly received rows fall on, and return the counts that changed.
+
+    A table that does not exist yet is first built from the rows received earlier.
+    """
     stored = corrected_table(warehouse)
+    if not stored.exists:
+        stored.replace(count_events(received_before(events, received_since)))
     before = stored.read()
     arrivals = events.where(F.col("received_at") >= timestamp(received_since))
     touched = [row.event_date for row in arrivals.select(event_date()).dropna().distinct().collect()]

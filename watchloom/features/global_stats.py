@@ -46,10 +46,10 @@ def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.select(*_pooled_columns())
 
 
-def refresh(warehouse: Warehouse) -> None:
+def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Build the row, or pool in the videos updated since. Their cumulative impressions count again in full."""
     source, stored = video_stats.table(warehouse), table(warehouse)
-    if stored.mark is None:
+    if rebuild or stored.mark is None:
         stored.replace(build(source.read()))
     elif source.has_rows_after(stored.mark):
         updated = source.read_after(stored.mark).where(F.col("total_impressions").isNotNull())

@@ -133,10 +133,7 @@ def event_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_counts_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that the last week's arrivals make to stored daily counts."""
-    warehouse, events = Warehouse.temporary(spark), EVENT_LOG.read(spark, data_dir)
-    earlier = received_before(events, timeline.LAST_WEEK_START)
-    event_counts.corrected_table(warehouse).replace(event_counts.count_events(earlier))
-    return event_counts.backfill(warehouse, events, timeline.LAST_WEEK_START)
+    return event_counts.backfill(Warehouse.temporary(spark), EVENT_LOG.read(spark, data_dir), timeline.LAST_WEEK_START)
 
 
 def user_metrics_exact_merge(spark: SparkSession, data_dir: str) -> DataFrame:

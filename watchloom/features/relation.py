@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.times import timestamp
 from watchloom.operators.merge import MergeKey, largest
-from watchloom.sources.events import LIKE, SHARE, WATCH, interactions, is_event
+from watchloom.sources.events import LIKE, SHARE, WATCH, interactions, is_event, watches
 from watchloom.storage.tables import KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def build(events: DataFrame) -> DataFrame:
     return from_totals(interactions(events).groupBy(*PAIR).agg(*pair_totals()))
 
 
-def refresh(warehouse: Warehouse, events: DataFrame) -> None:
+def refresh(warehouse: Warehouse, events: DataFrame, rebuild: bool = False) -> None:
     """Build the relation, or merge in the events that happened after its high-water mark.
 
     A merge is cheap but lossy. It never sees rows that arrive after the mark has passed them, nor likes and
@@ -34,10 +34,12 @@ def refresh(warehouse: Warehouse, events: DataFrame) -> None:
     ``audits.merge_losses`` measures the effect; ``streaming.relation`` is the lossless alternative.
     """
     stored = table(warehouse)
-    if stored.mark is None:
+    if rebuild or stored.mark is None:
         stored.replace(build(events))
-    else:
-        stored.upsert(build(events.where(F.col("event_ts") > timestamp(stored.mark))), largest("liked", "shared"))
+        return
+    newer = events.where(F.col("event_ts") > timestamp(stored.mark))
+    if not watches(newer).isEmpty():
+        stored.upsert(build(newer), largest("liked", "shared"))
 
 
 def has_both_ids() -> Column:

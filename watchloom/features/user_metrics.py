@@ -33,10 +33,10 @@ def build(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(*(column.alias(name) for name, column in columns.items()))
 
 
-def refresh(warehouse: Warehouse) -> None:
+def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Build the metrics from the stored relation, or pool in the pairs watched after their high-water mark."""
     source, stored = relation.table(warehouse), table(warehouse)
-    if stored.mark is None:
+    if rebuild or stored.mark is None:
         stored.replace(build(source.read()))
     elif source.has_rows_after(stored.mark):
         stored.upsert(build(source.read_after(stored.mark)), _on_match())

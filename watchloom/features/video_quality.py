@@ -47,15 +47,13 @@ def build(videos: DataFrame, yardstick: Row) -> DataFrame:
     ).withColumn("quality_score", quality_score(*map(F.col, _Z_SCORES)))
 
 
-def refresh(warehouse: Warehouse) -> None:
+def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Score all stored video statistics, or merge in those updated after the high-water mark."""
-    source, stored = video_stats.table(warehouse), table(warehouse)
-    if stored.mark is not None and not source.has_rows_after(stored.mark):
-        return
-    yardstick = global_stats.table(warehouse).read().first()
-    if stored.mark is None:
-        stored.replace(build(source.read(), yardstick))
-    else:
+    source, stored, overall = video_stats.table(warehouse), table(warehouse), global_stats.table(warehouse)
+    if rebuild or stored.mark is None:
+        stored.replace(build(source.read(), overall.read().first()))
+    elif source.has_rows_after(stored.mark):
+        yardstick = overall.read().first()
         batch = build(source.read_after(stored.mark), yardstick).fillna(0.0, _Z_SCORES)
         stored.upsert(batch, _on_match(yardstick))
 

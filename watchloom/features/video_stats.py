@@ -41,14 +41,14 @@ def build(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def refresh(warehouse: Warehouse) -> None:
+def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Build the statistics, or pool in the pairs watched after their high-water mark.
 
     A merge uses the users' present averages for the new pairs and does not revise earlier contributions.
     """
     source, stored = relation.table(warehouse), table(warehouse)
     metrics = user_metrics.table(warehouse).read()
-    if stored.mark is None:
+    if rebuild or stored.mark is None:
         stored.replace(build(source.read(), metrics))
     elif source.has_rows_after(stored.mark):
         stored.upsert(build(source.read_after(stored.mark), metrics), weighted_by_impressions(*RATES.values()))

@@ -1,6 +1,6 @@
 """Date and time expressions. Timestamps carry no zone and hold UTC, so the session's zone never matters."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def now() -> datetime:
+    """The present time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def midnight(day: date) -> datetime:
     """The first instant of a day."""
     return datetime.combine(day, time.min)

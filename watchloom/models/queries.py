@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchloom import timeline
-from watchloom.embeddings.queries import pairs_and_vectors
 from watchloom.features import relation
 from watchloom.models import co_likes, cold_start, like_odds, recommender, user_segments, watch_effects, watch_next
+from watchloom.plans.content_run import pairs_and_vectors
 from watchloom.plans.feature_refresh import built_features
 from watchloom.session import run_together
 from watchloom.sources.events import happened_before

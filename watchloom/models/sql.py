@@ -1,7 +1,7 @@
 """The models' fixed results in DuckDB SQL, for the tests to compare with."""
 
 from watchloom.features.sql import RELATION_INIT
-from watchloom.sources.sql import WATCHES
+from watchloom.sources.sql import FILE_URI, WATCHES
 
 CO_LIKED_VIDEOS = f"""
     WITH likes AS (
@@ -43,3 +43,15 @@ NEXT_VIDEO_TRANSITIONS = f"""
         count(*) / sum(count(*)) OVER (PARTITION BY video_id) AS transition_share
     FROM steps GROUP BY video_id, next_video_id
 """
+
+OBSERVED_FRACTIONS = f"""
+    SELECT {FILE_URI} AS uri, avg(mean_percentage_watched) AS observed_fraction
+    FROM ({RELATION_INIT}) WHERE user_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 5
+"""
+
+PAIRS_BY_PERIOD = f"""
+    SELECT user_id, video_id, liked,
+        count(*) FILTER (event_ts < '2024-06-17') > 0 AS watched_in_training,
+        count(*) FILTER (event_ts >= '2024-06-17') > 0 AS watched_later
+    FROM {WATCHES} JOIN ({RELATION_INIT}) USING (user_id, video_id) GROUP BY ALL
+"""

@@ -33,18 +33,21 @@ class Refreshed(NamedTuple):
     run_mode: str
 
 
-def run(warehouse: Warehouse, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def run(warehouse: Warehouse, data_dir: str, as_of: datetime | None = None, rebuild: bool = False) -> DataFrame:
     """Refresh all five tables from the log in ``data_dir``, and return a report with one row per table.
 
     Args:
         as_of: see only the rows received before this time.
+        rebuild: build every table anew, which undoes the drift of earlier merges.
     """
     events = EVENT_LOG.read(warehouse.spark, data_dir)
-    refreshed = refresh_features(warehouse, events if as_of is None else received_before(events, as_of))
-    return union_all(_measure(*result) for result in refreshed)
+    seen = events if as_of is None else received_before(events, as_of)
+    return union_all(_measure(*result) for result in refresh_features(warehouse, seen, rebuild=rebuild))
 
 
-def refresh_features(warehouse: Warehouse, events: DataFrame, through: str = LAST_TABLE) -> list[Refreshed]:
+def refresh_features(
+    warehouse: Warehouse, events: DataFrame, through: str = LAST_TABLE, rebuild: bool = False
+) -> list[Refreshed]:
     """Build or merge each table in dependency order, up to and including the one named ``through``."""
     steps = (
         (relation.table, partial(relation.refresh, events=events)),
@@ -57,8 +60,8 @@ def refresh_features(warehouse: Warehouse, events: DataFrame, through: str = LAS
     with warehouse.exclusive("feature_refresh"):
         for open_table, refresh in steps:
             before = open_table(warehouse)
-            refresh(warehouse)
-            results.append(Refreshed(open_table(warehouse), "init" if before.mark is None else "merge"))
+            refresh(warehouse, rebuild=rebuild)
+            results.append(Refreshed(open_table(warehouse), "init" if rebuild or before.mark is None else "merge"))
             if before.name == through:
                 break
     return results

@@ -21,5 +21,9 @@ def start(warehouse: Warehouse, events: DataFrame, every: str | None = None) ->
 
 
 def apply(warehouse: Warehouse, batch: batches.Batch) -> None:
-    """Store the counts that have changed."""
-    batch.upsert(table(warehouse), batch.rows)
+    """Store the counts that have changed.
+
+    A batch that comes again is not skipped, as Spark only saves its state when the rows are read. Storing the same
+    counts twice does no harm.
+    """
+    table(warehouse).upsert(batch.rows)
