@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.compare import plan, rows
 from tests.made_up import june
 from watchloom.operators.merge import MergeKey, added
+from watchloom.session import run_together
 from watchloom.storage import tables
-from watchloom.storage.scratch import materialize
+from watchloom.storage.scratch import materialize, scratch_scope
 from watchloom.storage.tables import AppendTable, DailyTable, KeyedTable, Table
 from watchloom.storage.warehouse import ConcurrentRunError
 
@@ -115,3 +116,12 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     files = materialize(spark.range(3)).inputFiles()
     assert all((shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_its_own_intermediate_rows_only(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [passing] = run_together(spark, lambda: materialize(kept))
+        assert passing.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert kept.count() == 3

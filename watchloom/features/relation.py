@@ -1,5 +1,7 @@
 """The user-video relation: one row for every pair with a watch. All other engagement features start here."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +49,15 @@ def has_both_ids() -> Column:
     return F.col("user_id").isNotNull() & F.col("video_id").isNotNull()
 
 
-def pair_totals() -> list[Column]:
+@cache
+def pair_totals() -> tuple[Column, ...]:
     """Aggregates over a pair's interactions that lose nothing when batches are combined.
 
     A like or share counts only if it names both ids.
     """
     like, share = is_event(LIKE) & has_both_ids(), is_event(SHARE) & has_both_ids()
     happened_at = F.col("event_ts")
-    return [
+    return (
         F.count("percentage_watched").alias("watches"),
         F.coalesce(F.sum("percentage_watched"), F.lit(0.0)).alias("percentage_sum"),
         F.max(F.when(is_event(WATCH), happened_at)).alias("last_watched_timestamp"),
@@ -62,7 +65,7 @@ def pair_totals() -> list[Column]:
         F.max(like).alias("liked"),
         F.max(F.when(share, happened_at)).alias("last_shared_timestamp"),
         F.max(share).alias("shared"),
-    ]
+    )
 
 
 def from_totals(totals: DataFrame, *keep: str) -> DataFrame:

@@ -22,15 +22,7 @@ def table(warehouse: Warehouse) -> KeyedTable:
 
 def build(pairs: DataFrame) -> DataFrame:
     """Mean, deviation and total of every measure per user, from relation rows."""
-    totals = {"like": F.count_if("liked"), "share": F.count_if("shared"), "watch_percentage": F.count("*")}
-    columns = {}
-    for measure, value in relation.measures().items():
-        mean, stddev = F.avg(value), F.stddev(value)
-        columns |= {f"user_{measure}_avg": mean, f"user_{measure}_stddev": stddev}
-        columns |= _normalized(measure, mean, stddev)
-        columns[_TOTALS[measure]] = totals[measure]
-    columns["last_update_timestamp"] = F.max("last_watched_timestamp")
-    return pairs.groupBy("user_id").agg(*(column.alias(name) for name, column in columns.items()))
+    return pairs.groupBy("user_id").agg(*_aggregates())
 
 
 def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -42,6 +34,19 @@ def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
         stored.upsert(build(source.read_after(stored.mark)), _on_match())
 
 
+@cache
+def _aggregates() -> tuple[Column, ...]:
+    totals = {"like": F.count_if("liked"), "share": F.count_if("shared"), "watch_percentage": F.count("*")}
+    columns = {}
+    for measure, value in relation.measures().items():
+        mean, stddev = F.avg(value), F.stddev(value)
+        columns |= {f"user_{measure}_avg": mean, f"user_{measure}_stddev": stddev}
+        columns |= _normalized(measure, mean, stddev)
+        columns[_TOTALS[measure]] = totals[measure]
+    columns["last_update_timestamp"] = F.max("last_watched_timestamp")
+    return tuple(column.alias(name) for name, column in columns.items())
+
+
 @cache
 def _on_match() -> Assignments:
     """A rewatched pair counts again, a null deviation stays null, and the normalized columns lag one merge."""

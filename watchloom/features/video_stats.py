@@ -1,6 +1,8 @@
 """Each video's like, share and watch rates, in which a like from someone who likes everything counts little."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.features import relation, user_metrics
@@ -26,19 +28,7 @@ def table(warehouse: Warehouse) -> KeyedTable:
 def build(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per video, the mean of each outcome times (1 - the viewer's own average). Unknown viewers add 0."""
     habits = metrics.select("user_id", *(f"user_{measure}_avg" for measure in RATES))
-    rates = [
-        F.avg(outcome * (1 - F.coalesce(f"user_{measure}_avg", F.lit(1.0)))).alias(RATES[measure])
-        for measure, outcome in relation.measures().items()
-    ]
-    return (
-        lookup(pairs, habits, "user_id")
-        .groupBy("video_id")
-        .agg(
-            *rates,
-            F.count("user_id").alias("total_impressions"),
-            F.max("last_watched_timestamp").alias("last_update_timestamp"),
-        )
-    )
+    return lookup(pairs, habits, "user_id").groupBy("video_id").agg(*_aggregates())
 
 
 def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -54,8 +44,21 @@ def refresh(warehouse: Warehouse, rebuild: bool = False) -> None:
         stored.upsert(build(source.read_after(stored.mark), metrics), weighted_by_impressions(*RATES.values()))
 
 
+@cache
 def weighted_by_impressions(*rates: str) -> Assignments:
     """Merge assignments that add the impressions and average the given rates with them as weights."""
     return added("total_impressions") | {
         rate: pooled_mean(*(Sample(side("total_impressions"), side(rate)) for side in (old, new))) for rate in rates
     }
+
+
+@cache
+def _aggregates() -> tuple[Column, ...]:
+    return (
+        *(
+            F.avg(outcome * (1 - F.coalesce(f"user_{measure}_avg", F.lit(1.0)))).alias(RATES[measure])
+            for measure, outcome in relation.measures().items()
+        ),
+        F.count("user_id").alias("total_impressions"),
+        F.max("last_watched_timestamp").alias("last_update_timestamp"),
+    )

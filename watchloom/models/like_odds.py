@@ -56,9 +56,10 @@ def fit(pairs: DataFrame) -> LikeModel:
     if min(measured["like"], measured["rows"] - measured["like"]) < _MIN_EXAMPLES:
         return LikeModel(history, math.log(means["like"] / (1 - means["like"])), [])
 
-    features = array_to_vector(F.array(_features(history, leave_row_out=True)))
-    training = _with_sums(examples, history).select(F.col("like").alias("label"), features.alias("features"))
-    fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
+    features = F.array(_features(history, leave_row_out=True)).alias("features")
+    training = materialize(_with_sums(examples, history).select("like", features))
+    regression = LogisticRegression(labelCol="like", regParam=_PENALTY, tol=1e-4)
+    fitted = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     return LikeModel(history, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
@@ -82,9 +83,10 @@ def first_watched_since(events: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _with_sums(pairs: DataFrame, history: History) -> DataFrame:
+    joined = pairs
     for key, sums in history.sums.items():
-        pairs = lookup(pairs, sums, key)
-    return pairs
+        joined = lookup(joined, sums, key, skewed_like=pairs)
+    return joined
 
 
 def _features(history: History, leave_row_out: bool) -> list[Column]:

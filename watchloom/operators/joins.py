@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,25 +9,32 @@ from pyspark.sql import functions as F
 
 from watchloom.operators.sizing import fits_broadcast
 from watchloom.session import shuffle_partitions
-from watchloom.storage.scratch import materialize_measured
 
 # A key is hot if it alone would fill half of an average task.
 _PIECES_PER_TASK = 2
+# Hot keys are recognized in this share of the rows. The join itself always takes all rows.
+_SAMPLE_SHARE = 0.02
+# Any further key holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a table that has one row, or a few, per key.
 
     A table within the session's broadcast limit is left to Spark to broadcast. Beyond that limit the join is
-    shuffled with its hot keys salted. ``rows`` is then read twice, so it should be cheap to read.
+    shuffled with its hot keys salted, which takes an extra pass over the keys of ``rows``.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        skewed_like: where ``rows`` are costly to compute, stored rows to make that pass over instead. They need only
+            have some of the key's columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    salting = Salting(rows, keys)
+    salting = Salting(rows if skewed_like is None else skewed_like, keys)
     return salting.deal(rows).join(salting.repeat(table), salting.join_keys, how).drop(Salting.COLUMN)
 
 
@@ -50,37 +58,31 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
 
 
 class Salting:
-    """Counts the keys of a join's large side, and cuts each hot one (null included) into as many pieces as it needs.
-
-    The list of hot keys is broadcast. By definition it has fewer entries than twice the shuffle partitions.
-    """
+    """Finds the hot keys of a join's large side, null included, and cuts each into as many pieces as it needs."""
 
     COLUMN = "_salt"
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._key_hash = F.xxhash64(*keys)
-        all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        sizes = rows.groupBy(self._key_hash.alias("_key_hash")).count()
-        pieces = F.ceil(F.col("count") * all_pieces / sizes.agg(F.sum("count")).scalar())
-        hot_keys = sizes.select("_key_hash", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-        hot_keys, measured = materialize_measured(hot_keys, found=F.count("*"))
-        self._hot_keys = hot_keys if measured["found"] else None
-        self.join_keys = [*keys, self.COLUMN] if measured["found"] else list(keys)
+        key_hash = F.xxhash64(*(key for key in keys if key in rows.columns))
+        pieces = _pieces_by_key(rows.select(key_hash.alias("key")))
+        entries = ", ".join(f"{key}L, {count}" for key, count in pieces.items())
+        self._pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1)) if pieces else None
+        self.join_keys = [*keys, self.COLUMN] if pieces else list(keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row of the large side one piece of its key. The choice depends on the row alone."""
-        return self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), self._pieces()))
+        return self._with_salt(rows, lambda pieces: F.pmod(F.hash(*rows.columns), pieces))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row of the other side for every piece of its key."""
-        return self._with_salt(table, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        return self._with_salt(table, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _with_salt(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        return side if self._pieces is None else side.withColumn(self.COLUMN, salt(self._pieces))
 
-    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        if self._hot_keys is None:
-            return side
-        with_pieces = side.join(F.broadcast(self._hot_keys), self._key_hash == F.col("_key_hash"), "left")
-        return with_pieces.select(*side.columns, salt.alias(self.COLUMN))
 
-    @staticmethod
-    def _pieces() -> Column:
-        return F.coalesce("_pieces", F.lit(1))
+def _pieces_by_key(keys: DataFrame) -> dict[int, int]:
+    counts = keys.sample(_SAMPLE_SHARE, seed=0).rollup("key").count().where("count > 1")
+    sizes = dict(counts.orderBy(F.desc("count"), "key").head(_MAX_HOT_KEYS + 1))
+    piece_size = sizes.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(keys.sparkSession))
+    return {key: math.ceil(size / piece_size) for key, size in sizes.items() if size > piece_size}

@@ -68,7 +68,7 @@ def first_unseen(readers: DataFrame, lists: DataFrame, seen: DataFrame, limit: i
     """
     lists = materialize(lists)
     seen_in_list = lookup(seen, readers, "reader", "inner")
-    seen_ranks = lookup(seen_in_list, lists.select("list", "item", "rank"), ["list", "item"], "inner")
+    seen_ranks = lookup(seen_in_list, lists.select("list", "item", "rank"), ["list", "item"], "inner", skewed_like=seen)
     seen_ranks = materialize(seen_ranks.select("reader", "rank"))
 
     depths = readers.join(seen_ranks.groupBy("reader").count(), "reader", "left")

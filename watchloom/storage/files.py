@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import copy
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -23,11 +23,14 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path.rstrip("/")
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     @property
     def name(self) -> str:
@@ -50,7 +53,7 @@ class Location:
     def last_child(self, pattern: str) -> Location | None:
         """The last of ``children``, without fetching the others."""
         statuses = self._glob(pattern)
-        return self / statuses[len(statuses) - 1].getPath().getName() if statuses else None
+        return self / statuses[-1].getPath().getName() if statuses else None
 
     def size_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
@@ -78,7 +81,8 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Make a new file appear with all of its content at once. Raises ``FileExistsError`` if it exists."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        draft = copy.copy(self)
+        draft.path += f".{uuid4().hex}.draft"
         draft.write_text(text)
         draft.move_to(self)
 
@@ -91,38 +95,28 @@ class Location:
         """Create this folder and its parents."""
         self._system.mkdirs(self._path)
 
-    def make_temporary_child(self, prefix: str) -> Location:
-        """Create a uniquely named subfolder that is removed when this application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
-        child.make_folder()
-        self._system.deleteOnExit(child._path)
-        return child
-
     def _glob(self, pattern: str) -> list[JavaObject]:
         return self._system.globStatus((self / pattern)._path) or []
 
-    @cached_property
+    @property
     def _path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _system(self) -> JavaObject:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._as_path(self.path)
 
 
-class MarkerFile(Location):
-    """An empty, uniquely named file that exists for the length of a ``with`` block."""
+class Temporary:
+    """A new, uniquely named file or folder. These are the only things that the library ever removes."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder.spark, f"{folder.path}/{uuid4().hex}")
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.location = parent / f"{prefix}-{uuid4().hex}"
 
-    def __enter__(self) -> MarkerFile:
-        self.touch()
-        return self
+    def __enter__(self) -> Location:
+        return self.location
 
     def __exit__(self, *exception: object) -> None:
-        self._system.delete(self._path, False)
+        self.location._system.delete(self.location._path, True)
 
-    def touch(self) -> None:
-        """Create the file, or bring its modification time up to now."""
-        self.write_text("")
+    def until_exit(self) -> Location:
+        """Create it as a folder that lasts until the application ends, instead of for a ``with`` block."""
+        self.location.make_folder()
+        self.location._system.deleteOnExit(self.location._path)
+        return self.location

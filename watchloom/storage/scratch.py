@@ -1,19 +1,35 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from watchloom.storage.files import Location
+from watchloom.storage.files import Location, Temporary
+
+_scope_folder: ContextVar[Location | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nobody has used yet. What is written there is removed when the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    """A path nobody has used yet. What is written there lasts until its ``scratch_scope`` or the application ends."""
+    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block only until its end, as a job that runs for months must."""
+    with Temporary(_application_folder(spark, _shared_folder(spark)), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,5 +72,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Location(spark, shared_folder).make_temporary_child("watchloom").path
+def _application_folder(spark: SparkSession, shared_folder: str) -> Location:
+    return Temporary(Location(spark, shared_folder), "watchloom").until_exit()

@@ -6,13 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 from threading import Event, Thread
 
 from pyspark.sql import SparkSession
 
-from watchloom.storage.files import Location, MarkerFile
+from watchloom.storage.files import Location, Temporary
 from watchloom.storage.scratch import scratch_path
 
+_located = cache(Location)
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run is working on the same tables."""
@@ -39,7 +42,7 @@ class Warehouse:
 
     def folder(self, name: str) -> Location:
         """A subfolder of the warehouse."""
-        return Location(self.spark, self.path) / name
+        return _located(self.spark, self.path) / name
 
     def latest_version(self, table: str) -> str | None:
         """The text last published for a table, if any."""
@@ -60,7 +63,8 @@ class Warehouse:
         A run first leaves its claim and then looks for others, so of two racing runs at least one backs off.
         """
         claims = self.folder("_locks") / job
-        with MarkerFile(claims) as own:
+        with Temporary(claims, "claim") as own:
+            own.write_text("")
             expired_before = own.modified_at() - self.lock_lease.total_seconds()
             for claim in claims.children():
                 if claim.name != own.name and claim.modified_at() >= expired_before:
@@ -70,12 +74,12 @@ class Warehouse:
 
 
 @contextmanager
-def _kept_fresh(claim: MarkerFile, interval: timedelta) -> Iterator[None]:
+def _kept_fresh(claim: Location, interval: timedelta) -> Iterator[None]:
     released = Event()
 
     def renew() -> None:
         while not released.wait(interval.total_seconds()):
-            claim.touch()
+            claim.write_text("")
 
     renewal = Thread(target=renew, daemon=True)
     renewal.start()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchloom.operators.merge import Assignments
+from watchloom.storage.scratch import scratch_scope
 from watchloom.storage.tables import AppendTable, KeyedTable, Notes, Table
 from watchloom.storage.warehouse import Warehouse
 
@@ -56,10 +57,15 @@ def start(
     Args:
         every: an interval such as ``"15 minutes"``. Without one, the query ends once it has caught up.
     """
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(warehouse, Batch(rows, number))
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.folder("_streams") / name).path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda rows, number: apply(warehouse, Batch(rows, number)))
+        .foreachBatch(apply_batch)
         .start()
     )

@@ -42,9 +42,10 @@ def start(warehouse: Warehouse, events: DataFrame, facts: DataFrame, every: str
 def apply(warehouse: Warehouse, batch: batches.Batch, facts: DataFrame) -> None:
     """Count a batch of watches and rank the dates that it touches again."""
     counts = counts_table(warehouse)
-    rows, touched = materialize_measured(batch.rows, dates=F.collect_set("event_date").cast("array<string>"))
+    rows = batch.rows.groupBy(*batch.rows.columns).count()
+    rows, touched = materialize_measured(rows, dates=F.collect_set("event_date").cast("array<string>"))
     regional = lookup(rows, user_facts.regions(facts), "user_id")
-    batch.upsert(counts, regional.groupBy(*counts.key.columns).agg(F.count("*").alias("watches")), added("watches"))
+    batch.upsert(counts, regional.groupBy(*counts.key.columns).agg(F.sum("count").alias("watches")), added("watches"))
 
     contenders = counts.read().where(F.col("event_date").isin([date.fromisoformat(day) for day in touched["dates"]]))
     leaders = top_per_group(contenders, _LIST, [F.desc("watches"), "video_id"], LEADERS)
