@@ -52,12 +52,12 @@ def plan(result: DataFrame) -> str:
 def _order(row: dict | tuple) -> tuple:
     """Exact values decide the order first, so that rounding cannot pair the wrong rows."""
     values = list(row.values() if isinstance(row, dict) else row)
-    exact = [(value is not None, repr(value) if isinstance(value, dict | list) else value) for value in map(_blur, values)]
+    exact = [(value is not None, _sortable(value)) for value in values]
     return exact, [round(value, 6) for value in values if isinstance(value, float)], repr(values)
 
 
-def _blur(value: Any) -> Any:
-    return 0 if isinstance(value, float | list) else value
+def _sortable(value: Any) -> Any:
+    return 0 if isinstance(value, float | list | dict) else value
 
 
 def _is_close(found: Any, wanted: Any) -> bool:

@@ -115,13 +115,14 @@ def _awkward_event(dice: random.Random, users: list, videos: list) -> dict:
     offset = timedelta(minutes=dice.choice([-30, 0, 0, 10, 20, 30, 60]), microseconds=dice.choice([-1, 0, 0, 0, 1]))
     at = dice.choice(days) + offset
     delays = [timedelta()] * 6 + [timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=6)]
+    odd_percentages = [0, 100, 100.5, -3, "87.5", "NaN", "87%", None, True]
     row = event(
         dice.choice([WATCH] * 12 + [LIKE] * 4 + [SHARE] * 2 + ["app_opened", "", None, LIKE.upper()]),
         at if dice.random() > 0.04 else None,
         at + dice.choice([*delays, timedelta(minutes=-5)]),
         user_id=dice.choice([*users, None, {"id": "u0"}]),
         video_id=dice.choice([*videos, None, ["v0"]]),
-        percentage_watched=dice.choice([dice.uniform(0, 100)] * 12 + [0, 100, 100.5, -3, "87.5", "NaN", "87%", None, True]),
+        percentage_watched=dice.choice([dice.uniform(0, 100)] * 12 + odd_percentages),
     )
     payload = row["params"]
     return row | {"params": dice.choice([payload] * 60 + [None, "", payload[:-1], f"[{payload}]", f"{payload} {{}}"])}
@@ -130,7 +131,8 @@ def _awkward_event(dice: random.Random, users: list, videos: list) -> dict:
 def _awkward_exports(dice: random.Random, users: list[str]) -> list[dict]:
     days = [date(2024, 4, 30), date(2024, 5, 1), *(date(2024, 6, day) for day in (1, 17, 27, 28, 29, 30))]
     updates = ["20240401", "20240601", "20240617", "20240628", "20240629", "20240702", "20240631", "2024-6-1", "", None]
-    places = [{"region": region, "country": country} for region in ("North", "north", "", None) for country in ("A", None)]
+    regions = ["North", "north", "", None]
+    places = [{"region": region, "country": country} for region in regions for country in ("A", None)]
     return [
         export(user, day, dice.choice(updates), None)
         | {
@@ -146,8 +148,10 @@ def _awkward_exports(dice: random.Random, users: list[str]) -> list[dict]:
 
 
 def _awkward_metadata(dice: random.Random) -> list[tuple] | None:
-    post = [("post_id", dice.choice(["1", "10", "2", None])), POST[1], ("canister_id", dice.choice(["a", "b", "", None]))]
-    return dice.choice([post, post, post[::-1], [*post, None], [*post, post[0]], post[1:], [("Post_Id", "1")], [], None])
+    post_id, creator = dice.choice(["1", "10", "2", None]), dice.choice(["a", "b", "", None])
+    post = [("post_id", post_id), POST[1], ("canister_id", creator)]
+    faulty = [[*post, post[0]], post[1:], [("Post_Id", "1")], [], None]
+    return dice.choice([post, post, post[::-1], [*post, None], *faulty])
 
 
 def _awkward_objects(dice: random.Random, videos: list[str]) -> list[dict]:

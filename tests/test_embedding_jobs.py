@@ -1,9 +1,11 @@
 """Embedding runs: caps, failures, retries and resumption."""
 
+import os
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.compare import rows
@@ -50,6 +52,18 @@ def test_a_failed_run_appends_nothing(warehouse):
     assert names(backlog.table(warehouse).read()) == ["a"]
 
 
+def test_a_task_that_dies_halfway_leaves_no_trace(warehouse):
+    def dies_at_first(uri, segments):
+        calls.append(uri)
+        if len(calls) > 200 and not TaskContext.get().attemptNumber():
+            os._exit(1)
+        return hashed_model(uri, segments)
+
+    calls, count = [], 300 * warehouse.spark.sparkContext.defaultParallelism
+    appended = embedding_run.embed_once(warehouse, store(*range(count), duration=5), dies_at_first, cap=count)
+    assert appended.count() == len(names(appended)) == count
+
+
 def test_only_one_run_at_a_time(warehouse):
     with warehouse.exclusive(backlog.LOCK), pytest.raises(ConcurrentRunError):
         embedding_run.embed_and_index(warehouse, store("a"), hashed_model)

@@ -34,7 +34,9 @@ def test_pooled_statistics_equal_those_of_the_union(spark):
 
 
 def test_undefined_pooled_statistics_are_null(spark):
-    single_row, no_rows, negative_root = (1, 1.0, None, 3, 5.0, 1.0), (0, 1.0, 1.0, 0, 1.0, 1.0), (0, 1.0, 9.0, 2, 1.0, 1.0)
+    single_row = (1, 1.0, None, 3, 5.0, 1.0)
+    no_rows = (0, 1.0, 1.0, 0, 1.0, 1.0)
+    negative_root = (0, 1.0, 9.0, 2, 1.0, 1.0)
     found = pooled(spark, [single_row, no_rows, negative_root])
     assert found == [(4.0, None), (None, None), (1.0, None)]
 
@@ -49,7 +51,8 @@ def test_strict_least_keeps_nulls(spark):
 
 
 def test_only_eight_digits_that_form_a_date_are_one(spark):
-    invalid = ["20230229", "20241301", "2024061", "202406011", " 20240601", "20240601\n", "2024-6-1", "00000101", "", None]
+    misshapen = ["2024061", "202406011", " 20240601", "20240601\n", "2024-6-1", "", None]
+    invalid = ["20230229", "20241301", "00000101", *misshapen]
     found = evaluate(spark, "string", ["20240229", *invalid], times.compact_date(F.col("value")))
     assert found == [date(2024, 2, 29)] + [None] * len(invalid)
 
@@ -72,7 +75,9 @@ def test_metadata_must_name_a_value_exactly_once(spark):
     lists = [POST, [*POST, POST[0]], POST[1:], [("post_id", None), *POST[1:]], [], None]
     metadata = F.col("metadata")
     found = frame(VIDEO_OBJECTS, *(clip("v", metadata=entries) for entries in lists)).select(
-        objects.metadata_value(metadata, "post_id"), objects.identifies_post(metadata), objects.repeats_post_name(metadata)
+        objects.metadata_value(metadata, "post_id"),
+        objects.identifies_post(metadata),
+        objects.repeats_post_name(metadata),
     )
     missing = (None, False, False)
     expected = [("1", True, False), (None, False, True), missing, (None, True, False), missing, missing]

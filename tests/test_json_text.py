@@ -59,7 +59,8 @@ def test_anything_but_one_object_is_malformed(spark):
     assert_read_correctly(
         [None, "", " ", "null", "7", json.dumps(good), f"[{good}]", f"{good}x", f"{good}}}", f"{good}]", f"{good}]}}"]
         + [f"{good},{good}", f"{good} {good}", "{'user_id': 'u'}", '{"user_id": "u",}', '{"user_id": NaN}', "{}"]
-        + ['{"user_id": 01}', '{"user_id": "a\tb"}', r'{"user_id": "a\x,"video_id": "v"}', f" {good}\n", '{"USER_ID": 1}']
+        + ['{"user_id": 01}', '{"user_id": "a\tb"}', r'{"user_id": "a\x,"video_id": "v"}']
+        + [f" {good}\n", '{"USER_ID": 1}']
     )
 
 

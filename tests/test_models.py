@@ -116,7 +116,8 @@ def test_cold_start_model_ignores_held_out_labels_and_scores_new_videos(spark, w
 def test_user_segments(spark, data_dir):
     metrics = run_sql(USER_METRICS_INIT, data_dir).to_pandas().dropna(subset="user_id").sort_values("user_id")
     regulars = metrics[metrics.total_watches >= 5]
-    traits = regulars.filter(regex="^user_(like|share|watch_percentage)_avg").assign(size=np.log(regulars.total_watches))
+    averages = regulars[["user_like_avg", "user_share_avg", "user_watch_percentage_avg"]]
+    traits = averages.assign(log_watches=np.log(regulars.total_watches))
     points = ((traits - traits.mean()) / traits.std()).fillna(0).to_numpy()
 
     found = queries.user_behavior_segments(spark, data_dir).toPandas().sort_values("user_id")

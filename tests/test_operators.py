@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import plan, rows
@@ -32,6 +33,13 @@ def test_merge_assignments_see_the_row_from_before(spark):
     assert rows(merge(before, batch, MergeKey(("id",), nulls_match=True), on_match)) == [(None, 33, 3, "y"), *named]
 
 
+def test_merge_fails_when_two_rows_would_update_one(spark):
+    stored, key = spark.range(1), MergeKey(("id",))
+    assert rows(merge(stored, spark.range(2).selectExpr("7L AS id"), key)) == [(0,), (7,), (7,)]
+    with pytest.raises(PySparkException, match="matches several"):
+        rows(merge(stored, stored.union(stored), key))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(stored, no_broadcasts, how):
     many = stored([(["hot", None, str(number % 40)][number % 3], number) for number in range(900)], "key string, n int")
@@ -47,6 +55,11 @@ def test_salting_spreads_a_hot_key_and_leaves_the_others_whole(spark):
     assert {key for key, salt, _ in pieces if salt} == {-1}
 
 
+def test_salting_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.Salting(spark.range(9), ["id"]).repeat(spark.range(9).selectExpr("int(id) AS id"))
+
+
 def test_repeated_lookup_moves_only_the_table(stored, no_broadcasts):
     many = stored([(number % 3 and number % 50, number) for number in range(600)], "key int, n int")
     table = stored([(key, -key) for key in range(40)], "key int, value int")
@@ -73,7 +86,8 @@ def test_rank_all_numbers_groups_that_span_tasks(spark, stored, no_coalescing):
 
 
 def test_first_unseen_reaches_the_end_of_a_long_list(stored, no_broadcasts):
-    lists = ranking.rank_all(stored([("long", item) for item in range(9000)], "list string, item int"), ["list"], ["item"])
+    items = stored([("long", item) for item in range(9000)], "list string, item int")
+    lists = ranking.rank_all(items, ["list"], ["item"])
     readers = stored([("avid", "long"), ("new", "long"), ("lost", "none")], "reader string, list string")
     seen = stored([("avid", item) for item in range(-5, 9000) if item not in (4096, 8999)], "reader string, item int")
     found = rows(ranking.first_unseen(readers, lists, seen, 3), "reader", "list_position", "item")
@@ -81,15 +95,16 @@ def test_first_unseen_reaches_the_end_of_a_long_list(stored, no_broadcasts):
 
 
 def test_standardize_scores_groups_without_a_window(stored):
-    values = stored([(None, 1.0), (None, 3.0), (None, 5.0), ("flat", 0.1), ("flat", 0.1), ("one", 2.0)], "g string, x double")
+    groups = {None: [1.0, 3.0, 5.0], "flat": [0.1, 0.1], "one": [2.0]}
+    values = stored([(group, x) for group, xs in groups.items() for x in xs], "g string, x double")
     scored = standardize(values, {"z": "x"}, within="g")
     assert rows(scored, "g", "z") == [(None, -1), (None, 0), (None, 1), ("flat", None), ("flat", None), ("one", None)]
     assert "Window" not in plan(scored) + plan(standardize(values, {"z": "x"}))
 
 
 def moments_around(dice, count):
-    step = timedelta(minutes=5)
-    return [june(1) + dice.randrange(60) * step + timedelta(microseconds=dice.choice([-1, 0, 0, 1])) for _ in range(count)]
+    step, tick = timedelta(minutes=5), timedelta(microseconds=1)
+    return [june(1) + dice.randrange(60) * step + dice.choice([-1, 0, 0, 1]) * tick for _ in range(count)]
 
 
 def test_successors_cross_slots_and_stop_at_long_pauses(spark):
@@ -116,18 +131,25 @@ def test_count_and_max_around_includes_both_ends(spark):
     assert "Join" not in plan(found)
 
 
+def brute_force_partners(owned, limit):
+    owners = defaultdict(set)
+    for owner, item in owned:
+        owners[item].add(owner)
+    for item in sorted(owners):
+        shared = {other: len(owners[item] & owners[other]) for other in owners if other != item}
+        jaccard = {other: count / len(owners[item] | owners[other]) for other, count in shared.items() if count >= 2}
+        best = sorted((-index, -shared[other], other) for other, index in jaccard.items())[:limit]
+        for place, (*_, other) in enumerate(best, start=1):
+            yield item, place, other, shared[other], jaccard[other]
+
+
 @pytest.mark.parametrize(("block_size", "max_giants"), [(256, 63), (8, 63), (8, 3), (8, 0), (1, 63)])
 def test_top_partners_are_exact_whoever_counts_as_a_giant(stored, block_size, max_giants):
     dice = random.Random(4)
-    shares = [0.95, 0.7, 0.5, 0.3, 0.2, *[0.03] * 90]
-    owners_of = {f"i{item:02}": {f"o{n}" for n, share in enumerate(shares) if dice.random() < share} for item in range(80)}
-    expected = []
-    for item, owners in owners_of.items():
-        others = [(other, len(owners & theirs), len(owners | theirs)) for other, theirs in owners_of.items() if other != item]
-        best = sorted((-shared / either, -shared, other) for other, shared, either in others if shared >= 2)[:4]
-        expected += [(item, place, other, -shared, -index) for place, (index, shared, other) in enumerate(best, start=1)]
-    owned = stored([(owner, item) for item, owners in owners_of.items() for owner in owners], "owner string, item string")
-    assert rows(overlap.top_partners(owned, 4, block_size, max_giants)) == expected
+    sizes = [76, 56, 40, 24, 16, *dice.choices([1, 2, 3, 5], k=90)]
+    owned = [(f"o{owner}", f"i{item}") for owner, size in enumerate(sizes) for item in dice.sample(range(80), size)]
+    found = overlap.top_partners(stored(owned, "owner string, item string"), 4, block_size, max_giants)
+    assert rows(found) == list(brute_force_partners(owned, 4))
 
 
 def test_owners_of_everything_are_not_turned_into_pairs(spark):
@@ -140,7 +162,8 @@ def test_owners_of_everything_are_not_turned_into_pairs(spark):
 def test_connected_components_follow_long_chains(stored):
     chain = random.Random(5).sample(range(300), 300)
     star, pair = [(500, leaf) for leaf in range(400, 450)], [(901, 900), (900, 901)]
-    components = graphs.connected_components(stored([*itertools.pairwise(chain), *star, *pair], "source int, target int"))
+    links = stored([*itertools.pairwise(chain), *star, *pair], "source int, target int")
+    components = graphs.connected_components(links)
     assert Counter(rows(components, "component", "component_size")) == {(0, 300): 300, (400, 51): 51, (900, 2): 2}
 
 

@@ -127,7 +127,8 @@ def test_a_nightly_run_can_fail_and_be_repeated(warehouse, tmp_path):
 def test_results_come_in_reading_order(spark, awkward_dir):
     scores = [row[-1] for row in queries.global_popular_l7d(spark, awkward_dir).collect()]
     assert scores == sorted(scores, reverse=True)
-    regional = [(r.region is not None, r.region, r[-1]) for r in queries.local_popular_l7d(spark, awkward_dir).collect()]
+    ranking = queries.local_popular_l7d(spark, awkward_dir).collect()
+    regional = [(row.region is not None, row.region, row.local_popularity_score) for row in ranking]
     assert regional == sorted(regional, reverse=True)
     counts = queries.event_counts_init(spark, awkward_dir).collect()
     assert counts == sorted(counts, key=lambda r: (-r.event_date.toordinal(), r.event_name is not None, r.event_name))
@@ -183,4 +184,5 @@ def test_unfit_rows_are_quarantined_with_their_payload(warehouse):
     unfit = watch("a", "v", june(1), "87%")
     payloads.refresh(warehouse, log(watch("a", "v", june(1)), unfit))
     assert rows(payloads.typed_table(warehouse).read(), "percentage_watched") == [(50.0,)]
-    assert rows(payloads.quarantine_table(warehouse).read(), "problem", "params") == [("bad_percentage", unfit["params"])]
+    quarantined = payloads.quarantine_table(warehouse).read()
+    assert rows(quarantined, "problem", "params") == [("bad_percentage", unfit["params"])]

@@ -41,7 +41,8 @@ def test_a_creator_gives_way_to_others(spark):
 
 def test_backfilling_a_date_again_replaces_only_that_date(warehouse):
     def events(prefix):
-        return log(watch("u", f"{prefix}1", june(1), 10), watch("u", f"{prefix}2", june(1)), like("u", f"{prefix}1", june(1)))
+        liked, other = f"{prefix}1", f"{prefix}2"
+        return log(watch("u", liked, june(1), 10), watch("u", other, june(1)), like("u", liked, june(1)))
 
     first, second = date(2024, 6, 2), date(2024, 6, 3)
     charts.backfill_history(warehouse, events("old"), first, second)

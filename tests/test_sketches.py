@@ -84,7 +84,9 @@ def test_heavy_ids(spark, data_dir):
 
 
 def test_heavy_ids_among_more_ids_than_counters(spark):
-    video = "CASE WHEN id % 3 = 0 THEN 'viral' WHEN id % 999 = 1 THEN '' WHEN id % 2100 = 2 THEN 'light' ELSE hex(id) END"
+    video = """
+        CASE WHEN id % 3 = 0 THEN 'viral' WHEN id % 999 = 1 THEN '' WHEN id % 2100 = 2 THEN 'light' ELSE hex(id) END
+    """
     found = rows(sketches.heavy_ids(crowd(spark, 400_000, video=video)))
     assert [value for _, value, _ in found] == ["", "viral"]
     assert [estimate for *_, estimate in found] == pytest.approx([401, 133_334], abs=200)

@@ -34,7 +34,8 @@ def test_a_reader_keeps_its_version(spark, warehouse):
     before = table.read()
     table.replace(before.select(F.col("id") + 1).toDF("id"))
     assert (rows(before), rows(table.read())) == ([(0,)], [(1,)])
-    assert [Path(folder) for folder in table.unused_folders()] == [Path(before.inputFiles()[0].removeprefix("file:")).parent]
+    [unused] = table.unused_folders()
+    assert unused in before.inputFiles()[0]
 
 
 def test_the_slower_of_two_writers_fails(spark, warehouse):

@@ -36,7 +36,8 @@ EVENT_COUNT_ANOMALIES = f"""
         FROM (FROM counts UNION ALL BY NAME FROM series) GROUP BY ALL
     )
     SELECT *, avg(event_count) OVER week AS baseline_mean, stddev_samp(event_count) OVER week AS baseline_stddev,
-        (event_count - baseline_mean) / greatest(baseline_stddev, 1) AS z_score, round(abs(z_score), 6) >= 3 AS is_anomaly
+        (event_count - baseline_mean) / greatest(baseline_stddev, 1) AS z_score,
+        round(abs(z_score), 6) >= 3 AS is_anomaly
     FROM filled
     WINDOW week AS (PARTITION BY event_name ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER week = 7
@@ -54,7 +55,8 @@ WATERMARK_LOSS_REPORT = f"""
                 THEN 'merged' ELSE 'no_watch' END AS outcome
         FROM marked
     )
-    SELECT received_date, event, outcome, count(*) AS row_count FROM judged WHERE NOT {features.EARLIER_LOG} GROUP BY ALL
+    SELECT received_date, event, outcome, count(*) AS row_count
+    FROM judged WHERE NOT {features.EARLIER_LOG} GROUP BY ALL
 """
 
 RELATION_MERGE_DRIFT = f"""

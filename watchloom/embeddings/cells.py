@@ -1,7 +1,5 @@
 """The video vectors sorted into cells of similar content, so that a search needs to read only a few."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from watchloom.embeddings.vectors import VideoVectors
@@ -24,7 +22,7 @@ def members_table(warehouse: Warehouse) -> Table:
 
 def refresh(warehouse: Warehouse, videos: VideoVectors) -> None:
     """Rebuild both tables, with as many cells as an average cell has videos."""
-    clustering = kmeans.cluster(videos.rows, videos.size, k=max(1, math.ceil(math.sqrt(videos.size))))
+    clustering = kmeans.cluster(videos.rows, videos.size, kmeans.balanced_cells(videos.size))
     # Unlike a repartition, this splits a crowded cell over several tasks.
     by_cell = kmeans.with_center_distance(clustering).hint("rebalance", F.col("cell"))
     run_together(

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from watchloom.embeddings.model import EMBEDDING_SIZE
 from watchloom.functions.objects import identifies_post, post_columns, repeats_post_name
-from watchloom.operators.joins import lookup
-from watchloom.storage.scratch import materialize
-from watchloom.storage.tables import AppendTable, Table
+from watchloom.session import run_together
+from watchloom.storage.tables import AppendTable
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -16,9 +15,9 @@ def table(warehouse: Warehouse) -> AppendTable:
     return AppendTable(warehouse, "video_index")
 
 
-def ambiguous_table(warehouse: Warehouse) -> Table:
-    """The embedding rows that repeat a required metadata name, for someone to repair."""
-    return Table(warehouse, "video_index_ambiguous")
+def ambiguous_table(warehouse: Warehouse) -> AppendTable:
+    """The embedding rows that repeat a required metadata name, for someone to repair. A uri is reported once."""
+    return AppendTable(warehouse, "video_index_ambiguous")
 
 
 def has_full_vector() -> Column:
@@ -37,16 +36,13 @@ def entries(embeddings: DataFrame, *keep: str) -> DataFrame:
 
 
 def refresh(warehouse: Warehouse, embeddings: DataFrame) -> None:
-    """Insert all qualifying rows of the uris that are not indexed yet. An indexed uri never gets more rows.
-
-    The new uris are found from the uri columns alone. They are usually few, and then no vector is shuffled.
-    """
-    ambiguous_table(warehouse).replace(embeddings.where(repeats_post_name(F.col("metadata"))).drop("embedding"))
-    stored = table(warehouse)
-    if stored.exists:
-        new_uris = embeddings.select("uri").distinct().join(stored.read().select("uri").distinct(), "uri", "left_anti")
-        embeddings = lookup(embeddings, materialize(new_uris), "uri", "left_semi")
-    stored.append(entries(embeddings))
+    """Insert all qualifying rows of the uris that are not indexed yet. An indexed uri never gets more rows."""
+    ambiguous = embeddings.where(repeats_post_name(F.col("metadata"))).drop("embedding")
+    run_together(
+        warehouse.spark,
+        lambda: ambiguous_table(warehouse).insert_new(ambiguous, "uri"),
+        lambda: table(warehouse).insert_new(entries(embeddings), "uri", keys_from=embeddings),
+    )
 
 
 def uri_report(indexed: DataFrame, new_embeddings: DataFrame) -> DataFrame:

@@ -64,13 +64,12 @@ SIMILAR_TO_POPULAR_VIDEOS = f"""
         WHERE last_watched_timestamp >= '2024-06-24' GROUP BY ALL
     ),
     seeds AS (FROM videos JOIN audiences USING (uri) ORDER BY audience DESC, uri LIMIT 100)
-    SELECT seed_uri,
-        (row_number() OVER (PARTITION BY seed_uri ORDER BY round(similarity, 6) DESC, neighbor_uri))::INT AS list_position,
-        neighbor_uri, similarity
+    SELECT seed_uri, (row_number() OVER best_first)::INT AS list_position, neighbor_uri, similarity
     FROM (
-        SELECT seeds.uri AS seed_uri, videos.uri AS neighbor_uri, list_dot_product(seeds.vector, videos.vector) AS similarity
-        FROM seeds JOIN videos ON seeds.uri <> videos.uri
+        SELECT s.uri AS seed_uri, v.uri AS neighbor_uri, list_dot_product(s.vector, v.vector) AS similarity
+        FROM seeds s JOIN videos v ON s.uri <> v.uri
     )
+    WINDOW best_first AS (PARTITION BY seed_uri ORDER BY round(similarity, 6) DESC, neighbor_uri)
     QUALIFY list_position <= 10
 """
 

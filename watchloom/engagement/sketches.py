@@ -60,13 +60,14 @@ def rolling_active_users(daily_users: DataFrame, windows: Sequence[int] = ACTIVI
     """For each stored date, the users active in the calendar windows that end on it."""
     age = F.col("age")
     aged = daily_users.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
-    estimates = {
-        f"users_{days}d": F.theta_sketch_estimate(F.theta_union_agg(F.when(age < days, F.col("users")), _DAY_SKETCH_SIZE))
-        for days in windows
-    }
+
+    def users_within(days: int) -> Column:
+        union = F.theta_union_agg(F.when(age < days, F.col("users")), _DAY_SKETCH_SIZE)
+        return F.theta_sketch_estimate(union).alias(f"users_{days}d")
+
     return (
         aged.groupBy(F.date_add("event_date", age).alias("event_date"))
-        .agg(F.bool_or(age == 0).alias("is_stored"), *(users.alias(name) for name, users in estimates.items()))
+        .agg(F.bool_or(age == 0).alias("is_stored"), *map(users_within, windows))
         .where("is_stored")
         .drop("is_stored")
     )

@@ -70,7 +70,8 @@ RETENTION_COHORTS = f"""
 
 WATCH_SESSIONS = f"""
     WITH marked AS (
-        SELECT *, event_ts >= lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTE AS resumes
+        SELECT *,
+            event_ts >= lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTE AS resumes
         FROM {INTERACTIONS} WHERE {_IS_PLACED}
     )
     SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, {ACTIVITY_COUNTS},

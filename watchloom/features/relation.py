@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchloom.functions.times import timestamp
 from watchloom.operators.merge import MergeKey, largest
-from watchloom.sources.events import LIKE, SHARE, WATCH, interactions, is_event, watches
+from watchloom.sources.events import LIKE, SHARE, WATCH, interactions, is_event
 from watchloom.storage.tables import KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -17,10 +17,12 @@ PAIR = ("user_id", "video_id")
 SUMMED_TOTALS = ("watches", "percentage_sum")
 LARGEST_TOTALS = ("last_watched_timestamp", "last_liked_timestamp", "liked", "last_shared_timestamp", "shared")
 
+_MARK = "last_watched_timestamp"
+
 
 def table(warehouse: Warehouse) -> KeyedTable:
-    """The stored relation."""
-    return KeyedTable(warehouse, "relation", MergeKey(PAIR), mark_column="last_watched_timestamp")
+    """The stored relation. Its files are in time order, so that a scan of recent rows skips most of each."""
+    return KeyedTable(warehouse, "relation", MergeKey(PAIR), mark_column=_MARK, sort_by=[_MARK])
 
 
 def build(events: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def refresh(warehouse: Warehouse, events: DataFrame, rebuild: bool = False) -> N
         stored.replace(build(events))
         return
     newer = events.where(F.col("event_ts") > timestamp(stored.mark))
-    if not watches(newer).isEmpty():
+    if not newer.where(is_event(WATCH)).isEmpty():
         stored.upsert(build(newer), largest("liked", "shared"))
 
 

@@ -71,7 +71,10 @@ def _mean(column: str, size: str) -> str:
 
 def _stddev(column: str, mean: str, size: str) -> str:
     pooled = _mean(mean, size)
-    squares = " + ".join(f"({x}.{size} - 1) * {x}.{column} ** 2 + {x}.{size} * ({x}.{mean} - {pooled}) ** 2" for x in "on")
+    squares = " + ".join(
+        f"({side}.{size} - 1) * {side}.{column} ** 2 + {side}.{size} * ({side}.{mean} - {pooled}) ** 2"
+        for side in ("o", "n")
+    )
     return f"nullif(try(sqrt(({squares}) / nullif(o.{size} + n.{size} - 1, 0))), 'nan')"
 
 
@@ -102,8 +105,8 @@ def _refresh(run: int, interactions: str) -> dict[str, str]:
         return batch if run == 1 else _upsert(stored, batch, key, f"n.* REPLACE ({updated})", inserted)
 
     def z_score(rate: str) -> str:
-        mean, stddev = (f"(SELECT global_{x}_user_normalized_{{plural}} FROM global_stats_{run})" for x in ("avg", "stddev"))
-        return f"({rate} - {mean}) / if({stddev} < 0.01, 0.01, {stddev})"
+        center, spread = (f"(SELECT {column} FROM global_stats_{run})" for column in (mean, stddev))
+        return f"({rate} - {center}) / if({spread} < 0.01, 0.01, {spread})"
 
     user_columns = _each("""
         avg({value}) AS user_{name}_avg, stddev_samp({value}) AS user_{name}_stddev,
@@ -156,7 +159,7 @@ def _refresh(run: int, interactions: str) -> dict[str, str]:
         {_each(f"{_mean(own_rate, size)} AS {own_rate}, coalesce({z_score(f'o.{own_rate}')}, 0) AS {z}")},
         {more_impressions}, {_score("o.")} AS quality_score
     """
-    quality_inserts = _each(f"coalesce({z}, if({mark('video_quality')} IS NULL, NULL, 0)) AS {z}")
+    zeroed = _each(f"coalesce({z}, if({mark('video_quality')} IS NULL, NULL, 0)) AS {z}")
 
     pairs = relation_of(news(interactions, "event_ts", "relation"))
     flags = "o.liked OR n.liked AS liked, o.shared OR n.shared AS shared"
@@ -165,7 +168,7 @@ def _refresh(run: int, interactions: str) -> dict[str, str]:
         "user_metrics": merged("user_metrics", users, "user_id", user_updates),
         "video_stats": merged("video_stats", videos, "video_id", video_updates),
         "global_stats": merged("global_stats", overall, "one", overall_updates),
-        "video_quality": merged("video_quality", quality, "video_id", quality_updates, f"* REPLACE ({quality_inserts})"),
+        "video_quality": merged("video_quality", quality, "video_id", quality_updates, f"* REPLACE ({zeroed})"),
     }
 
 

@@ -66,8 +66,8 @@ def fit(pairs: DataFrame) -> LikeModel:
 def predict(pairs: DataFrame, model: LikeModel) -> DataFrame:
     """Add the ``like_probability`` of each ``user_id`` and ``video_id``. Unseen ids count as average."""
     features = _features(model.history, leave_row_out=False)
-    log_odds = sum((weight * features[place] for place, weight in enumerate(model.coefficients)), F.lit(model.intercept))
-    probability = 1 / (1 + F.exp(-log_odds))
+    terms = [weight * features[place] for place, weight in enumerate(model.coefficients)]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return _with_sums(pairs, model.history).select(*pairs.columns, probability.alias("like_probability"))
 
 

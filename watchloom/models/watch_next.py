@@ -18,9 +18,10 @@ MAX_PAUSE = timedelta(minutes=30)
 def transitions(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     """How often, and by how many users, one video was followed by another, and that step's share of all from it."""
     timed = watches(events.where(F.isnotnull("event_ts"))).where(has_both_ids())
-    steps = successors(timed, ["user_id"], "event_ts", "video_id", max_pause).toDF("user_id", "video_id", "next_video_id")
+    steps = successors(timed, ["user_id"], "event_ts", "video_id", max_pause)
     links = materialize(
-        steps.where("video_id != next_video_id")
+        steps.toDF("user_id", "video_id", "next_video_id")
+        .where("video_id != next_video_id")
         .groupBy("video_id", "next_video_id")
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"))
     )

@@ -63,7 +63,8 @@ class Salting:
     COLUMN = "_salt"
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        key_hash = F.xxhash64(*(key for key in keys if key in rows.columns))
+        self._key_types = [(name, kind) for name, kind in rows.dtypes if name in keys]
+        key_hash = F.xxhash64(*dict(self._key_types))
         pieces = _pieces_by_key(rows.select(key_hash.alias("key")))
         entries = ", ".join(f"{key}L, {count}" for key, count in pieces.items())
         self._pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1)) if pieces else None
@@ -75,6 +76,8 @@ class Salting:
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row of the other side for every piece of its key."""
+        if not set(self._key_types) <= set(table.dtypes):
+            raise TypeError(f"keys hash alike only if both sides have the same types, here {self._key_types}")
         return self._with_salt(table, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def _with_salt(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:

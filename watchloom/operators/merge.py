@@ -69,23 +69,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignments | None = None) -> DataFrame:
-    """The table after an upsert. The batch has the table's columns and at most one row per key.
+    """The table after an upsert of a batch with the same columns.
 
     A matched row gets the values of ``on_match``, and the batch's values in all other columns. Other batch rows
-    are inserted and other stored rows stay.
+    are inserted and other stored rows stay. The job fails if a stored row matches several batch rows.
     """
     on_match = on_match or {}
 
-    def side(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.selectExpr("*", "true AS _present").alias(alias)
-
     def merged(name: str) -> str:
-        incoming = f"if(old._present, _matched_{name}, new.{name})" if name in on_match else f"new.{name}"
-        return f"if(new._present, {incoming}, old.{name}) AS {name}"
-
-    joined = side(stored, "old").join(side(batch, "new"), key.matches(), "full_outer")
-    assigned = joined.withColumns({f"_matched_{name}": value for name, value in on_match.items()})
-    return assigned.selectExpr(*map(merged, stored.columns))
+        incoming = f"if(_is_stored, _matched_{name}, new.{name})" if name in on_match else f"new.{name}"
+        return f"if(_offer > 0, {incoming}, old.{name}) AS {name}"
+
+    # A batch that was grouped by the key needs no further shuffle for this.
+    offer = f"row_number() OVER (PARTITION BY {', '.join(key.columns)} ORDER BY NULL) AS _offer"
+    return (
+        stored.selectExpr("*", "true AS _is_stored")
+        .alias("old")
+        .join(batch.selectExpr("*", offer).alias("new"), key.matches(), "full_outer")
+        .where("if(_is_stored AND _offer > 1, raise_error('a stored row matches several batch rows'), true)")
+        .withColumns({f"_matched_{name}": value for name, value in on_match.items()})
+        .selectExpr(*map(merged, stored.columns))
+    )
 
 
 def last_per_key(parts: Sequence[DataFrame], key: MergeKey) -> DataFrame:

@@ -22,6 +22,9 @@ MIN_SHARED = 2
 BLOCK_SIZE = 256
 MAX_GIANTS = 63
 
+_BOTH_WAYS = "stack(2, one, other, other, one) AS (one, other)"
+_SHARED_GIANTS = "bit_count(one.mask & other.mask)"
+
 
 def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max_giants: int = MAX_GIANTS) -> DataFrame:
     """Each item's best partners by Jaccard index, then by shared owners, then by smallest id.
@@ -44,12 +47,13 @@ def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max
 
     entries = lookup(owned.where(place == 0), items, "item", "inner").select("owner", _entry())
     met = _pairs_in_groups(entries, large, block_size).groupBy("one", "other").agg(F.count("*").alias("ordinary"))
-    candidates = met.selectExpr("stack(2, one, other, other, one) AS (one, other)", "ordinary")
+    candidates = met.selectExpr(_BOTH_WAYS, "ordinary")
     if measured["found"]:
         offers = _offers_through_giants(items.where(has_giants), limit, block_size).withColumn("ordinary", F.lit(0))
         both = _best(candidates, limit).select(*offers.columns).union(offers)
         candidates = both.groupBy("one", "other").agg(F.max("ordinary").alias("ordinary"))
-    return _best(candidates, limit).selectExpr("one.item", "list_position", "other.item AS partner", "shared", "jaccard")
+    best = _best(candidates, limit)
+    return best.selectExpr("one.item", "list_position", "other.item AS partner", "shared", "jaccard")
 
 
 def _entry() -> Column:
@@ -57,7 +61,7 @@ def _entry() -> Column:
 
 
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
-    counted = candidates.withColumn("shared", F.expr("ordinary + bit_count(one.mask & other.mask)"))
+    counted = candidates.withColumn("shared", F.expr(f"ordinary + {_SHARED_GIANTS}"))
     partners = counted.where(F.col("shared") >= MIN_SHARED)
     scored = partners.withColumn("jaccard", F.expr("shared / (one.owners + other.owners - shared)"))
     return top_per_group(scored, ["one.item"], [F.desc("jaccard"), F.desc("shared"), "other.item"], limit)
@@ -74,9 +78,9 @@ def _offers_through_giants(items: DataFrame, limit: int, block_size: int) -> Dat
     # They meet under each such giant, and count under the last.
     met = _pairs_in_groups(entries, materialize(_large_groups(entries, block_size)), block_size)
     met = met.where("shiftright(one.mask & other.mask, owner) = 1")
-    matches = met.selectExpr("stack(2, one, other, other, one)").union(masks.select("entry", "entry")).toDF("one", "other")
+    matches = met.selectExpr(_BOTH_WAYS).union(masks.select("entry", "entry"))
 
-    offers = matches.selectExpr("one.mask", "bit_count(one.mask & other.mask) AS giants", "explode(other.leaders) AS other")
+    offers = matches.selectExpr("one.mask", f"{_SHARED_GIANTS} AS giants", "explode(other.leaders) AS other")
     best = top_per_group(offers.where(F.col("giants") >= MIN_SHARED), ["mask", "giants"], ["other"], limit + 1)
     offered = lookup(items, materialize(best.select("mask", "other")), "mask", "inner")
     return offered.where("item != other.item").select(_entry().alias("one"), "other")

@@ -29,19 +29,21 @@ def embed_and_index(
 ) -> None:
     """Embed the next part of the backlog and then index it.
 
-    The index notes the last embedding run that it holds. If it is behind, an earlier call stopped between the
-    steps, and this call finishes that one instead of embedding more.
+    The index notes the last embedding run that it holds, and reads only later ones. If it is behind, an earlier
+    call stopped between the steps, and this call finishes that one instead of embedding more.
 
     Args:
         should_stop: asked between the steps, so that a shutdown need not wait for both.
     """
     with warehouse.exclusive(backlog.LOCK):
-        if backlog.last_run(index.table(warehouse)) >= backlog.last_run(backlog.table(warehouse)):
+        indexed = index.table(warehouse)
+        if backlog.last_run(indexed) >= backlog.last_run(backlog.table(warehouse)):
             backlog.embed_next(warehouse, objects, model, cap)
         if not should_stop():
             embeddings = backlog.table(warehouse)
-            index.refresh(warehouse, embeddings.read())
-            index.table(warehouse).note(embeddings.notes)
+            newer = backlog.appended_rows(warehouse, backlog.last_run(indexed))
+            index.refresh(warehouse, newer if indexed.notes else embeddings.read())
+            index.table(warehouse).note(backlog.run_note(backlog.last_run(embeddings)))
 
 
 def drain_backlog(

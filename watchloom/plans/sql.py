@@ -59,11 +59,13 @@ EMBED_AND_INDEX_RUN = f"""
     SELECT uri, count(*) AS index_rows, false AS is_new, min(post_id) AS post_id, min(canister_id) AS canister_id
     FROM {INDEXABLE_EMBEDDINGS} GROUP BY uri
     UNION ALL
-    SELECT uri, new_rows, true, post_id, canister_id FROM {BACKLOG} WHERE turn <= 10000 AND is_readable AND names_one_post
+    SELECT uri, new_rows, true, post_id, canister_id
+    FROM {BACKLOG} WHERE turn <= 10000 AND is_readable AND names_one_post
 """
 
 EMBED_BACKLOG_DRAIN = f"""
-    SELECT ceil(turn / 10000)::INT AS run_number, count(*) AS objects, count(*) FILTER (NOT is_readable) AS failed_objects,
+    SELECT ceil(turn / 10000)::INT AS run_number, count(*) AS objects,
+        count(*) FILTER (NOT is_readable) AS failed_objects,
         sum(new_rows)::BIGINT AS rows_added, min(uri) AS first_uri, max(uri) AS last_uri
     FROM {BACKLOG} GROUP BY ALL
 """

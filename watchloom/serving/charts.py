@@ -31,8 +31,8 @@ def region_tops(local_ranking: DataFrame, objects: DataFrame, size: int = REGION
 def trending(week_ranking: DataFrame, quarter_ranking: DataFrame) -> DataFrame:
     """The videos in both overall rankings, and by what share of a list they stand higher in the week's."""
     rankings = {"7d": week_ranking, "90d": quarter_ranking}
-    listed = union_all(rows.select(F.lit(days).alias("days"), "video_id", GLOBAL_SCORE) for days, rows in rankings.items())
-    ranked = rank_all(listed.dropna(), ["days"], best_first(GLOBAL_SCORE))
+    lists = [rows.select(F.lit(days).alias("days"), "video_id", GLOBAL_SCORE) for days, rows in rankings.items()]
+    ranked = rank_all(union_all(lists).dropna(), ["days"], best_first(GLOBAL_SCORE))
     rank = F.col("rank")
     places = ranked.groupBy("video_id").agg(
         *(

@@ -26,7 +26,8 @@ def _chart_as_of(day: str) -> str:
 
 
 _REGIONAL_SCORES = f"""(
-    SELECT region, video_id, local_popularity_score AS score FROM ({features.LOCAL_POPULAR_L7D}) WHERE video_id IS NOT NULL
+    SELECT region, video_id, local_popularity_score AS score
+    FROM ({features.LOCAL_POPULAR_L7D}) WHERE video_id IS NOT NULL
 )"""
 
 REGION_TOP_VIDEOS = f"""
@@ -63,7 +64,8 @@ UNWATCHED_VIDEOS = rf"""
 VIDEO_FEATURE_TABLE = f"""
     SELECT video_id, total_impressions, quality_score,
         w.global_popularity_score AS popularity_7d, q.global_popularity_score AS popularity_90d,
-        uri IS NOT NULL AS has_file, duration_sec, {FILE_URI} IN (SELECT uri FROM {INDEXABLE_EMBEDDINGS}) AS is_indexable
+        uri IS NOT NULL AS has_file, duration_sec,
+        {FILE_URI} IN (SELECT uri FROM {INDEXABLE_EMBEDDINGS}) AS is_indexable
     FROM ({features.VIDEO_QUALITY_INIT})
     LEFT JOIN ({features.GLOBAL_POPULAR_L7D}) w USING (video_id)
     LEFT JOIN ({features.GLOBAL_POPULAR_L90D}) q USING (video_id)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchloom.functions.times import timestamp
+from watchloom.operators.joins import lookup
 from watchloom.operators.merge import Assignments, MergeKey, last_per_key, merge, union_all
 from watchloom.session import no_rows, shuffle_partitions
 from watchloom.storage.buckets import read_bucketed, write_bucketed
@@ -124,7 +125,7 @@ class Table:
         spark = self.warehouse.spark
         if not folders:
             return no_rows(spark, self._schema)
-        paths = (folder if ":" in folder else (self._root / folder).path for folder in folders)
+        paths = (folder if _is_adopted(folder) else (self._root / folder).path for folder in folders)
         return spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> _Written:
@@ -162,6 +163,24 @@ class AppendTable(Table):
         """Like ``replace``, with rows that already lie in Parquet. The files are shared, and never written to."""
         self._publish(schema, None, folders=[Location(self.warehouse.spark, path).uri])
 
+    def read_added(self) -> DataFrame:
+        """The rows that were not adopted."""
+        return self._scan([folder for folder in self._version.folders if not _is_adopted(folder)])
+
+    def insert_new(self, rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> None:
+        """Append all rows whose non-null key is not stored yet.
+
+        The new keys are found first. They are usually few, and then the rows themselves are not shuffled.
+
+        Args:
+            keys_from: rows that have at least the same keys and are cheaper to read.
+        """
+        if self.exists:
+            offered = (rows if keys_from is None else keys_from).select(key)
+            new_keys = offered.distinct().join(self.read().select(key).distinct(), key, "left_anti")
+            rows = lookup(rows, materialize(new_keys), key, "left_semi", skewed_like=offered)
+        self.append(rows)
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, creating the table if needed, and return them as stored. No rows, no new version."""
         written = self._write(rows)
@@ -191,7 +210,8 @@ class DailyTable(Table):
 
     def _write_days(self, rows: DataFrame) -> list[str]:
         tasks = shuffle_partitions(self.warehouse.spark)
-        by_day = rows.withColumn("day", F.col(self._date_column)).repartition(tasks, "day")
+        # Opening files is the cost here, so the number of tasks must not follow the size of the rows.
+        by_day = rows.withColumn("day", F.col(self._date_column).cast("string")).repartition(tasks, "day")
         folder = self._write(by_day, partition_by="day").folder
         return [f"{folder}/{day.name}" for day in (self._root / folder).children("day=*")]
 
@@ -277,10 +297,15 @@ class KeyedTable(Table):
             self.replace(rows, notes)
             return
         folder, buckets = _new_folder(), min(size // _BUCKET_BYTES + 2, _MAX_BUCKETS)
-        save = partial(write_bucketed, path=(self._root / folder).uri, column=_KEY, buckets=buckets)
+        order = [name for name in self._sort_by if name not in self.key.columns] or [_KEY]
+        save = partial(write_bucketed, path=(self._root / folder).uri, column=_KEY, buckets=buckets, sort_by=order)
         measured = write_measured(self._packed(rows).repartition(buckets, _KEY), save, self._measures())
         self._publish(rows.schema, notes, folders=[folder], patches=[], buckets=buckets, mark=measured.get("mark"))
 
 
+def _is_adopted(folder: str) -> bool:
+    return not folder.startswith("rows-")
+
+
 def _new_folder() -> str:
     return f"rows-{uuid4().hex}"

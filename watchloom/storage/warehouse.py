@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cache
+from functools import lru_cache
 from threading import Event, Thread
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from watchloom.storage.files import Location, Temporary
 from watchloom.storage.scratch import scratch_path
 
-_located = cache(Location)
+_located = lru_cache(Location)
 
 
 class ConcurrentRunError(RuntimeError):
