@@ -75,6 +75,11 @@ def test_damaged_payloads(spark):
     assert_read_correctly([text[:end] for end in range(len(text))] + [damaged() for _ in range(3000)])
 
 
+def test_a_huge_payload_is_read_to_its_end(spark):
+    filler = {"note": 'a"b\\' * 200_000, "list": [{"k": "v"}, "x", 1.5] * 20_000}
+    assert_read_correctly([json.dumps(filler | {"user_id": 1.5, "video_id": "last"})])
+
+
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
 NAMES = st.sampled_from(FIELDS) | st.text(max_size=2)
 NESTED = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=4)

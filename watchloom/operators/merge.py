@@ -92,8 +92,6 @@ def merge(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignme
     )
 
 
-def last_per_key(parts: Sequence[DataFrame], key: MergeKey) -> DataFrame:
-    """The rows of all parts, except those whose key recurs in a later part."""
-    rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-    superseded = key.matches() & (old("_part") < new("_part"))
-    return rows.alias("old").join(rows.where("_part > 0").alias("new"), superseded, "left_anti").drop("_part")
+def last_per_key(rows: DataFrame, key: MergeKey, order: str) -> DataFrame:
+    """All rows except those whose key recurs with a larger value in the column ``order``."""
+    return rows.alias("old").join(rows.alias("new"), key.matches() & (old(order) < new(order)), "left_anti")

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 
 def write_bucketed(rows: DataFrame, path: str, column: str, buckets: int, sort_by: list[str]) -> None:
-    """Write a new folder. Rows that are partitioned like the buckets give one sorted file per bucket."""
+    """Write a new folder with one sorted file per bucket."""
+    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(sort_by)
     with _table_name(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, column).sortBy(sort_by).saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, column: str, buckets: int) -> DataFrame:

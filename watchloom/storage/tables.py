@@ -11,7 +11,6 @@ import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
-from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -34,6 +33,7 @@ Notes = Mapping[str, Any]
 MAX_PATCHES = 24
 
 _KEY = "_key"
+_PATCH = "_patch"
 _BUCKET_BYTES = 128 << 20
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
@@ -121,26 +121,22 @@ class Table:
             raise FileNotFoundError(f"table {self.name} has not been built in {self.warehouse.path}")
         return StructType.fromJson(self._version.schema)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spark = self.warehouse.spark
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        spark, schema = self.warehouse.spark, schema or self._schema
         if not folders:
-            return no_rows(spark, self._schema)
+            return no_rows(spark, schema)
         paths = (folder if _is_adopted(folder) else (self._root / folder).path for folder in folders)
-        return spark.read.schema(self._schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> _Written:
-        folder = _new_folder()
-        measured = write_measured(
-            rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows,
-            lambda observed: observed.write.parquet((self._root / folder).path, partitionBy=partition_by),
-            self._measures(),
-        )
+        folder, measures = _new_folder(), {"row_count": F.count("*")}
+        if self.mark_column:
+            measures["mark"] = F.expr(f"string(max({self.mark_column}))")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
+        measured = write_measured(rows, (self._root / folder).path, measures, partition_by)
         return _Written(folder, measured["row_count"], measured.get("mark"))
 
-    def _measures(self) -> dict[str, Column]:
-        mark = {"mark": F.expr(f"string(max({self.mark_column}))")} if self.mark_column else {}
-        return {"row_count": F.count("*"), **mark}
-
     def _publish(self, schema: StructType, notes: Notes | None, **changes: Any) -> None:
         version = dataclasses.replace(
             self._version,
@@ -190,7 +186,7 @@ class AppendTable(Table):
 
 
 class DailyTable(Table):
-    """A table with one folder per date, so that a date can be replaced without touching the others."""
+    """A table with one file per date, for daily summaries. A date can be replaced without touching the others."""
 
     def __init__(self, warehouse: Warehouse, name: str, date_column: str) -> None:
         super().__init__(warehouse, name)
@@ -219,8 +215,8 @@ class DailyTable(Table):
 class KeyedTable(Table):
     """A table that is kept current by upserts.
 
-    A small table is simply rewritten. A large one is bucketed by key, so that it is never shuffled again, and an
-    upsert writes only the changed rows: a patch, which supersedes older rows on reading.
+    A small table is simply rewritten. A large one is bucketed by key, so that an upsert does not shuffle it, and
+    only the changed rows are written: a patch, which supersedes older rows on reading.
 
     Args:
         time_key: a time or date among the key's columns. An upsert then reads only the batch's stretch of time.
@@ -249,10 +245,22 @@ class KeyedTable(Table):
         """Merge in a batch with one row per key, creating the table if needed; see ``operators.merge.merge``."""
         if not self.exists:
             self.replace(batch, notes)
-        elif self._version.buckets and len(self._version.patches) < MAX_PATCHES:
-            self._patch(self._changed_rows(batch, on_match) if on_match else batch, notes)
+        elif not self._version.buckets and self._size_bytes() < self.warehouse.rewrite_below_bytes:
+            self.replace(merge(self.read(), batch, self.key, on_match), notes)
         else:
-            self._rewrite(merge(self.read(), batch, self.key, on_match), notes)
+            if not self._version.buckets or len(self._version.patches) >= MAX_PATCHES:
+                self.compact()
+            self._patch(self._changed_rows(batch, on_match) if on_match else batch, notes)
+
+    def compact(self) -> None:
+        """Store the same rows as one bucketed folder without patches."""
+        folder, buckets = _new_folder(), min(self._size_bytes() // _BUCKET_BYTES + 2, _MAX_BUCKETS)
+        order = [name for name in self._sort_by if name not in self.key.columns] or [_KEY]
+        write_bucketed(self._packed(self.read()), (self._root / folder).uri, _KEY, buckets, order)
+        self._publish(self._schema, None, folders=[folder], patches=[], buckets=buckets)
+
+    def _size_bytes(self) -> int:
+        return sum((self._root / folder).size_bytes() for folder in (*self._version.folders, *self._version.patches))
 
     def _packed_key(self) -> Column:
         """The key as one struct: Spark would not use the buckets for a null-safe join on separate columns."""
@@ -268,13 +276,16 @@ class KeyedTable(Table):
 
     def _layers(self) -> list[DataFrame]:
         """The current rows of the bucketed folder and those of the patches, with their packed keys."""
-        version, patches = self._version, [self._scan([patch]) for patch in self._version.patches]
-        path, schema = (self._root / version.folders[0]).uri, self._packed(self._scan([])).schema
+        version, schema = self._version, self._packed(self._scan([])).schema
+        path = (self._root / version.folders[0]).uri
         base = read_bucketed(self.warehouse.spark, path, schema, _KEY, version.buckets).select("*", f"{_KEY}.*")
-        if not patches:
+        if not version.patches:
             return [base]
-        unpatched = base.join(self._keys_of(union_all(patches)), _KEY, "left_anti")
-        return [unpatched, last_per_key(patches, self.key).select("*", self._packed_key())]
+        patches = self._scan(version.patches, self._schema.add(_PATCH, "integer"))
+        return [
+            base.join(self._keys_of(patches), _KEY, "left_anti"),
+            last_per_key(patches, self.key, _PATCH).select(*self._schema.names, self._packed_key()),
+        ]
 
     def _changed_rows(self, batch: DataFrame, on_match: Assignments) -> DataFrame:
         batch, layers = materialize(batch), self._layers()
@@ -286,22 +297,11 @@ class KeyedTable(Table):
         return merge(matched.select(*self._schema.names), batch, self.key, on_match)
 
     def _patch(self, rows: DataFrame, notes: Notes | None) -> None:
-        written = self._write(rows)
+        written = self._write(rows.withColumn(_PATCH, F.lit(len(self._version.patches))))
         patches = [*self._version.patches, written.folder] if written.row_count else self._version.patches
         mark = max(filter(None, (self._version.mark, written.mark)), default=None)
         self._publish(self._schema, notes, patches=patches, mark=mark)
 
-    def _rewrite(self, rows: DataFrame, notes: Notes | None) -> None:
-        size = sum((self._root / folder).size_bytes() for folder in (*self._version.folders, *self._version.patches))
-        if size < self.warehouse.rewrite_below_bytes:
-            self.replace(rows, notes)
-            return
-        folder, buckets = _new_folder(), min(size // _BUCKET_BYTES + 2, _MAX_BUCKETS)
-        order = [name for name in self._sort_by if name not in self.key.columns] or [_KEY]
-        save = partial(write_bucketed, path=(self._root / folder).uri, column=_KEY, buckets=buckets, sort_by=order)
-        measured = write_measured(self._packed(rows).repartition(buckets, _KEY), save, self._measures())
-        self._publish(rows.schema, notes, folders=[folder], patches=[], buckets=buckets, mark=measured.get("mark"))
-
 
 def _is_adopted(folder: str) -> bool:
     return not folder.startswith("rows-")
