@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Any join without a key is an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that a result that depends on the zone shows it.
         "spark.sql.session.timeZone": "America/St_Johns",

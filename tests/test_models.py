@@ -1,7 +1,7 @@
 """The fitted models against exact solutions and held-out data."""
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -56,24 +56,50 @@ def test_video_effects_are_the_exact_solution(spark, data_dir):
     np.testing.assert_allclose(found.adjusted_fraction, exact, atol=1e-4, rtol=0)
 
 
-@pytest.mark.parametrize("data_dir", ["large_sample", "sample", "awkward", "empty"], indirect=True)
-def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
-    pairs = sql_rows(PAIRS_BY_PERIOD, data_dir)
-    later = {(user, video) for user, video, _, _, is_later in pairs if is_later}
-    watched, viewers = defaultdict(set), Counter()
-    for user, video, _, is_training, _ in pairs:
+def split_by_period(data_dir):
+    """Each user's training videos, and the pairs that were watched afterwards."""
+    watched, later = defaultdict(set), set()
+    for user, video, _, is_training, is_later in sql_rows(PAIRS_BY_PERIOD, data_dir):
         if is_training:
             watched[user].add(video)
-            viewers[video] += 1
-    by_popularity = sorted(viewers, key=lambda video: (-viewers[video], video))
-    baseline = {user: list(islice((v for v in by_popularity if v not in seen), 10)) for user, seen in watched.items()}
+        if is_later:
+            later.add((user, video))
+    return watched, later
+
+
+def most_watched_lists(watched):
+    viewers = Counter(video for videos in watched.values() for video in videos)
+    in_order = sorted(viewers, key=lambda video: (-viewers[video], video))
+    lists = {user: list(islice(filterfalse(seen.__contains__, in_order), 10)) for user, seen in watched.items()}
+    return {user: videos for user, videos in lists.items() if videos}
+
 
-    lists = lists_of(rows(queries.recommend_from_watches(spark, data_dir)))
-    assert {user: len(videos) for user, videos in lists.items()} == {u: len(v) for u, v in baseline.items() if v}
-    assert all(video in viewers and video not in watched[user] for user, videos in lists.items() for video in videos)
+def pairs_in(lists):
+    return {(user, video) for user, videos in lists.items() for video in videos}
+
+
+@pytest.mark.parametrize("data_dir", ["large_sample", "sample", "awkward", "empty"], indirect=True)
+def test_recommendations_are_unwatched_and_beat_popularity(spark, data_dir):
+    watched, later = split_by_period(data_dir)
+    lists, baseline = lists_of(rows(queries.recommend_from_watches(spark, data_dir))), most_watched_lists(watched)
+    assert Counter(user for user, _ in pairs_in(lists)) == Counter(user for user, _ in pairs_in(baseline))
+    assert set().union(*lists.values()) <= set().union(*watched.values())
+    assert not pairs_in(lists) & pairs_in(watched)
     if len(watched) >= 200:
-        hits = [sum((user, video) in later for user in each for video in each[user]) for each in (lists, baseline)]
-        assert hits[0] > 2 * hits[1]
+        assert len(pairs_in(lists) & later) > 2 * len(pairs_in(baseline) & later)
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
+def test_holdout_report(spark, data_dir):
+    watched, later = split_by_period(data_dir)
+    offers = pairs_in(most_watched_lists(watched))
+    report = {method: figures for method, *figures in rows(queries.recommendation_holdout_report(spark, data_dir))}
+    assert set(report) == ({"most_watched", "watch_links"} if offers else set())
+    if offers:
+        users, lucky_users = ({user for user, _ in pairs} for pairs in (offers, offers & later))
+        expected = offers, offers & later, users, lucky_users, {video for _, video in offers}
+        assert report["most_watched"] == list(map(len, expected))
+        assert report["watch_links"][0] == len(offers)
 
 
 @pytest.mark.parametrize("data_dir", ["large_sample", "sample", "awkward", "empty"], indirect=True)

@@ -92,7 +92,10 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
     backlog.start_from_input(warehouse, options.data)
     if options.drain:
         embedding_run.drain_backlog(warehouse, objects, options.model, options.cap)
-    embedding_run.embed_and_index(warehouse, objects, options.model, options.cap)
+    if options.replaced:
+        embedding_run.embed_replaced(warehouse, objects, options.model)
+    else:
+        embedding_run.embed_and_index(warehouse, objects, options.model, options.cap)
 
 
 def _content(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     embed.add_argument("--model", type=resolve_name, required=True, help="the video model, as module:name")
     embed.add_argument("--cap", type=int, default=backlog.RUN_CAP, help="the most objects in one run")
     embed.add_argument("--drain", action="store_true", help="repeat until no object is left")
+    embed.add_argument("--replaced", action="store_true", help="embed replaced files again instead of new ones")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--model", type=resolve_name, help="for the embedding job: the video model, as module:name")
     stream.add_argument("--every", help="an interval such as '15 minutes'; by default the job ends once caught up")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchloom.embeddings.model import EMBEDDING_SIZE
 from watchloom.functions.objects import identifies_post, post_columns, repeats_post_name
+from watchloom.operators.ranking import first_per_group
 from watchloom.session import run_together
 from watchloom.storage.tables import AppendTable
 from watchloom.storage.warehouse import Warehouse
@@ -45,6 +46,17 @@ def refresh(warehouse: Warehouse, embeddings: DataFrame) -> None:
     )
 
 
+def current_entries(objects: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """The latest vector of each segment of each file as it is now, with the file's present metadata.
+
+    The stored index only grows, so it also holds deleted files, replaced versions and repeated rows.
+    """
+    version = ["uri", "version_id"]
+    vectors = embeddings.where(has_full_vector()).select(*version, "start_sec", "embedded_at", "embedding")
+    latest = first_per_group(vectors, [*version, "start_sec"], [F.desc("embedded_at")])
+    return entries(latest.join(objects.select(*version, "metadata"), version), "start_sec", "embedded_at")
+
+
 def uri_report(indexed: DataFrame, new_embeddings: DataFrame) -> DataFrame:
     """One row per indexed uri: its number of rows, whether it is among ``new_embeddings``, and its post."""
     uris = indexed.groupBy("uri").agg(

@@ -26,6 +26,12 @@ def video_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.table(warehouse).read()
 
 
+def video_index_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that belong in the index now: none of a deleted or replaced file, and none twice."""
+    entries = index.current_entries(VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir))
+    return entries.withColumn("vector_length", F.array_size("embedding")).drop("embedding")
+
+
 def index_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uri, why it can or cannot be indexed."""
     return index.coverage(VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir))

@@ -15,6 +15,12 @@ VIDEO_INDEX_MERGE = f"""
     QUALIFY embedded_at < '2024-06-01' OR min(embedded_at) OVER (PARTITION BY uri) >= '2024-06-01'
 """
 
+VIDEO_INDEX_CURRENT = f"""
+    SELECT uri, start_sec, max(embedded_at) AS embedded_at, post_id, post_timestamp, canister_id, 1408 AS vector_length
+    FROM {OBJECTS} JOIN video_embeddings USING (uri, version_id)
+    WHERE names_one_post AND len(embedding) = 1408 GROUP BY ALL
+"""
+
 INDEX_COVERAGE_REPORT = f"""
     SELECT uri,
         CASE WHEN embedding_rows = 0 THEN 'backlog' WHEN objects = 0 THEN 'deleted' WHEN current = 0 THEN 'outdated'
@@ -73,14 +79,28 @@ SIMILAR_TO_POPULAR_VIDEOS = f"""
     QUALIFY list_position <= 10
 """
 
-BACKLOG = f"""(
-    SELECT *, row_number() OVER (ORDER BY uri) AS turn, coalesce(duration_sec > 0, false) AS is_readable,
-        if(is_readable, ceil(duration_sec / 10), 1)::BIGINT AS new_rows
-    FROM {OBJECTS} ANTI JOIN video_embeddings USING (uri)
-)"""
 
-BACKLOG_SEGMENTS = f"""(
-    SELECT turn, uri, start::INT AS start_sec, if(is_readable, least(start + 10, duration_sec), NULL)::INT AS end_sec,
-        if(is_readable, 1408, 0) AS vector_length
-    FROM (SELECT *, unnest(if(is_readable, range(0, duration_sec, 10), [NULL])) AS start FROM {BACKLOG})
-)"""
+def _queue(objects: str) -> str:
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY uri) AS turn, coalesce(duration_sec > 0, false) AS is_readable,
+            if(is_readable, ceil(duration_sec / 10), 1)::BIGINT AS new_rows
+        FROM {objects}
+    )"""
+
+
+def _segments(queue: str) -> str:
+    return f"""(
+        SELECT turn, uri, start::INT AS start_sec,
+            if(is_readable, least(start + 10, duration_sec), NULL)::INT AS end_sec,
+            if(is_readable, 1408, 0) AS vector_length
+        FROM (SELECT *, unnest(if(is_readable, range(0, duration_sec, 10), [NULL])) AS start FROM {queue})
+    )"""
+
+
+BACKLOG = _queue(f"{OBJECTS} ANTI JOIN video_embeddings USING (uri)")
+
+BACKLOG_SEGMENTS = _segments(BACKLOG)
+
+REPLACED_SEGMENTS = _segments(
+    _queue(f"{OBJECTS} SEMI JOIN video_embeddings a USING (uri) ANTI JOIN video_embeddings b USING (uri, version_id)")
+)

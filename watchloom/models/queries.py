@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchloom import timeline
 from watchloom.features import relation
-from watchloom.models import co_likes, cold_start, like_odds, recommender, user_segments, watch_effects, watch_next
+from watchloom.models import (
+    co_likes,
+    cold_start,
+    evaluation,
+    like_odds,
+    recommender,
+    user_segments,
+    watch_effects,
+    watch_next,
+)
 from watchloom.plans.content_run import pairs_and_vectors
 from watchloom.plans.feature_refresh import built_features
 from watchloom.session import run_together
-from watchloom.sources.events import happened_before
+from watchloom.sources.events import happened_before, happened_since
 from watchloom.sources.inputs import EVENT_LOG
 from watchloom.storage.scratch import materialize
 from watchloom.storage.warehouse import Warehouse
@@ -45,6 +54,17 @@ def recommend_from_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.recommend(relation.build(earlier), timeline.TRAINING_END)
 
 
+def recommendation_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender beside plain popularity, judged by what was watched after the training period."""
+    events = EVENT_LOG.read(spark, data_dir)
+    earlier = materialize(relation.build(happened_before(events, timeline.TRAINING_END)))
+    linked, popular = run_together(
+        spark, lambda: recommender.recommend(earlier, timeline.TRAINING_END), lambda: recommender.most_watched(earlier)
+    )
+    later = relation.build(happened_since(events, timeline.TRAINING_END))
+    return evaluation.compare({"watch_links": linked, "most_watched": popular}, later)
+
+
 def like_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the pairs first watched after the training period, the predicted chance of a like beside the truth."""
     events = EVENT_LOG.read(spark, data_dir)

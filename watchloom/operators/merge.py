@@ -3,7 +3,7 @@
 Assignments are written with ``old`` and ``new``. As in SQL, all of them see the row as it was before the merge.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cache, reduce
 

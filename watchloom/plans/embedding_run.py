@@ -1,4 +1,4 @@
-"""The embedding jobs: the hourly run that also updates the index, and the drain of a whole backlog."""
+"""The embedding jobs: the hourly run that also updates the index, the drain of a whole backlog, and repairs."""
 
 from collections.abc import Callable
 
@@ -24,6 +24,13 @@ def embed_once(warehouse: Warehouse, objects: DataFrame, model: Model, cap: int
         return backlog.embed_next(warehouse, objects, model, cap)
 
 
+def embed_replaced(warehouse: Warehouse, objects: DataFrame, model: Model) -> DataFrame:
+    """Embed every replaced file again, and return the appended rows. The backlog goes by uri and never does."""
+    with warehouse.exclusive(backlog.LOCK):
+        embeddings = backlog.table(warehouse)
+        return backlog.append_run(embeddings, backlog.outdated(objects, embeddings), model)
+
+
 def embed_and_index(
     warehouse: Warehouse, objects: DataFrame, model: Model, cap: int = backlog.RUN_CAP, should_stop: StopSignal = _never
 ) -> None:

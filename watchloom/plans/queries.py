@@ -73,6 +73,12 @@ def embed_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.run_report(backlog.appended_rows(warehouse))
 
 
+def embed_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments appended for files that were replaced after they had been embedded."""
+    warehouse, objects = _embedding_start(spark, data_dir)
+    return backlog.segment_report(embedding_run.embed_replaced(warehouse, objects, hashed_model))
+
+
 def _embedding_start(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse.temporary(spark)
     backlog.start_from_input(warehouse, data_dir)

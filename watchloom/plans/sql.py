@@ -1,6 +1,6 @@
 """The reports of the multi-table jobs in DuckDB SQL, for the tests to compare with."""
 
-from watchloom.embeddings.sql import BACKLOG, BACKLOG_SEGMENTS
+from watchloom.embeddings.sql import BACKLOG, BACKLOG_SEGMENTS, REPLACED_SEGMENTS
 from watchloom.features import sql as features
 from watchloom.features.sql import EARLIER_LOG, WHOLE_LOG, after_refreshes
 from watchloom.sources.sql import INDEXABLE_EMBEDDINGS
@@ -55,6 +55,8 @@ FEATURE_REFRESH_DAILY_REPLAY = f"""
 
 EMBED_BACKLOG = f"SELECT * EXCLUDE (turn) FROM {BACKLOG_SEGMENTS} WHERE turn <= 10000"
 
+EMBED_REPLACED_FILES = f"SELECT * EXCLUDE (turn) FROM {REPLACED_SEGMENTS}"
+
 EMBED_AND_INDEX_RUN = f"""
     SELECT uri, count(*) AS index_rows, false AS is_new, min(post_id) AS post_id, min(canister_id) AS canister_id
     FROM {INDEXABLE_EMBEDDINGS} GROUP BY uri
