@@ -35,17 +35,13 @@ def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max
     Returns:
         ``item``, ``list_position``, ``partner``, ``shared`` (at least ``MIN_SHARED``) and ``jaccard``.
     """
-    large, measured = materialize_measured(_large_groups(owned, block_size), found=F.count("*"))
-    giants = large.orderBy(F.desc("size"), "owner").head(max_giants) if measured["found"] else []
-    # The largest giant gets the lowest bit.
-    place = F.array_position(F.lit([giant.owner for giant in giants]).cast("array<string>"), F.col("owner"))
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), (place - 1).cast("int"))).otherwise(0)
-
+    large = materialize(_large_groups(owned, block_size))
+    bit = _giant_bit([giant.owner for giant in large.orderBy(F.desc("size"), "owner").head(max_giants)])
     items = owned.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(bit).alias("mask"))
     has_giants = F.bit_count("mask") >= MIN_SHARED
     items, measured = materialize_measured(items.where(F.col("owners") >= MIN_SHARED), found=F.count_if(has_giants))
 
-    entries = lookup(owned.where(place == 0), items, "item", "inner").select("owner", _entry())
+    entries = lookup(owned.where(bit == 0), items, "item", "inner").select("owner", _entry())
     met = _pairs_in_groups(entries, large, block_size).groupBy("one", "other").agg(F.count("*").alias("ordinary"))
     candidates = met.selectExpr(_BOTH_WAYS, "ordinary")
     if measured["found"]:
@@ -56,11 +52,20 @@ def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max
     return best.selectExpr("one.item", "list_position", "other.item AS partner", "shared", "jaccard")
 
 
+def _giant_bit(giants: list[str]) -> Column:
+    """An owner's bit in the masks: the lowest for the first giant, and 0 for an ordinary owner."""
+    owners = F.lit(giants).cast("array<string>")
+    bits = F.lit([1 << place for place in range(len(giants))]).cast("array<bigint>")
+    return F.zeroifnull(F.try_element_at(F.map_from_arrays(owners, bits), "owner"))
+
+
 def _entry() -> Column:
+    """All that a pair needs to know about an item. Entries sort by fewest owners, then by id."""
     return F.struct("owners", "item", "mask").alias("entry")
 
 
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
+    """Rank pairs of entries, given how many ``ordinary`` owners they share."""
     counted = candidates.withColumn("shared", F.expr(f"ordinary + {_SHARED_GIANTS}"))
     partners = counted.where(F.col("shared") >= MIN_SHARED)
     scored = partners.withColumn("jaccard", F.expr("shared / (one.owners + other.owners - shared)"))

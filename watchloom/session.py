@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh compiles more classes than the default cache holds, and the next one needs them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # One application runs one job, so its sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
