@@ -33,11 +33,11 @@ def test_merge_assignments_see_the_row_from_before(spark):
     assert rows(merge(before, batch, MergeKey(("id",), nulls_match=True), on_match)) == [(None, 33, 3, "y"), *named]
 
 
-def test_merge_fails_when_two_rows_would_update_one(spark):
-    stored, key = spark.range(1), MergeKey(("id",))
-    assert rows(merge(stored, spark.range(2).selectExpr("7L AS id"), key)) == [(0,), (7,), (7,)]
+def test_merge_fails_when_two_rows_would_update_one(stored):
+    before, key = stored([(0,)], "id int"), MergeKey(("id",))
+    assert rows(merge(before, stored([(7,), (7,)], "id int"), key)) == [(0,), (7,), (7,)]
     with pytest.raises(PySparkException, match="matches several"):
-        rows(merge(stored, stored.union(stored), key))
+        rows(merge(before, before.union(before), key))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -65,10 +65,10 @@ def test_a_lone_video_has_no_score_until_a_merge_inserts_zeros(warehouse):
     assert found == [("v", None, None), ("w", 0.0, None)]
 
 
-def test_flat_rates_are_null_overall_but_zero_in_a_region(spark):
+def test_flat_rates_are_null_overall_but_zero_in_a_region(spark, empty_dir):
     pairs = relation.build(log(watch("a", "v", june(30)), watch("a", "w", june(30))))
     overall = popularity.build_global(pairs, timeline.AS_OF, 7)
-    regional = popularity.build_local(pairs, user_facts.build(frame(USER_SHARDS)), timeline.AS_OF, 7)
+    regional = popularity.build_local(pairs, queries.user_facts_init(spark, empty_dir), timeline.AS_OF, 7)
     assert rows(overall)[0] == ("v", None, None, None)
     assert rows(regional)[0] == ("v", None, 0.0, 0.0, pytest.approx(1))
 
