@@ -8,7 +8,6 @@ from watchloom.features import event_counts
 from watchloom.plans.feature_refresh import built_features, merged_features
 from watchloom.session import run_together
 from watchloom.sources.inputs import EVENT_LOG
-from watchloom.storage.scratch import materialize
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's daily count against its previous seven days."""
-    return anomalies.flag(materialize(event_counts.build(EVENT_LOG.read(spark, data_dir))))
+    return anomalies.flag(event_counts.build(EVENT_LOG.read(spark, data_dir)))
 
 
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchloom.functions.times import falls_within, timestamp
 from watchloom.operators.merge import MergeKey, new, old
 from watchloom.sources.events import event_date, received_before
+from watchloom.storage.scratch import materialize
 from watchloom.storage.tables import DailyTable, KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -33,9 +34,9 @@ def count_events(events: DataFrame) -> DataFrame:
 
 def build(events: DataFrame, dates: int = INITIAL_DATES) -> DataFrame:
     """The counts of the latest dates that have events."""
-    latest = events.select(event_date()).distinct().orderBy(F.desc("event_date")).limit(dates)
-    start = latest.agg(F.min("event_date").cast("timestamp_ntz")).scalar()
-    return count_events(events.where(F.col("event_ts") >= start))
+    counts = materialize(count_events(events))
+    latest = counts.select("event_date").distinct().orderBy(F.desc("event_date")).limit(dates)
+    return counts.where(F.col("event_date") >= latest.agg(F.min("event_date")).scalar())
 
 
 def refresh(warehouse: Warehouse, events: DataFrame, as_of: date) -> None:

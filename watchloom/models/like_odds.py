@@ -1,7 +1,6 @@
 """The chance that a user likes a video they watch for the first time, from both sides' earlier statistics."""
 
 import math
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 
 from watchloom.features import relation
 from watchloom.features.relation import PAIR, has_both_ids
-from watchloom.functions.times import timestamp
 from watchloom.operators.joins import lookup
 from watchloom.session import run_together
-from watchloom.sources.events import LIKE, WATCH, interactions, is_event
 from watchloom.storage.scratch import materialize, materialize_measured
 
 # A rate is smoothed as if its user or video had this many more rows, all average.
@@ -71,17 +68,6 @@ def predict(pairs: DataFrame, model: LikeModel) -> DataFrame:
     return _with_sums(pairs, model.history).select(*pairs.columns, probability.alias("like_probability"))
 
 
-def first_watched_since(events: DataFrame, moment: datetime) -> DataFrame:
-    """The pairs whose first timed watch is at or after ``moment``, and whether they were ever ``liked``."""
-    pairs = (
-        interactions(events, (WATCH, LIKE))
-        .where(has_both_ids())
-        .groupBy(*PAIR)
-        .agg(F.min(F.when(is_event(WATCH), F.col("event_ts"))).alias("first"), F.bool_or(is_event(LIKE)).alias("liked"))
-    )
-    return pairs.where(F.col("first") >= timestamp(moment)).drop("first")
-
-
 def _with_sums(pairs: DataFrame, history: History) -> DataFrame:
     joined = pairs
     for key, sums in history.sums.items():

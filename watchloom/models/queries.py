@@ -17,9 +17,8 @@ from watchloom.models import (
 from watchloom.plans.content_run import pairs_and_vectors
 from watchloom.plans.feature_refresh import built_features
 from watchloom.session import run_together
-from watchloom.sources.events import happened_before, happened_since
+from watchloom.sources.events import happened_before
 from watchloom.sources.inputs import EVENT_LOG
-from watchloom.storage.scratch import materialize
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -56,24 +55,17 @@ def recommend_from_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender beside plain popularity, judged by what was watched after the training period."""
-    events = EVENT_LOG.read(spark, data_dir)
-    earlier = materialize(relation.build(happened_before(events, timeline.TRAINING_END)))
+    earlier, new_pairs = evaluation.split_at(EVENT_LOG.read(spark, data_dir), timeline.TRAINING_END)
     linked, popular = run_together(
         spark, lambda: recommender.recommend(earlier, timeline.TRAINING_END), lambda: recommender.most_watched(earlier)
     )
-    later = relation.build(happened_since(events, timeline.TRAINING_END))
-    return evaluation.compare({"watch_links": linked, "most_watched": popular}, later)
+    return evaluation.compare({"watch_links": linked, "most_watched": popular}, new_pairs)
 
 
 def like_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the pairs first watched after the training period, the predicted chance of a like beside the truth."""
-    events = EVENT_LOG.read(spark, data_dir)
-    model, new_pairs = run_together(
-        spark,
-        lambda: like_odds.fit(relation.build(happened_before(events, timeline.TRAINING_END))),
-        lambda: materialize(like_odds.first_watched_since(events, timeline.TRAINING_END)),
-    )
-    return like_odds.predict(new_pairs, model)
+    earlier, new_pairs = evaluation.split_at(EVENT_LOG.read(spark, data_dir), timeline.TRAINING_END)
+    return like_odds.predict(new_pairs, like_odds.fit(earlier))
 
 
 def cold_start_watch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchloom.functions.times import slot_number
+from watchloom.storage.scratch import materialize
 
 
 def session_starts(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
@@ -33,7 +34,7 @@ def successors(rows: DataFrame, keys: Sequence[str], time: str, value: str, with
     Rows are ordered by time and then by value; equal rows count once.
     """
     step = F.struct(F.col(time).alias("time"), F.col(value).alias("value"))
-    distinct = rows.select(*keys, time, value).distinct()
+    distinct = materialize(rows.select(*keys, time, value).distinct())
     steps = distinct.select(*keys, slot_number(F.col(time), within).alias("slot"), step.alias("step"))
     # Each slot lends its first row to the slot before. It sorts last there, so it only ever ends a pair.
     lent = steps.groupBy(*keys, (F.col("slot") - 1).alias("slot")).agg(F.min("step").alias("step"))

@@ -9,13 +9,13 @@ from watchloom.features import relation
 from watchloom.models import cold_start
 from watchloom.session import run_together
 from watchloom.sources.inputs import EVENT_LOG, VIDEO_EMBEDDINGS
-from watchloom.storage.scratch import materialize
+from watchloom.storage.scratch import materialize, scratch_scope
 from watchloom.storage.warehouse import Warehouse
 
 
 def run(warehouse: Warehouse) -> None:
     """Rebuild the cells, the projection and the cold-start model from the stored embeddings and relation."""
-    with warehouse.exclusive("content_refresh"):
+    with warehouse.exclusive("content_refresh"), scratch_scope(warehouse.spark):
         videos = vectors.pool(backlog.table(warehouse).read())
         run_together(
             warehouse.spark,

@@ -18,15 +18,13 @@ from watchloom.storage.warehouse import Warehouse
 
 def region_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's top 50 videos of the week, with their posts."""
-    pairs, facts = refresh_viewing_tables(Warehouse.temporary(spark), data_dir, timeline.AS_OF)
-    ranking = popularity.build_local(pairs, facts, timeline.AS_OF, popularity.WEEK)
+    _, _, ranking = _regional_tables(spark, data_dir)
     return charts.region_tops(ranking, VIDEO_OBJECTS.read(spark, data_dir))
 
 
 def user_feed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every viewer, the 20 most popular videos of their region that they have not watched."""
-    pairs, facts = refresh_viewing_tables(Warehouse.temporary(spark), data_dir, timeline.AS_OF)
-    ranking = popularity.build_local(pairs, facts, timeline.AS_OF, popularity.WEEK)
+    pairs, facts, ranking = _regional_tables(spark, data_dir)
     return candidates.from_own_region(materialize(candidates.viewers(pairs, facts)), pairs, ranking)
 
 
@@ -96,6 +94,13 @@ def blended_feed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.table(warehouse).read()
 
 
+def _regional_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    warehouse = Warehouse.temporary(spark)
+    pairs, facts = refresh_viewing_tables(warehouse, data_dir, timeline.AS_OF)
+    popularity.refresh_local(warehouse, timeline.AS_OF, popularity.WEEK)
+    return pairs, facts, popularity.local_table(warehouse, popularity.WEEK).read()
+
+
 def _refresh_overall_rankings(warehouse: Warehouse) -> None:
     rankings = (partial(popularity.refresh_global, warehouse, timeline.AS_OF, days) for days in popularity.WINDOWS)
     run_together(warehouse.spark, *rankings)

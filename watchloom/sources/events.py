@@ -29,11 +29,6 @@ def happened_before(events: DataFrame, moment: datetime) -> DataFrame:
     return events.where(F.col("event_ts") < timestamp(moment))
 
 
-def happened_since(events: DataFrame, moment: datetime) -> DataFrame:
-    """The rows with an event time at or after ``moment``."""
-    return events.where(F.col("event_ts") >= timestamp(moment))
-
-
 def with_payload(events: DataFrame) -> DataFrame:
     """Add ``user_id``, ``video_id``, ``percentage_watched`` and ``is_well_formed``. A bad payload gives nulls."""
     parsed, members, fields = _payload_steps()
