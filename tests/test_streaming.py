@@ -119,6 +119,13 @@ def test_rows_over_an_hour_late_are_set_aside_once(warehouse):
     assert rows(video_windows.late_table(warehouse).read(), "event") == [("like_video",)]
 
 
+def test_a_stream_that_starts_over_is_refused_instead_of_skipped(warehouse):
+    events = log(watch("u", "v", june(1)))
+    redeliveries.apply(warehouse, Batch(events, 5))
+    with pytest.raises(RuntimeError, match="holds batch 5"):
+        redeliveries.apply(warehouse, Batch(events, 0))
+
+
 def test_feature_refresh_reports_dropped_rows_and_applies_a_batch_once(spark, warehouse, large_warehouse, tmp_path):
     first = [watch("a", "v", june(2), 10), watch("b", "w", june(3), 90), like("a", "v", june(2))]
     second = [watch("a", "w", june(4)), watch("b", "v", june(3)), watch("b", "v", None), like("a", "w", june(5))]

@@ -31,8 +31,11 @@ class Batch:
         return {_BATCH_NOTE: self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        """Whether a table has yet to receive this batch."""
-        return table.notes.get(_BATCH_NOTE, -1) < self.number
+        """Whether a table has yet to receive this batch. Fails if it is further ahead, as after a lost checkpoint."""
+        held = table.notes.get(_BATCH_NOTE, -1)
+        if held > self.number:
+            raise RuntimeError(f"{table.name} holds batch {held}, but the stream's checkpoint is at {self.number}")
+        return held < self.number
 
     def upsert(self, table: KeyedTable, rows: DataFrame, on_match: Assignments | None = None) -> None:
         """Merge rows into a table, once."""
