@@ -1,7 +1,10 @@
 """A day's jobs run one after another from the command line, on one warehouse."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import rows
 from watchloom import cli
 from watchloom.storage.tables import Table
 
@@ -34,6 +37,16 @@ def test_a_query_can_be_stored(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
 
 
+def test_export_folders_can_be_listed_and_read_at_night(warehouse, empty_dir, tmp_path, capsys):
+    export = tmp_path / "exports" / "users_20240630"
+    export.mkdir(parents=True)
+    pq.write_table(pa.table({"user_id": ["a"]}), export / "rows.parquet")
+    cli.main(["list-files", "--data", str(export.parent)])
+    assert "rows.parquet|users_20240630" in capsys.readouterr().out
+    cli.main(["nightly", "--data", empty_dir, "--warehouse", warehouse.path, "--exports", str(export.parent)])
+    assert rows(Table(warehouse, "user_facts").read(), "user_id") == [("a",)]
+
+
 def test_the_embedding_stream_needs_a_model(warehouse, awkward_dir):
     with pytest.raises(SystemExit, match="--model"):
         cli.main(["stream", "embedding", "--data", awkward_dir, "--warehouse", warehouse.path])

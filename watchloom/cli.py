@@ -14,6 +14,7 @@ from watchloom.functions.times import days_between, midnight, now
 from watchloom.plans import content_run, embedding_run, feature_refresh, nightly, serving_run
 from watchloom.serving import charts
 from watchloom.session import build_session
+from watchloom.sources.folders import list_files
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS, VIDEO_EMBEDDINGS, VIDEO_OBJECTS
 from watchloom.storage.warehouse import Warehouse
 
@@ -66,7 +67,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh user facts, event counts and the popularity rankings."""
-    nightly.run(Warehouse(spark, options.warehouse), options.data, options.as_of).show(truncate=False)
+    nightly.run(Warehouse(spark, options.warehouse), options.data, options.as_of, options.exports).show(truncate=False)
 
 
 def _exact_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,9 +129,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or store all of them."""
-    result = ready_made_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(ready_made_queries()[options.name](spark, options.data), options.output)
+
+
+def _list_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List all files below a folder with their sizes."""
+    _deliver(list_files(spark, options.data), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -151,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     command("exact-metrics", _exact_metrics)
     command("content", _content)
     command("late-counts", _late_counts).add_argument("--since", type=_utc_time, required=True, help="an arrival time")
-    for timed in (command("nightly", _nightly), command("serving", _serving)):
+    every_night = command("nightly", _nightly)
+    every_night.add_argument("--exports", help="read users from the users_yyyymmdd folders here")
+    for timed in (every_night, command("serving", _serving)):
         timed.add_argument("--as-of", type=_utc_time, default=now(), help="by default, now")
     for ranged in (command("replay", _replay), command("history", _history)):
         ranged.add_argument("--first", type=date.fromisoformat, required=True, help="the first date")
@@ -168,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, stores=False)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    for reporting in (query, command("list-files", _list_files, stores=False)):
+        reporting.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -10,21 +10,25 @@ from watchloom.features import event_counts, popularity, relation, user_facts
 from watchloom.features.popularity import WINDOWS
 from watchloom.operators.merge import union_all
 from watchloom.session import run_together
+from watchloom.sources.folders import read_user_exports
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS
 from watchloom.storage.tables import Table
 from watchloom.storage.warehouse import Warehouse
 
 
-def run(warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
+def run(warehouse: Warehouse, data_dir: str, as_of: datetime, exports: str | None = None) -> DataFrame:
     """Refresh all seven tables and return a report with one row per table.
 
     Tables that do not depend on each other are written side by side. One that fails keeps its last version.
+
+    Args:
+        exports: a location of dated export folders, to read instead of the data folder's ``user_shards``.
     """
     spark = warehouse.spark
     with warehouse.exclusive("nightly_refresh"):
         run_together(
             spark,
-            partial(refresh_viewing_tables, warehouse, data_dir, as_of),
+            partial(refresh_viewing_tables, warehouse, data_dir, as_of, exports),
             partial(event_counts.refresh, warehouse, EVENT_LOG.read(spark, data_dir), as_of.date()),
         )
         run_together(
@@ -41,13 +45,16 @@ def run(warehouse: Warehouse, data_dir: str, as_of: datetime) -> DataFrame:
     )
 
 
-def refresh_viewing_tables(warehouse: Warehouse, data_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def refresh_viewing_tables(
+    warehouse: Warehouse, data_dir: str, as_of: datetime, exports: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Refresh the relation and the user facts, which every regional result reads, and return both."""
     spark = warehouse.spark
+    shards = USER_SHARDS.read(spark, data_dir) if exports is None else read_user_exports(spark, exports)
     run_together(
         spark,
         partial(relation.refresh, warehouse, EVENT_LOG.read(spark, data_dir)),
-        partial(user_facts.refresh, warehouse, USER_SHARDS.read(spark, data_dir), as_of.date()),
+        partial(user_facts.refresh, warehouse, shards, as_of.date()),
     )
     return relation.table(warehouse).read(), user_facts.table(warehouse).read()
 
