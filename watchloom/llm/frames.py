@@ -42,6 +42,21 @@ def other_than(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in taken]
 
 
+def carried(names: Iterable[str]) -> Column:
+    """A caller's columns packed into one, ``carried``, so that their names cannot clash with an operator's own."""
+    names = list(names)
+    if not names:
+        raise ValueError("keep at least one column, by which to tell the rows of the result apart")
+    return F.struct(*map(named, names)).alias("carried")
+
+
+def with_carried(rows: DataFrame) -> DataFrame:
+    """Unpack ``carried`` in front of the other columns, less those whose names these have taken."""
+    own = other_than(rows.columns, ["carried"])
+    kept = other_than(rows.schema["carried"].dataType.names, own)
+    return rows.select(*(F.col("carried")[name].alias(name) for name in kept), *own)
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column | str],
