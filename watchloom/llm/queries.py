@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchloom.llm import bpe, decontamination, language, top_k, warc
+from watchloom.llm import bpe, decontamination, folds, jaccard, language, pii, quality, repeats, top_k, toxicity, warc
 from watchloom.llm.inputs import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES
-from watchloom.storage.scratch import scratch_path
+from watchloom.storage.scratch import materialize, scratch_path
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from those labelled good and the corpus at large."""
+    described = materialize(quality.describe_texts(DOCUMENTS.read(spark, data_dir)))
+    good = folds.training_labels(spark, data_dir).where("quality = 1")
+    model = quality.fit_quality(described.join(good.hint("merge"), "doc_id", "left_semi"), described)
+    scored = quality.score_quality(described, model)
+    return scored.select("doc_id", folds.label_is_held_out().alias("held_out"), "score", "predicted")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, with revisit records for repeated payloads, and read the archives back."""
     archives = warc.write_archives(PAGES.read(spark, data_dir), scratch_path(spark, "archives"))
@@ -42,11 +51,51 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters of them that are not held out."""
-    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", folds.language_is_held_out())
     model = language.fit_languages(docs.where("NOT held_out"))
     return language.identify_languages(docs, model, keep=["doc_id", "held_out"])
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are chained by sharing 90% of their three-word shingles."""
+    return jaccard.near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=3, percent=90)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    return repeats.remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, judged after its disguised words are restored."""
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", folds.label_is_held_out())
+    model = toxicity.fit_toxicity(docs, folds.training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id", "held_out"])
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it, as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: pii.Kind) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind.name)).cast("bigint").alias(f"n_{kind.name}")
+
+    return pii.sanitize(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *map(count, pii.KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != pii.REVEALING)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the default vocabulary, and decode it again."""
     encoded = bpe.encode(DOCUMENTS.read(spark, data_dir), bpe.Vocabulary(), with_decoded=True)
@@ -56,7 +105,3 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-
-
-def _in_fold(fold: int, of: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
