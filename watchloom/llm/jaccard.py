@@ -1,7 +1,8 @@
 """The exact Jaccard self-join of word shingles, by prefix filtering (PPJoin+; Xiao, Wang, Lin and Yu, 2008).
 
 Equal texts count as one. Texts are joined on the rarest few of their shingles, in tiles of bounded size, under the
-length and positional filters. Each pair that is left meets the suffix filter and is then verified, once.
+length and positional filters and a comparison of short signatures. Each pair that is left meets the suffix filter and
+is then verified, once.
 
 Near copies of one text would still make quadratically many pairs. When only the groups are wanted, each is first
 compared with a hub or two. The join then leaves out the pairs that are already connected, and no others.
@@ -30,6 +31,8 @@ _CROWD = 64
 _TILE_TEXTS = 256
 _SUFFIX_FILTER_DEPTH = 2
 _PAIR = ["source", "target"]
+# What the filters need to know of a text at one of its tokens.
+_PROFILE = ["text_id", "size", "own", "rest", "signature"]
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -149,8 +152,8 @@ class _Join:
         A token has two ``hubs``: a text of its largest group and one of any group. At first they are those with the
         fewest shingles of their own, which near copies tend to resemble most; on later attempts they are drawn anew.
         """
-        turn = F.xxhash64("text_id", F.lit(attempt)) if attempt else F.col("size") - F.col("shared")
-        hub = F.min(F.struct(turn.alias("turn"), "text_id", "size", "rest"))
+        turn = F.xxhash64("text_id", F.lit(attempt)) if attempt else F.col("own")
+        hub = F.min(F.struct(turn.alias("turn"), *_PROFILE))
         by_group = self._postings().groupBy("token", "group").agg(F.count("*").alias("texts"), hub.alias("hub"))
         largest = F.min(F.struct(-F.col("texts"), "hub", "group"))
         tokens = by_group.groupBy("token").agg(
@@ -178,7 +181,7 @@ class _Join:
         outsiders = postings.where(~in_largest).select(
             "token",
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-            F.struct("text_id", "group", "size", "rest", "previous").alias("other"),
+            F.struct("group", "previous", *_PROFILE).alias("other"),
         )
         met = postings.withColumn("tile", F.pmod(F.xxhash64("text_id"), "tiles")).join(outsiders, ["token", "tile"])
         once = in_largest | (F.col("group") < F.col("other.group"))
@@ -204,7 +207,7 @@ class _Join:
 
     def _postings(self) -> DataFrame:
         """One row per text and prefix ``token``, with the one before it and the ``rest`` of the set from it on."""
-        texts = self.grouped(self._linkable.select("text_id", "size", "shared", "prefix"))
+        texts = self.grouped(self._linkable.select("text_id", "size", "shared", "prefix", "signature"))
         entries = F.transform(
             "prefix",
             lambda token, place: F.struct(
@@ -213,14 +216,20 @@ class _Join:
                 (F.col("shared") - place).alias("rest"),
             ),
         )
-        return texts.select("text_id", "group", "size", "shared", F.inline(entries))
+        own = (F.col("size") - F.col("shared")).alias("own")
+        return texts.select("text_id", "group", "size", own, "signature", F.inline(entries))
 
     def _may_link(self, other: Column) -> Column:
-        """The length filter, and the positional filter as it holds at the first token that two sets share."""
-        sizes = F.col("size"), other["size"]
-        long_enough = 100 * F.least(*sizes) >= self._percent * F.greatest(*sizes)
-        most_overlap = F.least("rest", other["rest"])
-        return long_enough & ((100 + self._percent) * most_overlap >= self._percent * (sizes[0] + sizes[1]))
+        """The length filter, the positional filter as it holds at two sets' first common token, and their signatures."""
+        sizes, percent = (F.col("size"), other["size"]), self._percent
+        total = sizes[0] + sizes[1]
+        words = (F.col("signature")[i].bitwiseXOR(other["signature"][i]) for i in range(shingles.SIGNATURE_WORDS))
+        least_difference = sum(map(F.bit_count, words), F.col("own") + other["own"])
+        return (
+            (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * F.least("rest", other["rest"]) >= percent * total)
+            & ((100 + percent) * least_difference <= (100 - percent) * total)
+        )
 
 
 def _pairs(met: DataFrame) -> DataFrame:

@@ -22,9 +22,14 @@ from watchloom.session import shuffle_partitions
 from watchloom.storage.scratch import materialize, materialize_measured
 
 BLOCK_BYTES = 6 << 20
+SIGNATURE_WORDS = 8
 
 # A token is a shingle's hash with the logarithm of its frequency in the bits above these.
 _HASH_BITS = 57
+_SET_COLUMNS = """
+    digest binary, text_id bigint, size bigint, shared bigint, tokens binary, prefix array<bigint>,
+    signature array<bigint>
+"""
 
 
 def digest(text: Column | str) -> Column:
@@ -38,6 +43,7 @@ def ordered_sets(docs: DataFrame, shingle_words: int, percent: int, block_bytes:
     Shingles that no other text has come first in the order and are only counted. The ``shared`` others are the
     ``tokens``: sorted 64-bit numbers, packed. Two sets that are ``percent`` alike share a token within a short
     ``prefix`` of each. A text whose prefix holds only its own shingles can be like no other, and has neither.
+    Each token flips one bit of the ``signature``, so two sets differ in at least as many tokens as these do in bits.
     """
     texts = docs.select("text").dropna().distinct().withColumn("text_id", F.monotonically_increasing_id())
     blocks = annotate(
@@ -58,9 +64,7 @@ def ordered_sets(docs: DataFrame, shingle_words: int, percent: int, block_bytes:
     counts = blocks.drop("text_id").mapInArrow(count, "block bigint, bucket bigint, slots binary, counts binary")
     answers = counts.groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket bigint, slots binary, levels binary")
     by_block = blocks.withColumn("digest", digest("text")).groupBy("block")
-    return by_block.cogroup(materialize(answers).groupBy("block")).applyInArrow(
-        order, "digest binary, text_id bigint, size bigint, shared bigint, tokens binary, prefix array<bigint>"
-    )
+    return by_block.cogroup(materialize(answers).groupBy("block")).applyInArrow(order, _SET_COLUMNS)
 
 
 def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +144,15 @@ def _order_block(block: pa.Table, answers: pa.Table, shingle_words: int, percent
     tokens |= (hashes[chosen] >> 64 - _HASH_BITS).view(np.int64)
     offsets = arrays.offsets_of(shared * (in_prefix > 0))
     _sort_rows(tokens, offsets)
-    prefixes = arrays.list_array(arrays.offsets_of(in_prefix), tokens[arrays.ranges(offsets[:-1], in_prefix)])
-    columns = [block["digest"], block["text_id"], sizes, shared, _packed(tokens, offsets), prefixes]
-    return pa.table(columns, ["digest", "text_id", "size", "shared", "tokens", "prefix"])
+    bits = 64 * SIGNATURE_WORDS
+    flips = np.bincount(bits * arrays.row_numbers(np.diff(offsets)) + tokens % bits, minlength=bits * len(block))
+    columns = {
+        "digest": block["digest"],
+        "text_id": block["text_id"],
+        "size": sizes,
+        "shared": shared,
+        "tokens": _packed(tokens, offsets),
+        "prefix": arrays.list_array(arrays.offsets_of(in_prefix), tokens[arrays.ranges(offsets[:-1], in_prefix)]),
+        "signature": arrays.list_array(SIGNATURE_WORDS * np.arange(len(block) + 1), np.packbits(flips % 2).view("i8")),
+    }
+    return pa.table(columns)
