@@ -70,7 +70,7 @@ def describe_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFr
 
 
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Learn from the ``features`` of trusted documents and of the corpus at large, which may include them.
+    """Learn from the ``doc_id`` and ``features`` of trusted documents and of the corpus, which may include them.
 
     Repeated rows count as often as they occur. If either table is empty, every text scores one half.
 
@@ -80,8 +80,8 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = M
     """
     with intermediate_steps(unlabelled.sparkSession):
         # Equal texts share a half, so that a ranking never meets a text that it was fitted to.
-        half = F.pmod(F.hash("features"), F.lit(2))
-        tables = [rows.withColumn("half", half) for rows in (materialize(trusted), unlabelled)]
+        columns = "doc_id", "features", F.pmod(F.hash("features"), F.lit(2)).alias("half")
+        tables = materialize(trusted.select(*columns)), unlabelled.select(*columns)
         (good, good_half), (mixed, mixed_half) = (_sample(rows, max_examples) for rows in tables)
         if not len(good) or not len(mixed):
             return QualityModel(np.zeros(N_FEATURES + 1), 0.5)
@@ -119,11 +119,13 @@ def minimize_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarr
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_good, on_mixed = good @ weights.astype(good.dtype), mixed @ weights.astype(mixed.dtype)
-        slope = -prior * _mean_of(good, sigmoid(-on_good)) + _RISK_PENALTY / len(good) * _without_bias(weights)
         risk_on_bad = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-        if risk_on_bad > 0:
-            slope += _mean_of(mixed, sigmoid(on_mixed)) - prior * _mean_of(good, sigmoid(on_good))
-        return slope
+        slope_on_bad = _mean_of(mixed, sigmoid(on_mixed)) - prior * _mean_of(good, sigmoid(on_good))
+        # A risk below zero can only come from overfitting, so the step then undoes that instead.
+        if risk_on_bad < 0:
+            return -slope_on_bad
+        slope_on_good = -prior * _mean_of(good, sigmoid(-on_good))
+        return slope_on_good + slope_on_bad + _RISK_PENALTY / len(good) * _without_bias(weights)
 
     return minimize(gradient, good.shape[1], steps=500, rate=0.05)
 
@@ -162,7 +164,7 @@ class _Scale:
 
 
 def _sample(rows: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    table = bounded_sample(rows, rows.columns, max_examples).toArrow()
+    table = bounded_sample(rows, ["doc_id", "features"], max_examples).toArrow()
     return arrays.flat_lists(table["features"])[0].to_numpy().reshape(-1, N_FEATURES), table["half"].to_numpy()
 
 
