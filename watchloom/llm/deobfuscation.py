@@ -26,7 +26,8 @@ LOOK_ALIKES = {
 # What is put between letters to break up a word.
 SEPARATORS = " *-./_~"
 
-_LOOK_ALIKE_COST = 150
+# Reading a symbol as a letter; and doing so with an exclamation mark that closes a word.
+_LOOK_ALIKE_COST, _CLOSING_MARK_COST = 150, 700
 # Dropping a separator between single characters, or from a run of three or more; and dropping any other.
 _LIKELY_DROP_COST, _UNLIKELY_DROP_COST = 50, 500
 _NOT_POSSIBLE = -1
@@ -107,14 +108,18 @@ class CharacterModel:
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the character trigrams of every whole ``text``. The model has a fixed size of 4 MB."""
+    """Count the character trigrams of every whole ``text``. The model has a fixed size of 4 MB.
+
+    Units that look disguised are not counted, or a common disguise would pass for plain text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**3, np.int64)
         for chunk in chunks(batches):
             numbers, distinct = _units(Texts.of(chunk.column(0))).encoded()
             points, offsets = _code_points(distinct)
-            np.add.at(counts, _trigrams(points, offsets), np.repeat(np.bincount(numbers), np.diff(offsets)))
+            weights = np.bincount(numbers) * ~_looks_disguised(points, offsets)
+            np.add.at(counts, _trigrams(points, offsets), np.repeat(weights, np.diff(offsets)))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"trigram": seen, "count": counts[seen]})
 
@@ -136,7 +141,7 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     readings = np.full((4, len(points)), _NOTHING, np.uint32)
     costs = np.full((4, len(points)), _NOT_POSSIBLE, np.int16)
     readings[0], costs[0] = points, 0
-    is_letter = (points - ord("a") < 26) | (points >= 0xC0)
+    is_letter = _is_letter(points)
     # A unit without any letter, such as a number, stays as it is.
     in_word = np.repeat(arrays.row_sums(is_letter, offsets, np.int32) > 0, np.diff(offsets))
     in_word[offsets[1:] - 1] = False
@@ -144,8 +149,9 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
     for symbol, letters in LOOK_ALIKES.items():
         places = others[points[others] == ord(symbol)]
+        cost = np.where((symbol == "!") & ~in_word[places + 1], _CLOSING_MARK_COST, _LOOK_ALIKE_COST)
         for option, letter in enumerate(letters, 1):
-            readings[option, places], costs[option, places] = ord(letter), _LOOK_ALIKE_COST
+            readings[option, places], costs[option, places] = ord(letter), cost
 
     repeats = in_word & ~arrays.opens_run(points)
     places = np.flatnonzero(repeats & (is_letter | (costs[1] != _NOT_POSSIBLE)))
@@ -167,6 +173,17 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def _is_letter(points: np.ndarray) -> np.ndarray:
+    return (points - ord("a") < 26) | (points >= 0xC0)
+
+
+def _looks_disguised(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each unit has a letter right after a look-alike, or after something that is likely to be dropped."""
+    _, costs = lattice(points, offsets)
+    suspect = ((costs[1] != _NOT_POSSIBLE) | (costs[3] == _LIKELY_DROP_COST)) & np.roll(_is_letter(points), -1)
+    return arrays.row_sums(suspect, offsets, np.int32) > 0
+
+
 def _units(texts: Texts) -> Words:
     words = texts.words()
     lengths, first, last = words.ends - words.starts, texts.data[words.starts], texts.data[words.ends - 1]
