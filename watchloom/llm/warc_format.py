@@ -175,8 +175,8 @@ def _payload(fields: Mapping[str, str], block: bytes) -> tuple[str | None, int |
         length = _HTTP_LENGTH.search(http)
         return stated and stated.removeprefix("sha1:"), length and int(length[1]), None
     computed = digest(payload)
-    # A matching block digest already vouches for the payload, whose own may be of its decoded form.
-    if "warc-block-digest" not in fields:
+    # The stated digest of a payload that was sent in chunks may be that of its decoded form.
+    if stated != f"sha1:{computed}" and b"\r\ntransfer-encoding:" not in http.lower():
         _check_digest(stated, payload, "bad_payload_digest")
     return computed, len(payload), payload
 
