@@ -64,6 +64,11 @@ def test_anything_but_one_object_is_malformed(spark):
     )
 
 
+def test_a_payload_cannot_break_out_of_the_parser(spark):
+    forged = '{"user_id":"forged","video_id":"v","percentage_watched":5}'
+    assert_read_correctly([f'{{"user_id":"a"}}],"items":[{forged}', '{"user_id":"a"},{"watchloom_end_of_text":""}'])
+
+
 def test_damaged_payloads(spark):
     dice = random.Random(1)
     text = '{"p":{"video_id":[1.0]},"user_id":"a\\"b","video_id":1.50,"percentage_watched":8.5e1,"q":true}'

@@ -5,12 +5,14 @@ numbers (``1.50`` becomes ``1.5``) and hand back nested objects as if they were
 those gaps and still parse nearly every row just once.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "watchloom_end_of_text"
+# The text is parsed inside a wrapper. Its names are drawn anew in each run, so that no payload can forge or close it.
+_ITEMS, _END_MARK = (f"m{secrets.token_hex(6)}" for _ in range(2))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
@@ -26,14 +28,14 @@ def parse(text: Column, names: Sequence[str]) -> Column:
 
     It is parsed as the start of a list, followed by an end mark that comes second only if nothing trails it.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     fields = ", ".join(f"`{name}` string" for name in (*names, _END_MARK))
-    return F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STRICT)
+    return F.from_json(wrapped, f"{_ITEMS} array<struct<{fields}>>, fault string", _STRICT)
 
 
 def members(parsed: Column) -> Column:
     """The named members as the parser renders them; null unless the text is exactly one well-formed object."""
-    items = parsed["items"]
+    items = parsed[_ITEMS]
     return F.when(parsed["fault"].isNull() & F.get(items, 1)[_END_MARK].isNotNull(), F.get(items, 0))
 
 
