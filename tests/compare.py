@@ -1,11 +1,15 @@
 """Comparison of Spark results with DuckDB statements over the same files."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.made_up import INPUTS
@@ -49,6 +53,22 @@ def plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the records that the jobs of a block have ``read`` from files and ``shuffled``, once it has ended."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _order(row: dict | tuple) -> tuple:
     """Exact values decide the order first, so that rounding cannot pair the wrong rows."""
     values = list(row.values() if isinstance(row, dict) else row)

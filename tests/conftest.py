@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Any join without a key is an error.
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Skipped stages are forgotten first, and ``compare.traffic`` asks for each.
+        "spark.ui.retainedStages": "1000000",
         # Far from UTC and with daylight saving, so that a result that depends on the zone shows it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -34,13 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium-sized sample of the inputs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The largest sample, for checks of accuracy."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,9 +71,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def large_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """A warehouse that treats every table as too large to rewrite."""
-    return Warehouse(spark, str(tmp_path / "large warehouse"), rewrite_below_bytes=0)
+def other_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """A second warehouse, with a space in its path."""
+    return Warehouse(spark, str(tmp_path / "other warehouse"))
 
 
 @pytest.fixture
@@ -98,3 +100,9 @@ def no_broadcasts(session_setting: Callable[[str, str], None]) -> None:
 def no_coalescing(session_setting: Callable[[str, str], None]) -> None:
     """Spread even a few rows over all tasks of a shuffle."""
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -32,5 +32,11 @@ def test_a_listing_covers_every_depth_and_skips_markers(spark, tmp_path):
     assert listed == [("a", "é b.mp4", 0), ("b", "c.png", 3), ("the store", "top.mp4", 1)]
 
 
+def test_a_flat_folder_is_listed_in_batches(spark, tmp_path):
+    for size in range(25):
+        (tmp_path / f"{size}.mp4").write_bytes(bytes(size))
+    assert rows(folders.list_files(spark, str(tmp_path), batch_entries=4), "size_bytes") == [(n,) for n in range(25)]
+
+
 def test_empty_locations_give_no_rows(spark, tmp_path):
     assert rows(folders.list_files(spark, str(tmp_path))) == rows(folders.read_user_exports(spark, str(tmp_path))) == []

@@ -73,12 +73,12 @@ def test_flat_rates_are_null_overall_but_zero_in_a_region(spark, empty_dir):
     assert rows(regional)[0] == ("v", None, 0.0, 0.0, pytest.approx(1))
 
 
-def test_large_tables_merge_like_small_ones(spark, large_warehouse, awkward_dir, no_broadcasts):
+def test_three_refreshes_without_broadcasts_match_sql(spark, other_warehouse, awkward_dir, no_broadcasts):
     run_times = [june(1), june(18), june(27)]
-    feature_refresh.replay(large_warehouse, EVENT_LOG.read(spark, awkward_dir), run_times)
+    feature_refresh.replay(other_warehouse, EVENT_LOG.read(spark, awkward_dir), run_times)
     tables = sql.after_refreshes(*(f"received_at < '{run_time}'" for run_time in run_times))
     for feature in (relation, user_metrics, video_stats, video_quality):
-        stored = feature.table(large_warehouse)
+        stored = feature.table(other_warehouse)
         assert_matches_sql(stored.read(), f"{tables} FROM {stored.name}_3", awkward_dir)
 
 
@@ -169,15 +169,15 @@ def test_conflicting_feed_rows_are_quarantined(spark, warehouse):
     assert rows(user_regions.table(warehouse).read(), "user_id", "region") == [*feed[2:], ("torn", "x")]
 
 
-def test_exact_metrics_equal_a_rebuild_across_stops_and_repeats(spark, large_warehouse, awkward_dir):
+def test_exact_metrics_equal_a_rebuild_across_stops_and_repeats(spark, other_warehouse, awkward_dir):
     events = EVENT_LOG.read(spark, awkward_dir)
-    exact_metrics.refresh(large_warehouse, received_before(events, june(11)))
-    stopping = drills.StoppingWarehouse(**vars(large_warehouse), stop_at="exact_user_metrics")
+    exact_metrics.refresh(other_warehouse, received_before(events, june(11)))
+    stopping = drills.StoppingWarehouse(**vars(other_warehouse), stop_at="exact_user_metrics")
     with pytest.raises(drills.DrillStop):
         exact_metrics.refresh(stopping, received_before(events, june(25)))
     for seen in (received_before(events, june(30)), events, events):
-        exact_metrics.refresh(large_warehouse, seen)
-    assert_matches_sql(exact_metrics.table(large_warehouse).read(), sql.USER_METRICS_INIT, awkward_dir)
+        exact_metrics.refresh(other_warehouse, seen)
+    assert_matches_sql(exact_metrics.table(other_warehouse).read(), sql.USER_METRICS_INIT, awkward_dir)
 
 
 def test_unfit_rows_are_quarantined_with_their_payload(warehouse):

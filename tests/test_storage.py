@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import plan, rows
+from tests.compare import plan, rows, traffic
 from tests.made_up import june
-from watchloom.operators.merge import MergeKey, added
+from watchloom.operators.merge import MergeKey, added, merge
 from watchloom.session import run_together
 from watchloom.storage import tables
+from watchloom.storage.files import Location
 from watchloom.storage.scratch import materialize, scratch_scope
 from watchloom.storage.tables import AppendTable, DailyTable, KeyedTable, Table
 from watchloom.storage.warehouse import ConcurrentRunError
@@ -62,13 +64,25 @@ def test_a_lock_holds_until_it_is_released(warehouse):
 def test_the_lock_of_a_dead_run_expires(warehouse):
     claim = warehouse.folder("_locks") / "job" / "dead"
     claim.write_text("")
-    os.utime(claim.path, (0, claim.modified_at() - 120))
+    os.utime(claim.path, (0, time.time() - 120))
     with pytest.raises(ConcurrentRunError), warehouse.exclusive("job"):
         pass
     with replace(warehouse, lock_lease=timedelta(minutes=1)).exclusive("job"):
         pass
 
 
+def test_runs_can_wait_for_their_turn(spark, warehouse):
+    def job():
+        with replace(warehouse, lock_wait=timedelta(minutes=1)).exclusive("job"):
+            steps.append("in")
+            time.sleep(0.2)
+            steps.append("out")
+
+    steps = []
+    run_together(spark, job, job)
+    assert steps == ["in", "out"] * 2
+
+
 def test_appending_nothing_publishes_nothing(spark, warehouse):
     table = AppendTable(warehouse, "t")
     for run, size in enumerate((2, 1, 0)):
@@ -86,31 +100,63 @@ def test_replacing_dates_leaves_the_files_of_the_others(spark, warehouse):
     assert len(before & set(table.read().inputFiles())) == 1
 
 
+def test_many_appends_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "GATHER_EVERY", 3)
+    table = AppendTable(warehouse, "t")
+    for number in range(8):
+        table.append(spark.range(number, number + 1))
+    assert rows(table.read()) == [(number,) for number in range(8)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+
+
+def test_opening_a_table_takes_a_few_probes_however_many_versions_it_has(warehouse, monkeypatch):
+    for number in range(1, 70):
+        warehouse.publish_version("t", number, str(number))
+        assert warehouse.latest_version("t") == str(number)
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda file: probes.append(file) or exists(file))
+    monkeypatch.delattr(Location, "_glob")
+    assert warehouse.latest_version("t") == "69"
+    assert len(probes) <= 14
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_patching_a_large_table_equals_rewriting_it(spark, warehouse, large_warehouse, monkeypatch, nulls_match):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
-    dice, key = random.Random(0), MergeKey(("name", "at"), nulls_match)
+def test_upserts_equal_merging_into_the_whole_table(spark, other_warehouse, nulls_match):
+    dice, key, expected = random.Random(0), MergeKey(("name", "at"), nulls_match), None
     keys = [(name, at) for name in ("a", "", None) for at in (june(1), june(2), june(3), None)]
     for step in range(7):
-        values = [(*each, step + 1, june(step + 1)) for each in dice.sample(keys, dice.randint(2, 6))]
+        values = [(*each, step + 1, june(step + 1)) for each in dice.sample(keys, dice.randint(2, 4) if step else 9)]
         batch = spark.createDataFrame(values, "name string, at timestamp_ntz, n int, seen timestamp_ntz")
-        small, large = (KeyedTable(each, "t", key, "seen", time_key="at") for each in (warehouse, large_warehouse))
-        for table in (small, large):
-            table.upsert(batch, added("n") if step != 3 else None)
-        assert (rows(large.read()), large.mark) == (rows(small.read()), june(step + 1))
-
-
-def test_a_large_table_is_neither_rewritten_nor_shuffled(spark, large_warehouse, no_broadcasts):
-    table = KeyedTable(large_warehouse, "t", MergeKey(("id",), nulls_match=True))
-    for size in (1000, 1000):
-        table.upsert(spark.range(size).withColumn("n", F.lit(1)), added("n"))
+        on_match = added("n") if step != 3 else None
+        expected = materialize(merge(expected, batch, key, on_match) if step else batch)
+        keyed, daily = KeyedTable(other_warehouse, "k", key, "seen"), DailyTable(other_warehouse, "d", "at", key)
+        for table in (keyed, daily):
+            table.upsert(batch, on_match)
+            assert rows(table.read()) == rows(expected)
+        assert keyed.mark == june(step + 1)
+
+
+@pytest.mark.parametrize("size", [3, 300_000])
+def test_two_batch_rows_for_a_stored_key_are_refused_at_any_size(spark, warehouse, size):
+    table = KeyedTable(warehouse, "t", MergeKey(("id",)))
+    table.upsert(spark.range(size))
+    table.upsert(spark.range(1))
+    for key in (0, 2):
+        with pytest.raises(PySparkException, match="several batch rows"):
+            table.upsert(spark.createDataFrame([(key,), (key,)], "id bigint"))
+    assert table.read().count() == size
+
+
+def test_an_upsert_neither_rewrites_nor_shuffles_the_table(spark, warehouse, no_broadcasts):
+    table = KeyedTable(warehouse, "t", MergeKey(("id",), nulls_match=True))
+    table.upsert(spark.range(1000).withColumn("n", F.lit(2)))
     before = set(table.read().inputFiles())
-    table.upsert(spark.range(5).withColumn("n", F.lit(1)), added("n"))
+    with traffic(spark) as moved:
+        table.upsert(spark.range(5).withColumn("n", F.lit(1)), added("n"))
+    assert moved["shuffled"] < 100
     assert before < set(table.read().inputFiles())
     assert rows(table.read().groupBy("n").count()) == [(2, 995), (3, 5)]
-    above_buckets, found, _ = plan(table.read()).partition("Bucketed: true")
-    assert found
-    assert "Exchange" not in above_buckets
+    assert "Exchange" not in plan(table.read())
 
 
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):

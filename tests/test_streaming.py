@@ -56,7 +56,7 @@ def deliver(source, batch, folder, number):
 
 
 @pytest.fixture
-def stream_in_pieces(spark, awkward_dir, large_warehouse, tmp_path):
+def stream_in_pieces(spark, awkward_dir, other_warehouse, tmp_path):
     """Feed a job an awkward input in four random batches, and crash it during the third."""
 
     def run(source, start):
@@ -65,13 +65,13 @@ def stream_in_pieces(spark, awkward_dir, large_warehouse, tmp_path):
         stream = partial(source.stream, spark, str(tmp_path), batch_bytes=1)
         for number in (0, 1):
             deliver(source, values[number::4], tmp_path, number)
-        start(large_warehouse, stream()).awaitTermination()
+        start(other_warehouse, stream()).awaitTermination()
         for number in (2, 3):
             deliver(source, values[number::4], tmp_path, number)
         with pytest.raises(StreamingQueryException, match="crashed on purpose"):
-            start(CrashingWarehouse(**vars(large_warehouse)), stream()).awaitTermination()
-        start(large_warehouse, stream()).awaitTermination()
-        return large_warehouse
+            start(CrashingWarehouse(**vars(other_warehouse)), stream()).awaitTermination()
+        start(other_warehouse, stream()).awaitTermination()
+        return other_warehouse
 
     return run
 
@@ -105,8 +105,8 @@ def test_video_index(stream_in_pieces, awkward_dir):
     assert_matches_sql(measured, sql.STREAM_VIDEO_INDEX, awkward_dir)
 
 
-def test_embedding(stream_in_pieces, large_warehouse, awkward_dir):
-    backlog.start_from_input(large_warehouse, awkward_dir)
+def test_embedding(stream_in_pieces, other_warehouse, awkward_dir):
+    backlog.start_from_input(other_warehouse, awkward_dir)
     warehouse = stream_in_pieces(VIDEO_OBJECTS, partial(embedding.start, model=hashed_model))
     assert_matches_sql(backlog.segment_report(backlog.appended_rows(warehouse)), sql.STREAM_EMBED_OBJECTS, awkward_dir)
 
@@ -126,13 +126,13 @@ def test_a_stream_that_starts_over_is_refused_instead_of_skipped(warehouse):
         redeliveries.apply(warehouse, Batch(events, 0))
 
 
-def test_feature_refresh_reports_dropped_rows_and_applies_a_batch_once(spark, warehouse, large_warehouse, tmp_path):
+def test_feature_refresh_reports_dropped_rows_and_applies_a_batch_once(spark, warehouse, other_warehouse, tmp_path):
     first = [watch("a", "v", june(2), 10), watch("b", "w", june(3), 90), like("a", "v", june(2))]
     second = [watch("a", "w", june(4)), watch("b", "v", june(3)), watch("b", "v", None), like("a", "w", june(5))]
     for number, batch in enumerate((first, second)):
         deliver(EVENT_LOG, batch, tmp_path, number)
         feature_refresh.start(warehouse, EVENT_LOG.stream(spark, str(tmp_path))).awaitTermination()
-        refresh_features(large_warehouse, log(*batch))
+        refresh_features(other_warehouse, log(*batch))
     feature_refresh.apply(warehouse, Batch(log(*second), 1))
     assert rows(feature_refresh.report_table(warehouse).read()) == [(0, 3, 0), (1, 4, 2)]
-    assert_same_rows(*(video_quality.table(each).read().toArrow() for each in (warehouse, large_warehouse)))
+    assert_same_rows(*(video_quality.table(each).read().toArrow() for each in (warehouse, other_warehouse)))

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from watchloom.features.relation import PAIR, has_both_ids
 from watchloom.functions.times import timestamp
-from watchloom.sources.events import WATCH, interactions, is_event, received_before, received_date, watches
+from watchloom.sources.events import (
+    WATCH,
+    interactions,
+    is_event,
+    received_before,
+    received_date,
+    received_since,
+    watches,
+)
 
 # Means that differ by less than this differ by rounding only.
 _MEAN_TOLERANCE = 1e-9
@@ -26,7 +34,7 @@ def loss_report(events: DataFrame, built_at: datetime) -> DataFrame:
         in_batch = F.lit(True)
     else:
         # No watch received earlier lies after the mark.
-        events, in_batch = events.where(is_new), F.col("event_ts") > timestamp(mark)
+        events, in_batch = received_since(events, built_at), F.col("event_ts") > timestamp(mark)
 
     traits = (is_new.alias("is_new"), F.isnull("event_ts").alias("is_untimed"), in_batch.alias("in_batch"))
     # Counted first, so that the window sees a few rows per day however busy a pair is.

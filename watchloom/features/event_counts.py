@@ -5,9 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchloom.functions.times import falls_within, timestamp
 from watchloom.operators.merge import MergeKey, new, old
-from watchloom.sources.events import event_date, received_before
+from watchloom.sources.events import event_date, happened_on, received_before, received_since
 from watchloom.storage.scratch import materialize
 from watchloom.storage.tables import DailyTable, KeyedTable
 from watchloom.storage.warehouse import Warehouse
@@ -43,26 +42,24 @@ def refresh(warehouse: Warehouse, events: DataFrame, as_of: date) -> None:
     """Build the counts, or recount the day before ``as_of``. A null name matches nothing and is inserted again."""
     stored = table(warehouse)
     if stored.exists:
-        yesterday = as_of - timedelta(days=1)
-        stored.upsert(count_events(events.where(falls_within(F.col("event_ts"), yesterday, yesterday))))
+        stored.upsert(count_events(happened_on(events, [as_of - timedelta(days=1)])))
     else:
         stored.replace(build(events))
 
 
-def backfill(warehouse: Warehouse, events: DataFrame, received_since: datetime) -> DataFrame:
+def backfill(warehouse: Warehouse, events: DataFrame, since: datetime) -> DataFrame:
     """Recount every date that newly received rows fall on, and return the counts that changed.
 
     A table that does not exist yet is first built from the rows received earlier.
     """
     stored = corrected_table(warehouse)
     if not stored.exists:
-        stored.replace(count_events(received_before(events, received_since)))
+        stored.replace(count_events(received_before(events, since)))
     before = stored.read()
-    arrivals = events.where(F.col("received_at") >= timestamp(received_since))
+    arrivals = received_since(events, since)
     touched = [row.event_date for row in arrivals.select(event_date()).dropna().distinct().collect()]
     if touched:
-        in_range = falls_within(F.col("event_ts"), min(touched), max(touched))
-        stored.replace_dates(count_events(events.where(in_range)), touched)
+        stored.replace_dates(count_events(happened_on(events, touched)), touched)
 
     same_count = MergeKey(KEY_COLUMNS, nulls_match=True).matches()
     compared = stored.read().alias("new").join(before.alias("old"), same_count, "left")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.features import relation, user_metrics
-from watchloom.functions.times import timestamp
+from watchloom.functions.times import TICK
 from watchloom.operators.joins import lookup
 from watchloom.operators.merge import MergeKey, added, largest
-from watchloom.sources.events import interactions
+from watchloom.sources.events import interactions, received_since
 from watchloom.storage.tables import KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def refresh(warehouse: Warehouse, events: DataFrame) -> None:
 
 def _add_arrivals(totals: KeyedTable, events: DataFrame) -> None:
     if totals.mark is not None:
-        events = events.where(F.col("received_at") > timestamp(totals.mark))
+        events = received_since(events, totals.mark + TICK)
     by_pair = interactions(events).groupBy(*relation.PAIR)
     batch = by_pair.agg(*relation.pair_totals(), F.max("received_at").alias(totals.mark_column))
     totals.upsert(batch, added(*relation.SUMMED_TOTALS) | largest(*relation.LARGEST_TOTALS, totals.mark_column))

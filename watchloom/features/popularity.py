@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from watchloom.features import relation, user_facts
 from watchloom.functions.stats import strict_least
 from watchloom.functions.times import timestamp
-from watchloom.operators.joins import lookup
+from watchloom.operators.joins import bucketed_lookup
 from watchloom.operators.standardize import standardize
+from watchloom.storage.scratch import materialize
 from watchloom.storage.tables import Table
 from watchloom.storage.warehouse import Warehouse
 
@@ -48,20 +49,21 @@ def build_global(pairs: DataFrame, as_of: datetime, days: int, shifted: bool = F
 
 def build_local(pairs: DataFrame, facts: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Score the videos watched in the window within each region. Unknown viewers form the null region."""
-    regional = lookup(watched_since(pairs, as_of, days), user_facts.regions(facts), "user_id")
-    scored = score_videos(video_rates(regional, within="region"), within="region", flat_stddev=_FLAT_REGION_STDDEV)
+    regional = bucketed_lookup(watched_since(pairs, as_of, days), user_facts.regions(facts), "user_id")
+    rates = materialize(video_rates(regional, within="region"))
+    scored = score_videos(rates, within="region", flat_stddev=_FLAT_REGION_STDDEV)
     return scored.select("video_id", "region", *_Z_SCORES, F.col("score").alias(LOCAL_SCORE))
 
 
 def refresh_global(warehouse: Warehouse, as_of: datetime, days: int) -> None:
     """Rebuild an overall ranking from the stored relation. The weekly table holds the shifted z-scores."""
-    pairs = relation.table(warehouse).read()
+    pairs = _stored_window(warehouse, as_of, days)
     global_table(warehouse, days).replace(build_global(pairs, as_of, days, shifted=days == WEEK))
 
 
 def refresh_local(warehouse: Warehouse, as_of: datetime, days: int) -> None:
     """Rebuild a regional ranking from the stored relation and user facts."""
-    pairs, facts = relation.table(warehouse).read(), user_facts.table(warehouse).read()
+    pairs, facts = _stored_window(warehouse, as_of, days), user_facts.table(warehouse).read()
     local_table(warehouse, days).replace(build_local(pairs, facts, as_of, days))
 
 
@@ -91,3 +93,7 @@ def score_videos(rates: DataFrame, within: str | None = None, flat_stddev: float
 def best_first(score: str, video: str = "video_id") -> list[Column]:
     """The order of every list of videos. Scores are cut to 6 decimals so that float noise cannot break a tie."""
     return [F.round(score, 6).desc(), F.col(video).asc()]
+
+
+def _stored_window(warehouse: Warehouse, as_of: datetime, days: int) -> DataFrame:
+    return relation.table(warehouse).read_since(as_of - timedelta(days=days))

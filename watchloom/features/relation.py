@@ -5,9 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchloom.functions.times import timestamp
 from watchloom.operators.merge import MergeKey, largest
-from watchloom.sources.events import LIKE, SHARE, WATCH, interactions, is_event
+from watchloom.sources.events import LIKE, SHARE, WATCH, happened_after, interactions, is_event
 from watchloom.storage.tables import KeyedTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -17,12 +16,13 @@ PAIR = ("user_id", "video_id")
 SUMMED_TOTALS = ("watches", "percentage_sum")
 LARGEST_TOTALS = ("last_watched_timestamp", "last_liked_timestamp", "liked", "last_shared_timestamp", "shared")
 
-_MARK = "last_watched_timestamp"
+# The feature refresh and the nightly run both write the relation, so it has a lock of its own.
+LOCK = "relation"
 
 
 def table(warehouse: Warehouse) -> KeyedTable:
-    """The stored relation. Its files are in time order, so that a scan of recent rows skips most of each."""
-    return KeyedTable(warehouse, "relation", MergeKey(PAIR), mark_column=_MARK, sort_by=[_MARK])
+    """The stored relation."""
+    return KeyedTable(warehouse, "relation", MergeKey(PAIR), mark_column="last_watched_timestamp")
 
 
 def build(events: DataFrame) -> DataFrame:
@@ -37,13 +37,12 @@ def refresh(warehouse: Warehouse, events: DataFrame, rebuild: bool = False) -> N
     shares whose pair has no watch in the same batch, and a rewatch overwrites the pair's mean and times.
     ``audits.merge_losses`` measures the effect; ``streaming.relation`` is the lossless alternative.
     """
-    stored = table(warehouse)
-    if rebuild or stored.mark is None:
-        stored.replace(build(events))
-        return
-    newer = events.where(F.col("event_ts") > timestamp(stored.mark))
-    if not newer.where(is_event(WATCH)).isEmpty():
-        stored.upsert(build(newer), largest("liked", "shared"))
+    with warehouse.exclusive(LOCK):
+        stored = table(warehouse)
+        if rebuild or stored.mark is None:
+            stored.replace(build(events))
+        else:
+            stored.upsert(build(happened_after(events, stored.mark)), largest("liked", "shared"))
 
 
 def has_both_ids() -> Column:

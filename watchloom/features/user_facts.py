@@ -18,8 +18,8 @@ RECENCY = ("last_updated_date", "shard_date")
 
 
 def table(warehouse: Warehouse, name: str = "user_facts") -> KeyedTable:
-    """The stored facts, clustered by user: hashed into files and sorted within them."""
-    return KeyedTable(warehouse, name, MergeKey(("user_id",)), sort_by=["user_id"])
+    """The stored facts, bucketed and sorted by user; ``operators.joins.bucketed_lookup`` makes use of that."""
+    return KeyedTable(warehouse, name, MergeKey(("user_id",)))
 
 
 def build(shards: DataFrame, updated_since: date | None = None) -> DataFrame:

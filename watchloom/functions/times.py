@@ -5,12 +5,16 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The smallest step between two times.
+TICK = timedelta(microseconds=1)
+
+_EPOCH = datetime(1970, 1, 1)
 # Slots are counted from a midnight before any event, so that slot numbers are never negative.
 _SLOT_ORIGIN = datetime(1, 1, 1)
 
 
 def timestamp(moment: datetime) -> Column:
-    """A zone-free literal. Comparisons with it are pushed down to Parquet scans."""
+    """A zone-free literal. A Parquet scan skips no data by comparing with it; that takes a date or a number."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -29,9 +33,9 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def falls_within(moment: Column, first: date, last: date) -> Column:
-    """Whether a time lies on one of the days from ``first`` to ``last``, as a range that prunes files."""
-    return (moment >= timestamp(midnight(first))) & (moment < timestamp(midnight(last + timedelta(days=1))))
+def epoch_seconds(moment: Column) -> Column:
+    """The whole seconds from 1970 to a time."""
+    return (moment - timestamp(_EPOCH)).cast("long")
 
 
 def slot_number(moment: Column, width: timedelta) -> Column:

@@ -38,6 +38,27 @@ def lookup(
     return salting.deal(rows).join(salting.repeat(table), salting.join_keys, how).drop(Salting.COLUMN)
 
 
+def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` that does not shuffle a table which is bucketed by its unique key.
+
+    Salting would change the join key and so waste the buckets. Instead, the table's rows of the hot keys, at most
+    ``_MAX_HOT_KEYS``, are broadcast. Rows with those keys pass through the bucketed join evenly spread and unmatched.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, key, "left")
+    is_hot = F.xxhash64(key).isin(list(_pieces_by_key(rows.select(F.xxhash64(key).alias("key")))))
+    values = F.struct(*table.drop(key).columns)
+    route = F.when(is_hot, F.hash(*rows.columns).cast(table.schema[key].dataType)).otherwise(F.col(key))
+    bucketed = table.select(F.col(key).alias("_bucketed_by"), values.alias("_ordinary"))
+    return (
+        rows.withColumn("_route", route)
+        .join(bucketed, (F.col("_route") == F.col("_bucketed_by")) & ~is_hot, "left")
+        .join(F.broadcast(table.where(is_hot).select(key, values.alias("_hot"))), key, "left")
+        .withColumn("_found", F.coalesce("_ordinary", "_hot"))
+        .select(*rows.columns, "_found.*")
+    )
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup`` of the same stored rows in one table after another, as in an iterative algorithm.

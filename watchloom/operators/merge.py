@@ -90,8 +90,3 @@ def merge(stored: DataFrame, batch: DataFrame, key: MergeKey, on_match: Assignme
         .withColumns({f"_matched_{name}": value for name, value in on_match.items()})
         .selectExpr(*map(merged, stored.columns))
     )
-
-
-def last_per_key(rows: DataFrame, key: MergeKey, order: str) -> DataFrame:
-    """All rows except those whose key recurs with a larger value in the column ``order``."""
-    return rows.alias("old").join(rows.alias("new"), key.matches() & (old(order) < new(order)), "left_anti")

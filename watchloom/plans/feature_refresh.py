@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from watchloom.features import global_stats, relation, user_metrics, video_quality, video_stats
 from watchloom.operators.merge import union_all
-from watchloom.sources.events import received_before
+from watchloom.sources.events import happened_after, parsed_once, received_before
 from watchloom.sources.inputs import EVENT_LOG
+from watchloom.storage.scratch import scratch_scope
 from watchloom.storage.tables import Table
 from watchloom.storage.warehouse import Warehouse
 
@@ -57,7 +58,7 @@ def refresh_features(
         (video_quality.table, video_quality.refresh),
     )
     results = []
-    with warehouse.exclusive("feature_refresh"):
+    with warehouse.exclusive("feature_refresh"), scratch_scope(warehouse.spark):
         for open_table, refresh in steps:
             before = open_table(warehouse)
             refresh(warehouse, rebuild=rebuild)
@@ -68,11 +69,18 @@ def refresh_features(
 
 
 def replay(warehouse: Warehouse, events: DataFrame, run_times: Iterable[datetime]) -> None:
-    """Catch up on missed refreshes, each seeing what had arrived by its time. Finished runs are skipped."""
-    for run_time in sorted(run_times):
-        finished = video_quality.table(warehouse).notes.get(_REPLAYED_NOTE)
-        if finished is None or run_time > datetime.fromisoformat(finished):
-            refresh_features(warehouse, received_before(events, run_time))
+    """Catch up on missed refreshes, each seeing what had arrived by its time. Finished runs are skipped.
+
+    The part of the log that they can use is parsed once for all of them.
+    """
+    finished, mark = video_quality.table(warehouse).notes.get(_REPLAYED_NOTE), relation.table(warehouse).mark
+    missed = sorted(time for time in run_times if finished is None or time > datetime.fromisoformat(finished))
+    if not missed:
+        return
+    with scratch_scope(warehouse.spark):
+        usable = parsed_once(received_before(events if mark is None else happened_after(events, mark), missed[-1]))
+        for run_time in missed:
+            refresh_features(warehouse, received_before(usable, run_time))
             video_quality.table(warehouse).note({_REPLAYED_NOTE: run_time.isoformat()})
 
 

@@ -1,6 +1,12 @@
-"""The meaning of the event log: its payload fields, and what counts as a watch, a like and a share."""
+"""The meaning of the event log: its payload fields, and what counts as a watch, a like and a share.
 
-from datetime import datetime, timedelta
+A large log should lie in folders by ``event_day``, ``received_day`` or both, as ``file_by_day`` writes it. The time
+filters here then read only the days that they need. On a flat log they give the same rows, but read all of it.
+"""
+
+import operator
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +15,8 @@ from pyspark.sql import functions as F
 from watchloom.functions import json_text
 from watchloom.functions.times import timestamp
 from watchloom.operators.sizing import spread_out
+from watchloom.sources.inputs import EVENT_LOG
+from watchloom.storage.scratch import materialize
 
 WATCH = "video_duration_watched"
 LIKE = "like_video"
@@ -18,15 +26,45 @@ INTERACTIONS = (WATCH, LIKE, SHARE)
 MAX_PERCENTAGE = 100
 LATE_AFTER = timedelta(hours=1)
 
+# Each time, and the optional column that repeats its date.
+_DAY_COLUMNS = {"event_ts": "event_day", "received_at": "received_day"}
+
+
+def file_by_day(events: DataFrame, data_dir: str) -> None:
+    """Append rows to the log of a data folder, in one folder per day of happening and day of arrival."""
+    dated = events.withColumns(_days()).hint("rebalance", *map(F.col, _DAY_COLUMNS.values()))
+    dated.write.parquet(EVENT_LOG.path(data_dir), mode="append", partitionBy=list(_DAY_COLUMNS.values()))
+
+
+def parsed_once(events: DataFrame) -> DataFrame:
+    """A log's ``interactions``, stored in order of their days, for a job that goes over it many times."""
+    return materialize(interactions(events).withColumns(_days()).sortWithinPartitions(*_DAY_COLUMNS.values()))
+
 
 def received_before(events: DataFrame, moment: datetime) -> DataFrame:
     """The log as a run at ``moment`` sees it."""
-    return events.where(F.col("received_at") < timestamp(moment))
+    return _compared(events, "received_at", moment, operator.lt, operator.le)
+
+
+def received_since(events: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that a run at ``moment`` did not see yet."""
+    return _compared(events, "received_at", moment, operator.ge, operator.ge)
 
 
 def happened_before(events: DataFrame, moment: datetime) -> DataFrame:
     """The rows with an event time before ``moment``, whenever they arrived."""
-    return events.where(F.col("event_ts") < timestamp(moment))
+    return _compared(events, "event_ts", moment, operator.lt, operator.le)
+
+
+def happened_after(events: DataFrame, moment: datetime) -> DataFrame:
+    """The rows with an event time after ``moment``, whenever they arrived."""
+    return _compared(events, "event_ts", moment, operator.gt, operator.ge)
+
+
+def happened_on(events: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The rows with an event time on one of some days."""
+    day = F.col("event_day") if "event_day" in events.columns else event_date()
+    return events.where(day.isin(list(days)))
 
 
 def with_payload(events: DataFrame) -> DataFrame:
@@ -42,8 +80,9 @@ def watches(events: DataFrame) -> DataFrame:
 
 def interactions(events: DataFrame, names: tuple[str, ...] = INTERACTIONS) -> DataFrame:
     """The watches, likes and shares of a log, with their payload fields. Only watches keep a percentage."""
-    named = with_payload(events.where(F.col("event").isin(*names)))
-    return named.where(is_watch() | ~is_event(WATCH)).select(
+    named = events.where(F.col("event").isin(*names))
+    parsed = with_payload(named) if "params" in events.columns else named
+    return parsed.where(is_watch() | ~is_event(WATCH)).select(
         "event",
         "user_id",
         "video_id",
@@ -78,6 +117,16 @@ def received_date() -> Column:
     return F.col("received_at").cast("date").alias("received_date")
 
 
+def _days() -> dict[str, Column]:
+    return {day: F.col(time).cast("date") for time, day in _DAY_COLUMNS.items()}
+
+
+def _compared(events: DataFrame, time: str, moment: datetime, by_time: Callable, by_day: Callable) -> DataFrame:
+    if _DAY_COLUMNS[time] in events.columns:
+        events = events.where(by_day(F.col(_DAY_COLUMNS[time]), timestamp(moment).cast("date")))
+    return events.where(by_time(F.col(time), timestamp(moment)))
+
+
 @cache
 def _payload_steps() -> tuple[Column, Column, Column]:
     params, members = F.col("params"), F.col("_members")

@@ -1,6 +1,8 @@
 """Inputs that arrive as folders: the dated user exports, and the tree of stored files."""
 
+import os
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,18 +28,19 @@ def read_user_exports(spark: SparkSession, location: str, prefix: str = EXPORT_P
     ``shard_date`` comes from the folder's name. Columns that an older export lacks are null.
     """
     schema = StructType.fromDDL(USER_SHARDS.schema)
-    if Location(spark, location).last_child(f"{prefix}*") is None:
+    if not Location(spark, location).has_child(f"{prefix}*"):
         return no_rows(spark, schema)
     exports = spark.read.schema(schema).parquet(f"{location}/{prefix}*")
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
     return exports.withColumn("shard_date", compact_date(F.substr(folder, F.lit(len(prefix) + 1))))
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
+def list_files(spark: SparkSession, location: str, batch_entries: int = 10_000) -> DataFrame:
     """The ``path``, ``file_name``, ``folder``, ``size_bytes`` and ``modified_at`` of every file below a location.
 
     No file is opened. Marker and checksum files, whose names start with ``_`` or ``.``, are left out. Spark's file
-    sources would gather the whole listing in one process; here tasks list the tree level by level.
+    sources would gather the whole listing in one process; here tasks list the tree level by level, and hand on
+    ``batch_entries`` entries at a time.
     """
     root = Location(spark, location).uri
 
@@ -45,8 +48,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         system, root_path = open_in_task(root)
         for batch in batches:
             for path in batch["path"].to_pylist():
-                if entries := _entries(system, path or root_path):
-                    yield pa.RecordBatch.from_pylist(entries)
+                yield from map(pa.RecordBatch.from_pylist, batched(_entries(system, path or root_path), batch_entries))
 
     levels, folders = [], spark.range(0, 1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
@@ -60,16 +62,25 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return union_all(levels).select("path", "file_name", "folder", "size_bytes", modified_at)
 
 
-def _entries(system: fs.FileSystem, folder: str) -> list[dict]:
-    return [
-        {
-            "path": entry.path,
-            "file_name": entry.base_name,
-            "folder": folder.rpartition("/")[2],
-            "size_bytes": entry.size or 0,
-            "modified_micros": (entry.mtime_ns or 0) // 1000,
-            "is_folder": entry.type == fs.FileType.Directory,
-        }
-        for entry in system.get_file_info(fs.FileSelector(folder))
-        if not entry.base_name.startswith(("_", "."))
-    ]
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[dict]:
+    for entry in _scan(system, folder):
+        if not entry.base_name.startswith(("_", ".")):
+            yield {
+                "path": entry.path,
+                "file_name": entry.base_name,
+                "folder": folder.rpartition("/")[2],
+                "size_bytes": entry.size or 0,
+                "modified_micros": (entry.mtime_ns or 0) // 1000,
+                "is_folder": entry.type == fs.FileType.Directory,
+            }
+
+
+def _scan(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. For other stores, Arrow offers only the whole listing of a folder."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            kind, status = fs.FileType.Directory if entry.is_dir() else fs.FileType.File, entry.stat()
+            yield fs.FileInfo(entry.path, kind, size=status.st_size, mtime_ns=status.st_mtime_ns)

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchloom.storage.files import Location
+
 
 @dataclass(frozen=True)
 class Input:
@@ -17,7 +19,7 @@ class Input:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table."""
+        """The whole table. Subfolders named ``column=value`` add those columns."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int | None = 64 << 30) -> DataFrame:
@@ -25,6 +27,8 @@ class Input:
         reader = spark.readStream.schema(self.schema)
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        if Location(spark, self.path(data_dir)).is_folder():
+            return reader.parquet(self.path(data_dir))
         # A plain path has to be a folder; a glob may also match a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

@@ -1,10 +1,10 @@
-"""Parquet folders bucketed by one column, so that a join on it never shuffles them.
+"""Parquet folders bucketed by a key, so that a join on it never shuffles them.
 
 Spark offers bucketing through its catalog only. A folder is entered there as an external table just long enough
 to write it or to plan a read; dropping such an entry leaves the files alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_bucketed(rows: DataFrame, path: str, column: str, buckets: int, sort_by: list[str]) -> None:
-    """Write a new folder with one sorted file per bucket."""
-    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(sort_by)
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int, sort_by: Sequence[str]) -> None:
+    """Write a new folder of sorted files: one per bucket, if the rows are partitioned into as many by the key."""
+    writer = rows.write.bucketBy(buckets, *key).sortBy(*sort_by)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=path)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: StructType, column: str, buckets: int) -> DataFrame:
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:
     """Read a folder of ``write_bucketed``."""
     with _table_name(spark) as name:
-        layout = f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION {path!r}"
+        layout = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION {path!r}"
         spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}")
         return spark.table(name)
 

@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 
 def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a location as Spark spells it, and the path there. Tasks have no Hadoop client."""
+    """The file system of a location as Spark spells it, and the path there. Tasks have no Hadoop client.
+
+    A path without a scheme is on the task's own disk, whatever Spark's default file system is; see ``Location.uri``.
+    """
     if location.startswith("/"):
         return fs.LocalFileSystem(), location
     scheme, _, rest = location.partition(":")
@@ -46,22 +49,25 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is stored here."""
+        return self._system.isDirectory(self._path)
+
     def children(self, pattern: str = "*") -> list[Location]:
         """The entries of this folder that match a glob, sorted by name; none if the folder is absent."""
         return [self / status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_child(self, pattern: str) -> Location | None:
-        """The last of ``children``, without fetching the others."""
-        statuses = self._glob(pattern)
-        return self / statuses[-1].getPath().getName() if statuses else None
+    def has_child(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches a glob."""
+        return len(self._glob(pattern)) > 0
 
     def size_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> float:
-        """Epoch seconds of the last change, by the file system's own clock."""
-        return self._system.getFileStatus(self._path).getModificationTime() / 1000
+    def modification_times(self) -> dict[str, float]:
+        """When each entry of this folder last changed, in epoch seconds by the file system's own clock."""
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._glob("*")}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

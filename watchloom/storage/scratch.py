@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -38,26 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning aggregates that were taken while the rows were written."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    measured = write_measured(rows, path, measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
-
-
-def write_measured(
-    rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: str | None = None
-) -> dict[str, Any]:
-    """Write Parquet to a new folder and return the named aggregates of the rows, without a second pass.
+    """``materialize``, also returning the named aggregates of the rows, without a second pass.
 
     The aggregates are taken in the writing stage, where a retried task counts once. They should be numbers or text:
     Spark hands times and dates back in its internal form.
     """
-    observation = Observation()
+    spark, observation = rows.sparkSession, Observation()
+    path = scratch_path(spark, "rows")
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path, partitionBy=partition_by)
-    return observation.get if measures else {}
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,29 +14,31 @@ from datetime import date, datetime
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchloom.functions.times import timestamp
+from watchloom.functions.times import TICK, epoch_seconds, timestamp
 from watchloom.operators.joins import lookup
-from watchloom.operators.merge import Assignments, MergeKey, last_per_key, merge, union_all
+from watchloom.operators.merge import Assignments, MergeKey, merge
 from watchloom.session import no_rows, shuffle_partitions
 from watchloom.storage.buckets import read_bucketed, write_bucketed
 from watchloom.storage.files import Location
-from watchloom.storage.scratch import materialize, write_measured
+from watchloom.storage.scratch import materialize, materialize_measured
 from watchloom.storage.warehouse import Warehouse
 
 Notes = Mapping[str, Any]
 
-# Readers pay for every patch, so after this many an upsert folds them into the table.
-MAX_PATCHES = 24
+# After this many appends, their folders are gathered into one.
+GATHER_EVERY = 100
 
-_KEY = "_key"
-_PATCH = "_patch"
-_BUCKET_BYTES = 128 << 20
+# Parquet scans skip nothing by a zone-free timestamp, so the mark column is stored a second time as a number.
+_MARK_SECONDS = "_mark_seconds"
+_BUCKET_BYTES = 256 << 20
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
+_GATHERED = "rows-gathered"
+_UNDATED = "none"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -44,8 +46,8 @@ class _Version:
     number: int = 0
     schema: dict[str, Any] | None = None
     folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
     buckets: int = 0
+    rows_until_compaction: int = 0
     mark: str | None = None
     notes: Notes = dataclasses.field(default_factory=dict)
 
@@ -61,6 +63,10 @@ class Table:
 
     Every write takes ``notes``: small facts about a job's progress that are published together with the rows,
     so that the two can never disagree.
+
+    Args:
+        mark_column: a time by which the files are ordered, so that reading recent rows skips the others.
+        sort_by: the order within the files of a table without a mark.
     """
 
     def __init__(
@@ -69,7 +75,7 @@ class Table:
         self.warehouse = warehouse
         self.name = name
         self.mark_column = mark_column
-        self._sort_by = sort_by
+        self._sort_by = [_MARK_SECONDS] if mark_column else list(sort_by)
         self._root = warehouse.folder(name)
         published = warehouse.latest_version(name)
         self._version = _Version(**json.loads(published)) if published else _Version()
@@ -91,11 +97,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of this version. The DataFrame stays valid when the table changes later."""
-        return self._scan(self._version.folders)
+        return self._stored_rows().select(*self._schema.names)
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows whose ``mark_column`` is ``moment`` or later. Pages of older rows are not read."""
+        recent = self._stored_rows().where(F.col(_MARK_SECONDS) >= epoch_seconds(timestamp(moment)))
+        return recent.where(F.col(self.mark_column) >= timestamp(moment)).select(*self._schema.names)
 
     def read_after(self, mark: datetime) -> DataFrame:
-        """The rows whose ``mark_column`` is strictly later than ``mark``."""
-        return self.read().where(F.col(self.mark_column) > timestamp(mark))
+        """Like ``read_since``, for the rows that are strictly later."""
+        return self.read_since(mark + TICK)
 
     def has_rows_after(self, mark: datetime) -> bool:
         """Whether ``read_after`` would find anything."""
@@ -104,7 +115,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Create the table or replace all of its rows."""
         written = self._write(rows)
-        self._publish(rows.schema, notes, folders=[written.folder], patches=[], buckets=0, mark=written.mark)
+        self._publish(rows.schema, notes, folders=[written.folder], mark=written.mark)
 
     def note(self, notes: Notes) -> None:
         """Publish notes without changing the rows."""
@@ -112,7 +123,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, which a retention policy may remove between runs."""
-        used = {folder.partition("/")[0] for folder in (*self._version.folders, *self._version.patches)}
+        used = {folder.partition("/")[0] for folder in self._version.folders}
         return [child.path for child in self._root.children("rows-*") if child.name not in used]
 
     @property
@@ -121,22 +132,33 @@ class Table:
             raise FileNotFoundError(f"table {self.name} has not been built in {self.warehouse.path}")
         return StructType.fromJson(self._version.schema)
 
-    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        spark, schema = self.warehouse.spark, schema or self._schema
+    @property
+    def _stored_schema(self) -> StructType:
+        return self._schema.add(_MARK_SECONDS, "long") if self.mark_column else self._schema
+
+    def _stored_rows(self) -> DataFrame:
+        return self._scan(self._version.folders)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        spark, schema = self.warehouse.spark, self._stored_schema
         if not folders:
             return no_rows(spark, schema)
         paths = (folder if _is_adopted(folder) else (self._root / folder).path for folder in folders)
         return spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> _Written:
-        folder, measures = _new_folder(), {"row_count": F.count("*")}
+    def _write(self, rows: DataFrame, prefix: str = "rows", **layout: Any) -> _Written:
+        folder, observation, measures = f"{prefix}-{uuid4().hex}", Observation(), ["count(*) AS row_count"]
         if self.mark_column:
-            measures["mark"] = F.expr(f"string(max({self.mark_column}))")
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._sort_by)
-        measured = write_measured(rows, (self._root / folder).path, measures, partition_by)
+            rows = rows.withColumn(_MARK_SECONDS, epoch_seconds(F.col(self.mark_column)))
+            measures.append(f"string(max({self.mark_column})) AS mark")
+        self._save(rows.observe(observation, *map(F.expr, measures)), self._root / folder, **layout)
+        measured = observation.get
         return _Written(folder, measured["row_count"], measured.get("mark"))
 
+    def _save(self, rows: DataFrame, folder: Location, **layout: Any) -> None:
+        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        ordered.write.parquet(folder.path, **layout)
+
     def _publish(self, schema: StructType, notes: Notes | None, **changes: Any) -> None:
         version = dataclasses.replace(
             self._version,
@@ -150,7 +172,7 @@ class Table:
 
 
 class AppendTable(Table):
-    """A table that only grows. ``replace(read())`` gathers its many folders into one."""
+    """A table that only grows."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
@@ -179,133 +201,142 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows, creating the table if needed, and return them as stored. No rows, no new version."""
-        written = self._write(rows)
+        written, folders = self._write(rows), list(self._version.folders)
         if written.row_count or not self.exists:
-            self._publish(rows.schema, notes, folders=[*self._version.folders, written.folder])
+            loose = [folder for folder in folders if not _is_adopted(folder) and not folder.startswith(_GATHERED)]
+            if len(loose) >= GATHER_EVERY:
+                folders[-len(loose) :] = [self._write(self._scan(loose), _GATHERED).folder]
+            self._publish(rows.schema, notes, folders=[*folders, written.folder])
         return self._scan([written.folder])
 
 
 class DailyTable(Table):
-    """A table with one file per date, for daily summaries. A date can be replaced without touching the others."""
+    """A table with one folder per date of a date or time column, null included.
+
+    Dates are read and replaced without touching the others.
+
+    Args:
+        key: what ``upsert`` matches rows by. It includes the date column.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str, date_column: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, date_column: str, key: MergeKey | None = None) -> None:
         super().__init__(warehouse, name)
+        self.key = key
         self._date_column = date_column
 
+    def read_dates(self, dates: Iterable[date | str]) -> DataFrame:
+        """The rows of some dates, which may be given as ISO text."""
+        wanted = set(map(str, dates))
+        return self._scan([folder for folder in self._version.folders if _day_of(folder) in wanted])
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Create the table or replace all of its dates."""
         self._publish(rows.schema, notes, folders=self._write_days(rows))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], notes: Notes | None = None) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date | str], notes: Notes | None = None) -> None:
         """Replace the given dates by their share of ``rows``. A date without rows becomes empty."""
-        dates = list(dates)
-        replaced = {day.isoformat() for day in dates}
-        kept = [folder for folder in self._version.folders if folder.rpartition("=")[2] not in replaced]
-        added = self._write_days(rows.where(F.col(self._date_column).isin(dates)))
-        self._publish(rows.schema, notes, folders=kept + added)
+        replaced = set(map(str, dates))
+        kept = [folder for folder in self._version.folders if _day_of(folder) not in replaced]
+        self._publish(rows.schema, notes, folders=kept + self._write_days(rows.where(self._day.isin(replaced))))
+
+    def upsert(self, batch: DataFrame, on_match: Assignments | None = None, notes: Notes | None = None) -> None:
+        """Merge a batch into the dates that occur in it, creating the table if needed; see ``operators.merge``."""
+        if not self.exists:
+            self.replace(batch, notes)
+            return
+        batch, measured = materialize_measured(batch, days=F.collect_set(self._day))
+        self.replace_dates(merge(self.read_dates(measured["days"]), batch, self.key, on_match), measured["days"], notes)
+
+    @property
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self._date_column).cast("date").cast("string"), F.lit(_UNDATED))
 
     def _write_days(self, rows: DataFrame) -> list[str]:
-        tasks = shuffle_partitions(self.warehouse.spark)
-        # Opening files is the cost here, so the number of tasks must not follow the size of the rows.
-        by_day = rows.withColumn("day", F.col(self._date_column).cast("string")).repartition(tasks, "day")
-        folder = self._write(by_day, partition_by="day").folder
+        # Unlike a repartition, this splits a large date over several tasks.
+        by_day = rows.withColumn("day", self._day).hint("rebalance", F.col("day"))
+        folder = self._write(by_day, partitionBy="day").folder
         return [f"{folder}/{day.name}" for day in (self._root / folder).children("day=*")]
 
 
 class KeyedTable(Table):
-    """A table that is kept current by upserts.
-
-    A small table is simply rewritten. A large one is bucketed by key, so that an upsert does not shuffle it, and
-    only the changed rows are written: a patch, which supersedes older rows on reading.
+    """A table that is kept current by upserts, in the same way at every size.
 
-    Args:
-        time_key: a time or date among the key's columns. An upsert then reads only the batch's stretch of time.
+    It is a **base** folder and a folder of the **changes** since, which supersede the base's rows. Both are bucketed
+    by the key from their first write, so neither an upsert nor a join on the key shuffles the base. An upsert writes
+    only the changes anew. Once that has cost as many rows as the base has, the two are compacted into a new base.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        key: MergeKey,
-        mark_column: str | None = None,
-        sort_by: Sequence[str] = (),
-        time_key: str | None = None,
-    ) -> None:
-        super().__init__(warehouse, name, mark_column, sort_by)
+    def __init__(self, warehouse: Warehouse, name: str, key: MergeKey, mark_column: str | None = None) -> None:
+        super().__init__(warehouse, name, mark_column, sort_by=key.columns)
         self.key = key
-        self._time_key = time_key
+        self._scans: dict[str, DataFrame] = {}
 
-    def read(self) -> DataFrame:
-        """The rows of this version, with all patches applied."""
-        if not self._version.buckets:
-            return super().read()
-        return union_all(self._layers()).select(*self._schema.names)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Create the table or replace all of its rows. It gets more buckets as it grows."""
+        size = sum((self._root / folder).size_bytes() for folder in self._version.folders)
+        buckets = self._version.buckets or shuffle_partitions(self.warehouse.spark)
+        buckets = min(buckets * (size // (buckets * _BUCKET_BYTES) + 1), _MAX_BUCKETS)
+        folder, row_count, mark = self._write_buckets(rows, buckets)
+        self._publish(rows.schema, notes, folders=[folder], buckets=buckets, rows_until_compaction=row_count, mark=mark)
 
     def upsert(self, batch: DataFrame, on_match: Assignments | None = None, notes: Notes | None = None) -> None:
-        """Merge in a batch with one row per key, creating the table if needed; see ``operators.merge.merge``."""
+        """Merge in a batch, creating the table if needed; see ``operators.merge``. An empty one leaves the files."""
         if not self.exists:
             self.replace(batch, notes)
-        elif not self._version.buckets and self._size_bytes() < self.warehouse.rewrite_below_bytes:
-            self.replace(merge(self.read(), batch, self.key, on_match), notes)
-        else:
-            if not self._version.buckets or len(self._version.patches) >= MAX_PATCHES:
-                self.compact()
-            self._patch(self._changed_rows(batch, on_match) if on_match else batch, notes)
-
-    def compact(self) -> None:
-        """Store the same rows as one bucketed folder without patches."""
-        folder, buckets = _new_folder(), min(self._size_bytes() // _BUCKET_BYTES + 2, _MAX_BUCKETS)
-        order = [name for name in self._sort_by if name not in self.key.columns] or [_KEY]
-        write_bucketed(self._packed(self.read()), (self._root / folder).uri, _KEY, buckets, order)
-        self._publish(self._schema, None, folders=[folder], patches=[], buckets=buckets)
-
-    def _size_bytes(self) -> int:
-        return sum((self._root / folder).size_bytes() for folder in (*self._version.folders, *self._version.patches))
-
-    def _packed_key(self) -> Column:
-        """The key as one struct: Spark would not use the buckets for a null-safe join on separate columns."""
-        time_first = sorted(self.key.columns, key=lambda name: name != self._time_key)
-        return F.struct(*time_first).alias(_KEY)
-
-    def _packed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._packed_key(), *(name for name in rows.columns if name not in self.key.columns))
-
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        matchable = rows if self.key.nulls_match else rows.dropna(subset=self.key.columns)
-        return matchable.select(self._packed_key())
-
-    def _layers(self) -> list[DataFrame]:
-        """The current rows of the bucketed folder and those of the patches, with their packed keys."""
-        version, schema = self._version, self._packed(self._scan([])).schema
-        path = (self._root / version.folders[0]).uri
-        base = read_bucketed(self.warehouse.spark, path, schema, _KEY, version.buckets).select("*", f"{_KEY}.*")
-        if not version.patches:
-            return [base]
-        patches = self._scan(version.patches, self._schema.add(_PATCH, "integer"))
-        return [
-            base.join(self._keys_of(patches), _KEY, "left_anti"),
-            last_per_key(patches, self.key, _PATCH).select(*self._schema.names, self._packed_key()),
-        ]
-
-    def _changed_rows(self, batch: DataFrame, on_match: Assignments) -> DataFrame:
-        batch, layers = materialize(batch), self._layers()
-        if self._time_key:
-            time = F.col(self._time_key)
-            first, last = (batch.agg(bound(time)).scalar() for bound in (F.min, F.max))
-            layers = [layer.where(time.between(first, last) | time.isNull()) for layer in layers]
-        matched = union_all(layer.join(self._keys_of(batch), _KEY, "left_semi") for layer in layers)
-        return merge(matched.select(*self._schema.names), batch, self.key, on_match)
-
-    def _patch(self, rows: DataFrame, notes: Notes | None) -> None:
-        written = self._write(rows.withColumn(_PATCH, F.lit(len(self._version.patches))))
-        patches = [*self._version.patches, written.folder] if written.row_count else self._version.patches
-        mark = max(filter(None, (self._version.mark, written.mark)), default=None)
-        self._publish(self._schema, notes, patches=patches, mark=mark)
+            return
+        batch, measured = materialize_measured(batch, row_count=F.count("*"))
+        if not measured["row_count"]:
+            self.note(notes or {})
+            return
+        if self._version.rows_until_compaction < 0:
+            self.replace(self.read())
+
+        unchanged, changes = self._layers()
+        touched = unchanged.join(batch, list(self.key.columns), "left_semi").unionByName(changes)
+        merged = merge(touched.select(*self._schema.names), batch, self.key, on_match)
+        written, version = self._write_buckets(merged, self._version.buckets), self._version
+        self._publish(
+            self._schema,
+            notes,
+            folders=[version.folders[0], written.folder],
+            rows_until_compaction=version.rows_until_compaction - written.row_count,
+            mark=max(filter(None, (version.mark, written.mark)), default=None),
+        )
+
+    def _stored_rows(self) -> DataFrame:
+        if len(self._version.folders) == 1:
+            return self._buckets(self._version.folders[0])
+        return DataFrame.unionByName(*self._layers())
+
+    def _layers(self) -> tuple[DataFrame, DataFrame]:
+        """The base's rows that still hold, and the changes.
+
+        Buckets serve only joins on plain equality. So where nulls match, a key with a null counts as changed at once.
+        """
+        key, changes = list(self.key.columns), self._scan([])
+        base, *written_changes = map(self._buckets, self._version.folders)
+        if self.key.nulls_match:
+            base, changes = base.dropna(subset=key), base.where(" OR ".join(f"{name} IS NULL" for name in key))
+        if written_changes:
+            return base.join(written_changes[0], key, "left_anti"), written_changes[0]
+        return base, changes
+
+    def _buckets(self, folder: str) -> DataFrame:
+        if folder not in self._scans:
+            layout = self._stored_schema, self.key.columns, self._version.buckets
+            self._scans[folder] = read_bucketed(self.warehouse.spark, (self._root / folder).uri, *layout)
+        return self._scans[folder]
+
+    def _write_buckets(self, rows: DataFrame, buckets: int) -> _Written:
+        return self._write(rows.repartition(buckets, *self.key.columns), buckets=buckets)
+
+    def _save(self, rows: DataFrame, folder: Location, **layout: Any) -> None:
+        write_bucketed(rows, folder.uri, self.key.columns, sort_by=self._sort_by, **layout)
 
 
 def _is_adopted(folder: str) -> bool:
     return not folder.startswith("rows-")
 
 
-def _new_folder() -> str:
-    return f"rows-{uuid4().hex}"
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

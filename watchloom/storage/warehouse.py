@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +17,8 @@ from pyspark.sql import SparkSession
 from watchloom.storage.files import Location, Temporary
 from watchloom.storage.scratch import scratch_path
 
+_LONGEST_PAUSE_SECONDS = 2
+
 _located = lru_cache(Location)
 
 
@@ -26,14 +31,14 @@ class Warehouse:
     """A folder with one subfolder per table.
 
     Attributes:
-        rewrite_below_bytes: an upsert rewrites a table smaller than this, and patches a larger one.
         lock_lease: how long the lock of a run that died without releasing it still holds.
+        lock_wait: how long a run waits for a lock before it gives up.
     """
 
     spark: SparkSession
     path: str
-    rewrite_below_bytes: int = 256 << 20
     lock_lease: timedelta = timedelta(minutes=10)
+    lock_wait: timedelta = timedelta(0)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -45,32 +50,48 @@ class Warehouse:
         return _located(self.spark, self.path) / name
 
     def latest_version(self, table: str) -> str | None:
-        """The text last published for a table, if any."""
-        latest = (self.folder(table) / "versions").last_child("*.json")
-        return latest.read_text() if latest else None
+        """The text last published for a table, if any. Versions count up from 1, so a few probes find the last."""
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(table, number).exists()
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        return self._version_file(table, latest).read_text() if latest else None
 
     def publish_version(self, table: str, number: int, text: str) -> None:
         """Make a version of a table the one that readers see."""
         try:
-            (self.folder(table) / "versions" / f"{number:012d}.json").publish_text(text)
+            self._version_file(table, number).publish_text(text)
         except FileExistsError as error:
             raise ConcurrentRunError(f"{table} was changed by another run") from error
 
     @contextmanager
-    def exclusive(self, job: str) -> Iterator[None]:
-        """Hold a job's lock, or raise ``ConcurrentRunError``.
+    def exclusive(self, name: str) -> Iterator[None]:
+        """Hold the lock of a job, or of a table that several jobs write, or raise ``ConcurrentRunError``.
 
         A run first leaves its claim and then looks for others, so of two racing runs at least one backs off.
         """
-        claims = self.folder("_locks") / job
-        with Temporary(claims, "claim") as own:
-            own.write_text("")
-            expired_before = own.modified_at() - self.lock_lease.total_seconds()
-            for claim in claims.children():
-                if claim.name != own.name and claim.modified_at() >= expired_before:
-                    raise ConcurrentRunError(f"{job} is already running; its claim is {claim.path}")
-            with _kept_fresh(own, self.lock_lease / 4):
-                yield
+        claims, deadline = self.folder("_locks") / name, time.monotonic() + self.lock_wait.total_seconds()
+        while True:
+            with Temporary(claims, "claim") as own:
+                own.write_text("")
+                renewed_at = claims.modification_times()
+                expired_before = renewed_at.pop(own.name) - self.lock_lease.total_seconds()
+                rivals = [claim for claim, renewed in renewed_at.items() if renewed >= expired_before]
+                if not rivals:
+                    with _kept_fresh(own, self.lock_lease / 4):
+                        yield
+                    return
+            if time.monotonic() >= deadline:
+                raise ConcurrentRunError(f"{name} is in use; the claim on it is {(claims / rivals[0]).path}")
+            # A random pause keeps two waiting runs from getting in each other's way again.
+            time.sleep(random.uniform(0, _LONGEST_PAUSE_SECONDS))
+
+    def _version_file(self, table: str, number: int) -> Location:
+        return self.folder(table) / "versions" / f"{number:012d}.json"
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchloom.operators.merge import Assignments
 from watchloom.storage.scratch import scratch_scope
-from watchloom.storage.tables import AppendTable, KeyedTable, Notes, Table
+from watchloom.storage.tables import AppendTable, DailyTable, KeyedTable, Notes, Table
 from watchloom.storage.warehouse import Warehouse
 
 _BATCH_NOTE = "last_batch"
@@ -37,7 +37,7 @@ class Batch:
             raise RuntimeError(f"{table.name} holds batch {held}, but the stream's checkpoint is at {self.number}")
         return held < self.number
 
-    def upsert(self, table: KeyedTable, rows: DataFrame, on_match: Assignments | None = None) -> None:
+    def upsert(self, table: KeyedTable | DailyTable, rows: DataFrame, on_match: Assignments | None = None) -> None:
         """Merge rows into a table, once."""
         if self.is_new_to(table):
             table.upsert(rows, on_match, self.notes)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,21 +13,21 @@ from watchloom.operators.merge import MergeKey, largest
 from watchloom.operators.sequences import count_and_max_around
 from watchloom.sources.events import LIKE, WATCH, interactions, is_event, is_late
 from watchloom.storage.scratch import materialize_measured
-from watchloom.storage.tables import KeyedTable
+from watchloom.storage.tables import DailyTable
 from watchloom.storage.warehouse import Warehouse
 from watchloom.streaming import batches
 
 RADIUS = timedelta(minutes=10)
 
 
-def table(warehouse: Warehouse) -> KeyedTable:
+def table(warehouse: Warehouse) -> DailyTable:
     """Every like, with the number of watches that match it, possibly 0, and the best of their percentages."""
-    return KeyedTable(warehouse, "attributed_likes", MergeKey((*PAIR, "liked_at")), time_key="liked_at")
+    return DailyTable(warehouse, "attributed_likes", "liked_at", MergeKey((*PAIR, "liked_at")))
 
 
-def watches_table(warehouse: Warehouse) -> KeyedTable:
+def watches_table(warehouse: Warehouse) -> DailyTable:
     """The largest percentage (``value``) of each pair and watch ``time``, for likes that are still to come."""
-    return KeyedTable(warehouse, "attributable_watches", MergeKey((*PAIR, "time")), time_key="time")
+    return DailyTable(warehouse, "attributable_watches", "time", MergeKey((*PAIR, "time")))
 
 
 def start(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,20 +40,21 @@ def apply(warehouse: Warehouse, batch: batches.Batch) -> None:
     """Store a batch's watches, then match its likes and the stored likes that lie near its watches."""
     likes, watches = table(warehouse), watches_table(warehouse)
     moments = batch.rows.groupBy(*PAIR, F.col("event_ts").alias("time"), "event")
-    bounds = {"first": F.min("time").cast("string"), "last": F.max("time").cast("string")}
-    moments, span = materialize_measured(moments.agg(F.max("percentage_watched").alias("value")), **bounds)
+    # A like within reach of the batch can match watches that lie as far again.
+    days = {
+        side: F.collect_set((F.col("time") + reach).cast("date").cast("string"))
+        for side, reach in (("before", -2 * RADIUS), ("after", 2 * RADIUS))
+    }
+    moments, days = materialize_measured(moments.agg(F.max("percentage_watched").alias("value")), **days)
+    nearby_days = {*days["before"], *days["after"]}
     new_watches = moments.where(is_event(WATCH)).drop("event")
     batch.upsert(watches, new_watches, largest("value"))
 
-    def near_batch(margin: timedelta) -> Column:
-        first, last = (F.lit(span[bound]).cast("timestamp_ntz") for bound in bounds)
-        return F.col("time").between(first - margin, last + margin)
-
     open_likes = moments.where(is_event(LIKE)).select(*PAIR, "time")
     if likes.exists:
-        stored = likes.read().select(*PAIR, F.col("liked_at").alias("time")).where(near_batch(RADIUS))
+        stored = likes.read_dates(nearby_days).select(*PAIR, F.col("liked_at").alias("time"))
         open_likes = open_likes.union(_near(stored, new_watches)).distinct()
-    matched = count_and_max_around(open_likes, watches.read().where(near_batch(2 * RADIUS)), PAIR, RADIUS)
+    matched = count_and_max_around(open_likes, watches.read_dates(nearby_days), PAIR, RADIUS)
     batch.upsert(likes, matched.toDF(*PAIR, "liked_at", "matched_watches", "best_percentage"))
 
 

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchloom.operators.merge import MergeKey, added, smallest
-from watchloom.storage.tables import KeyedTable
+from watchloom.storage.tables import DailyTable
 from watchloom.storage.warehouse import Warehouse
 from watchloom.streaming import batches
 
 _EVENT = ("event", "params", "event_ts")
 
 
-def table(warehouse: Warehouse) -> KeyedTable:
+def table(warehouse: Warehouse) -> DailyTable:
     """The stored events, with their first arrival and number of deliveries."""
-    return KeyedTable(warehouse, "distinct_events", MergeKey(_EVENT, nulls_match=True), time_key="event_ts")
+    return DailyTable(warehouse, "distinct_events", "event_ts", MergeKey(_EVENT, nulls_match=True))
 
 
 def start(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:

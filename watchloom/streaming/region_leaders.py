@@ -1,6 +1,5 @@
 """Each region's most watched videos of each day, from the event stream and the user facts."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchloom.features import user_facts
-from watchloom.operators.joins import lookup
+from watchloom.operators.joins import bucketed_lookup
 from watchloom.operators.merge import MergeKey, added
 from watchloom.operators.ranking import top_per_group
 from watchloom.sources.events import event_date, watches
 from watchloom.storage.scratch import materialize_measured
-from watchloom.storage.tables import KeyedTable
+from watchloom.storage.tables import DailyTable
 from watchloom.storage.warehouse import Warehouse
 from watchloom.streaming import batches
 
@@ -22,15 +21,15 @@ LEADERS = 10
 _LIST = ("event_date", "region")
 
 
-def table(warehouse: Warehouse) -> KeyedTable:
-    """The stored lists. Counts only grow, so a list never gets shorter and can be updated place by place."""
-    return KeyedTable(warehouse, "region_leaders", MergeKey((*_LIST, "list_position"), nulls_match=True))
+def table(warehouse: Warehouse) -> DailyTable:
+    """The stored lists."""
+    return DailyTable(warehouse, "region_leaders", "event_date")
 
 
-def counts_table(warehouse: Warehouse) -> KeyedTable:
+def counts_table(warehouse: Warehouse) -> DailyTable:
     """The watches of every video per date and region, as any of them may still become a leader."""
     key = MergeKey((*_LIST, "video_id"), nulls_match=True)
-    return KeyedTable(warehouse, "region_watch_counts", key, time_key="event_date")
+    return DailyTable(warehouse, "region_watch_counts", "event_date", key)
 
 
 def start(warehouse: Warehouse, events: DataFrame, facts: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,9 +43,8 @@ def apply(warehouse: Warehouse, batch: batches.Batch, facts: DataFrame) -> None:
     counts = counts_table(warehouse)
     rows = batch.rows.groupBy(*batch.rows.columns).count()
     rows, touched = materialize_measured(rows, dates=F.collect_set("event_date").cast("array<string>"))
-    regional = lookup(rows, user_facts.regions(facts), "user_id")
+    regional = bucketed_lookup(rows, user_facts.regions(facts), "user_id")
     batch.upsert(counts, regional.groupBy(*counts.key.columns).agg(F.sum("count").alias("watches")), added("watches"))
 
-    contenders = counts.read().where(F.col("event_date").isin([date.fromisoformat(day) for day in touched["dates"]]))
-    leaders = top_per_group(contenders, _LIST, [F.desc("watches"), "video_id"], LEADERS)
-    batch.upsert(table(warehouse), leaders.select(*_LIST, "list_position", "video_id", "watches"))
+    leaders = top_per_group(counts.read_dates(touched["dates"]), _LIST, [F.desc("watches"), "video_id"], LEADERS)
+    table(warehouse).replace_dates(leaders.select(*_LIST, "list_position", "video_id", "watches"), touched["dates"])

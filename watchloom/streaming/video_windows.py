@@ -12,7 +12,7 @@ from watchloom.operators.merge import MergeKey, added
 from watchloom.session import run_together
 from watchloom.sources.events import interactions, is_late
 from watchloom.storage.scratch import materialize
-from watchloom.storage.tables import AppendTable, KeyedTable
+from watchloom.storage.tables import AppendTable, DailyTable
 from watchloom.storage.warehouse import Warehouse
 from watchloom.streaming import batches
 
@@ -21,9 +21,9 @@ WINDOW = "15 minutes"
 _KEY = ("window_start", "video_id")
 
 
-def table(warehouse: Warehouse) -> KeyedTable:
+def table(warehouse: Warehouse) -> DailyTable:
     """The stored totals of each window and video."""
-    return KeyedTable(warehouse, "video_windows", MergeKey(_KEY), time_key="window_start")
+    return DailyTable(warehouse, "video_windows", "window_start", MergeKey(_KEY))
 
 
 def late_table(warehouse: Warehouse) -> AppendTable:
