@@ -143,15 +143,35 @@ def brute_force_partners(owned, limit):
             yield item, place, other, shared[other], jaccard[other]
 
 
-@pytest.mark.parametrize(("block_size", "max_giants"), [(256, 63), (8, 63), (8, 3), (8, 0), (1, 63)])
-def test_top_partners_are_exact_whoever_counts_as_a_giant(stored, block_size, max_giants):
+@pytest.mark.parametrize("block_size", [256, 60, 30, 8, 1])
+def test_top_partners_are_exact_whoever_counts_as_a_giant(stored, block_size):
     dice = random.Random(4)
     sizes = [76, 56, 40, 24, 16, *dice.choices([1, 2, 3, 5], k=90)]
     owned = [(f"o{owner}", f"i{item}") for owner, size in enumerate(sizes) for item in dice.sample(range(80), size)]
-    found = overlap.top_partners(stored(owned, "owner string, item string"), 4, block_size, max_giants)
+    found = overlap.top_partners(stored(owned, "owner string, item string"), 4, block_size)
     assert rows(found) == list(brute_force_partners(owned, 4))
 
 
+def test_top_partners_are_exact_with_two_hundred_giants(stored):
+    dice = random.Random(6)
+    sizes = [*dice.choices(range(9, 40), k=200), *dice.choices([2, 3, 8], k=150)]
+    owned = [(f"o{owner}", f"i{item}") for owner, size in enumerate(sizes) for item in dice.sample(range(150), size)]
+    found = overlap.top_partners(stored(owned, "owner string, item string"), 10, block_size=8)
+    assert rows(found) == list(brute_force_partners(owned, 10))
+
+
+def test_two_hundred_giants_are_not_turned_into_pairs_either(spark):
+    """Pairing up their items would make five billion rows."""
+    items = spark.range(10_000).select("id", F.format_string("%05d", "id").alias("item"))
+    owned = materialize(items.select(F.explode(F.sequence(F.lit(1), F.col("id") % 2 * 100 + 100)).alias("owner"), "item"))
+    assert rows(overlap.top_partners(owned, 1).groupBy("partner", "shared").count()) == [
+        ("00000", 100, 4999),
+        ("00001", 200, 4999),
+        ("00002", 100, 1),
+        ("00003", 200, 1),
+    ]
+
+
 def test_owners_of_everything_are_not_turned_into_pairs(spark):
     items = spark.range(60_000).select(F.format_string("%05d", "id").alias("item"))
     owned = materialize(items.select(F.explode(F.lit(["one", "two", "three"])).alias("owner"), "item"))

@@ -1,32 +1,31 @@
 """For each item, the items whose sets of owners overlap most with its own. Exact, and no owner is left out.
 
-An ordinary owner adds 1 to each pair of their items. For an owner of a third of all items that would be hopeless,
-so the largest owners, the giants, are never turned into pairs of items:
-
-* Each item carries a bit mask of the giants who own it. Wherever two items meet, their masks give the number of
-  giants that they share.
-* Two items can also overlap through giants alone. Among items with equal masks, those with the fewest owners then
-  make the best partners for everyone. So only a short list per mask is offered, and masks are matched, not items.
+An ordinary owner adds 1 to each pair of their items. For an owner of a third of all items that would be hopeless, so
+the owners of many items, the **giants**, are never turned into pairs of items, however many giants there are:
+
+* Items with the same giants are of one **kind**, and shared giants are counted between kinds.
+* Two items that meet through an ordinary owner have their giants counted only if that could get them listed.
+* Two items can also overlap through giants alone. Within a kind, those with the fewest owners then make the best
+  partners for everyone, so a kind offers only a short list. And an item whose list is already good needs many shared
+  giants to improve it, so its kind looks for others under its smallest few giants only.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.operators.joins import lookup
-from watchloom.operators.ranking import top_per_group
+from watchloom.operators.ranking import rank_all, top_per_group
 from watchloom.session import shuffle_partitions
 from watchloom.storage.scratch import materialize, materialize_measured
 
 MIN_SHARED = 2
-# An owner of more items than this is a giant, for as long as the mask has room.
+# An owner of more items than this is a giant.
 BLOCK_SIZE = 256
-MAX_GIANTS = 63
 
-_BOTH_WAYS = "stack(2, one, other, other, one) AS (one, other)"
-_SHARED_GIANTS = "bit_count(one.mask & other.mask)"
+_KINDS = ["kind", "other_kind"]
 
 
-def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max_giants: int = MAX_GIANTS) -> DataFrame:
+def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each item's best partners by Jaccard index, then by shared owners, then by smallest id.
 
     Args:
@@ -35,87 +34,106 @@ def top_partners(owned: DataFrame, limit: int, block_size: int = BLOCK_SIZE, max
     Returns:
         ``item``, ``list_position``, ``partner``, ``shared`` (at least ``MIN_SHARED``) and ``jaccard``.
     """
-    large = materialize(_large_groups(owned, block_size))
-    bit = _giant_bit([giant.owner for giant in large.orderBy(F.desc("size"), "owner").head(max_giants)])
-    items = owned.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(bit).alias("mask"))
-    has_giants = F.bit_count("mask") >= MIN_SHARED
-    items, measured = materialize_measured(items.where(F.col("owners") >= MIN_SHARED), found=F.count_if(has_giants))
-
-    entries = lookup(owned.where(bit == 0), items, "item", "inner").select("owner", _entry())
-    met = _pairs_in_groups(entries, large, block_size).groupBy("one", "other").agg(F.count("*").alias("ordinary"))
-    candidates = met.selectExpr(_BOTH_WAYS, "ordinary")
-    if measured["found"]:
-        offers = _offers_through_giants(items.where(has_giants), limit, block_size).withColumn("ordinary", F.lit(0))
-        both = _best(candidates, limit).select(*offers.columns).union(offers)
-        candidates = both.groupBy("one", "other").agg(F.max("ordinary").alias("ordinary"))
-    best = _best(candidates, limit)
-    return best.selectExpr("one.item", "list_position", "other.item AS partner", "shared", "jaccard")
-
-
-def _giant_bit(giants: list[str]) -> Column:
-    """An owner's bit in the masks: the lowest for the first giant, and 0 for an ordinary owner."""
-    owners = F.lit(giants).cast("array<string>")
-    bits = F.lit([1 << place for place in range(len(giants))]).cast("array<bigint>")
-    return F.zeroifnull(F.try_element_at(F.map_from_arrays(owners, bits), "owner"))
+    giants = materialize(owned.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
+    marked, is_giant = lookup(owned, giants, "owner"), F.isnotnull("size")
+    digest = (F.bit_xor(F.when(is_giant, F.xxhash64(F.lit(half), "owner"))).alias(half) for half in ("high", "low"))
+    kind = F.struct(F.count("size").alias("giants"), *digest).alias("kind")
+    items = marked.groupBy("item").agg(F.count("*").alias("owners"), kind).where(F.col("owners") >= MIN_SHARED)
+    items, measured = materialize_measured(items, most_giants=F.zeroifnull(F.max("kind.giants")))
+    entries = lookup(marked, items, "item", "inner", skewed_like=owned)
+
+    pairs = _through_ordinary_owners(entries.where(~is_giant))
+    if measured["most_giants"]:
+        members = materialize(entries.where(is_giant).select("kind", "owner", "size").distinct())
+        pairs = _with_giants_counted(materialize(pairs), members, limit)
+        if measured["most_giants"] >= MIN_SHARED:
+            lists = materialize(_best(pairs, limit))
+            offers = _through_giants(items.where(F.col("kind.giants") >= MIN_SHARED), lists, members, limit, block_size)
+            both = lists.select(*offers.columns).union(offers)
+            pairs = both.groupBy("one", "other").agg(F.max("shared").alias("shared"))
+    return _best(pairs, limit).selectExpr("one.item", "list_position", "other.item AS partner", "shared", "jaccard")
 
 
 def _entry() -> Column:
     """All that a pair needs to know about an item. Entries sort by fewest owners, then by id."""
-    return F.struct("owners", "item", "mask").alias("entry")
+    return F.struct("owners", "item", "kind")
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("one.owners") + F.col("other.owners") - shared)
 
 
-def _best(candidates: DataFrame, limit: int) -> DataFrame:
-    """Rank pairs of entries, given how many ``ordinary`` owners they share."""
-    counted = candidates.withColumn("shared", F.expr(f"ordinary + {_SHARED_GIANTS}"))
-    partners = counted.where(F.col("shared") >= MIN_SHARED)
-    scored = partners.withColumn("jaccard", F.expr("shared / (one.owners + other.owners - shared)"))
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    scored = pairs.where(F.col("shared") >= MIN_SHARED).withColumn("jaccard", _jaccard(F.col("shared")))
     return top_per_group(scored, ["one.item"], [F.desc("jaccard"), F.desc("shared"), "other.item"], limit)
 
 
-def _offers_through_giants(items: DataFrame, limit: int, block_size: int) -> DataFrame:
-    """For each item (``one``) and number of shared giants, the ``other`` items that could be among its best."""
-    leaders = top_per_group(items, ["mask"], ["owners", "item"], limit + 1)
-    masks = leaders.groupBy("mask").agg(F.collect_list(_entry()).alias("leaders"))
-    masks = materialize(masks.select("mask", F.struct("mask", "leaders").alias("entry")))
-    # Masks that share two giants share one besides the largest of either, so that one need not bring them together.
-    lesser_giants = F.expr(f"filter(sequence(0, {MAX_GIANTS - 1}), bit -> getbit(mask & (mask - 1), bit) = 1)")
-    entries = masks.select(F.explode(lesser_giants).alias("owner"), "entry")
-    # They meet under each such giant, and count under the last.
-    met = _pairs_in_groups(entries, materialize(_large_groups(entries, block_size)), block_size)
-    met = met.where("shiftright(one.mask & other.mask, owner) = 1")
-    matches = met.selectExpr(_BOTH_WAYS).union(masks.select("entry", "entry"))
-
-    offers = matches.selectExpr("one.mask", f"{_SHARED_GIANTS} AS giants", "explode(other.leaders) AS other")
-    best = top_per_group(offers.where(F.col("giants") >= MIN_SHARED), ["mask", "giants"], ["other"], limit + 1)
-    offered = lookup(items, materialize(best.select("mask", "other")), "mask", "inner")
-    return offered.where("item != other.item").select(_entry().alias("one"), "other")
-
-
-def _large_groups(rows: DataFrame, block_size: int) -> DataFrame:
-    return rows.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-
-
-def _pairs_in_groups(entries: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """Bring together each two entries (``one`` < ``other``) of an owner, a block or two blocks at a time."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    own, other = F.col("own_block"), F.col("other_block")
-    dealt = lookup(entries, large, "owner").select(
-        "owner",
-        "entry",
-        F.pmod(F.xxhash64("entry"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
-    )
-    tile = {"low": F.least(own, other), "high": F.greatest(own, other)}
-    # Tiles are small rows that unfold into many, so the number of tasks must not follow their size.
-    tiles = (
-        dealt.withColumns(tile)
-        .repartition(shuffle_partitions(entries.sparkSession), "owner", *tile)
-        .groupBy("owner", *tile)
-        .agg(*(F.collect_list(F.when(own == F.col(side), F.col("entry"))).alias(f"{side}_entries") for side in tile))
-    )
+def _bars(lists: DataFrame, limit: int) -> DataFrame:
+    """For each ``item`` with a full list, the index that a further partner must reach."""
+    return lists.where(F.col("list_position") == limit).select("one.item", F.col("jaccard").alias("bar"))
+
+
+def _through_ordinary_owners(entries: DataFrame) -> DataFrame:
+    """Pairs of entries, ``one`` and ``other`` in both directions, with the number of ordinary owners ``shared``."""
+    # An owner is a small row that unfolds into many, so the number of tasks must not follow their size.
+    owners = entries.repartition(shuffle_partitions(entries.sparkSession), "owner").groupBy("owner")
     return (
-        tiles.selectExpr("owner", "low < high AS is_mixed", "explode(low_entries) AS one", "high_entries")
-        .selectExpr("owner", "is_mixed", "one", "explode(high_entries) AS other")
-        .where("is_mixed OR one < other")
-        .selectExpr("owner", "least(one, other) AS one", "greatest(one, other) AS other")
+        owners.agg(F.collect_list(_entry()).alias("entries"))
+        .selectExpr("entries", "explode(entries) AS one")
+        .selectExpr("one", "explode(entries) AS other")
+        .where("one.item < other.item")
+        .groupBy("one", "other")
+        .count()
+        .selectExpr("stack(2, one, other, other, one) AS (one, other)", "count AS shared")
     )
+
+
+def _with_giants_counted(pairs: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """The stored pairs that could be listed, with their shared giants added to ``shared``."""
+    barred = lookup(pairs.select("*", "one.item"), materialize(_bars(_best(pairs, limit), limit)), "item")
+    at_most = F.col("shared") + F.least("one.kind.giants", "other.kind.giants")
+    hopeful = barred.where((at_most >= MIN_SHARED) & (_jaccard(at_most) >= F.zeroifnull("bar")))
+    # The kind with fewer giants comes first, and is the one whose giants are gone through.
+    kinds = {"kind": F.least("one.kind", "other.kind"), "other_kind": F.greatest("one.kind", "other.kind")}
+    hopeful = materialize(hopeful.withColumns(kinds))
+    counted = lookup(hopeful, _common_giants(hopeful.select(*_KINDS).distinct(), members, members), _KINDS)
+    return counted.select("one", "other", (F.col("shared") + F.zeroifnull("common")).alias("shared"))
+
+
+def _common_giants(kind_pairs: DataFrame, tried: DataFrame, members: DataFrame) -> DataFrame:
+    """How many of the ``tried`` giants of a ``kind`` the ``other_kind`` has too, where any are ``common``."""
+    trials = lookup(kind_pairs, tried.select("kind", "owner"), "kind", "inner")
+    theirs = members.select("kind", "owner").toDF("other_kind", "owner")
+    found = lookup(materialize(trials), theirs, theirs.columns, "left_semi")
+    return materialize(found.groupBy(*_KINDS).agg(F.count("*").alias("common")))
+
+
+def _through_giants(items: DataFrame, lists: DataFrame, members: DataFrame, limit: int, block_size: int) -> DataFrame:
+    """For each item (``one``), the ``other`` items that its giants alone could get listed, with the giants ``shared``."""
+    needed = F.greatest(F.ceil(F.zeroifnull("bar") * F.col("owners") - 1e-6), F.lit(MIN_SHARED))
+    seekers = items.join(_bars(lists, limit), "item", "left").withColumn("needed", needed)
+    seekers = materialize(seekers.where("needed <= kind.giants"))
+    needs = materialize(seekers.groupBy("kind").agg(F.min("needed").alias("needed")))
+
+    # A kind that shares as many giants as needed shares one outside the largest ``needed - 1``.
+    ranked = rank_all(lookup(members, needs, "kind", "inner"), ["kind"], ["size", "owner"])
+    is_small = F.col("rank") <= F.col("group_size") - F.col("needed") + 1
+    met = _meetings(ranked.where(is_small), members.where(F.col("kind.giants") >= MIN_SHARED), block_size)
+    further = _common_giants(met.select(*_KINDS), ranked.where(~is_small), members)
+    matches = met.join(further, _KINDS, "left").withColumn("shared", F.col("count") + F.zeroifnull("common"))
+
+    leaders = top_per_group(items, ["kind"], ["owners", "item"], limit + 1).select("kind", _entry())
+    leaders = materialize(leaders.toDF("other_kind", "other"))
+    offers = lookup(matches.where("shared >= needed"), leaders, "other_kind", "inner", skewed_like=met)
+    best = top_per_group(offers, ["kind", "shared"], ["other"], limit + 1).select("kind", "other", "shared")
+    offered = lookup(seekers, materialize(best), "kind", "inner")
+    return offered.where("item != other.item").select(_entry().alias("one"), "other", "shared")
+
+
+def _meetings(asking: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """The ``count`` of the giants under which each asking kind meets each other kind, a block of these at a time."""
+    blocks, tasks = F.ceil(F.col("size") / block_size), shuffle_partitions(asking.sparkSession)
+    repeated = asking.select("owner", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "kind", "needed")
+    dealt = members.select("owner", F.pmod(F.xxhash64("kind"), blocks).alias("block"), F.col("kind").alias("other_kind"))
+    met = repeated.repartition(tasks, "owner", "block").join(dealt, ["owner", "block"])
+    return materialize(met.where("other_kind.giants >= needed").groupBy(*_KINDS, "needed").count())
