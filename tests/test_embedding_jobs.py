@@ -8,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from tests.brute_force import matrix_of
 from tests.compare import rows
 from tests.made_up import POST, clip, frame, padded, segment
 from watchloom.embeddings import backlog, index
 from watchloom.embeddings.model import ServiceBusyError, ServiceModel, UnreadableVideoError, hashed_model
-from watchloom.plans import embedding_run
+from watchloom.plans import content_run, embedding_run
 from watchloom.sources.inputs import VIDEO_EMBEDDINGS, VIDEO_OBJECTS
 from watchloom.storage.warehouse import ConcurrentRunError
 
@@ -107,16 +108,48 @@ def test_a_service_gets_each_file_and_a_missing_one_is_recorded(warehouse, tmp_p
     assert found == [("", 0, [5, 0]), ("", 10, [5, 10]), ("unreadable: file not found", None, [])]
 
 
+def test_a_long_file_is_read_once_and_a_missing_one_fails_in_one_row(warehouse, tmp_path):
+    def locate(uri):
+        with open(tmp_path / "reads", "a") as reads:
+            reads.write("x")
+        return uri.replace("store://clips", f"file:{tmp_path}")
+
+    (tmp_path / "long.mp4").write_bytes(b"12345")
+    model = ServiceModel(lambda content, segments: [padded(float(len(segments)))] * len(segments), locate)
+    appended = embedding_run.embed_once(warehouse, store("long", "gone", duration=900), model)
+    found = rows(appended.selectExpr("embed_status", "get(embedding, 0)"))
+    assert found == [("", 30)] * 90 + [("unreadable: file not found", None)]
+    assert (tmp_path / "reads").read_text() == "xx"
+
+
+def test_unusable_vectors_are_not_stored_as_a_success(warehouse):
+    answers = {"nan": [padded(1.0), padded(float("nan"))], "short": [padded(1.0), [1.0]], "few": [padded(1.0)]}
+    answers = {clip(video)["uri"]: vectors for video, vectors in answers.items()}
+    appended = embedding_run.embed_once(warehouse, store("nan", "short", "few"), lambda uri, _: answers[uri])
+    assert rows(appended, "embed_status", "start_sec", "embedding") == [("unusable vectors", None, [])] * 3
+
+
+def test_a_replaced_file_keeps_only_its_new_vector_and_the_next_run_still_embeds(warehouse):
+    old, new = padded(1.0), padded(0.0, 1.0)
+    embedding_run.embed_and_index(warehouse, store("a", "deleted"), lambda _, segments: [old] * len(segments))
+    objects = frame(VIDEO_OBJECTS, clip("a", 5, version_id=2), clip("b"))
+    embedding_run.embed_replaced(warehouse, objects, lambda *_: [new])
+    assert rows(index.current_table(warehouse).read(), "uri", "embedding") == [(clip("a")["uri"], new)]
+    assert matrix_of(content_run.current_vectors(warehouse, objects).rows.toArrow()).tolist() == [new]
+    embedding_run.embed_and_index(warehouse, objects, hashed_model)
+    assert names(index.table(warehouse).read()) == ["a", "b", "deleted"]
+
+
 def test_a_busy_service_is_tried_again_but_not_forever(tmp_path):
     def service(content, segments):
         if answers.pop() == "busy":
             raise ServiceBusyError
-        return content
+        return [content]
 
     (tmp_path / "v").write_bytes(b"content")
     model = ServiceModel(service, attempts=3, first_wait=0)
     answers = ["ready", "busy", "busy"]
-    assert model(str(tmp_path / "v"), [(0, 10)]) == b"content"
+    assert model(str(tmp_path / "v"), [(0, 10)]) == [b"content"]
     answers = ["ready", "busy", "busy", "busy"]
     with pytest.raises(ServiceBusyError):
         model(str(tmp_path / "v"), [(0, 10)])

@@ -6,18 +6,18 @@ import pytest
 
 from tests.brute_force import lists_of
 from tests.compare import rows, sql_rows
-from tests.made_up import june, like, log, watch
+from tests.made_up import POST, clip, june, like, log, padded, segment, watch, write_inputs
 from watchloom.features.sql import RELATION_INIT
 from watchloom.serving import charts, feed, queries
 
 SIGNALS = ("regional", "overall", "quality", "similarity", "freshness")
 
 
-def test_every_viewer_gets_a_full_feed_of_unwatched_files(spark, data_dir):
+def test_every_viewer_gets_a_full_feed_of_unwatched_playable_files(spark, data_dir):
     feeds = queries.blended_feed_ranking(spark, data_dir)
     lists = lists_of(rows(feeds, "user_id", "list_position", "video_id", "score"))
-    uris = [uri for (uri,) in sql_rows("SELECT uri FROM video_objects WHERE uri LIKE 'store://clips/%.mp4'", data_dir)]
-    files = {uri.removeprefix("store://clips/").removesuffix(".mp4") for uri in uris}
+    playable = "SELECT uri FROM video_objects WHERE uri SIMILAR TO 'store://clips/[^/]+[.]mp4' AND duration_sec > 0"
+    files = {uri.removeprefix("store://clips/").removesuffix(".mp4") for (uri,) in sql_rows(playable, data_dir)}
     watched = dict(sql_rows(f"SELECT user_id, list(video_id) FROM ({RELATION_INIT}) GROUP BY ALL", data_dir))
     watched.pop(None, None)
     assert set(lists) <= set(watched)
@@ -30,6 +30,23 @@ def test_every_viewer_gets_a_full_feed_of_unwatched_files(spark, data_dir):
     assert signals.empty or signals.any().all()
 
 
+def test_a_feed_skips_drafts_and_broken_files_mixes_creators_and_counts_every_like(spark, tmp_path):
+    def by(creator, video, day, duration=15):
+        return clip(video, duration, [*POST[:2], ("canister_id", creator)], updated_at=june(day))
+
+    liked = [f"liked{number}" for number in range(6)]
+    objects = [by("busy", f"fresh{number}", 30) for number in range(70)] + [by(f"c{n}", f"old{n}", 1) for n in range(9)]
+    objects += [by("d", "drafts/new", 30), by("d", "broken", 30, 0), *(by("e", video, 1) for video in liked)]
+    # Only the earliest of the six likes resembles old0.
+    segments = [segment(video, padded(1.0)) for video in liked[1:]]
+    segments += [segment(video, padded(0.0, 1.0)) for video in ("liked0", "old0")]
+    events = [act("u", video, june(day)) for day, video in enumerate(liked, 1) for act in (watch, like)]
+    folder = write_inputs(tmp_path, event_log=events, video_objects=objects, video_embeddings=segments)
+    shown = dict(rows(queries.blended_feed_ranking(spark, folder), "video_id", "similarity"))
+    assert {video for video in shown if not video.startswith("fresh")} == {f"old{number}" for number in range(9)}
+    assert shown["old0"] == pytest.approx(1 / 26**0.5)
+
+
 def test_a_creator_gives_way_to_others(spark):
     schema = ", ".join(["user_id string, video_id string, canister_id string", *(f"{name} double" for name in SIGNALS)])
     offers = [("a1", "a", 1.0), ("a2", "a", 0.9), ("b1", "b", 0.8), ("n1", None, 0.75), ("n2", None, 0.7)]

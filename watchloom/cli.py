@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from watchloom.functions.times import days_between, midnight, now
 from watchloom.plans import content_run, embedding_run, feature_refresh, nightly, serving_run
 from watchloom.serving import charts
 from watchloom.session import build_session
+from watchloom.sources.events import file_by_day
 from watchloom.sources.folders import list_files
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS, VIDEO_EMBEDDINGS, VIDEO_OBJECTS
 from watchloom.storage.warehouse import Warehouse
@@ -56,40 +57,40 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build or merge the five feature tables."""
-    feature_refresh.run(Warehouse(spark, options.warehouse), options.data, rebuild=options.rebuild).show(truncate=False)
+    feature_refresh.run(_warehouse(spark, options), options.data, rebuild=options.rebuild).show(truncate=False)
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Catch up on the feature refreshes of some midnights."""
     run_times = map(midnight, days_between(options.first, options.last))
-    feature_refresh.replay(Warehouse(spark, options.warehouse), EVENT_LOG.read(spark, options.data), run_times)
+    feature_refresh.replay(_warehouse(spark, options), EVENT_LOG.read(spark, options.data), run_times)
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh user facts, event counts and the popularity rankings."""
-    nightly.run(Warehouse(spark, options.warehouse), options.data, options.as_of, options.exports).show(truncate=False)
+    nightly.run(_warehouse(spark, options), options.data, options.as_of, options.exports).show(truncate=False)
 
 
 def _exact_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the user metrics that always equal a rebuild up to date."""
-    exact_metrics.refresh(Warehouse(spark, options.warehouse), EVENT_LOG.read(spark, options.data))
+    exact_metrics.refresh(_warehouse(spark, options), EVENT_LOG.read(spark, options.data))
 
 
 def _late_counts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recount the days that recently received rows fall on."""
     events = EVENT_LOG.read(spark, options.data)
-    event_counts.backfill(Warehouse(spark, options.warehouse), events, options.since).show(truncate=False)
+    event_counts.backfill(_warehouse(spark, options), events, options.since).show(truncate=False)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Backfill the weekly chart of some past dates."""
     events = EVENT_LOG.read(spark, options.data)
-    charts.backfill_history(Warehouse(spark, options.warehouse), events, options.first, options.last)
+    charts.backfill_history(_warehouse(spark, options), events, options.first, options.last)
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Embed new objects and update the video index."""
-    warehouse, objects = Warehouse(spark, options.warehouse), VIDEO_OBJECTS.read(spark, options.data)
+    warehouse, objects = _warehouse(spark, options), VIDEO_OBJECTS.read(spark, options.data)
     backlog.start_from_input(warehouse, options.data)
     if options.drain:
         embedding_run.drain_backlog(warehouse, objects, options.model, options.cap)
@@ -101,21 +102,21 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _content(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the cells, the projection and the cold-start model."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     backlog.start_from_input(warehouse, options.data)
-    content_run.run(warehouse)
+    content_run.run(warehouse, VIDEO_OBJECTS.read(spark, options.data))
 
 
 def _serving(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the serving rows and the feeds."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     backlog.start_from_input(warehouse, options.data)
     serving_run.run(warehouse, options.data, options.as_of)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job."""
-    warehouse, needs = Warehouse(spark, options.warehouse), {}
+    warehouse, needs = _warehouse(spark, options), {}
     if options.job == "region_leaders":
         needs["facts"] = user_facts.table(warehouse).read()
     if options.job == "embedding":
@@ -137,6 +138,15 @@ def _list_files(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(list_files(spark, options.data), options.output)
 
 
+def _file_events(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a delivery of events to the log in daily folders, so that the other jobs read only the days they need."""
+    file_by_day(spark.read.schema(EVENT_LOG.schema).parquet(options.delivery), options.data)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, lock_wait=timedelta(minutes=options.wait))
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -154,11 +164,13 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", required=True, help="the folder with the inputs")
         if stores:
             options.add_argument("--warehouse", required=True, help="the folder with the stored tables")
+            options.add_argument("--wait", type=float, default=10, help="minutes to wait for another run's lock")
         return options
 
     command("features", _features).add_argument("--rebuild", action="store_true", help="build instead of merging")
     command("exact-metrics", _exact_metrics)
     command("content", _content)
+    command("file-events", _file_events, stores=False).add_argument("--delivery", required=True, help="Parquet files")
     command("late-counts", _late_counts).add_argument("--since", type=_utc_time, required=True, help="an arrival time")
     every_night = command("nightly", _nightly)
     every_night.add_argument("--exports", help="read users from the users_yyyymmdd folders here")

@@ -7,7 +7,7 @@ from watchloom.embeddings.model import EMBEDDING_SIZE
 from watchloom.functions.objects import identifies_post, post_columns, repeats_post_name
 from watchloom.operators.ranking import first_per_group
 from watchloom.session import run_together
-from watchloom.storage.tables import AppendTable
+from watchloom.storage.tables import AppendTable, Table
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -16,6 +16,11 @@ def table(warehouse: Warehouse) -> AppendTable:
     return AppendTable(warehouse, "video_index")
 
 
+def current_table(warehouse: Warehouse) -> Table:
+    """The stored ``current_entries``, from which the content and serving jobs take their vectors."""
+    return Table(warehouse, "video_index_current")
+
+
 def ambiguous_table(warehouse: Warehouse) -> AppendTable:
     """The embedding rows that repeat a required metadata name, for someone to repair. A uri is reported once."""
     return AppendTable(warehouse, "video_index_ambiguous")
@@ -46,14 +51,24 @@ def refresh(warehouse: Warehouse, embeddings: DataFrame) -> None:
     )
 
 
+def refresh_current(warehouse: Warehouse, objects: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Rebuild the current index, and return it. Several jobs do, so it has a lock of its own."""
+    with warehouse.exclusive("video_index_current"):
+        stored = current_table(warehouse)
+        stored.replace(current_entries(objects, embeddings))
+    return stored.read()
+
+
 def current_entries(objects: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """The latest vector of each segment of each file as it is now, with the file's present metadata.
+    """The latest finite vector of each segment of each file as it is now, with the file's present metadata.
 
-    The stored index only grows, so it also holds deleted files, replaced versions and repeated rows.
+    The stored index only grows, so it also holds deleted files, replaced versions and repeated rows. Of two vectors
+    embedded at the same time, the one that sorts first is taken.
     """
     version = ["uri", "version_id"]
-    vectors = embeddings.where(has_full_vector()).select(*version, "start_sec", "embedded_at", "embedding")
-    latest = first_per_group(vectors, [*version, "start_sec"], [F.desc("embedded_at")])
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    vectors = embeddings.where(has_full_vector() & is_finite).select(*version, "start_sec", "embedded_at", "embedding")
+    latest = first_per_group(vectors, [*version, "start_sec"], [F.desc("embedded_at"), "embedding"])
     return entries(latest.join(objects.select(*version, "metadata"), version), "start_sec", "embedded_at")
 
 

@@ -9,15 +9,17 @@ import random
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
 from watchloom.storage.files import open_in_task
 
 EMBEDDING_SIZE = 1408
+SEGMENTS_PER_REQUEST = 30
 
 Segment = tuple[int, int]
-Model = Callable[[str, Sequence[Segment]], np.ndarray]
+Model = Callable[[str, Sequence[Segment]], Sequence[np.ndarray]]
 
 
 class UnreadableVideoError(Exception):
@@ -37,7 +39,7 @@ def hashed_model(uri: str, segments: Sequence[Segment]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ServiceModel:
-    """A model that reads each file and sends its bytes to an embedding service, waiting when that is busy.
+    """A model that reads each file once and asks a service for a few segments at a time, waiting when that is busy.
 
     Attributes:
         service: takes a file's bytes and the segments, and returns their vectors or raises ``ServiceBusyError``.
@@ -51,8 +53,11 @@ class ServiceModel:
     attempts: int = 8
     first_wait: float = 1.0
 
-    def __call__(self, uri: str, segments: Sequence[Segment]) -> np.ndarray:
+    def __call__(self, uri: str, segments: Sequence[Segment]) -> list[np.ndarray]:
         content = self._read(uri)
+        return [vector for request in batched(segments, SEGMENTS_PER_REQUEST) for vector in self._ask(content, request)]
+
+    def _ask(self, content: bytes, segments: Sequence[Segment]) -> np.ndarray:
         for refusals in range(self.attempts - 1):
             try:
                 return self.service(content, segments)

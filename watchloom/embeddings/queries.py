@@ -28,8 +28,8 @@ def video_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_index_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that belong in the index now: none of a deleted or replaced file, and none twice."""
-    entries = index.current_entries(VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir))
-    return entries.withColumn("vector_length", F.array_size("embedding")).drop("embedding")
+    objects, embeddings = VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir)
+    return index.refresh_current(Warehouse.temporary(spark), objects, embeddings)
 
 
 def index_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchloom.embeddings.model import Model, UnreadableVideoError
+from watchloom.embeddings.model import EMBEDDING_SIZE, Model, UnreadableVideoError
+from watchloom.storage.scratch import materialize_measured
 
 SEGMENT_SECONDS = 10
+# A task that is run again repeats about this many segments' worth of paid calls.
+SEGMENTS_PER_TASK = 1000
 
-# A long video is cut into requests of this length, which are spread over tasks like separate files.
-_REQUEST_SECONDS = 30 * SEGMENT_SECONDS
-_REQUESTS_PER_BATCH = 128
+_OBJECTS_PER_BATCH = 128
 
 _RESULT_COLUMNS = "embedding array<double>, embed_status string, start_sec int, end_sec int"
 _RESULT_TYPES = (pa.list_(pa.float64()), pa.string(), pa.int32(), pa.int32())
@@ -31,39 +32,38 @@ class _Result(NamedTuple):
 def embed_segments(objects: DataFrame, model: Model) -> DataFrame:
     """One row per segment: the object's columns, ``embedding``, ``embed_status``, ``start_sec`` and ``end_sec``.
 
-    An object without a duration, or one that the model cannot read, gives a row with an empty vector, the reason
-    as its status and no segment.
+    An object fails as a whole if it has no duration, if the model cannot read it, or if any of its vectors is missing,
+    of the wrong length or not finite. It then gives one row with an empty vector, the reason and no segment.
     """
-    duration = F.col("duration_sec")
-    request_starts = F.when(duration > 0, F.sequence(F.lit(0), duration - 1, F.lit(_REQUEST_SECONDS)))
-    requests = objects.withColumn("request_start", F.explode_outer(request_starts))
-    # Requests are tiny rows that cost much time, so the number of tasks must not follow their size.
-    requests = requests.repartition(objects.sparkSession.sparkContext.defaultParallelism, "uri", "request_start")
-    results = requests.mapInArrow(partial(_serve, model), f"{requests.schema.toDDL()}, {_RESULT_COLUMNS}")
-    return results.drop("duration_sec", "request_start")
+    segments = F.greatest(F.ceil(F.col("duration_sec") / SEGMENT_SECONDS), F.lit(1))
+    objects, measured = materialize_measured(objects, segments=F.zeroifnull(F.sum(segments)))
+    # Objects are tiny rows that cost much time, so the number of tasks must not follow their size.
+    tasks = max(objects.sparkSession.sparkContext.defaultParallelism, measured["segments"] // SEGMENTS_PER_TASK)
+    dealt = objects.repartition(tasks, "uri")
+    return dealt.mapInArrow(partial(_serve, model), f"{objects.schema.toDDL()}, {_RESULT_COLUMNS}").drop("duration_sec")
 
 
 def _serve(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset in range(0, len(batch), _REQUESTS_PER_BATCH):
-            requests = batch.slice(offset, _REQUESTS_PER_BATCH)
-            arguments = requests.select(["uri", "duration_sec", "request_start"]).to_pylist()
-            answers = [_answer(model, **request) for request in arguments]
-            rows = requests.take(np.repeat(np.arange(len(answers)), [len(answer) for answer in answers]))
+        for offset in range(0, len(batch), _OBJECTS_PER_BATCH):
+            objects = batch.slice(offset, _OBJECTS_PER_BATCH)
+            answers = [_answer(model, **file) for file in objects.select(["uri", "duration_sec"]).to_pylist()]
+            rows = objects.take(np.repeat(np.arange(len(answers)), [len(answer) for answer in answers]))
             columns = zip(*(result for answer in answers for result in answer), strict=True)
             for name, kind, values in zip(_Result._fields, _RESULT_TYPES, columns, strict=True):
                 rows = rows.append_column(name, pa.array(values, kind))
             yield rows
 
 
-def _answer(model: Model, uri: str, duration_sec: int | None, request_start: int | None) -> list[_Result]:
-    if request_start is None:
+def _answer(model: Model, uri: str, duration_sec: int | None) -> list[_Result]:
+    starts = range(0, duration_sec or 0, SEGMENT_SECONDS)
+    segments = [(start, min(start + SEGMENT_SECONDS, duration_sec)) for start in starts]
+    if not segments:
         return [_Result(np.empty(0), "unreadable: no duration")]
-    request_end = min(request_start + _REQUEST_SECONDS, duration_sec)
-    starts = range(request_start, request_end, SEGMENT_SECONDS)
-    segments = [(start, min(start + SEGMENT_SECONDS, request_end)) for start in starts]
     try:
-        vectors = np.asarray(model(uri, segments), dtype=np.float64)
+        vectors = [np.asarray(vector, dtype=np.float64) for vector in model(uri, segments)]
     except UnreadableVideoError as error:
         return [_Result(np.empty(0), f"unreadable: {error}")]
+    if [vector.shape for vector in vectors] != [(EMBEDDING_SIZE,)] * len(segments) or not np.isfinite(vectors).all():
+        return [_Result(np.empty(0), "unusable vectors")]
     return [_Result(vector, "", *segment) for vector, segment in zip(vectors, segments, strict=True)]

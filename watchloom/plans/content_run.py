@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchloom.embeddings import backlog, cells, projection, vectors
+from watchloom.embeddings import backlog, cells, index, projection, vectors
 from watchloom.features import relation
 from watchloom.models import cold_start
 from watchloom.session import run_together
@@ -13,10 +13,10 @@ from watchloom.storage.scratch import materialize, scratch_scope
 from watchloom.storage.warehouse import Warehouse
 
 
-def run(warehouse: Warehouse) -> None:
-    """Rebuild the cells, the projection and the cold-start model from the stored embeddings and relation."""
+def run(warehouse: Warehouse, objects: DataFrame) -> None:
+    """Rebuild the current index, and from it and the relation the cells, the projection and the cold-start model."""
     with warehouse.exclusive("content_refresh"), scratch_scope(warehouse.spark):
-        videos = vectors.pool(backlog.table(warehouse).read())
+        videos = current_vectors(warehouse, objects)
         run_together(
             warehouse.spark,
             partial(cells.refresh, warehouse, videos),
@@ -25,6 +25,11 @@ def run(warehouse: Warehouse) -> None:
         )
 
 
+def current_vectors(warehouse: Warehouse, objects: DataFrame) -> vectors.VideoVectors:
+    """One vector per file as it is now, from a freshly stored current index."""
+    return vectors.pool(index.refresh_current(warehouse, objects, backlog.table(warehouse).read()))
+
+
 def pairs_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, vectors.VideoVectors]:
     """The relation and the video vectors of a data folder, built side by side without a warehouse."""
     pairs, videos = run_together(

@@ -25,10 +25,15 @@ def embed_once(warehouse: Warehouse, objects: DataFrame, model: Model, cap: int
 
 
 def embed_replaced(warehouse: Warehouse, objects: DataFrame, model: Model) -> DataFrame:
-    """Embed every replaced file again, and return the appended rows. The backlog goes by uri and never does."""
+    """Embed every replaced file again, which the backlog never does, and put its new vectors into the current index.
+
+    Returns the appended rows.
+    """
     with warehouse.exclusive(backlog.LOCK):
         embeddings = backlog.table(warehouse)
-        return backlog.append_run(embeddings, backlog.outdated(objects, embeddings), model)
+        appended = backlog.append_run(embeddings, backlog.outdated(objects, embeddings), model, is_repair=True)
+    index.refresh_current(warehouse, objects, embeddings.read())
+    return appended
 
 
 def embed_and_index(
@@ -36,15 +41,15 @@ def embed_and_index(
 ) -> None:
     """Embed the next part of the backlog and then index it.
 
-    The index notes the last embedding run that it holds, and reads only later ones. If it is behind, an earlier
-    call stopped between the steps, and this call finishes that one instead of embedding more.
+    The index notes the last embedding run that it holds, and reads only later ones. If it is behind the backlog's
+    runs, an earlier call stopped between the steps, and this call finishes that one instead of embedding more.
 
     Args:
         should_stop: asked between the steps, so that a shutdown need not wait for both.
     """
     with warehouse.exclusive(backlog.LOCK):
         indexed = index.table(warehouse)
-        if backlog.last_run(indexed) >= backlog.last_run(backlog.table(warehouse)):
+        if backlog.last_run(indexed) >= backlog.last_backlog_run(backlog.table(warehouse)):
             backlog.embed_next(warehouse, objects, model, cap)
         if not should_stop():
             embeddings = backlog.table(warehouse)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from watchloom import timeline
-from watchloom.embeddings import inventory, search, vectors
+from watchloom.embeddings import index, inventory, vectors
 from watchloom.features import popularity, relation, user_facts
 from watchloom.plans.feature_refresh import built_features, refresh_features
 from watchloom.plans.nightly import refresh_viewing_tables
@@ -78,10 +78,10 @@ def creator_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_feed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewer's final feed of 20 unwatched videos, with the signals behind each score."""
     warehouse, as_of = Warehouse.temporary(spark), timeline.AS_OF
-    embeddings = VIDEO_EMBEDDINGS.read(spark, data_dir)
-    neighbors, *_ = run_together(
+    objects, embeddings = VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir)
+    content, *_ = run_together(
         spark,
-        lambda: materialize(search.similar_to_all(vectors.pool(embeddings))),
+        lambda: vectors.pool(index.refresh_current(warehouse, objects, embeddings)),
         partial(refresh_features, warehouse, EVENT_LOG.read(spark, data_dir)),
         partial(user_facts.refresh, warehouse, USER_SHARDS.read(spark, data_dir), as_of.date()),
     )
@@ -90,7 +90,7 @@ def blended_feed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(popularity.refresh_global, warehouse, as_of, popularity.WEEK),
         partial(popularity.refresh_local, warehouse, as_of, popularity.WEEK),
     )
-    feed.refresh(warehouse, VIDEO_OBJECTS.read(spark, data_dir), neighbors, as_of)
+    feed.refresh(warehouse, objects, content, as_of)
     return feed.table(warehouse).read()
 
 
