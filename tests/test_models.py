@@ -94,12 +94,13 @@ def test_holdout_report(spark, data_dir):
     watched, later = split_by_period(data_dir)
     offers = pairs_in(most_watched_lists(watched))
     report = {method: figures for method, *figures in rows(queries.recommendation_holdout_report(spark, data_dir))}
-    assert set(report) == ({"most_watched", "watch_links"} if offers else set())
+    assert set(report) == ({"most_watched", "watch_factors"} if offers else set())
     if offers:
-        users, lucky_users = ({user for user, _ in pairs} for pairs in (offers, offers & later))
-        expected = offers, offers & later, users, lucky_users, {video for _, video in offers}
-        assert report["most_watched"] == list(map(len, expected))
-        assert report["watch_links"][0] == len(offers)
+        recommended = set(rows(queries.recommend_from_watches(spark, data_dir), "user_id", "video_id"))
+        for method, made in (("most_watched", offers), ("watch_factors", recommended)):
+            users, lucky_users = ({user for user, _ in pairs} for pairs in (made, made & later))
+            expected = made, made & later, users, lucky_users, {video for _, video in made}
+            assert report[method] == list(map(len, expected))
 
 
 @pytest.mark.parametrize("data_dir", ["large_sample", "sample", "awkward", "empty"], indirect=True)

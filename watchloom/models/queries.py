@@ -56,10 +56,10 @@ def recommend_from_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender beside plain popularity, judged by what was watched after the training period."""
     earlier, new_pairs = evaluation.split_at(EVENT_LOG.read(spark, data_dir), timeline.TRAINING_END)
-    linked, popular = run_together(
+    fitted, popular = run_together(
         spark, lambda: recommender.recommend(earlier, timeline.TRAINING_END), lambda: recommender.most_watched(earlier)
     )
-    return evaluation.compare({"watch_links": linked, "most_watched": popular}, new_pairs)
+    return evaluation.compare({"watch_factors": fitted, "most_watched": popular}, new_pairs)
 
 
 def like_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
