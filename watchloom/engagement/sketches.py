@@ -10,8 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from watchloom.functions.times import falls_within
-from watchloom.sources.events import event_date, watches, with_payload
+from watchloom.sources.events import event_date, happened_on, watches, with_payload
 from watchloom.storage.tables import DailyTable
 from watchloom.storage.warehouse import Warehouse
 
@@ -52,8 +51,7 @@ def refresh_daily_users(warehouse: Warehouse, events: DataFrame, dates: Sequence
     if dates is None:
         daily_users_table(warehouse).replace(_daily_users(events))
     else:
-        in_range = falls_within(F.col("event_ts"), min(dates), max(dates))
-        daily_users_table(warehouse).replace_dates(_daily_users(events.where(in_range)), dates)
+        daily_users_table(warehouse).replace_dates(_daily_users(happened_on(events, dates)), dates)
 
 
 def rolling_active_users(daily_users: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS) -> DataFrame:
