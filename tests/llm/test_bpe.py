@@ -55,8 +55,10 @@ def test_odd_rows_match_the_package(spark, vocabulary, expected):
     rng = random.Random(10)
     texts = [
         *ODD_TEXTS,
-        "It's IT'S we'll'd ''s 'S é ́ İ ǅ ẞ ² ½ Ⅷ a b c\x1cd\x85e​f",
-        "<|startoftext|>a<|endoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯ !<|startoftext|",
+        "It's IT'S we'll'd ''s 'S İ ǅ ẞ ² ½ Ⅷ e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}",
+        "a\N{NO-BREAK SPACE}b\N{EM SPACE}c\x1cd\x85e\N{ZERO WIDTH SPACE}f",
+        "<|startoftext|>a<|endoftext|><|endoftext|> <|ENDOFTEXT|> !<|startoftext|",
+        "<|endoftext|>\N{COMBINING LONG SOLIDUS OVERLAY}",
         " ".join(f"a{chr(point)}1" for point in [*range(0x3400), *range(0xE000, 0x20000, 7)]),
         "a" * 30_000 + "".join(rng.choices("etaoin", k=30_000)),
         prose(rng, 400_000),

@@ -41,7 +41,8 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     folder = write_folder(spark, tmp_path, [*(CLEAN | TOXIC | PLANTED).items(), (201, ORIGINAL), (None, "no id")])
     docs, dropped = DOCUMENTS.read(spark, folder), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        after = materialize(stage(spark, docs.select("*", *(F.lit(0).alias(extra) for extra in CLASHING_NAMES)), folder))
+        with_extras = docs.select("*", *(F.lit(0).alias(extra) for extra in CLASHING_NAMES))
+        after = materialize(stage(spark, with_extras, folder))
         assert after.dtypes == docs.dtypes
         dropped[name], docs = {row[0] for row in set(rows(docs, "doc_id")) - set(rows(after, "doc_id"))}, after
     assert dropped == {"toxicity": {*TOXIC, 200}, "near_duplicates": {202}, "decontamination": {203}, "pii": set()}

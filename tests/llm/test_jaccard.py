@@ -76,7 +76,12 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark, no_broadcasts, monk
     original = words(rng, 200)
     docs = numbered(" ".join(edited(rng, original, rng.choice([1, 1, 1, 2, 4]))) for _ in range(600))
     compared, verify = [], jaccard._Join.verify
-    monkeypatch.setattr(jaccard._Join, "verify", lambda join, pairs: (compared.append(pairs.count()), verify(join, pairs)))
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        verify(join, pairs)
+
+    monkeypatch.setattr(jaccard._Join, "verify", counting)
     assert rows(jaccard.near_duplicate_groups(table(spark, docs), 3, 90)) == brute_force(docs, 3, 90)
     assert sum(compared) < 5 * len(docs)
 

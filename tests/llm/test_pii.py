@@ -46,8 +46,8 @@ def entity_spans(row):
 
 def test_entities_match_the_plain_patterns(spark):
     rng = random.Random(7)
-    parts = ["a@b.c", "x_y@", "@", ".", "-", " ", "+", "🙂", "é", "1.2.3.4", "255", "256", "0" * 12, "4111 1111 1111 1111"]
-    parts += ["+1 (555) 010-0000", "7", "q", "\n", "(", "%"]
+    parts = ["a@b.c", "x_y@", "@", ".", "-", " ", "+", "🙂", "é", "1.2.3.4", "255", "256", "0" * 12]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-0000", "7", "q", "\n", "(", "%"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(600))]
     found = {row.doc_id: entity_spans(row) for row in sanitize(table(spark, numbered(texts))).collect()}
     assert found == dict(enumerate(map(brute_force, texts)))
@@ -64,8 +64,8 @@ def test_revealing_words_are_generalized_or_removed(spark, no_broadcasts):
     rng = random.Random(8)
     far = prose(rng, 40)
     background = [f"write to the market {prose(rng, 5)}" for _ in range(200)]
-    docs = numbered([f"Write to Marlow Qixby mq@example.com {far} QIXBY", "to marlow qixby: mq@example.com", *background])
-    docs += [(900, "Zuvek zv@example.com"), (901, "the +4111111111119 line")]
+    named = [f"Write to Marlow Qixby mq@example.com {far} QIXBY", "to marlow qixby: mq@example.com"]
+    docs = numbered(named + background) + [(900, "Zuvek zv@example.com"), (901, "the +4111111111119 line")]
     result = sanitize(table(spark, docs))
     texts = dict(rows(result, "doc_id", "sanitized_text"))
     assert texts.pop(0) == f"Write to Mar*  [EMAIL] {far} "

@@ -62,7 +62,8 @@ def test_pruning_by_length_or_by_coordinates_loses_nothing(width, spread, scale,
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_values": 150, "block_values": 60}], ids=["one cell", "many cells"])
 def test_odd_rows_match_brute_force(spark, sizes):
-    usable = list(enumerate([*varied(300, 3, 0.5).tolist(), *[[200, 200, 200]] * 150, [0, 0, 0], [], [900], [1, 2, 3, 4]]))
+    odd = [*[[200, 200, 200]] * 150, [0, 0, 0], [], [900], [1, 2, 3, 4]]
+    usable = list(enumerate(varied(300, 3, 0.5).tolist() + odd))
     usable += [(460, [-5, 7, 300])] * 2
     unusable = [(None, [9, 9, 9]), (470, None), (480, [1000, None, 1])]
     found = largest_products(table(spark, usable + unusable, VECTORS), F.col("vec_id") % 10 == 0, 5, **sizes)

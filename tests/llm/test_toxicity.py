@@ -31,7 +31,7 @@ LABEL_COLUMNS = "doc_id bigint, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(13)
-    texts = [f"{prose(rng, 30)} {rng.choice(INSULTS if number % 4 == 0 else ['good', 'book'])}" for number in range(400)]
+    texts = [f"{prose(rng, 30)} {rng.choice(['good', 'book'] if number % 4 else INSULTS)}" for number in range(400)]
     labels = [(number, int(number % 4 == 0)) for number in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     docs = table(spark, numbered([*texts, *ODD_TEXTS, "what! not!"]))
     return toxicity.fit_toxicity(docs, table(spark, labels, LABEL_COLUMNS), max_examples=300)
@@ -80,7 +80,8 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark):
     unfitted = toxicity.fit_toxicity(table(spark, []), table(spark, [], LABEL_COLUMNS))
-    assert rows(toxicity.score_toxicity(table(spark, [(1, "idiot"), (2, None)]), unfitted)) == [(1, 0.5, 0), (2, 0.5, 0)]
+    docs = table(spark, [(1, "idiot"), (2, None)])
+    assert rows(toxicity.score_toxicity(docs, unfitted)) == [(1, 0.5, 0), (2, 0.5, 0)]
     assert toxicity.score_toxicity(table(spark, []), unfitted).isEmpty()
 
 

@@ -1,9 +1,23 @@
 """The tables of a text corpus. Each lies in a data folder as ``<name>.parquet``."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from watchloom.sources.inputs import Input
 
-DOCUMENTS = Input("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
-LABELS = Input("labels", "doc_id bigint, quality int, toxic int")
-BENCHMARK = Input("benchmark", "item_id bigint, text string")
-PAGES = Input("pages", "page_id bigint, url string, html string")
-EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<float>")
+
+class CorpusInput(Input):
+    """A table that any tool may have written, so its columns are cast to the declared types."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The declared columns of the whole table."""
+        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
+        return spark.read.parquet(self.path(data_dir)).select(*columns)
+
+
+DOCUMENTS = CorpusInput("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+LABELS = CorpusInput("labels", "doc_id bigint, quality int, toxic int")
+BENCHMARK = CorpusInput("benchmark", "item_id string, text string")
+PAGES = CorpusInput("pages", "page_id bigint, url string, html string")
+EMBEDDINGS = CorpusInput("embeddings", "vec_id bigint, embedding array<double>")

@@ -220,7 +220,7 @@ class _Join:
         return texts.select("text_id", "group", "size", own, "signature", F.inline(entries))
 
     def _may_link(self, other: Column) -> Column:
-        """The length filter, the positional filter as it holds at two sets' first common token, and their signatures."""
+        """The length filter, the positional filter as it holds at two sets' first common token, and the signatures."""
         sizes, percent = (F.col("size"), other["size"]), self._percent
         total = sizes[0] + sizes[1]
         words = (F.col("signature")[i].bitwiseXOR(other["signature"][i]) for i in range(shingles.SIGNATURE_WORDS))

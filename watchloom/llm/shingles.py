@@ -1,9 +1,9 @@
 """Each distinct text as a set of word shingles, ordered from the rarest in the corpus to the most common.
 
 A corpus has about as many shingles as words, too many to shuffle as rows. So texts are cut into blocks. Each block
-counts its own shingles and sends them, packed four bytes apiece, to buckets of bounded size. A bucket adds up its counts
-and tells each block which of its shingles occur more than once, and about how often. However common a shingle is, it
-takes one entry per block.
+counts its own shingles and sends them, packed four bytes apiece, to buckets of bounded size. A bucket adds up its
+counts and tells each block which of its shingles occur more than once, and about how often. However common a shingle
+is, it takes one entry per block.
 """
 
 from collections.abc import Iterator

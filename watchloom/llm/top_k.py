@@ -21,6 +21,8 @@ from watchloom.storage.scratch import materialize
 SHARD_VALUES = 1 << 20
 BLOCK_VALUES = 1 << 20
 
+# Tasks are told the greatest length in at most this many runs of consecutive shards.
+_BANDS = 1024
 _FOUND = "row bigint, scores array<bigint>, ids array<bigint>, floor bigint, last_shard int"
 
 
@@ -63,8 +65,9 @@ def _search(rows: DataFrame, k: int, shard_values: int, block_values: int) -> Da
     n_shards, n_blocks = count * width // shard_values + 1, n_queries * width // block_values + 1
     ordered = rows.repartitionByRange(n_shards, F.desc("length"), "vec_id")
     stored = materialize(ordered.withColumns({"shard": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    shards = stored.groupBy("shard").agg(F.max("length")).collect() or [(0, 0.0)]
-    numbers, longest = map(np.array, zip(*sorted(shards), strict=True))
+    bands = stored.groupBy(F.floor(F.col("shard") / (n_shards // _BANDS + 1)))
+    bands = sorted(band[1:] for band in bands.agg(F.min("shard"), F.max("shard"), F.max("length")).collect())
+    (first_shard, *_), band_ends, longest = zip(*bands or [(0, 0, 0.0)], strict=True)
     if longest[0] ** 2 >= 2**63 * (1 - norm_buckets.SLACK):
         raise OverflowError("inner products of these vectors may exceed 64 bits")
 
@@ -75,9 +78,10 @@ def _search(rows: DataFrame, k: int, shard_values: int, block_values: int) -> Da
         leaders = norm_buckets.search(queries, own_rows, asked["floor"].to_numpy(), values, ids, k)
         taken = leaders.scores != norm_buckets.NO_SCORE
         offsets = arrays.offsets_of(taken.sum(axis=1))
-        reached = np.searchsorted(-longest, -norm_buckets.needed_lengths(leaders.thresholds, queries.lengths), "right")
+        needed = norm_buckets.needed_lengths(leaders.thresholds, queries.lengths)
+        reached = np.array(band_ends, np.int32)[np.searchsorted(np.negative(longest), -needed, "right") - 1]
         found = [arrays.list_array(offsets, best[taken]) for best in (leaders.scores, leaders.ids)]
-        columns = [asked["row"], *found, leaders.thresholds, numbers[reached - 1].astype(np.int32)]
+        columns = [asked["row"], *found, leaders.thresholds, reached]
         return pa.table(columns, ["row", "scores", "ids", "floor", "last_shard"])
 
     def meet(asked: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -87,7 +91,6 @@ def _search(rows: DataFrame, k: int, shard_values: int, block_values: int) -> Da
         cells = asked.groupBy("shard", "block").cogroup(repeated.groupBy("shard", "block"))
         return cells.applyInArrow(search_cell, _FOUND)
 
-    first_shard = int(numbers[0])
     queries = stored.where("is_query").select("row", "vector", F.pmod(F.hash("row"), F.lit(n_blocks)).alias("block"))
     unbounded = queries.withColumns({"shard": F.lit(first_shard), "floor": F.lit(norm_buckets.NO_SCORE)})
     first = materialize(meet(unbounded, stored.where(F.col("shard") == first_shard)))
