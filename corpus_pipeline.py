@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic texts, near copies and test material, mask, and tokenize.
 
-Each stage takes ``(spark, docs, sf_dir)``, where the data folder holds the ``labels`` and the ``benchmark``. All but the
-last return the columns of ``documents``. Of ``docs`` only those columns are read, so others cannot clash. An empty table
-gives an empty table. Texts are handled whole, however long, and a null in any column passes through.
+Each stage takes ``(spark, docs, sf_dir)``, where the data folder holds the ``labels`` and the ``benchmark``. All but
+the last return the columns of ``documents``. Of ``docs`` only those columns are read, so others cannot clash. An empty
+table gives an empty table. Texts are handled whole, however long, and a null in any column passes through.
 """
 
 from collections.abc import Callable
@@ -57,10 +57,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet in the shared checkpoint folder and read again."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def apply_stages() -> DataFrame:
+        *filters, last = (stage for _, stage in STAGES)
+        docs = DOCUMENTS.read(spark, sf_dir)
+        for stage in filters:
+            docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stored_result(spark, apply_stages)
 
 
 def _with_text(rows: DataFrame, edited: str) -> DataFrame:
