@@ -18,7 +18,8 @@ from watchloom.embeddings.model import EMBEDDING_SIZE
 from watchloom.sources.events import LIKE, SHARE, WATCH
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS, VIDEO_EMBEDDINGS, VIDEO_OBJECTS, Input
 
-INPUTS = (EVENT_LOG, USER_SHARDS, VIDEO_OBJECTS, VIDEO_EMBEDDINGS)
+VIDEO_FILES = Input("video_files", "version_id bigint, content binary")
+INPUTS = (EVENT_LOG, USER_SHARDS, VIDEO_OBJECTS, VIDEO_EMBEDDINGS, VIDEO_FILES)
 
 POST = (("post_id", "1"), ("timestamp", "1715560794"), ("canister_id", "maker"))
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import rows
 from watchloom import cli
+from watchloom.sources.inputs import EVENT_LOG
 from watchloom.storage.tables import Table
 
 MODEL = "--model watchloom.embeddings.model:hashed_model"
@@ -20,6 +21,8 @@ DAY = {
     "history --first 2024-06-29 --last 2024-06-30": "popularity_history",
     f"embed {MODEL} --cap 8 --drain": "video_index",
     "content": "video_cells",
+    "fit-feed --as-of 2024-06-24": "feed_weights",
+    "scan-store": "scanned_objects",
     "serving --as-of 2024-07-01": "feeds",
     "stream region_leaders": "region_leaders",
     f"stream embedding {MODEL}": "video_embeddings",
@@ -47,6 +50,12 @@ def test_export_folders_can_be_listed_and_read_at_night(warehouse, empty_dir, tm
     assert rows(Table(warehouse, "user_facts").read(), "user_id") == [("a",)]
 
 
+def test_a_delivery_is_filed_by_day(spark, awkward_dir, tmp_path):
+    cli.main(["file-events", "--data", str(tmp_path), "--delivery", EVENT_LOG.path(awkward_dir)])
+    assert (tmp_path / "event_log.parquet" / "event_day=2024-06-01").is_dir()
+    assert EVENT_LOG.read(spark, str(tmp_path)).count() == EVENT_LOG.read(spark, awkward_dir).count()
+
+
 def test_the_embedding_stream_needs_a_model(warehouse, awkward_dir):
     with pytest.raises(SystemExit, match="--model"):
         cli.main(["stream", "embedding", "--data", awkward_dir, "--warehouse", warehouse.path])

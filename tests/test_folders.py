@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.compare import rows
+from tests.made_up import june
 from watchloom.audits import exports
 from watchloom.sources import folders
 
@@ -38,5 +39,16 @@ def test_a_flat_folder_is_listed_in_batches(spark, tmp_path):
     assert rows(folders.list_files(spark, str(tmp_path), batch_entries=4), "size_bytes") == [(n,) for n in range(25)]
 
 
+def test_objects_come_with_their_records_and_survive_without(spark, tmp_path):
+    record = '{"uri": "store://a", "updated_at": "2024-06-01T00:00:00.000007", "metadata": [{"name": ""}]}'
+    for name, content in {"a": "", "a.record.json": record, "b": "1", "c": "22", "c.record.json": "{"}.items():
+        (tmp_path / name).write_text(content)
+    assert rows(folders.list_objects(spark, str(tmp_path)), "stored_bytes", "uri", "updated_at", "metadata") == [
+        (0, "store://a", june(1, microsecond=7), [("", None)]),
+        (1, None, None, None),
+        (2, None, None, None),
+    ]
+
+
 def test_empty_locations_give_no_rows(spark, tmp_path):
     assert rows(folders.list_files(spark, str(tmp_path))) == rows(folders.read_user_exports(spark, str(tmp_path))) == []

@@ -163,7 +163,7 @@ def test_top_partners_are_exact_with_two_hundred_giants(stored):
 def test_two_hundred_giants_are_not_turned_into_pairs_either(spark):
     """Pairing up their items would make five billion rows."""
     items = spark.range(10_000).select("id", F.format_string("%05d", "id").alias("item"))
-    owned = materialize(items.select(F.explode(F.sequence(F.lit(1), F.col("id") % 2 * 100 + 100)).alias("owner"), "item"))
+    owned = materialize(items.selectExpr("explode(sequence(1, 100 + id % 2 * 100)) AS owner", "item"))
     assert rows(overlap.top_partners(owned, 1).groupBy("partner", "shared").count()) == [
         ("00000", 100, 4999),
         ("00001", 200, 4999),

@@ -2,13 +2,16 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 
 from tests.brute_force import lists_of
-from tests.compare import rows, sql_rows
+from tests.compare import rows, run_sql, sql_rows
 from tests.made_up import POST, clip, june, like, log, padded, segment, watch, write_inputs
+from watchloom.embeddings import backlog
 from watchloom.features.sql import RELATION_INIT
-from watchloom.serving import charts, feed, queries
+from watchloom.plans import serving_run
+from watchloom.serving import charts, feed, queries, weights
 
 SIGNALS = ("regional", "overall", "quality", "similarity", "freshness")
 
@@ -56,6 +59,49 @@ def test_a_creator_gives_way_to_others(spark):
     assert ranked[-1][2] == pytest.approx(0.9 * 0.7)
 
 
+def test_fitted_weights_are_the_constrained_minimum(spark, warehouse, sample_dir):
+    backlog.start_from_input(warehouse, sample_dir)
+    signals = serving_run.past_signals(warehouse, sample_dir, june(24)).toPandas()
+    examples = signals.merge(run_sql(RELATION_INIT, sample_dir).to_pandas(), on=["user_id", "video_id"])
+    fitted = queries.feed_weight_fit(spark, sample_dir).toPandas().set_index("signal").loc[list(SIGNALS)]
+    assert set(fitted.examples) == {len(examples)} != {0}
+
+    engagement = examples.mean_percentage_watched + examples.liked + examples.shared
+    errors = engagement - examples[list(SIGNALS)] @ fitted.weight
+    errors -= errors.groupby(examples.user_id).transform("mean")
+    slopes = fitted.weight - errors @ examples[list(SIGNALS)]
+    np.testing.assert_allclose(np.minimum(slopes, fitted.weight), 0, atol=1e-8)
+
+
+def test_later_rows_leave_past_signals_alone(warehouse, other_warehouse, tmp_path):
+    known = {
+        "event_log": [watch("u", "a", june(20)), like("u", "a", june(20)), watch("w", "b", june(21), 90)],
+        "video_objects": [clip(video) for video in "abc"],
+        "video_embeddings": [segment("a", padded(1.0)), segment("b", padded(1.0, 1.0))],
+    }
+    later = {
+        "event_log": [watch("u", "b", june(22), received=june(24))],
+        "video_objects": [clip("d", updated_at=june(24))],
+        "video_embeddings": [segment("c", padded(1.0), embedded_at=june(24))],
+    }
+    found = []
+    for place, inputs in ((warehouse, known), (other_warehouse, {name: known[name] + later[name] for name in known})):
+        folder = write_inputs(tmp_path / str(len(found)), **inputs)
+        backlog.start_from_input(place, folder)
+        found.append(rows(serving_run.past_signals(place, folder, june(24))))
+    assert found[0] == found[1]
+    assert len(found[0]) == 4
+
+
+def test_a_feed_uses_fitted_weights_unless_they_are_all_zero(spark, warehouse, empty_dir):
+    unfitted = queries.feed_weight_fit(spark, empty_dir)
+    assert rows(unfitted) == [(signal, 0, 0.0) for signal in sorted(SIGNALS)]
+    weights.table(warehouse).replace(unfitted)
+    assert weights.fitted_blend(warehouse) == feed.Blend()
+    weights.table(warehouse).replace(unfitted.replace(0.0, 3.0, "weight"))
+    assert weights.fitted_blend(warehouse) == feed.Blend(*[0.2] * 5)
+
+
 def test_backfilling_a_date_again_replaces_only_that_date(warehouse):
     def events(prefix):
         liked, other = f"{prefix}1", f"{prefix}2"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchloom import timeline
-from watchloom.audits import anomalies, deliveries, merge_losses, payloads
-from watchloom.features import event_counts
+from watchloom.audits import anomalies, backtest, deliveries, merge_losses, payloads
+from watchloom.features import event_counts, popularity, relation
+from watchloom.plans import hindsight
 from watchloom.plans.feature_refresh import built_features, merged_features
 from watchloom.session import run_together
-from watchloom.sources.inputs import EVENT_LOG
+from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS
 from watchloom.storage.warehouse import Warehouse
 
 
@@ -44,6 +45,13 @@ def video_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_losses.quality_drift(*_merged_and_rebuilt(spark, data_dir, "video_quality"))
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rankings and quality scores of a week earlier foretold the likes and shares of new viewings."""
+    events, shards = EVENT_LOG.read(spark, data_dir), USER_SHARDS.read(spark, data_dir)
+    past = hindsight.as_it_stood(events, shards, timeline.LAST_WEEK_START, popularity.WINDOWS)
+    return backtest.judge(past, relation.build(events))
+
+
 def _merged_and_rebuilt(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
     events = EVENT_LOG.read(spark, data_dir)
     return run_together(

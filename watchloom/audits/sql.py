@@ -81,3 +81,44 @@ VIDEO_QUALITY_DRIFT = f"""
     FROM ({features.VIDEO_QUALITY_INIT}) r LEFT JOIN ({features.VIDEO_QUALITY_MERGE}) m USING (video_id)
     WHERE video_id IS NOT NULL
 """
+
+_PAST_WINDOWS = {7: "'2024-06-17'", 90: "'2024-03-26'"}
+_PAST_RANKINGS = " UNION ALL ".join(
+    f"""
+    SELECT 'global_popular_l{days}d', video_id, NULL, score FROM {features.popularity_of("relation_1", since)}
+    UNION ALL SELECT 'local_popular_l{days}d', video_id, part, score
+    FROM {features.popularity_of("relation_1 LEFT JOIN facts USING (user_id)", since, "geo.region", "100")}
+    """
+    for days, since in _PAST_WINDOWS.items()
+)
+
+RANKING_BACKTEST = f"""
+    {features.after_refreshes("received_at < '2024-06-24'")},
+    facts AS ({features.facts_of("shard_date < '2024-06-24'")}),
+    scores (ranking, video_id, region, score) AS (
+        SELECT 'video_quality_init', video_id, NULL::VARCHAR, quality_score FROM video_quality_1
+        UNION ALL {_PAST_RANKINGS}
+    ),
+    cases AS (
+        FROM (VALUES ('global_popular_l7d'), ('global_popular_l90d'), ('local_popular_l7d'), ('local_popular_l90d'),
+            ('video_quality_init')) r(ranking), (VALUES ('liked'), ('shared')) o(outcome)
+    ),
+    new_pairs AS (
+        SELECT video_id, geo.region, liked, shared
+        FROM ({features.RELATION_INIT}) ANTI JOIN relation_1 USING (user_id, video_id) LEFT JOIN facts USING (user_id)
+        WHERE user_id IS NOT NULL AND video_id IS NOT NULL
+    ),
+    scored AS MATERIALIZED (
+        SELECT ranking, outcome, round(score, 6) AS score, if(outcome = 'liked', liked, shared) AS is_positive
+        FROM new_pairs p JOIN scores s USING (video_id) JOIN cases USING (ranking)
+        WHERE score IS NOT NULL AND (ranking NOT LIKE 'local%' OR p.region IS NOT DISTINCT FROM s.region)
+    ),
+    duels AS (
+        SELECT ranking, outcome, avg((sign(a.score - b.score) + 1) / 2) AS auc
+        FROM scored a JOIN scored b USING (ranking, outcome) WHERE a.is_positive AND NOT b.is_positive GROUP BY ALL
+    )
+    SELECT ranking, outcome, (SELECT count(*) FROM new_pairs) AS test_pairs, count(score) AS scored_pairs,
+        count(*) FILTER (is_positive) AS positives, any_value(auc) AS auc
+    FROM cases LEFT JOIN scored USING (ranking, outcome) LEFT JOIN duels USING (ranking, outcome)
+    GROUP BY ranking, outcome
+"""

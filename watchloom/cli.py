@@ -8,7 +8,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchloom.embeddings import backlog
+from watchloom.embeddings import backlog, inventory
 from watchloom.features import event_counts, exact_metrics, user_facts
 from watchloom.functions.times import days_between, midnight, now
 from watchloom.plans import content_run, embedding_run, feature_refresh, nightly, serving_run
@@ -114,6 +114,18 @@ def _serving(spark: SparkSession, options: argparse.Namespace) -> None:
     serving_run.run(warehouse, options.data, options.as_of)
 
 
+def _fit_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the feed's weights to what became of the candidates of a past time. Later serving runs use them."""
+    warehouse = _warehouse(spark, options)
+    backlog.start_from_input(warehouse, options.data)
+    serving_run.fit_weights(warehouse, options.data, options.as_of)
+
+
+def _scan_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the object table of the video store that --data names."""
+    inventory.scan(_warehouse(spark, options), options.data).show()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job."""
     warehouse, needs = _warehouse(spark, options), {}
@@ -170,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     command("features", _features).add_argument("--rebuild", action="store_true", help="build instead of merging")
     command("exact-metrics", _exact_metrics)
     command("content", _content)
+    command("scan-store", _scan_store)
+    command("fit-feed", _fit_feed).add_argument("--as-of", type=_utc_time, required=True, help="a past time")
     command("file-events", _file_events, stores=False).add_argument("--delivery", required=True, help="Parquet files")
     command("late-counts", _late_counts).add_argument("--since", type=_utc_time, required=True, help="an arrival time")
     every_night = command("nightly", _nightly)

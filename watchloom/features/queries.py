@@ -13,6 +13,7 @@ from watchloom.features import (
     user_regions,
     watch_stats,
 )
+from watchloom.operators.joins import bucketed_lookup
 from watchloom.plans.feature_refresh import built_features, merged_features
 from watchloom.plans.nightly import refresh_viewing_tables
 from watchloom.sources.events import received_before
@@ -99,11 +100,23 @@ def user_facts_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_facts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user facts after a build from the earlier exports and one nightly update."""
-    warehouse, shards = Warehouse.temporary(spark), USER_SHARDS.read(spark, data_dir)
-    first_run = timeline.FIRST_FACTS_BUILD
-    user_facts.refresh(warehouse, shards.where(F.col("shard_date") < first_run), first_run)
-    user_facts.refresh(warehouse, shards, timeline.AS_OF.date())
-    return user_facts.table(warehouse).read()
+    return _facts_before_and_after(spark, data_dir)[1]
+
+
+def relation_facts_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each relation row with its user's stored facts before and after the nightly update, joined in their buckets."""
+    before, after = _facts_before_and_after(spark, data_dir)
+    pairs = relation_init(spark, data_dir).select(*relation.PAIR, "liked", "mean_percentage_watched")
+    known = F.struct("geo.region", "last_updated_date")
+    joined = bucketed_lookup(pairs, before.select("user_id", known.alias("earlier")), "user_id")
+    joined = bucketed_lookup(joined, after.select("user_id", known.alias("present")), "user_id", skewed_like=pairs)
+    return joined.select(
+        *pairs.columns,
+        F.isnotnull("earlier").alias("had_facts"),
+        F.isnotnull("present").alias("has_facts"),
+        F.col("earlier.region").alias("region_before"),
+        "present.*",
+    )
 
 
 def user_region_checked_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +173,15 @@ def _merged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return merged_features(EVENT_LOG.read(spark, data_dir), timeline.FIRST_BUILD, through=table)[table]
 
 
+def _facts_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse, shards = Warehouse.temporary(spark), USER_SHARDS.read(spark, data_dir)
+    first_run = timeline.FIRST_FACTS_BUILD
+    user_facts.refresh(warehouse, shards.where(F.col("shard_date") < first_run), first_run)
+    before = user_facts.table(warehouse).read()
+    user_facts.refresh(warehouse, shards, timeline.AS_OF.date())
+    return before, user_facts.table(warehouse).read()
+
+
 def _global_popular(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     relation.refresh(warehouse, EVENT_LOG.read(spark, data_dir))

@@ -190,17 +190,25 @@ VIDEO_QUALITY_MERGE = f"{_MERGED} SELECT * FROM video_quality_2"
 USER_METRICS_EXACT_MERGE = USER_METRICS_INIT
 
 
-def _facts(condition: str) -> str:
+def facts_of(condition: str) -> str:
+    """The user facts of the export rows that meet a condition."""
     return f"""
         SELECT * EXCLUDE (shard_date) FROM {DATED_SHARDS} WHERE {condition}
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY last_updated_date DESC NULLS LAST, shard_date DESC) = 1
     """
 
 
-_EARLIER_FACTS = _facts("shard_date < '2024-06-28'")
+_EARLIER_FACTS = facts_of("shard_date < '2024-06-28'")
 
-USER_FACTS_INIT = _facts("true")
-USER_FACTS_MERGE = _upsert(_EARLIER_FACTS, _facts("last_updated_date >= '2024-06-29'"), "user_id", "n.*")
+USER_FACTS_INIT = facts_of("true")
+USER_FACTS_MERGE = _upsert(_EARLIER_FACTS, facts_of("last_updated_date >= '2024-06-29'"), "user_id", "n.*")
+
+RELATION_FACTS_ENRICHMENT = f"""
+    SELECT r.user_id, video_id, liked, mean_percentage_watched, b.user_id IS NOT NULL AS had_facts,
+        a.user_id IS NOT NULL AS has_facts, b.geo.region AS region_before, a.geo.region AS region, a.last_updated_date
+    FROM ({RELATION_INIT}) r
+    LEFT JOIN ({_EARLIER_FACTS}) b ON r.user_id = b.user_id LEFT JOIN ({USER_FACTS_MERGE}) a ON r.user_id = a.user_id
+"""
 
 USER_REGION_CHECKED_UPSERT = f"""
     WITH stored AS (SELECT user_id, geo.region FROM ({_EARLIER_FACTS})),

@@ -38,7 +38,7 @@ def lookup(
     return salting.deal(rows).join(salting.repeat(table), salting.join_keys, how).drop(Salting.COLUMN)
 
 
-def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """A left ``lookup`` that does not shuffle a table which is bucketed by its unique key.
 
     Salting would change the join key and so waste the buckets. Instead, the table's rows of the hot keys, at most
@@ -46,7 +46,8 @@ def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(table):
         return rows.join(table, key, "left")
-    is_hot = F.xxhash64(key).isin(list(_pieces_by_key(rows.select(F.xxhash64(key).alias("key")))))
+    hashes = (rows if skewed_like is None else skewed_like).select(F.xxhash64(key).alias("key"))
+    is_hot = F.xxhash64(key).isin(list(_pieces_by_key(hashes)))
     values = F.struct(*table.drop(key).columns)
     route = F.when(is_hot, F.hash(*rows.columns).cast(table.schema[key].dataType)).otherwise(F.col(key))
     bucketed = table.select(F.col(key).alias("_bucketed_by"), values.alias("_ordinary"))

@@ -109,7 +109,7 @@ def _common_giants(kind_pairs: DataFrame, tried: DataFrame, members: DataFrame)
 
 
 def _through_giants(items: DataFrame, lists: DataFrame, members: DataFrame, limit: int, block_size: int) -> DataFrame:
-    """For each item (``one``), the ``other`` items that its giants alone could get listed, with the giants ``shared``."""
+    """For each item (``one``), the ``other`` items that its giants alone could get listed, with those ``shared``."""
     needed = F.greatest(F.ceil(F.zeroifnull("bar") * F.col("owners") - 1e-6), F.lit(MIN_SHARED))
     seekers = items.join(_bars(lists, limit), "item", "left").withColumn("needed", needed)
     seekers = materialize(seekers.where("needed <= kind.giants"))
@@ -134,6 +134,6 @@ def _meetings(asking: DataFrame, members: DataFrame, block_size: int) -> DataFra
     """The ``count`` of the giants under which each asking kind meets each other kind, a block of these at a time."""
     blocks, tasks = F.ceil(F.col("size") / block_size), shuffle_partitions(asking.sparkSession)
     repeated = asking.select("owner", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "kind", "needed")
-    dealt = members.select("owner", F.pmod(F.xxhash64("kind"), blocks).alias("block"), F.col("kind").alias("other_kind"))
+    dealt = members.select("owner", F.pmod(F.xxhash64("kind"), blocks), "kind").toDF("owner", "block", "other_kind")
     met = repeated.repartition(tasks, "owner", "block").join(dealt, ["owner", "block"])
     return materialize(met.where("other_kind.giants >= needed").groupBy(*_KINDS, "needed").count())

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from watchloom import timeline
-from watchloom.embeddings import index, inventory, vectors
+from watchloom.embeddings import backlog, index, inventory, vectors
 from watchloom.features import popularity, relation, user_facts
+from watchloom.plans import hindsight, serving_run
 from watchloom.plans.feature_refresh import built_features, refresh_features
 from watchloom.plans.nightly import refresh_viewing_tables
-from watchloom.serving import candidates, charts, feed, profiles
+from watchloom.serving import candidates, charts, feed, profiles, weights
 from watchloom.session import run_together
 from watchloom.sources.inputs import EVENT_LOG, USER_SHARDS, VIDEO_EMBEDDINGS, VIDEO_OBJECTS
 from watchloom.storage.scratch import materialize
@@ -77,23 +78,25 @@ def creator_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_feed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewer's final feed of 20 unwatched videos, with the signals behind each score."""
-    warehouse, as_of = Warehouse.temporary(spark), timeline.AS_OF
+    events, shards = EVENT_LOG.read(spark, data_dir), USER_SHARDS.read(spark, data_dir)
     objects, embeddings = VIDEO_OBJECTS.read(spark, data_dir), VIDEO_EMBEDDINGS.read(spark, data_dir)
-    content, *_ = run_together(
+    warehouse, content = run_together(
         spark,
-        lambda: vectors.pool(index.refresh_current(warehouse, objects, embeddings)),
-        partial(refresh_features, warehouse, EVENT_LOG.read(spark, data_dir)),
-        partial(user_facts.refresh, warehouse, USER_SHARDS.read(spark, data_dir), as_of.date()),
+        lambda: hindsight.build_rankings(events, shards, timeline.AS_OF, [popularity.WEEK]),
+        lambda: vectors.pool(index.current_entries(objects, embeddings)),
     )
-    run_together(
-        spark,
-        partial(popularity.refresh_global, warehouse, as_of, popularity.WEEK),
-        partial(popularity.refresh_local, warehouse, as_of, popularity.WEEK),
-    )
-    feed.refresh(warehouse, objects, content, as_of)
+    feed.refresh(warehouse, objects, content, timeline.AS_OF)
     return feed.table(warehouse).read()
 
 
+def feed_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of the feed's five signals that best explain what became of the candidates of a week earlier."""
+    warehouse = Warehouse.temporary(spark)
+    backlog.start_from_input(warehouse, data_dir)
+    serving_run.fit_weights(warehouse, data_dir, timeline.LAST_WEEK_START)
+    return weights.table(warehouse).read()
+
+
 def _regional_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     warehouse = Warehouse.temporary(spark)
     pairs, facts = refresh_viewing_tables(warehouse, data_dir, timeline.AS_OF)

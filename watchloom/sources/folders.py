@@ -12,12 +12,18 @@ from pyspark.sql.types import StructType
 
 from watchloom.functions.times import compact_date
 from watchloom.operators.merge import union_all
-from watchloom.session import no_rows
+from watchloom.session import no_rows, shuffle_partitions
 from watchloom.sources.inputs import USER_SHARDS
 from watchloom.storage.files import Location, open_in_task
 from watchloom.storage.scratch import materialize_measured
 
 EXPORT_PREFIX = "users_"
+# Beside each object, the store keeps a JSON record under the object's name and this suffix.
+RECORD_SUFFIX = ".record.json"
+RECORD_SCHEMA = """
+    uri string, version_id bigint, content_type string, updated_at timestamp_ntz,
+    metadata array<struct<name: string, value: string>>
+"""
 
 _ENTRIES = "path string, file_name string, folder string, size_bytes bigint, modified_micros bigint, is_folder boolean"
 
@@ -62,6 +68,34 @@ def list_files(spark: SparkSession, location: str, batch_entries: int = 10_000)
     return union_all(levels).select("path", "file_name", "folder", "size_bytes", modified_at)
 
 
+def list_objects(spark: SparkSession, location: str) -> DataFrame:
+    """Each object of a store, with the columns of its record and its ``stored_bytes``. No object's content is read.
+
+    The records are fetched by many tasks, however flat the store is. A missing or broken record gives nulls.
+    """
+    root = Location(spark, location).uri
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = open_in_task(root)
+        for batch in batches:
+            records = [_read_if_present(system, path + RECORD_SUFFIX) for path in batch["path"].to_pylist()]
+            yield batch.append_column("record", pa.array(records, pa.binary()))
+
+    objects = list_files(spark, location).where(~F.col("path").endswith(RECORD_SUFFIX)).select("path", "size_bytes")
+    dealt = objects.repartition(shuffle_partitions(spark), "path")
+    fetched = dealt.mapInArrow(fetch, "path string, size_bytes bigint, record binary")
+    records = fetched.withColumn("record", F.from_json(F.col("record").cast("string"), RECORD_SCHEMA))
+    return records.select("record.*", F.col("size_bytes").alias("stored_bytes"))
+
+
+def _read_if_present(system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def _entries(system: fs.FileSystem, folder: str) -> Iterator[dict]:
     for entry in _scan(system, folder):
         if not entry.base_name.startswith(("_", ".")):
