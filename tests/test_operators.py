@@ -179,11 +179,12 @@ def test_owners_of_everything_are_not_turned_into_pairs(spark):
     assert rows(partners) == [("00000", 3, 59_999), ("00001", 3, 59_999), ("00002", 3, 2)]
 
 
-def test_connected_components_follow_long_chains(stored):
+@pytest.mark.parametrize("links_at_once", [10, 1000])
+def test_connected_components_follow_long_chains(stored, links_at_once):
     chain = random.Random(5).sample(range(300), 300)
     star, pair = [(500, leaf) for leaf in range(400, 450)], [(901, 900), (900, 901)]
     links = stored([*itertools.pairwise(chain), *star, *pair], "source int, target int")
-    components = graphs.connected_components(links)
+    components = graphs.connected_components(links, links_at_once)
     assert Counter(rows(components, "component", "component_size")) == {(0, 300): 300, (400, 51): 51, (900, 2): 2}
 
 

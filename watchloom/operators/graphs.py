@@ -1,14 +1,22 @@
 """Graph algorithms over stored links from a ``source`` to a ``target``."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from watchloom.operators import fixed_point
 from watchloom.operators.joins import lookup, repeated_lookup
 from watchloom.storage.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
+LINKS_AT_ONCE = 1_000_000
 
+_ENDS = ("source", "target")
 # Changes below these leave every rank within 0.07% of the exact one.
 _ABSOLUTE_CHANGE = 2e-4
 _RELATIVE_CHANGE = 1e-6
@@ -36,23 +44,27 @@ def page_rank(links: DataFrame, damping: float = DAMPING) -> DataFrame:
     return nodes.join(values, "key").select(F.col("key").alias("node"), "in_links", rank.alias("rank"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """The ``component`` of every linked ``node``, named after its smallest node, and its ``component_size``.
 
-    Each step merges every node into whichever of itself and its neighbors hashes lowest, with a new hash each time.
-    That shrinks any graph by a steady factor, so even one long chain takes only logarithmically many steps.
+    In each step, tasks connect ``links_at_once`` links at a time, and every node merges into whichever of the nodes
+    that it was connected with hashes lowest. With a new hash each time that shrinks any graph by a steady factor, so
+    even one long chain takes only logarithmically many steps.
     """
-    merges = []
-    while True:
-        touching = _both_ways(links).withColumn("target", F.explode(F.array("source", "target")))
-        lowest = F.min(F.struct(F.xxhash64("target", F.lit(len(merges))), "target"))["target"]
-        merges.append(materialize(touching.groupBy("source").agg(lowest).toDF("node", "group")))
-        for end in ("source", "target"):
+    merges, size = [], links.count()
+    nodes = StructType([links.schema["source"], StructField("turn", LongType()), links.schema["target"]])
+    while size or not merges:
+        turns = (F.xxhash64(end, F.lit(len(merges))).alias(f"{end}_turn") for end in _ENDS)
+        # The number of tasks follows the links that are left, as the more a task sees, the more it can merge.
+        hashed = links.coalesce(size // links_at_once + 1).select(*_ENDS, *turns)
+        offers = hashed.mapInArrow(partial(_connect, links_at_once), nodes)
+        lowest = F.min(F.struct("turn", "target"))["target"]
+        merges.append(materialize(offers.groupBy("source").agg(lowest).toDF("node", "group")))
+        for end in _ENDS:
             links = _renamed(links, end, merges[-1])
-        between = links.where("source != target").select(F.least("source", "target"), F.greatest("source", "target"))
-        links, measured = materialize_measured(between.toDF("source", "target").distinct(), size=F.count("*"))
-        if not measured["size"]:
-            break
+        between = links.where("source != target").select(F.least(*_ENDS), F.greatest(*_ENDS))
+        links, measured = materialize_measured(between.toDF(*_ENDS).distinct(), size=F.count("*"))
+        size = measured["size"]
 
     groups = merges.pop()
     for earlier in reversed(merges):
@@ -61,8 +73,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(groups, names, "group", "inner").drop("group")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+def _connect(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), links_at_once):
+            held.append(batch.slice(start, links_at_once))
+            if sum(map(len, held)) >= links_at_once:
+                yield _lowest_connected(pa.concat_batches(held))
+                held = []
+    if held:
+        yield _lowest_connected(pa.concat_batches(held))
+
+
+def _lowest_connected(links: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node (``source``), the node of lowest ``turn`` (``target``) that these links connect it with."""
+    ends = pa.concat_arrays([links[end] for end in _ENDS]).dictionary_encode()
+    turns = np.empty(len(ends.dictionary), np.int64)
+    turns[ends.indices.to_numpy()] = np.concatenate([links[f"{end}_turn"].to_numpy() for end in _ENDS])
+    order = np.argsort(turns)
+    # Nodes are numbered by their turn. Each root hooks onto the lowest root that it is linked with.
+    pairs, roots = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1), np.arange(len(order))
+    while pairs.size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    nodes = ends.dictionary.take(order)
+    return pa.record_batch({"source": nodes, "turn": turns[order][roots], "target": nodes.take(roots)})
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
