@@ -79,7 +79,7 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark, no_broadcasts, monk
 
     def counting(join, pairs):
         compared.append(pairs.count())
-        verify(join, pairs)
+        return verify(join, pairs)
 
     monkeypatch.setattr(jaccard._Join, "verify", counting)
     assert rows(jaccard.near_duplicate_groups(table(spark, docs), 3, 90)) == brute_force(docs, 3, 90)

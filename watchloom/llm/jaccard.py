@@ -8,7 +8,6 @@ Near copies of one text would still make quadratically many pairs. When only the
 compared with a hub or two. The join then leaves out the pairs that are already connected, and no others.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -26,13 +25,15 @@ from watchloom.storage.scratch import materialize, materialize_measured
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-# A token is crowded if more texts than this have it in their prefix and lie outside its largest group.
+# A token is crowded if more texts than this have it in their prefix.
 _CROWD = 64
+# Hubs are drawn again for as long as that adds this share to the links found.
+_WORTHWHILE_GAIN = 0.1
 _TILE_TEXTS = 256
 _SUFFIX_FILTER_DEPTH = 2
 _PAIR = ["source", "target"]
 # What the filters need to know of a text at one of its tokens.
-_PROFILE = ["text_id", "size", "own", "rest", "signature"]
+_PROFILE = ["text_id", "group", "size", "own", "rest", "signature"]
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -74,7 +75,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
 
     def compute() -> DataFrame:
         join = _Join(docs, shingle_words, percent)
-        join.verify(join.remaining_pairs(join.open_tokens(0)[0]))
+        join.verify(join.remaining_pairs(join.crowded_tokens(0)))
         names = materialize(join.members().groupBy("text_id").agg(F.min("doc_id")))
         links = join.links
         for end in _PAIR:
@@ -87,16 +88,9 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
 
 def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     def compute() -> DataFrame:
-        join, work_before = _Join(docs, shingle_words, percent), math.inf
-        for attempt in count():
-            tokens, crowd_work = join.open_tokens(attempt)
-            if not crowd_work or crowd_work > work_before / 2:
-                break
-            join.verify(join.hub_pairs(tokens))
+        join = _Join(docs, shingle_words, percent)
+        if join.verify(join.remaining_pairs(join.connect_crowds())):
             join.regroup()
-            work_before = crowd_work
-        join.verify(join.remaining_pairs(tokens))
-        join.regroup()
 
         members = materialize(join.grouped(join.members()))
         turn = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_id")
@@ -122,13 +116,14 @@ class _Join:
         self._docs, self._percent = docs, percent
         self._sets = stored_result(docs.sparkSession, lambda: shingles.ordered_sets(docs, shingle_words, percent))
         self._linkable = self._sets.where(F.size("prefix") > 0)
+        self._postings = _shared_postings(self._linkable)
         self._verified: DataFrame | None = None
         self._groups: DataFrame | None = None
 
     @property
     def links(self) -> DataFrame:
         """The verified pairs that are alike enough."""
-        return self._verified.where(100 * F.col("intersection") >= self._percent * F.col("union"))
+        return self._verified.where("is_link")
 
     def members(self) -> DataFrame:
         """Each document's ``doc_id`` and ``digest``, with the ``text_id`` and ``size`` of its text."""
@@ -146,78 +141,73 @@ class _Join:
         components = connected_components(self.links.select(*_PAIR))
         self._groups = materialize(components.select("node", "component").toDF("text_id", "group"))
 
-    def open_tokens(self, attempt: int) -> tuple[DataFrame, float]:
-        """The prefix tokens that several groups have, and about how many pairs the crowded ones would make.
+    def connect_crowds(self) -> DataFrame:
+        """Link the texts that have crowded tokens to their hubs, and return the last ``crowded_tokens``."""
+        links = 0
+        for attempt in count():
+            tokens, enough = self.crowded_tokens(attempt), _WORTHWHILE_GAIN * links
+            if tokens.isEmpty():
+                break
+            pairs = self.hub_pairs(tokens)
+            if pairs.count() <= enough or (found := self.verify(pairs)) <= enough:
+                break
+            links += found
+            self.regroup()
+        return tokens
+
+    def crowded_tokens(self, attempt: int) -> DataFrame:
+        """Each crowded ``token``, its ``largest`` group, and two ``hubs``: a text of that group and one of any.
 
-        A token has two ``hubs``: a text of its largest group and one of any group. At first they are those with the
-        fewest shingles of their own, which near copies tend to resemble most; on later attempts they are drawn anew.
+        At first, hubs are the texts with the fewest shingles of their own, which near copies tend to resemble most. On
+        later attempts they are drawn at random.
         """
         turn = F.xxhash64("text_id", F.lit(attempt)) if attempt else F.col("own")
         hub = F.min(F.struct(turn.alias("turn"), *_PROFILE))
-        by_group = self._postings().groupBy("token", "group").agg(F.count("*").alias("texts"), hub.alias("hub"))
-        largest = F.min(F.struct(-F.col("texts"), "hub", "group"))
-        tokens = by_group.groupBy("token").agg(
-            F.sum("texts").alias("texts"),
-            (F.sum("texts") - F.max("texts")).alias("outsiders"),
-            largest["group"].alias("largest"),
-            F.array(largest["hub"], F.min_by("hub", F.xxhash64("group", F.lit(attempt)))).alias("hubs"),
-        )
-        work = F.sum(F.when(F.col("outsiders") > _CROWD, F.col("outsiders").cast("double") * F.col("texts")))
-        tokens, measured = materialize_measured(tokens.where("outsiders > 0"), work=work)
-        return tokens, measured["work"] or 0
+        by_group = self._crowd().groupBy("token", "group").agg(F.count("*").alias("members"), hub.alias("hub"))
+        of_largest = F.min(F.struct(-F.col("members"), "hub"))["hub"]
+        hubs = F.array(of_largest, F.min_by("hub", F.xxhash64("group", F.lit(attempt))))
+        return materialize(by_group.groupBy("token").agg(of_largest["group"].alias("largest"), hubs.alias("hubs")))
 
     def hub_pairs(self, tokens: DataFrame) -> DataFrame:
-        """At most two pairs for each text that has a crowded token."""
-        crowded = tokens.where(F.col("outsiders") > _CROWD).select("token", "hubs")
-        met = lookup(self._postings(), crowded, "token", "inner").select("*", F.posexplode("hubs").alias("kind", "hub"))
-        hopeful = met.where((F.col("text_id") != F.col("hub.text_id")) & self._may_link(F.col("hub")))
-        return _pairs(hopeful.groupBy("text_id", "kind").agg(F.min("hub").alias("other")))
+        """At most two new pairs for each text that has a crowded token."""
+        met = lookup(self._crowd(), tokens, "token", "inner").select("*", F.posexplode("hubs").alias("kind", "hub"))
+        hopeful = met.where((F.col("group") != F.col("hub.group")) & self._may_link(F.col("hub")))
+        return self._new_pairs(hopeful.groupBy("text_id", "kind").agg(F.min("hub").alias("other")))
 
     def remaining_pairs(self, tokens: DataFrame) -> DataFrame:
-        """All candidates in different groups. One text of such a pair lies outside the token's largest group."""
-        tiled = tokens.select("token", "largest", F.ceil(F.col("texts") / _TILE_TEXTS).alias("tiles"))
-        postings = materialize(lookup(self._postings(), tiled, "token", "inner"))
-        in_largest = F.col("group") == F.col("largest")
-        outsiders = postings.where(~in_largest).select(
-            "token",
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-            F.struct("group", "previous", *_PROFILE).alias("other"),
-        )
-        met = postings.withColumn("tile", F.pmod(F.xxhash64("text_id"), "tiles")).join(outsiders, ["token", "tile"])
+        """All new candidates in different groups. One text of such a pair lies outside the token's largest group."""
+        postings = lookup(self.grouped(self._postings), tokens.drop("hubs"), "token", skewed_like=self._postings)
+        in_largest, tiles = F.col("group").eqNullSafe(F.col("largest")), F.ceil(F.col("texts") / _TILE_TEXTS)
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+        others = postings.where(~in_largest).select("token", every_tile, F.struct("previous", *_PROFILE).alias("other"))
+        met = postings.withColumn("tile", F.pmod(F.xxhash64("text_id"), tiles)).join(others, ["token", "tile"])
         once = in_largest | (F.col("group") < F.col("other.group"))
         # If both have the same token before this one, they have met there already.
         met_before = F.coalesce(F.col("previous") == F.col("other.previous"), F.lit(False))
-        return _pairs(met.where(once & ~met_before & self._may_link(F.col("other"))))
+        return self._new_pairs(met.where(once & ~met_before & self._may_link(F.col("other"))))
 
-    def verify(self, pairs: DataFrame) -> None:
-        """Compare the pairs that have not been compared yet."""
-        if self._verified is not None:
-            pairs = pairs.join(self._verified, _PAIR, "left_anti")
-        pairs = loaded = materialize(pairs)
+    def verify(self, pairs: DataFrame) -> int:
+        """Compare stored pairs, and return how many of them link."""
+        loaded, percent = pairs, self._percent
         for end in _PAIR:
             sets = self._linkable.select("text_id", "size", "tokens").toDF(end, f"{end}_size", f"{end}_tokens")
             loaded = lookup(loaded, sets, end, "inner", skewed_like=pairs)
-        percent = self._percent
         inputs = ["source_tokens", "target_tokens", F.col("source_size") + F.col("target_size")]
         compared = annotate(
             loaded, inputs, lambda *chunk: _compare(*chunk, percent), "intersection bigint, union bigint", _PAIR
         )
-        compared = materialize(compared)
-        self._verified = compared if self._verified is None else self._verified.union(compared)
-
-    def _postings(self) -> DataFrame:
-        """One row per text and prefix ``token``, with the one before it and the ``rest`` of the set from it on."""
-        texts = self.grouped(self._linkable.select("text_id", "size", "shared", "prefix", "signature"))
-        entries = F.transform(
-            "prefix",
-            lambda token, place: F.struct(
-                token.alias("token"),
-                F.get("prefix", place - 1).alias("previous"),
-                (F.col("shared") - place).alias("rest"),
-            ),
-        )
-        own = (F.col("size") - F.col("shared")).alias("own")
-        return texts.select("text_id", "group", "size", own, "signature", F.inline(entries))
+        judged = compared.withColumn("is_link", 100 * F.col("intersection") >= percent * F.col("union"))
+        judged, measured = materialize_measured(judged, links=F.count_if("is_link"))
+        self._verified = judged if self._verified is None else self._verified.union(judged)
+        return measured["links"]
+
+    def _crowd(self) -> DataFrame:
+        return self.grouped(self._postings.where(F.col("texts") > _CROWD))
+
+    def _new_pairs(self, met: DataFrame) -> DataFrame:
+        ends = F.col("text_id"), F.col("other.text_id")
+        pairs = met.select(F.least(*ends), F.greatest(*ends)).toDF(*_PAIR).distinct()
+        return materialize(pairs if self._verified is None else pairs.join(self._verified, _PAIR, "left_anti"))
 
     def _may_link(self, other: Column) -> Column:
         """The length filter, the positional filter as it holds at two sets' first common token, and the signatures."""
@@ -232,9 +222,21 @@ class _Join:
         )
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    ends = F.col("text_id"), F.col("other.text_id")
-    return met.select(F.least(*ends), F.greatest(*ends)).toDF(*_PAIR).distinct()
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """One stored row per text and prefix ``token`` that several ``texts`` have.
+
+    It holds the ``previous`` token, the ``rest`` of the set from this one on, and how many shingles are its ``own``.
+    """
+    counts = sets.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count("*").alias("texts"))
+    entries = F.transform(
+        "prefix",
+        lambda token, place: F.struct(
+            token.alias("token"), F.get("prefix", place - 1).alias("previous"), (F.col("shared") - place).alias("rest")
+        ),
+    )
+    own = (F.col("size") - F.col("shared")).alias("own")
+    postings = sets.select("text_id", "size", own, "signature", F.inline(entries))
+    return materialize(lookup(postings, counts.where("texts > 1"), "token", "inner"))
 
 
 def _compare(sources: pa.Array, targets: pa.Array, both_sizes: pa.Array, percent: int) -> tuple:
