@@ -82,7 +82,7 @@ def annotate(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
             computed = compute(*chunk.columns[:arguments])
-            columns = [pa.array(values).cast(kind) for values, kind in zip(computed, types, strict=True)]
+            columns = [pa.array(values).cast(kind, safe=False) for values, kind in zip(computed, types, strict=True)]
             yield pa.record_batch([*chunk.columns[arguments:], *columns], names)
 
     return given.mapInArrow(run, returned).toDF(*kept, *added.names)

@@ -16,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.llm import arrays, induced_sorting
 from watchloom.llm.frames import annotate, carried, chunks, stored_result, with_carried
+from watchloom.llm.span_columns import bind
 from watchloom.llm.texts import SPANS_TYPE, Texts
 from watchloom.operators.joins import lookup
 from watchloom.storage.scratch import materialize, materialize_measured
@@ -106,8 +107,7 @@ def _repeated_spans(texts: DataFrame, choices: int, sizes: _Sizes) -> DataFrame:
 
     wanted = lookup(cuts.drop("weight"), shared, "anchor", "inner").groupBy(*_KEY)
     wanted = wanted.agg(F.collect_set(F.struct("anchor", "start", "length", "crowded")).alias("cuts"))
-    pieces = texts.join(wanted.hint("merge"), _KEY).select("bytes", *_KEY, "copies", F.inline("cuts"))
-    pieces = pieces.withColumn("bytes", F.expr("substring(bytes, start + 1, length)")).drop("length")
+    pieces = texts.join(wanted.hint("merge"), _KEY).select(F.inline(bind(F.col("bytes"), _cut_out)), *_KEY, "copies")
     if measured["crowds"]:
         pieces = materialize(pieces)
         spans = _sorted(pieces.where("NOT crowded"), sizes).union(_split(pieces.where("crowded"), choices, sizes))
@@ -117,6 +117,16 @@ def _repeated_spans(texts: DataFrame, choices: int, sizes: _Sizes) -> DataFrame:
     return by_text.mapInArrow(lambda batches: map(_merged, batches), f"id bigint, hash bigint, spans {SPANS_TYPE}")
 
 
+def _cut_out(text: Column) -> Column:
+    """The ``bytes`` and the other fields of each of a text's ``cuts``."""
+
+    def piece(cut: Column) -> Column:
+        others = (cut[name].alias(name) for name in ("anchor", "start", "crowded"))
+        return F.struct(F.substring(text, cut["start"] + 1, cut["length"]).alias("bytes"), *others)
+
+    return F.transform("cuts", piece)
+
+
 def _split(pieces: DataFrame, choices: int, sizes: _Sizes) -> DataFrame:
     """The spans of crowded pieces: search their distinct contents with longer anchors, and map the finds back."""
     content = {"content_id": F.xxhash64(F.lit(1), "bytes"), "content_hash": F.xxhash64("bytes")}
