@@ -64,7 +64,9 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Stages that were skipped may already be forgotten.
+    for number in filter(tracker.getStageInfo, stages):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 

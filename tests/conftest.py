@@ -23,8 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Any join without a key is an error.
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Skipped stages are forgotten first, and ``compare.traffic`` asks for each.
-        "spark.ui.retainedStages": "1000000",
         # Far from UTC and with daylight saving, so that a result that depends on the zone shows it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -6,6 +6,7 @@ to write it or to plan a read; dropping such an entry leaves the files alone.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int,
         writer.saveAsTable(name, format="parquet", path=path)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:
-    """Read a folder of ``write_bucketed``."""
+@lru_cache(maxsize=32)
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], buckets: int) -> DataFrame:
+    """Read a folder of ``write_bucketed``. It never changes, so the plans of recent reads are kept."""
     with _table_name(spark) as name:
         layout = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION {path!r}"
         spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}")

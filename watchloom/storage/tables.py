@@ -269,7 +269,6 @@ class KeyedTable(Table):
     def __init__(self, warehouse: Warehouse, name: str, key: MergeKey, mark_column: str | None = None) -> None:
         super().__init__(warehouse, name, mark_column, sort_by=key.columns)
         self.key = key
-        self._scans: dict[str, DataFrame] = {}
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Create the table or replace all of its rows. It gets more buckets as it grows."""
@@ -322,10 +321,8 @@ class KeyedTable(Table):
         return base, changes
 
     def _buckets(self, folder: str) -> DataFrame:
-        if folder not in self._scans:
-            layout = self._stored_schema, self.key.columns, self._version.buckets
-            self._scans[folder] = read_bucketed(self.warehouse.spark, (self._root / folder).uri, *layout)
-        return self._scans[folder]
+        layout = self._stored_schema, self.key.columns, self._version.buckets
+        return read_bucketed(self.warehouse.spark, (self._root / folder).uri, *layout)
 
     def _write_buckets(self, rows: DataFrame, buckets: int) -> _Written:
         return self._write(rows.repartition(buckets, *self.key.columns), buckets=buckets)
