@@ -60,7 +60,7 @@ def refresh_current(warehouse: Warehouse, objects: DataFrame, embeddings: DataFr
 
 
 def current_entries(objects: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """The latest finite vector of each segment of each file as it is now, with the file's present metadata.
+    """The latest finite vector of each segment of each file as it is now, with what its metadata says of its post.
 
     The stored index only grows, so it also holds deleted files, replaced versions and repeated rows. Of two vectors
     embedded at the same time, the one that sorts first is taken.
@@ -69,7 +69,8 @@ def current_entries(objects: DataFrame, embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     vectors = embeddings.where(has_full_vector() & is_finite).select(*version, "start_sec", "embedded_at", "embedding")
     latest = first_per_group(vectors, [*version, "start_sec"], [F.desc("embedded_at"), "embedding"])
-    return entries(latest.join(objects.select(*version, "metadata"), version), "start_sec", "embedded_at")
+    present = latest.join(objects.select(*version, "metadata"), version)
+    return present.select("uri", "start_sec", "embedded_at", *post_columns(F.col("metadata")), "embedding")
 
 
 def uri_report(indexed: DataFrame, new_embeddings: DataFrame) -> DataFrame:

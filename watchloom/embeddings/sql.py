@@ -18,7 +18,7 @@ VIDEO_INDEX_MERGE = f"""
 VIDEO_INDEX_CURRENT = f"""
     SELECT uri, start_sec, embedded_at, post_id, post_timestamp, canister_id, embedding
     FROM {OBJECTS} JOIN video_embeddings USING (uri, version_id)
-    WHERE names_one_post AND len([x FOR x IN embedding IF isfinite(x)]) = 1408 AND len(embedding) = 1408
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = 1408 AND len(embedding) = 1408
     QUALIFY row_number() OVER (PARTITION BY uri, start_sec ORDER BY embedded_at DESC, embedding) = 1
 """
 
