@@ -312,13 +312,12 @@ class KeyedTable(Table):
 
         Buckets serve only joins on plain equality. So where nulls match, a key with a null counts as changed at once.
         """
-        key, changes = list(self.key.columns), self._scan([])
-        base, *written_changes = map(self._buckets, self._version.folders)
-        if self.key.nulls_match:
-            base, changes = base.dropna(subset=key), base.where(" OR ".join(f"{name} IS NULL" for name in key))
-        if written_changes:
-            return base.join(written_changes[0], key, "left_anti"), written_changes[0]
-        return base, changes
+        key = list(self.key.columns)
+        base, *changes = map(self._buckets, self._version.folders)
+        is_set_apart = F.expr(" OR ".join(f"{name} IS NULL" for name in key) if self.key.nulls_match else "false")
+        if changes:
+            return base.where(~is_set_apart).join(changes[0], key, "left_anti"), changes[0]
+        return base.where(~is_set_apart), base.where(is_set_apart)
 
     def _buckets(self, folder: str) -> DataFrame:
         layout = self._stored_schema, self.key.columns, self._version.buckets
