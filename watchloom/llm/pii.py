@@ -29,6 +29,7 @@ CONTEXT_CHARS = 80
 REVEALING = "term"
 
 _GENERAL_LETTERS = 3
+_MAX_TERM_LISTS = 1024
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
@@ -174,10 +175,21 @@ def _revealing_terms(rows: DataFrame, holders: DataFrame, disclosure: float, min
 
 def _term_spans(text: Column, terms: Column) -> Column:
     """The spans of all words that are among the revealing terms; null if there are no such terms."""
+    # Spark searches arrays and maps from end to end, so the terms are hashed into short lists first.
+    size = F.least(F.size(terms), F.lit(_MAX_TERM_LISTS))
 
-    def span(word: Column) -> Column:
-        still_reveals = F.array_contains(terms, _generalized(F.lower(word["value"])))
-        return _span(REVEALING, word, F.when(still_reveals, "").otherwise(_generalized(word["value"])))
+    def place(term: Column) -> Column:
+        return F.pmod(F.hash(term), size)
 
-    words = F.filter(located_matches(text, _WORD), lambda word: F.array_contains(terms, F.lower(word["value"])))
-    return F.when(terms.isNotNull(), F.transform(words, span))
+    def spans(lists: Column) -> Column:
+        def reveals(term: Column) -> Column:
+            return F.array_contains(lists[place(term)], term)
+
+        def span(word: Column) -> Column:
+            general = _generalized(word["value"])
+            return _span(REVEALING, word, F.when(reveals(F.lower(general)), "").otherwise(general))
+
+        return F.transform(F.filter(located_matches(text, _WORD), lambda word: reveals(F.lower(word["value"]))), span)
+
+    hashed = F.transform(F.sequence(F.lit(0), size - 1), lambda own: F.filter(terms, lambda term: place(term) == own))
+    return F.when(terms.isNotNull(), bind(hashed, spans))
