@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from watchloom.llm import arrays
-from watchloom.llm.frames import annotate
+from watchloom.llm.frames import Shared, annotate
 from watchloom.llm.merge_trees import Merges
 from watchloom.llm.texts import Texts
 
@@ -111,7 +111,7 @@ def encode(
     Returns:
         The columns ``keep``, ``n_tokens`` and the packed ``token_ids``; if asked for, also what ``decode`` adds.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary)
     memory = _WordMemory()
 
     def run(column: pa.Array) -> list:
@@ -128,7 +128,7 @@ def encode(
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and the text ``decoded`` from the packed ``token_ids``; empty for null or no ids."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(rows.sparkSession, vocabulary)
     return annotate(rows, ["token_ids"], lambda ids: [shared.value.decode(Texts.of(ids))], "decoded string", keep)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from watchloom.llm import arrays
 from watchloom.llm.fm_index import FmIndex
-from watchloom.llm.frames import annotate, other_than
+from watchloom.llm.frames import Shared, annotate, other_than
 from watchloom.llm.texts import SPANS_TYPE, Texts, Words
 from watchloom.storage.scratch import materialize
 
@@ -114,7 +114,7 @@ def _search(
     docs: DataFrame, earlier: tuple[Column, Column], windows: _Windows, keep: Sequence[str], shard_bytes: int
 ) -> DataFrame:
     """One pass over the documents, which adds to the spans and item ids of earlier passes."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    shared = Shared(docs.sparkSession, windows)
     found = annotate(
         docs, ["text", *earlier], lambda *shard: _search_shard(*shard, shared.value), _FOUND, keep, shard_bytes
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.llm import arrays
-from watchloom.llm.frames import annotate, chunks
+from watchloom.llm.frames import Shared, annotate, chunks
 from watchloom.llm.texts import Texts, Words
 
 # Symbols, and the letters that each is commonly written for.
@@ -130,7 +130,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
 def restore_texts(docs: DataFrame, model: CharacterModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and each whole ``text`` as ``restored`` by the model; empty for null."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     return annotate(
         docs, ["text"], lambda column: [shared.value.restore(Texts.of(column)).to_arrow()], "restored string", keep
     )

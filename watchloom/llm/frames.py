@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +23,18 @@ CHUNK_BYTES = 2 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Shared:
+    """A broadcast of a model of bounded size. Its classes travel with it, so executors need not have this package."""
+
+    def __init__(self, spark: SparkSession, model: Any) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self) -> Any:
+        """The model, unpacked once per task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of their first column. A longer value is never cut; it is a chunk of its own."""
     for batch in batches:

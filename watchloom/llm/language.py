@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.llm import arrays
-from watchloom.llm.frames import annotate, chunks, intermediate_steps
+from watchloom.llm.frames import Shared, annotate, chunks, intermediate_steps
 from watchloom.llm.texts import Texts
 from watchloom.operators.joins import lookup
 from watchloom.storage.scratch import materialize, materialize_measured
@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
         The columns ``keep``; ``lang_pred``; ``score``, its probability if all languages are equally likely
         beforehand; and ``code_bits``, the text's code length in it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def identify(column: pa.Array) -> tuple:
         names = pa.array([*shared.value.trees, UNDETERMINED])

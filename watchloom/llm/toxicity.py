@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from watchloom.llm import arrays
 from watchloom.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from watchloom.llm.descent import minimize, sigmoid
-from watchloom.llm.frames import annotate, bounded_sample, chunks, intermediate_steps
+from watchloom.llm.frames import Shared, annotate, bounded_sample, chunks, intermediate_steps
 from watchloom.llm.texts import Texts
 from watchloom.storage.scratch import materialize_measured
 
@@ -86,7 +86,7 @@ def score_toxicity(
     Returns:
         The columns ``keep``, a ``score`` from 0 to 1, and ``predicted``: 1 at or above the threshold, else 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def score(column: pa.Array) -> tuple:
         fitted = shared.value
