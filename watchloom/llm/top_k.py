@@ -2,8 +2,8 @@
 
 The vectors are range-partitioned into shards, longest first. Every query searches the first shard, which gives it a
 score to beat, and is then sent only to the shards whose vectors are long enough to beat it. A task meets one bounded
-block of queries with one bounded shard, and prunes further within its buckets (``norm_buckets``). No vector passes
-through the driver.
+block of queries with one bounded shard, and prunes further within its buckets (``norm_buckets``). No vector is
+collected or broadcast.
 """
 
 import math
