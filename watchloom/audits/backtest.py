@@ -14,7 +14,7 @@ from watchloom.storage.warehouse import Warehouse
 OUTCOMES = ("liked", "shared")
 
 
-def judge(past: Warehouse, present_pairs: DataFrame) -> DataFrame:
+def evaluate(past: Warehouse, present_pairs: DataFrame) -> DataFrame:
     """One row per ranking of a past warehouse and outcome, over the pairs that have come into the relation since.
 
     ``auc`` is the chance that a pair with the outcome scored higher than one without it, ties counting half.

@@ -49,7 +49,7 @@ def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rankings and quality scores of a week earlier foretold the likes and shares of new viewings."""
     events, shards = EVENT_LOG.read(spark, data_dir), USER_SHARDS.read(spark, data_dir)
     past = hindsight.as_it_stood(events, shards, timeline.LAST_WEEK_START, popularity.WINDOWS)
-    return backtest.judge(past, relation.build(events))
+    return backtest.evaluate(past, relation.build(events))
 
 
 def _merged_and_rebuilt(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
