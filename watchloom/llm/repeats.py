@@ -11,6 +11,7 @@ longer anchors that split the group. At the latest when the anchor is the whole
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from watchloom.operators.joins import lookup
 from watchloom.storage.scratch import materialize, materialize_measured
 
 MIN_BYTES = 200
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 MAX_GROUP = 1000
 
 # A text is known by its id and its hash, so that ids may be null or repeated.
@@ -139,10 +140,7 @@ def _split(pieces: DataFrame, choices: int, sizes: _Sizes) -> DataFrame:
 
 def _sorted(pieces: DataFrame, sizes: _Sizes) -> DataFrame:
     together = pieces.drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(
-        lambda batches: (_search_shard(shard, sizes.window) for shard in _shards(batches, sizes.shard)),
-        "id bigint, hash bigint, start bigint, end bigint",
-    )
+    return together.mapInArrow(partial(_search_groups, sizes), "id bigint, hash bigint, start bigint, end bigint")
 
 
 def _cut(chunk: pa.RecordBatch, choices: int, min_bytes: int) -> pa.RecordBatch:
@@ -173,6 +171,31 @@ def _cut(chunk: pa.RecordBatch, choices: int, min_bytes: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _search_groups(sizes: _Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill shards with the groups of one task. A group in which every piece has a copy leaves nothing to find out."""
+    shard = []
+    for groups in _whole_groups(batches, sizes.shard):
+        anchors, encoded = groups["anchor"].to_numpy(), groups["bytes"].dictionary_encode()
+        is_open = np.isin(anchors, anchors[~_has_copies(groups, encoded)[encoded.indices]])
+        settled = groups.filter(~is_open)
+        starts = settled["start"].cast(pa.int64())
+        edges = {"start": starts, "end": pc.add(starts, pc.binary_length(settled["bytes"]))}
+        yield pa.record_batch({name: settled[name] for name in _KEY} | edges)
+
+        if is_open.any():
+            shard.append(groups.filter(is_open))
+        if sum(part["bytes"].nbytes for part in shard) >= sizes.shard:
+            yield _search_shard(pa.concat_batches(shard), sizes.window)
+            shard = []
+    if shard:
+        yield _search_shard(pa.concat_batches(shard), sizes.window)
+
+
+def _has_copies(pieces: pa.RecordBatch, encoded: pa.DictionaryArray) -> np.ndarray:
+    """Whether each distinct piece occurs more than once."""
+    return np.bincount(encoded.indices.to_numpy(), pieces["copies"].to_numpy()) > 1
+
+
 def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """The repeated spans of a shard's pieces. Equal pieces are sorted once, and repeat each other in full."""
     encoded = shard["bytes"].dictionary_encode()
@@ -185,8 +208,7 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
 
     counts = distinct.lengths - min_bytes + 1
     windows, piece = arrays.ranges(distinct.offsets[:-1], counts), arrays.row_numbers(counts)
-    has_copies = np.bincount(encoded.indices.to_numpy(), shard["copies"].to_numpy()) > 1
-    windows = windows[repeated[windows + piece] | has_copies[piece]]
+    windows = windows[repeated[windows + piece] | _has_copies(shard, encoded)[piece]]
     opens = arrays.opens_run(windows - np.arange(len(windows)))
     by_piece = distinct.spans_column(windows[opens], windows[np.roll(opens, -1)] + min_bytes)
 
@@ -214,10 +236,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Chunks of pieces in the order of their anchors, cut only between two anchors."""
     held = None
-    for chunk in chunks(batches, shard_bytes):
+    for chunk in chunks(batches, chunk_bytes):
         if held is not None:
             rest_of_group = int(np.searchsorted(chunk["anchor"].to_numpy(), held["anchor"][-1].as_py(), "right"))
             held, chunk = pa.concat_batches([held, chunk.slice(0, rest_of_group)]), chunk.slice(rest_of_group)
