@@ -20,7 +20,12 @@ from watchloom.storage.scratch import scratch_path, scratch_scope
 # A task works on this much text at a time, which keeps its arrays small and in the processor's cache.
 CHUNK_BYTES = 2 << 20
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is stored, its shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work in chunks anyway, so larger batches would only take more memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+}
 
 
 class Shared:
@@ -105,14 +110,16 @@ def annotate(
 
 @contextmanager
 def intermediate_steps(spark: SparkSession) -> Iterator[None]:
-    """Free the disk early: shuffle files when the step that needed them is stored, stored steps when the block ends."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    """A block of stored steps that is sparing with disk and memory. The steps are removed when it ends."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark):
             yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
