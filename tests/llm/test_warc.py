@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.made_up import prose, table
@@ -115,6 +116,38 @@ def test_gaps_reach_the_result(spark, tmp_path):
     assert rows(read, "offset", "fault", "payload") == [(0, "no_version_line", None), (4, None, b"one")]
 
 
+def tangled_archive(seed):
+    """Sound and cut-off records, long junk, and records whose payloads are archives themselves."""
+    rng = random.Random(seed)
+
+    def part(number):
+        sound = record(number, prose(rng, 20).encode(), rng.random() < 0.5)
+        nested = record(number, sound * rng.randint(1, 6), False)
+        return rng.choice([sound, sound[:-9], nested, nested, nested[:-9], rng.randbytes(rng.choice([5, 2000]))])
+
+    return b"".join(map(part, range(8)))
+
+
+def test_a_cut_at_any_byte_changes_nothing():
+    archive = record(1, record(2, b"two", True), False) + b"junk" + record(3, b"three", True) + b"WARC/1.1\r\n"
+    file, whole = pa.BufferReader(archive), salvage(archive)
+    for cut in range(1, len(archive)):
+        _, covered = warc_format.extent(file, 1 << 20, 0, cut)
+        before = warc_format.salvage(file, 1 << 20, stop=cut)
+        assert [*before, *warc_format.salvage(file, 1 << 20, cut, covered=covered)] == whole
+
+
+@pytest.mark.parametrize("stretch_bytes", [700, 3000])
+def test_archives_read_in_stretches_give_the_same_rows(spark, tmp_path, stretch_bytes):
+    archives = {tmp_path / f"archive-{seed}": tangled_archive(seed) for seed in range(4)}
+    for path, archive in archives.items():
+        path.write_bytes(archive)
+    names = table(spark, [(str(path),) for path in archives], "archive string")
+    read = warc.read_archives(names, stretch_bytes=stretch_bytes)
+    assert rows(read) == [(str(path), *entry) for path, archive in archives.items() for entry in salvage(archive)]
+    assert read.select(F.spark_partition_id()).distinct().count() > 2 * len(archives)
+
+
 def test_the_sample_comes_back(spark, sample_dir):
     payloads = {row.page_id: row.html.encode() for row in PAGES.read(spark, sample_dir).collect()}
     found = rows(queries.warc_round_trip(spark, sample_dir), "page_id", "payload_bytes", "payload_digest")

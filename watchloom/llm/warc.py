@@ -1,6 +1,6 @@
 """Writes web pages as WARC archives, and reads archives back even where parts of them are damaged.
 
-Each task streams one archive, so its memory holds a few records and never a file.
+Each task streams one archive, or one stretch of a large one, so its memory holds a few records and never a file.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,18 +12,21 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchloom.llm import warc_format
-from watchloom.llm.frames import CHUNK_BYTES, chunks, stored_result
+from watchloom.llm.frames import CHUNK_BYTES, annotate, chunks, stored_result
 from watchloom.operators.joins import lookup
+from watchloom.session import shuffle_partitions
 from watchloom.storage.files import Location, open_in_task
-from watchloom.storage.scratch import materialize
+from watchloom.storage.scratch import materialize, materialize_measured
 
 MAX_RECORD_BYTES = 512 << 20
+# Archives are customarily closed at about a gigabyte. Those stay whole, which spares them a second reading.
+STRETCH_BYTES = 1536 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY_COLUMNS = """
@@ -77,7 +80,9 @@ def write_archives(
     )
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES, stretch_bytes: int = STRETCH_BYTES
+) -> DataFrame:
     """Salvage every record that passes its checks from the files named in the column ``archive``.
 
     The checks are gzip framing and checksum, version line, header syntax, required fields, length and digest. Bytes
@@ -86,6 +91,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
 
     Args:
         max_record_bytes: a record or gzip member that unpacks to more is quarantined as ``too_large``.
+        stretch_bytes: how much of an archive one task reads. The rows do not depend on it.
 
     Returns:
         ``archive``, ``offset`` and ``length``. A gap has the ``fault`` found at its start. A record has none, but a
@@ -96,15 +102,13 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            system, path = open_in_task(archive)
-            with system.open_input_file(path) as file:
-                for entries in _bounded_lists(warc_format.salvage(file, max_record_bytes)):
+        for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with _open(archive := stretch.pop("archive")) as file:
+                for entries in _bounded_lists(warc_format.salvage(file, max_record_bytes, **stretch)):
                     columns = [[archive] * len(entries), *zip(*entries, strict=True)]
                     yield pa.record_batch(columns, schema=arrow_schema)
 
-    names = archives.select("archive").dropna().distinct()
-    return names.repartitionByRange(max(names.count(), 1), "archive").mapInArrow(read, schema)
+    return _aligned(_stretches(archives, stretch_bytes), max_record_bytes).mapInArrow(read, schema)
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -112,6 +116,61 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
 
 
+def _stretches(archives: DataFrame, stretch_bytes: int) -> DataFrame:
+    """Each ``archive`` with its ``size``, cut into stretches from ``start`` to ``stop`` without regard to records."""
+    if stretch_bytes < 1:
+        raise ValueError("a stretch needs at least one byte")
+
+    def size(archive: str) -> int:
+        with _open(archive) as file:
+            return file.size()
+
+    names = archives.select("archive").dropna().distinct().repartition(shuffle_partitions(archives.sparkSession))
+    sized = annotate(names, ["archive"], lambda chunk: [list(map(size, chunk.to_pylist()))], "size bigint", ["archive"])
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(stretch_bytes).cast("bigint")))
+    cut = sized.where("size > 0").withColumn("start", starts)
+    return cut.withColumn("stop", F.least(F.col("start") + stretch_bytes, "size"))
+
+
+def _aligned(stretches: DataFrame, max_record_bytes: int) -> DataFrame:
+    """One task per stretch, which also knows how far the records of the earlier stretches have ``covered``.
+
+    Every stretch but an archive's last is traced side by side, as if no record reached into it. That misleads only
+    where a cut falls into a payload that itself holds records. Such stretches are traced again, from that record's end.
+    """
+
+    def extent(archive: str, start: int, stop: int) -> tuple[int | None, int | None]:
+        with _open(archive) as file:
+            return warc_format.extent(file, max_record_bytes, start, stop)
+
+    def trace(*columns: pa.Array) -> list[tuple]:
+        return list(zip(*map(extent, *(column.to_pylist() for column in columns)), strict=True))
+
+    earlier = Window.partitionBy("archive").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    resume, is_followed = F.greatest("start", "covered"), F.col("stop") < F.col("size")
+    misled = (resume < F.col("traced_from")) | F.coalesce(F.col("first") < resume, F.lit(False))
+    unknown = dict.fromkeys(("first", "end", "covered"), F.lit(None).cast("bigint"))
+    stretches = stretches.withColumns({**unknown, "traced_from": F.col("start"), "pending": is_followed})
+    while True:
+        stretches, measured = materialize_measured(stretches, total=F.count("*"), pending=F.count_if("pending"))
+        if not measured["pending"]:
+            settled = stretches.select("archive", "start", "stop", F.zeroifnull("covered").alias("covered"))
+            return settled.repartitionByRange(max(measured["total"], 1), "archive", "start")
+        pending = stretches.where("pending").repartitionByRange(measured["pending"], "archive", "start")
+        traced = annotate(pending, ["archive", "traced_from", "stop"], trace, "first long, end long", pending.columns)
+        stretches = (
+            traced.unionByName(stretches.where("NOT pending"))
+            .withColumn("covered", F.max("end").over(earlier))
+            .withColumn("pending", is_followed & misled)
+            .withColumn("traced_from", F.when(F.col("pending"), resume).otherwise(F.col("traced_from")))
+        )
+
+
+def _open(archive: str) -> pa.NativeFile:
+    system, path = open_in_task(archive)
+    return system.open_input_file(path)
+
+
 def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """Each page with the id of the ``original`` that it revisits, if any. Only digests are grouped."""
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -68,29 +68,46 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return zlib.compress(record, level, _GZIP_FRAMING)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Entry]:
+def salvage(
+    file: pa.NativeFile, max_record_bytes: int, start: int = 0, stop: int | None = None, covered: int = 0
+) -> Iterator[Entry]:
     """The records of a plain or gzipped archive and the gaps between them, which together cover all its bytes.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. A stated
     length is never trusted for that, since it may be what was damaged.
+
+    Args:
+        start, stop: give only the records that begin in this stretch, each with the gap before it. A gap at the end
+            of the file belongs to the last stretch.
+        covered: where the last sound record of the earlier stretches ends.
     """
     window = _Window(file)
-    offset, gap_start, fault = 0, 0, None
-    while offset < window.size:
+    stop = window.size if stop is None else stop
+    offset, gap_start, fault = covered, covered, None
+    while offset < stop:
         parse = _member if window.read(offset, len(_GZIP_START)) == _GZIP_START else _plain
         try:
             records = parse(window.read, offset, max_record_bytes)
         except _Damaged as damage:
             fault = fault or str(damage)
-            offset = window.next_record_start(offset + 1)
+            offset = window.next_record_start(max(offset + 1, start), stop)
             continue
         if fault:
             yield Entry(gap_start, offset - gap_start, fault)
         yield from records
         offset += records[0].length
         gap_start, fault = offset, None
-    if fault:
-        yield Entry(gap_start, window.size - gap_start, fault)
+    if fault and stop == window.size:
+        yield Entry(gap_start, stop - gap_start, fault)
+
+
+def extent(file: pa.NativeFile, max_record_bytes: int, start: int, stop: int) -> tuple[int | None, int | None]:
+    """Where the first sound record of a stretch begins and the last one ends, if no earlier record reaches into it."""
+    first = end = None
+    for entry in salvage(file, max_record_bytes, start, stop, covered=start):
+        if not entry.fault:
+            first, end = entry.offset if first is None else first, entry.offset + entry.length
+    return first, end
 
 
 class _Window:
@@ -108,11 +125,11 @@ class _Window:
             self._start, self._buffer = offset, self._file.read_at(max(end - offset, _WINDOW_BYTES), offset)
         return self._buffer[offset - self._start : end - self._start]
 
-    def next_record_start(self, offset: int) -> int:
-        for start in range(offset, self.size, _STEP_BYTES):
+    def next_record_start(self, offset: int, stop: int) -> int:
+        for start in range(offset, stop, _STEP_BYTES):
             if found := _RECORD_START.search(self.read(start, _STEP_BYTES + len(b"WARC/1.1\r\n"))):
                 return start + found.start()
-        return self.size
+        return stop
 
 
 def _member(read: Read, offset: int, max_bytes: int) -> list[Entry]:
