@@ -71,6 +71,16 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert rows(found) == list(all_links([shingles_of(text, 2) for text in texts], 70))
 
 
+def test_links_are_counted_for_every_row_and_its_copies(spark):
+    texts = [*ODD_TEXTS, *families(random.Random(7))]
+    docs = numbered(texts + texts[::3]) + [(None, "same row"), (500, "same row"), (500, "same row"), (None, None)]
+    sets = [shingles_of(text, 2) for _, text in docs]
+    links = Counter(end for link in all_links(sets, 70) for end in link[:2])
+    names = {text: doc_id for doc_id, text in reversed(docs) if doc_id is not None}
+    expected = [(doc_id, names[text] if sets[row] else doc_id, links[row]) for row, (doc_id, text) in enumerate(docs)]
+    assert Counter(rows(jaccard.link_counts(table(spark, docs), shingle_words=2, percent=70))) == Counter(expected)
+
+
 def test_a_crowd_of_near_copies_takes_few_comparisons(spark, no_broadcasts, monkeypatch):
     rng = random.Random(6)
     original = words(rng, 200)
@@ -94,8 +104,9 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(staying, "doc_id") == [(None,), (2,), (4,), (5,), (6,)]
 
 
-def test_an_empty_table(spark):
-    assert jaccard.near_duplicate_groups(table(spark, [])).isEmpty()
+@pytest.mark.parametrize("operator", [jaccard.near_duplicate_groups, jaccard.link_counts])
+def test_an_empty_table(spark, operator):
+    assert operator(table(spark, [])).isEmpty()
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):

@@ -74,8 +74,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     """
 
     def compute() -> DataFrame:
-        join = _Join(docs, shingle_words, percent)
-        join.verify(join.remaining_pairs(join.crowded_tokens(0)))
+        join = _with_every_link(docs, shingle_words, percent)
         names = materialize(join.members().groupBy("text_id").agg(F.min("doc_id")))
         links = join.links
         for end in _PAIR:
@@ -86,6 +85,41 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     return stored_result(docs.sparkSession, compute)
 
 
+def link_counts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """How many other rows each row links with, by the rules of ``near_duplicate_groups``.
+
+    Copies are counted without being paired. Links between different texts are all verified, as for ``similar_pairs``.
+
+    Returns:
+        ``doc_id``; ``representative_id``, the name of its text in ``similar_pairs``, or its own id if it has no words;
+        and ``n_links``.
+    """
+
+    def compute() -> DataFrame:
+        join = _with_every_link(docs, shingle_words, percent)
+        members = materialize(join.members())
+        by_text = members.where("size > 0").groupBy("text_id")
+        texts = materialize(by_text.agg(F.min("doc_id").alias("representative_id"), F.count("*").alias("copies")))
+        # Each text meets its partners and itself, so a row links with all of their rows but one.
+        met = join.links.select(*_PAIR).union(join.links.select(*reversed(_PAIR)))
+        met = met.union(texts.select("text_id", "text_id")).toDF("asking", "text_id")
+        reached = lookup(met, texts, "text_id", "inner").groupBy(F.col("asking").alias("text_id"))
+        counted = materialize(reached.agg((F.sum("copies") - 1).alias("n_links")).join(texts, "text_id"))
+        return lookup(members, counted, "text_id").select(
+            "doc_id",
+            F.coalesce("representative_id", "doc_id").alias("representative_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    return stored_result(docs.sparkSession, compute)
+
+
+def _with_every_link(docs: DataFrame, shingle_words: int, percent: int) -> "_Join":
+    join = _Join(docs, shingle_words, percent)
+    join.verify(join.remaining_pairs(join.crowded_tokens(0)))
+    return join
+
+
 def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     def compute() -> DataFrame:
         join = _Join(docs, shingle_words, percent)
