@@ -14,7 +14,7 @@ from watchloom.storage.scratch import materialize
 
 RNG = random.Random(16)
 PASSAGE, ORIGINAL, LONG = prose(RNG, 20), prose(RNG, 200), prose(RNG, 60_000)
-CLEAN = {number: prose(RNG, 40) for number in range(150)}
+CLEAN = {number: f"write to {prose(RNG, 40)}" for number in range(150)}
 TOXIC = {number: f"{prose(RNG, 30)} idiot" for number in range(150, 200)}
 PLANTED = {
     200: f"{prose(RNG, 30)} 1d10t",
@@ -55,6 +55,14 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     assert (decoded[205], decoded[207]) == ("write</w> to</w> [</w> email</w> ]</w>", "")
 
 
+def test_a_revealing_word_is_masked_once_its_copies_are_gone(spark, tmp_path):
+    letter = "write to Zuvek zv@example.com"
+    folder = write_folder(spark, tmp_path, [*CLEAN.items(), (300, letter), (301, letter)])
+    unique = materialize(corpus_pipeline.drop_near_duplicates(spark, DOCUMENTS.read(spark, folder), folder))
+    masked = corpus_pipeline.mask_personal_data(spark, unique, folder)
+    assert dict(rows(masked, "doc_id", "text")) == CLEAN | {300: "write to  [EMAIL]"}
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]], ids=["no rows", "no text"])
 def test_a_whole_run_over_nothing(spark, tmp_path, texts):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, texts))

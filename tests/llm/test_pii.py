@@ -63,15 +63,15 @@ def test_long_runs_and_many_entities(spark):
 def test_revealing_words_are_generalized_or_removed(spark, no_broadcasts):
     rng = random.Random(8)
     far = prose(rng, 40)
-    background = [f"write to the market {prose(rng, 5)}" for _ in range(200)]
+    background = [f"write to the market line {prose(rng, 5)}" for _ in range(200)] + [far] * 3
     named = [f"Write to Marlow Qixby mq@example.com {far} QIXBY", "to marlow qixby: mq@example.com"]
     docs = numbered(named + background) + [(900, "Zuvek zv@example.com"), (901, "the +4111111111119 line")]
     result = sanitize(table(spark, docs))
     texts = dict(rows(result, "doc_id", "sanitized_text"))
     assert texts.pop(0) == f"Write to Mar*  [EMAIL] {far} "
     assert texts.pop(1) == "to mar* : [EMAIL]"
-    # One meeting is too little evidence, and spans that overlap are replaced together.
-    assert (texts.pop(900), texts.pop(901)) == ("Zuvek [EMAIL]", "the [PHONE] line")
+    # A name seen only once is masked too, and spans that overlap are replaced together.
+    assert (texts.pop(900), texts.pop(901)) == (" [EMAIL]", "the [PHONE] line")
     assert list(texts.values()) == background
     assert not re.search("Python|Pandas|Arrow", plan(result))
 
@@ -83,6 +83,13 @@ def test_a_lower_threshold_masks_weaker_clues(spark):
         assert rows(sanitize(docs, disclosure=disclosure), "doc_id", "sanitized_text")[0] == (0, expected)
 
 
+def test_thin_evidence_counts_for_less(spark):
+    docs = table(spark, numbered(["Zuvek 10.0.0.1"] + ["Orvik 10.0.0.2"] * 8 + ["other"] * 191))
+    for disclosure, expected in ((0.9, " [IP]"), (0.98, "Zuvek [IP]")):
+        found = rows(sanitize(docs, disclosure=disclosure), "doc_id", "sanitized_text")
+        assert found[:2] == [(0, expected), (1, " [IP]")]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = table(spark, [(None, "\N{BYTE ORDER MARK}1.1.1.1"), (1, None), (2, ""), (2, "")])
     result = sanitize(docs, keep=docs.columns)

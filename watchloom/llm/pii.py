@@ -6,6 +6,9 @@ is in few documents has a high information content, ``IC = -log p(entity)``. A w
 only beside one address, would undo the masking. It is generalized to its first letters or, if even those tell too much,
 removed.
 
+Thin evidence is discounted, not discarded: ``p(entity | word)`` is estimated as if the word were also in a fraction of
+one more document, which holds the entity only by chance.
+
 Only built-in functions are used. Counts cover all documents and are combined before each shuffle, and only documents
 that hold an entity are stored and joined.
 """
@@ -24,7 +27,7 @@ from watchloom.operators.joins import lookup
 from watchloom.storage.scratch import materialize
 
 DISCLOSURE = 0.9
-MIN_SUPPORT = 2
+SMOOTHING = 0.25
 CONTEXT_CHARS = 80
 REVEALING = "term"
 
@@ -86,7 +89,7 @@ def sanitize(
     docs: DataFrame,
     keep: Sequence[str] = ("doc_id",),
     disclosure: float = DISCLOSURE,
-    min_support: int = MIN_SUPPORT,
+    smoothing: float = SMOOTHING,
     context_chars: int = CONTEXT_CHARS,
 ) -> DataFrame:
     """Find and mask the entities of each whole ``text``, and throughout it the words that reveal one of them.
@@ -98,8 +101,8 @@ def sanitize(
 
     Args:
         disclosure: a word reveals an entity if it tells at least this share of its information content.
-        min_support: in how many documents it must stand near the entity, for that estimate to be trusted.
-        context_chars: how near, on either side.
+        smoothing: the imagined documents added to those of each word; 0 gives the plain PMI.
+        context_chars: how near the word must stand, on either side.
 
     Returns:
         The columns ``keep``, the ``spans`` and the ``sanitized_text``. A span has a ``kind``, a ``start`` and ``end``
@@ -111,7 +114,7 @@ def sanitize(
     mentions = F.concat(*(_mentions(text, kind, context_chars) for kind in KINDS))
     holders = rows.where(has_entity).withColumns({"row": F.monotonically_increasing_id(), "mentions": mentions})
     holders = materialize(holders)
-    revealing = stored_result(docs.sparkSession, lambda: _revealing_terms(rows, holders, disclosure, min_support))
+    revealing = stored_result(docs.sparkSession, lambda: _revealing_terms(rows, holders, disclosure, smoothing))
 
     spans = F.concat(F.col("mentions.span"), F.coalesce(_term_spans(text, F.col("terms")), F.array()))
     marked = holders.join(revealing.hint("merge"), "row", "left").withColumn("spans", spans)
@@ -153,21 +156,22 @@ def _mentions(text: Column, kind: Kind, context_chars: int) -> Column:
     return F.transform(accepted, mention)
 
 
-def _revealing_terms(rows: DataFrame, holders: DataFrame, disclosure: float, min_support: int) -> DataFrame:
+def _revealing_terms(rows: DataFrame, holders: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
     """For each ``row`` of the holders, those ``terms`` near its entities that tell too much about them."""
     mentions = holders.select("row", F.inline("mentions"))
     near = mentions.select("row", "entity", F.explode(_terms(F.col("context"))).alias("term"))
     near = materialize(near.distinct())
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= min_support))
+    pairs = materialize(pairs)
     by_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     terms = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
-    by_term = terms.groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= min_support)
+    by_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     counted = lookup(pairs, materialize(by_entity), "entity", "inner")
     counted = lookup(counted, materialize(by_term), "term", "inner", skewed_like=pairs)
 
-    content = F.log(rows.count() / F.col("with_entity"))
-    told = content + F.log(F.col("together") / F.col("with_term"))
+    chance = F.col("with_entity") / rows.count()
+    content = -F.log(chance)
+    told = content + F.log((F.col("together") + smoothing * chance) / (F.col("with_term") + smoothing))
     revealing = materialize(counted.where((told > 0) & (told >= disclosure * content)).select("entity", "term"))
     found = lookup(near, revealing, ["entity", "term"], "left_semi")
     return found.groupBy("row").agg(F.collect_set("term").alias("terms"))
