@@ -4,8 +4,10 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from tests.compare import plan, rows
 from tests.llm.made_up import ODD_TEXTS, numbered, prose, table
@@ -40,6 +42,30 @@ def brute_force(text):
     ]
 
 
+def plain_term_spans(texts):
+    """The places of revealing words, from scoring every entity with every word of its documents."""
+    spans = list(map(brute_force, texts))
+    entities = [{kind + text[start:end].lower() for kind, start, end in own} for text, own in zip(texts, spans)]
+    words = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+    with_entity, with_word = (Counter(item for own in sets for item in own) for sets in (entities, words))
+    together = Counter((entity, word) for held, own in zip(entities, words) for entity in held for word in own)
+
+    def reveals(entity, word):
+        chance = with_entity[entity] / len(texts)
+        told = math.log((together[entity, word] + 0.25 * chance) / (with_word[word] + 0.25) / chance)
+        return told >= -0.9 * math.log(chance)
+
+    return [
+        [
+            word.span()
+            for word in re.finditer(r"[^\W_]+", text if held else "")
+            if any(reveals(entity, word[0].lower()) for entity in held)
+            and not any(start <= word.start() and word.end() <= end for _, start, end in own)
+        ]
+        for text, held, own in zip(texts, entities, spans)
+    ]
+
+
 def entity_spans(row):
     return [tuple(span)[:3] for span in row.spans if span.kind != "term"]
 
@@ -90,6 +116,34 @@ def test_thin_evidence_counts_for_less(spark):
         assert found[:2] == [(0, expected), (1, " [IP]")]
 
 
+def test_revealing_words_are_found_anywhere_in_the_document(spark):
+    body = prose(random.Random(9), 100)
+    cases = {
+        f"Dear Zuvek, {body} zuvek@example.com": f"Dear , {body} [EMAIL]",
+        "Qixby, 42 Elm St, card 4111 1111 1111 1111": ", 42 Elm St, card [CARD]",
+        "card 4012888888881881": "card [CARD]",
+        "card no5555555555554444x": "card [CARD]",
+    }
+    background = [f"Dear all, 42 Elm St, card {body}"] * 100
+    found = rows(sanitize(table(spark, numbered([*cases] * 2 + background))), "doc_id", "sanitized_text")
+    assert found == numbered([*cases.values()] * 2 + background)
+
+
+def test_the_bounds_lose_no_revealing_word(spark, no_broadcasts):
+    rng = random.Random(10)
+
+    def text():
+        hosts = [int(200 ** rng.random()) for _ in range(rng.choice([0, 0, 1, 4]))]
+        names = [f"name{host}" for host in hosts if rng.random() < 0.8]
+        return " ".join([*names, prose(rng, 20), *(f"at 10.0.0.{host}" for host in hosts)])
+
+    texts = [text() for _ in range(1200)]
+    found = sanitize(table(spark, numbered(texts))).orderBy("doc_id").collect()
+    expected = plain_term_spans(texts)
+    assert any(expected)
+    assert [[(span.start, span.end) for span in row.spans if span.kind == "term"] for row in found] == expected
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = table(spark, [(None, "\N{BYTE ORDER MARK}1.1.1.1"), (1, None), (2, ""), (2, "")])
     result = sanitize(docs, keep=docs.columns)

@@ -1,9 +1,9 @@
 """Masks personal data, and the words that would give it away (C-sanitization; Sánchez and Batet, 2016).
 
 The protected **entities** are the email addresses, IP addresses, card numbers and phone numbers in the corpus. One that
-is in few documents has a high information content, ``IC = -log p(entity)``. A word near it tells
+is in few documents has a high information content, ``IC = -log p(entity)``. A word in the same document tells
 ``PMI = log p(entity, word) / (p(entity) p(word))`` of that. A word that tells nearly all of it, such as a name seen
-only beside one address, would undo the masking. It is generalized to its first letters or, if even those tell too much,
+only with one address, would undo the masking. It is generalized to its first letters or, if even those tell too much,
 removed.
 
 Thin evidence is discounted, not discarded: ``p(entity | word)`` is estimated as if the word were also in a fraction of
@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.llm.frames import carried, stored_result, with_carried
-from watchloom.llm.span_columns import all_matches, bind, located_matches, replace_spans
+from watchloom.llm.span_columns import all_matches, bind, located_matches, replace_spans, uncovered
 from watchloom.operators.joins import lookup
-from watchloom.storage.scratch import materialize
+from watchloom.storage.scratch import materialize, materialize_measured
 
 DISCLOSURE = 0.9
 SMOOTHING = 0.25
-CONTEXT_CHARS = 80
 REVEALING = "term"
 
 _GENERAL_LETTERS = 3
@@ -90,7 +89,6 @@ def sanitize(
     keep: Sequence[str] = ("doc_id",),
     disclosure: float = DISCLOSURE,
     smoothing: float = SMOOTHING,
-    context_chars: int = CONTEXT_CHARS,
 ) -> DataFrame:
     """Find and mask the entities of each whole ``text``, and throughout it the words that reveal one of them.
 
@@ -102,21 +100,23 @@ def sanitize(
     Args:
         disclosure: a word reveals an entity if it tells at least this share of its information content.
         smoothing: the imagined documents added to those of each word; 0 gives the plain PMI.
-        context_chars: how near the word must stand, on either side.
 
     Returns:
         The columns ``keep``, the ``spans`` and the ``sanitized_text``. A span has a ``kind``, a ``start`` and ``end``
         in code points, and a ``replacement``. Spans are in the order of ``KINDS``, then ``term``, and then by start.
+        A word that lies within an entity has no span of its own.
     """
     text = F.col("text")
     rows = docs.select(F.make_valid_utf8("text").alias("text"), carried(keep))
     has_entity = F.when(text.rlike(_ANY_KIND), reduce(or_, (kind.occurs_in(text) for kind in KINDS))).otherwise(False)
-    mentions = F.concat(*(_mentions(text, kind, context_chars) for kind in KINDS))
+    mentions = F.concat(*(_mentions(text, kind) for kind in KINDS))
     holders = rows.where(has_entity).withColumns({"row": F.monotonically_increasing_id(), "mentions": mentions})
     holders = materialize(holders)
     revealing = stored_result(docs.sparkSession, lambda: _revealing_terms(rows, holders, disclosure, smoothing))
 
-    spans = F.concat(F.col("mentions.span"), F.coalesce(_term_spans(text, F.col("terms")), F.array()))
+    entity_spans, terms = F.col("mentions.span"), F.col("terms")
+    term_spans = F.when(terms.isNotNull(), uncovered(_term_spans(text, terms), entity_spans)).otherwise(F.array())
+    spans = F.concat(entity_spans, term_spans)
     marked = holders.join(revealing.hint("merge"), "row", "left").withColumn("spans", spans)
     masked = marked.select("carried", "spans", replace_spans(text, F.col("spans")).alias("sanitized_text"))
     return with_carried(masked.union(rows.where(~has_entity).select("carried", F.array().cast(_SPANS_TYPE), text)))
@@ -137,48 +137,59 @@ def _terms(text: Column) -> Column:
     return bind(words, lambda found: F.concat(found, F.array_distinct(F.transform(found, _generalized))))
 
 
-def _mentions(text: Column, kind: Kind, context_chars: int) -> Column:
-    """Each entity of a kind in a text: its ``span``, the ``entity`` itself, and its ``context`` of whole words."""
-
-    def near(side: Column, nearest: Callable[[Column, Column], Column], cut_word: str) -> Column:
-        whole_words = F.regexp_replace(nearest(side, F.lit(context_chars + 1)), cut_word, "")
-        return F.when(F.length(side) > context_chars, whole_words).otherwise(side)
+def _mentions(text: Column, kind: Kind) -> Column:
+    """Each entity of a kind in a text: its ``span`` and the ``entity`` itself."""
 
     def mention(match: Column) -> Column:
-        sides = near(match["before"], F.right, rf"\A{_WORD}"), near(match["after"], F.left, rf"{_WORD}\z")
         return F.struct(
             _span(kind.name, match, F.lit(f"[{kind.name.upper()}]")).alias("span"),
             F.concat(F.lit(kind.name), F.lower(match["value"])).alias("entity"),
-            F.concat_ws(" ", *sides).alias("context"),
         )
 
     accepted = F.filter(located_matches(text, kind.pattern), lambda match: kind.accepts(match["value"]))
     return F.transform(accepted, mention)
 
 
+def _counted_entities(holders: DataFrame) -> tuple[DataFrame, int]:
+    """The ``entities`` of each ``row``, each with its number of documents, and the largest such number."""
+    held = holders.select("row", F.explode(F.array_distinct("mentions.entity")).alias("value"))
+    # Entities of the same one or two documents score alike with every word, so a long list of them is scored once.
+    shared_name = F.when(F.count("*") <= 2, F.concat_ws(" ", F.min("row"), F.max("row"))).otherwise(F.col("value"))
+    counts = held.groupBy("value").agg(shared_name.alias("entity"), F.count("*").alias("with_entity"))
+    counts, measured = materialize_measured(counts, most=F.coalesce(F.max("with_entity"), F.lit(1)))
+    by_row = lookup(held, counts, "value", "inner").groupBy("row")
+    return by_row.agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities")), measured["most"]
+
+
 def _revealing_terms(rows: DataFrame, holders: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
-    """For each ``row`` of the holders, those ``terms`` near its entities that tell too much about them."""
-    mentions = holders.select("row", F.inline("mentions"))
-    near = mentions.select("row", "entity", F.explode(_terms(F.col("context"))).alias("term"))
-    near = materialize(near.distinct())
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs)
-    by_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    terms = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
-    by_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = lookup(pairs, materialize(by_entity), "entity", "inner")
-    counted = lookup(counted, materialize(by_term), "term", "inner", skewed_like=pairs)
-
-    chance = F.col("with_entity") / rows.count()
-    content = -F.log(chance)
-    told = content + F.log((F.col("together") + smoothing * chance) / (F.col("with_term") + smoothing))
-    revealing = materialize(counted.where((told > 0) & (told >= disclosure * content)).select("entity", "term"))
-    found = lookup(near, revealing, ["entity", "term"], "left_semi")
+    """For each ``row`` of the holders, those ``terms`` of its whole text that tell too much about its entities."""
+    n_docs, with_term = max(rows.count(), 1), F.col("with_term")
+    term = F.explode(_terms(F.col("text"))).alias("term")
+
+    def reveals(together: Column, with_entity: Column) -> Column:
+        chance = with_entity / n_docs
+        given_term = (together + smoothing * chance) / (with_term + smoothing)
+        # PMI > 0 and PMI >= disclosure * IC, without the logarithms.
+        return (together / with_term > chance) & (given_term >= F.pow(chance, 1 - disclosure))
+
+    def within_reach(entity: Column) -> Column:
+        return reveals(F.least(with_term, entity["with_entity"]), entity["with_entity"])
+
+    # Both bounds are exact: they drop a term only if it would tell too little with the largest possible overlap.
+    entities, most = _counted_entities(holders)
+    by_term = rows.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    rare = materialize(by_term.where(reveals(F.lit(most), F.lit(most))))
+    held = lookup(materialize(holders.select("row", term)), rare, "term", "inner").join(entities.hint("merge"), "row")
+    met = materialize(held.select("row", "term", "with_term", F.inline(F.filter("entities", within_reach))))
+
+    pairs = met.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    revealing = materialize(pairs.where(reveals(F.col("together"), F.col("with_entity"))).select("entity", "term"))
+    found = lookup(met, revealing, ["entity", "term"], "left_semi")
     return found.groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
-    """The spans of all words that are among the revealing terms; null if there are no such terms."""
+    """The spans of all words that are among the revealing terms, of which there must be at least one."""
     # Spark searches arrays and maps from end to end, so the terms are hashed into short lists first.
     size = F.least(F.size(terms), F.lit(_MAX_TERM_LISTS))
 
@@ -196,4 +207,4 @@ def _term_spans(text: Column, terms: Column) -> Column:
         return F.transform(F.filter(located_matches(text, _WORD), lambda word: reveals(F.lower(word["value"]))), span)
 
     hashed = F.transform(F.sequence(F.lit(0), size - 1), lambda own: F.filter(terms, lambda term: place(term) == own))
-    return F.when(terms.isNotNull(), bind(hashed, spans))
+    return bind(hashed, spans)

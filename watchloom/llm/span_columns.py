@@ -43,10 +43,7 @@ def all_matches(text: Column, pattern: str) -> Column:
 
 
 def located_matches(text: Column, pattern: str) -> Column:
-    """``all_matches``, each as its ``value``, ``start`` and ``end``, and the text ``before`` and ``after`` it.
-
-    These two reach to the neighboring matches. The pattern must not match the empty string.
-    """
+    """``all_matches``, each as its ``value``, ``start`` and ``end``. The pattern must not match the empty string."""
 
     def locate(values: Column, gaps: Column) -> Column:
         def match(passed: Column, i: Column) -> Column:
@@ -55,8 +52,6 @@ def located_matches(text: Column, pattern: str) -> Column:
                 values[i].alias("value"),
                 start.alias("start"),
                 (start + F.length(values[i])).alias("end"),
-                gaps[i].alias("before"),
-                gaps[i + 1].alias("after"),
             )
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -66,6 +61,31 @@ def located_matches(text: Column, pattern: str) -> Column:
     return bind(all_matches(text, pattern), lambda values: bind(between, lambda gaps: locate(values, gaps)))
 
 
+def uncovered(spans: Column, covers: Column) -> Column:
+    """Of some spans that do not overlap each other, those that lie within none of the ``covers``, by start.
+
+    One that runs into a cover takes its ``replacement``, since the two will be replaced together.
+    """
+
+    def keyed(given: Column, own: bool) -> Column:
+        def key(span: Column) -> Column:
+            edges = span["start"].alias("start"), (-span["end"]).alias("minus_end")
+            return F.struct(*edges, F.lit(own).alias("own"), span.alias("span"))
+
+        return F.transform(given, key)
+
+    def sift(ordered: Column) -> Column:
+        def kept(covered: Column, i: Column) -> Column:
+            span, following = ordered[i]["span"], F.get(ordered, i + 1)["span"]
+            put = F.when(following["start"] < span["end"], following["replacement"]).otherwise(span["replacement"])
+            return F.when(ordered[i]["own"] & (span["end"] > covered), span.withField("replacement", put))
+
+        ends = F.transform(ordered, lambda span: -span["minus_end"])
+        return F.array_compact(F.transform(running(ends, lambda most, end: F.greatest(most, end)), kept))
+
+    return bind(F.sort_array(F.concat(keyed(covers, False), keyed(spans, True))), sift)
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """Put each span's ``replacement`` in place of its ``start`` to ``end``.
 
