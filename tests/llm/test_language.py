@@ -67,14 +67,23 @@ def test_code_lengths_are_exact(model):
 
 @pytest.mark.parametrize("max_nodes", [10_000, 60])
 def test_the_chances_of_all_next_bytes_sum_to_one(examples, max_nodes):
-    trees = fit_languages(examples, max_nodes=max_nodes).trees.values()
-    assert sum(len(level.grams) for tree in trees for level in tree.levels) <= max_nodes
-    for tree in trees:
+    model = fit_languages(examples, max_nodes=max_nodes)
+    blocks = [model.load(branches).trees.values() for branches in model.blocks]
+    assert all(sum(len(level.grams) for tree in trees for level in tree.levels) <= max_nodes for trees in blocks)
+    for tree in (tree for trees in blocks for tree in trees):
         for context in (b"the", b"zat", b"\xff\xff\xff", b"???"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_model_over_the_broadcast_bound_loses_nothing(spark, examples):
+    texts = ["the mat", "Die müde Ratte", "then 漢字 then"]
+    docs = table(spark, list(enumerate([*texts, None, ""])))
+    found = identify_languages(docs, fit_languages(examples, max_nodes=60), keep=docs.columns)
+    expected = [pytest.approx(min(plain_code_length(lang, text) for lang in ("de", "en")), rel=1e-12) for text in texts]
+    assert rows(found, "doc_id", "code_bits") == list(enumerate([*expected, None, None]))
+
+
 def test_odd_rows(spark, model):
     docs = table(spark, [(1, None), (2, ""), (3, "12 ?! 🙂"), (4, "müde"), (4, "müde"), (None, "the cat " * 400_000)])
     found = identify_languages(docs, model, keep=docs.columns)

@@ -1,28 +1,30 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; Moffat, 1990).
 
 Each language has a tree of byte contexts, counted over all of its training text. A text belongs to the language under
-whose frozen tree it has the shortest code. Counting is one aggregation, and scoring needs no shuffle.
+whose frozen tree it has the shortest code. Counting is one aggregation, and scoring needs no shuffle. A model too large
+for one broadcast is scored block by block, and the code lengths are added up.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchloom.llm import arrays
-from watchloom.llm.frames import Shared, annotate, chunks, intermediate_steps
+from watchloom.llm.frames import Shared, annotate, carried, chunks, stored_result, with_carried
 from watchloom.llm.texts import Texts
-from watchloom.operators.joins import lookup
-from watchloom.storage.scratch import materialize, materialize_measured
 
 MAX_ORDER = 3
 MAX_NODES = 4_000_000
 UNDETERMINED = "und"
 
+_ROOT = -1
+
 
 @dataclass(frozen=True)
 class ContextLevel:
@@ -77,31 +79,63 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+class ModelBlock:
+    """The roots and some branches of some languages' trees. A **branch** is all contexts that end in one byte."""
 
     max_order: int
+    languages: list[str]
+    branches: dict[str, range]
     trees: dict[str, ContextTree]
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns). Each distinct gram is coded once."""
+        """The bits that these branches give texts (rows) in each language (columns). A gram is coded only once."""
         encoded = pa.array(_grams(texts, self.max_order)).dictionary_encode()
         distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
         order = np.argsort(distinct)
-        bits, totals = np.empty(len(distinct)), np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[order] = tree.code_lengths(distinct[order])
-            totals[:, column] = arrays.row_sums(bits[numbers], texts.offsets)
+        branch, totals = (distinct[order] >> 8) & 255, np.zeros((len(texts), len(self.languages)))
+        for lang, tree in self.trees.items():
+            own = order[(branch >= self.branches[lang].start) & (branch < self.branches[lang].stop)]
+            bits = np.zeros(len(distinct))
+            bits[own] = tree.code_lengths(distinct[own])
+            totals[:, self.languages.index(lang)] = arrays.row_sums(bits[numbers], texts.offsets)
         return totals
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored ``nodes`` of all ``languages``, in the order of their names, and the branches of each block."""
+
+    max_order: int
+    languages: list[str]
+    nodes: DataFrame
+    blocks: list[dict[str, range]]
+
+    def load(self, branches: dict[str, range]) -> ModelBlock:
+        """Read one of the ``blocks``."""
+        wanted = F.col("lang").isin(list(branches))
+        for lang, own in branches.items():
+            if len(own) < 256:
+                wanted &= (F.col("lang") != lang) | (_branch() == _ROOT) | _branch().between(own[0], own[-1])
+        table = self.nodes.where(wanted).toArrow()
+
+        def tree(lang: str) -> ContextTree:
+            own = table.filter(pc.equal(table["lang"], lang))
+            return ContextTree(*(own[name].to_numpy() for name in ("order", "gram", "count")))
+
+        return ModelBlock(self.max_order, self.languages, branches, {lang: tree(lang) for lang in branches})
+
+    def code_lengths(self, texts: Texts) -> np.ndarray:
+        """The bits of each whole text (rows) in each language (columns), for texts that are in memory."""
+        return sum(self.load(branches).code_lengths(texts) for branches in self.blocks)
+
+
 def fit_languages(examples: DataFrame, max_order: int = MAX_ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
     """Count the byte contexts of every ``text`` under its ``lang``. Rows that lack either teach nothing.
 
     Args:
         max_order: the longest context in bytes, at most 6.
-        max_nodes: the bound on the model, which is broadcast. Larger trees lose the branches that are rarest within
-            their language, and texts then escape to shorter contexts there.
+        max_nodes: the bound on a block, which is broadcast. A larger model takes one pass over the texts per block
+            and loses no node. A single branch that exceeds the bound is a block of its own.
     """
     if not 0 <= max_order <= 6:
         raise ValueError("max_order must be between 0 and 6")
@@ -118,16 +152,10 @@ def fit_languages(examples: DataFrame, max_order: int = MAX_ORDER, max_nodes: in
     longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     endings = F.array(*(F.col("gram").bitwiseAND(_mask(order)) for order in range(max_order + 1)))
     by_order = longest.select("lang", F.posexplode(endings).alias("order", "gram"), "count")
-    with intermediate_steps(examples.sparkSession):
-        nodes = by_order.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))
-        nodes, measured = materialize_measured(nodes, size=F.count("*"))
-        table = (nodes if measured["size"] <= max_nodes else _pruned(nodes, max_nodes)).toArrow()
-
-    def tree(lang: str) -> ContextTree:
-        own = table.filter(pc.equal(table["lang"], lang))
-        return ContextTree(*(own[name].to_numpy() for name in ("order", "gram", "count")))
-
-    return LanguageModel(max_order, {lang: tree(lang) for lang in sorted(table["lang"].unique().to_pylist())})
+    summed = by_order.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))
+    nodes = stored_result(examples.sparkSession, lambda: summed)
+    sizes = sorted(nodes.groupBy("lang", _branch()).count().collect())
+    return LanguageModel(max_order, sorted({lang for lang, _, _ in sizes}), nodes, _blocks(sizes, max_nodes))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -141,27 +169,58 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
         The columns ``keep``; ``lang_pred``; ``score``, its probability if all languages are equally likely
         beforehand; and ``code_bits``, the text's code length in it.
     """
-    shared = Shared(docs.sparkSession, model)
+    spark, languages = docs.sparkSession, model.languages
+
+    def scored(blocks: list[dict[str, range]], finish: Callable[..., Sequence], schema: str) -> DataFrame:
+        *earlier, last = blocks
+        if earlier:
+            rows = stored_result(spark, lambda: scored(earlier, hand_on, "text string, bits array<double>"))
+        else:
+            rows = docs.select(carried(keep), "text")
+        shared = Shared(spark, model.load(last))
 
-    def identify(column: pa.Array) -> tuple:
-        names = pa.array([*shared.value.trees, UNDETERMINED])
+        def add(column: pa.Array, so_far: pa.Array | None = None) -> Sequence:
+            bits = shared.value.code_lengths(Texts.of(column))
+            return finish(column, bits if so_far is None else bits + so_far.flatten().to_numpy().reshape(bits.shape))
+
+        return annotate(rows, rows.columns[1:], add, schema, ["carried"])
+
+    def hand_on(column: pa.Array, bits: np.ndarray) -> tuple:
+        return column, arrays.list_array(len(languages) * np.arange(len(column) + 1), bits.ravel())
+
+    def identify(column: pa.Array, bits: np.ndarray) -> tuple:
+        names = pa.array([*languages, UNDETERMINED])
         best, score, shortest = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.zeros(len(column))
         has_letter = pc.match_substring_regex(column, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         known = has_letter & (len(names) > 1)
         if known.any():
-            bits = shared.value.code_lengths(Texts.of(column))[known]
+            bits = bits[known]
             best[known], shortest[known] = bits.argmin(axis=1), bits.min(axis=1)
             score[known] = 1 / np.exp2(shortest[known, None] - bits).sum(axis=1)
         return names.take(best), score, pa.array(shortest, mask=~known)
 
-    return annotate(docs, ["text"], identify, "lang_pred string, score double, code_bits double", keep)
+    return with_carried(scored(model.blocks, identify, "lang_pred string, score double, code_bits double"))
+
+
+def _branch() -> Column:
+    return F.when(F.col("order") == 0, _ROOT).otherwise(F.shiftright("gram", 8).bitwiseAND(255))
 
 
-def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """The most frequent nodes. No gram is more frequent than its own ending, so what is left is still a tree."""
-    sizes = materialize(nodes.where("order = 0").groupBy("lang").agg(F.sum("count").alias("size")))
-    share = F.col("count") / F.col("size")
-    return lookup(nodes, sizes, "lang").orderBy(share.desc(), "order", "lang", "gram").limit(max_nodes)
+def _blocks(sizes: Sequence[tuple[str, int, int]], max_nodes: int) -> list[dict[str, range]]:
+    """Fill blocks from sorted rows of language, branch and size. Escapes lead from a branch only to its root."""
+    blocks, used = [{}], 0
+    for lang, own in groupby(sizes, lambda row: row[0]):
+        (_, _, root), *branches = own
+        start = 0
+        for _, branch, size in branches or [(lang, 0, 0)]:
+            if used and used + size + (0 if lang in blocks[-1] else root) > max_nodes:
+                if lang in blocks[-1]:
+                    blocks[-1][lang], start = range(start, branch), branch
+                blocks.append({})
+                used = 0
+            used += size + (0 if lang in blocks[-1] else root)
+            blocks[-1][lang] = range(start, 256)
+    return blocks
 
 
 def _mask(order: int) -> int:
