@@ -81,6 +81,22 @@ def test_an_archive_in_a_payload_stays_there_and_a_member_may_hold_several_recor
     assert [entry.payload for entry in warc_format.salvage(member, 1 << 20)] == [inner, b"one"]
 
 
+@pytest.mark.parametrize("count", [5, 300])
+def test_the_size_limit_holds_for_each_record_of_a_member(count):
+    payloads = [random.Random(number).randbytes(30_000) for number in range(count)]
+    member = gzip.compress(b"".join(record(number, payload, False) for number, payload in enumerate(payloads)), 1)
+    *inside, after = warc_format.salvage(pa.BufferReader(member + record(count, b"last", True)), 40_000)
+    assert [entry.payload for entry in (*inside, after)] == [*payloads, b"last"]
+    assert {(entry.offset, entry.length) for entry in inside} == {(0, len(member))}
+
+
+def test_bad_records_in_a_member_cost_no_sound_one():
+    one, two, large = record(1, b"one", False), record(2, b"two", False), record(3, bytes(50_000), False)
+    member = gzip.compress(b"junk" + one + one.replace(b"one", b"eno") + two + large + one + two[:-3])
+    found = [entry.fault or entry.payload for entry in warc_format.salvage(pa.BufferReader(member), 4000)]
+    assert found == ["no_version_line", b"one", "bad_block_digest", b"two", "too_large", b"one", "truncated"]
+
+
 @pytest.mark.parametrize("gzip_level", [1, None])
 def test_odd_pages_come_back(spark, tmp_path, gzip_level, no_broadcasts):
     long = "é" * 3_000_000

@@ -90,7 +90,7 @@ def read_archives(
     name is skipped, a repeated one is read once, and an empty file has no rows.
 
     Args:
-        max_record_bytes: a record or gzip member that unpacks to more is quarantined as ``too_large``.
+        max_record_bytes: a longer record is quarantined as ``too_large``. A gzip member may unpack to any size.
         stretch_bytes: how much of an archive one task reads. The rows do not depend on it.
 
     Returns:

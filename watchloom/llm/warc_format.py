@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -74,7 +75,8 @@ def salvage(
     """The records of a plain or gzipped archive and the gaps between them, which together cover all its bytes.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. A stated
-    length is never trusted for that, since it may be what was damaged.
+    length is never trusted for that, since it may be what was damaged. Records and gaps within one gzip member all
+    have that member's offset and length. A member that fails its gzip checks is one gap.
 
     Args:
         start, stop: give only the records that begin in this stretch, each with the gap before it. A gap at the end
@@ -87,15 +89,16 @@ def salvage(
     while offset < stop:
         parse = _member if window.read(offset, len(_GZIP_START)) == _GZIP_START else _plain
         try:
-            records = parse(window.read, offset, max_record_bytes)
+            entries = parse(window.read, offset, max_record_bytes)
         except _Damaged as damage:
             fault = fault or str(damage)
             offset = window.next_record_start(max(offset + 1, start), stop)
             continue
         if fault:
             yield Entry(gap_start, offset - gap_start, fault)
-        yield from records
-        offset += records[0].length
+        for entry in entries:
+            yield entry
+        offset += entry.length
         gap_start, fault = offset, None
     if fault and stop == window.size:
         yield Entry(gap_start, stop - gap_start, fault)
@@ -132,25 +135,81 @@ class _Window:
         return stop
 
 
-def _member(read: Read, offset: int, max_bytes: int) -> list[Entry]:
-    """The records in one gzip member, each with the member's offset and length."""
-    inflater, content, end = zlib.decompressobj(_GZIP_FRAMING), bytearray(), offset
+class _Stream:
+    """Reads forward through pieces of bytes, holding only those that have not been passed yet."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._buffer = iter(pieces), bytearray()
+        self.offset = 0
+
+    def read(self, offset: int, length: int) -> bytes:
+        start = offset - self.offset
+        while len(self._buffer) < start + length and (piece := next(self._pieces, None)) is not None:
+            self._buffer += piece
+        return bytes(memoryview(self._buffer)[start : start + length])
+
+    def skip(self, length: int) -> None:
+        del self._buffer[:length]
+        self.offset += length
+
+    def skip_to_version_line(self) -> None:
+        while ahead := self.read(self.offset, _STEP_BYTES + len(b"WARC/1.1\r\n")):
+            if found := _VERSION_LINE.search(ahead):
+                self.skip(found.start())
+                return
+            self.skip(min(len(ahead), _STEP_BYTES))
+
+
+def _member(read: Read, offset: int, max_bytes: int) -> Iterator[Entry]:
+    """The records and gaps in one gzip member of any size, each with the member's offset and length.
+
+    Its length and checksum are known only at its end, so a member too large to hold is inflated twice.
+    """
+    held, size, end = [], 0, offset
+    for piece, end in _inflate(read, offset):
+        size += len(piece)
+        if size <= _WINDOW_BYTES:
+            held.append(piece)
+    pieces = held if size <= _WINDOW_BYTES else (piece for piece, _ in _inflate(read, offset))
+    entries = _unpacked_entries(_Stream(pieces), max_bytes)
+    # Gaps never follow each other, so two entries tell whether there is any sound record.
+    first = list(islice(entries, 2))
+    if all(entry.fault for entry in first):
+        raise _Damaged(first[0].fault if first else "no_version_line")
+    return (entry._replace(offset=offset, length=end - offset) for entry in chain(first, entries))
+
+
+def _inflate(read: Read, offset: int) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip member in pieces, each with how far the archive has been read."""
+    inflater = zlib.decompressobj(_GZIP_FRAMING)
     while not inflater.eof:
-        if not (compressed := read(end, _STEP_BYTES)):
+        if not (compressed := read(offset, _STEP_BYTES)):
             raise _Damaged("truncated")
         try:
-            content += inflater.decompress(compressed)
+            piece = inflater.decompress(compressed)
         except zlib.error as error:
             raise _Damaged("bad_gzip") from error
-        if len(content) > max_bytes:
-            raise _Damaged("too_large")
-        end += len(compressed) - len(inflater.unused_data)
-
-    records, done, content = [], 0, bytes(content)
-    while not records or done < len(content):
-        records += _plain(lambda start, length: content[start : start + length], done, max_bytes)
-        done += records[-1].length
-    return [record._replace(offset=offset, length=end - offset) for record in records]
+        offset += len(compressed) - len(inflater.unused_data)
+        yield piece, offset
+
+
+def _unpacked_entries(content: _Stream, max_bytes: int) -> Iterator[Entry]:
+    gap_start, fault = 0, None
+    while content.read(content.offset, 1):
+        try:
+            (record,) = _plain(content.read, content.offset, max_bytes)
+        except _Damaged as damage:
+            fault = fault or str(damage)
+            content.skip(1)
+            content.skip_to_version_line()
+            continue
+        if fault:
+            yield Entry(gap_start, content.offset - gap_start, fault)
+        content.skip(record.length)
+        yield record
+        gap_start, fault = content.offset, None
+    if fault:
+        yield Entry(gap_start, content.offset - gap_start, fault)
 
 
 def _plain(read: Read, offset: int, max_bytes: int) -> list[Entry]:
