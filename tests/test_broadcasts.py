@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.compare import plan
+from tests.compare import plan, rows
 from watchloom.operators.joins import lookup
 from watchloom.operators.sizing import estimated_bytes
+from watchloom.serving import feed, weights
 from watchloom.storage.scratch import materialize
 
 
@@ -14,3 +15,19 @@ def test_wide_rows_are_not_broadcast_however_small_their_files(spark, vector):
     assert estimated_bytes(table) < 1 << 20
     assert "Broadcast" not in plan(lookup(spark.range(5000), table, "id"))
     assert "Broadcast" in plan(lookup(spark.range(5000), table.where("id < 100"), "id"))
+
+
+def test_fitting_weights_broadcasts_neither_candidates_nor_pairs(spark, warehouse, monkeypatch):
+    def noting(sums):
+        plans.append(plan(sums))
+        return first(sums)
+
+    pairs = materialize(spark.range(200_000).selectExpr("string(id DIV 50) AS user_id", "string(id % 50) AS video_id"))
+    plans, first = [], type(pairs).first
+    monkeypatch.setattr(type(pairs), "first", noting)
+    signals = pairs.selectExpr("*", *(f"int(video_id) / 50 AS {name}" for name in feed.SIGNALS))
+    outcomes = pairs.selectExpr("*", "true AS liked", "false AS shared", "0.5D AS mean_percentage_watched")
+    weights.fit(warehouse, signals, outcomes)
+    assert "Join" in "".join(plans)
+    assert "Broadcast" not in "".join(plans)
+    assert rows(weights.table(warehouse).read(), "examples") == [(200_000,)] * 5
