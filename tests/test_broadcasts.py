@@ -1,11 +1,14 @@
 """Rows that are large in memory are not broadcast, however well their files compress."""
 
+import re
+
 import pytest
 
 from tests.compare import plan, rows
+from watchloom.features.popularity import LOCAL_SCORE
 from watchloom.operators.joins import lookup
 from watchloom.operators.sizing import estimated_bytes
-from watchloom.serving import feed, weights
+from watchloom.serving import candidates, feed, weights
 from watchloom.storage.scratch import materialize
 
 
@@ -31,3 +34,14 @@ def test_fitting_weights_broadcasts_neither_candidates_nor_pairs(spark, warehous
     assert "Join" in "".join(plans)
     assert "Broadcast" not in "".join(plans)
     assert rows(weights.table(warehouse).read(), "examples") == [(200_000,)] * 5
+
+
+def test_the_candidates_of_all_viewers_are_not_broadcast_to_a_longer_ranking(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "200k")
+    users = materialize(spark.range(2000).selectExpr("string(id) AS user_id", "'north' AS region"))
+    pairs = materialize(users.selectExpr("user_id", "md5('0') AS video_id"))
+    ranking = spark.range(20_000).selectExpr("'north' AS region", "md5(string(id)) AS video_id", "-double(id) AS score")
+    found = candidates.from_own_region(users, pairs, ranking.withColumnRenamed("score", LOCAL_SCORE))
+    broadcast_columns = re.findall(r"BroadcastExchange.*?FileScan parquet \[(.*?)\]", plan(found), re.DOTALL)
+    assert "reader" not in "".join(broadcast_columns)
+    assert rows(found.groupBy("list_position", "score").count()) == [(place, -place, 2000) for place in range(1, 21)]
