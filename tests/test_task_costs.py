@@ -1,11 +1,13 @@
 """What the tasks of vector and ranking jobs hold in memory, and what they move."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 
-from tests.compare import rows
+from tests.compare import plan, rows
+from watchloom.embeddings.queries import video_vectors
 from watchloom.functions.matrices import pack
 from watchloom.operators.vectors import map_vectors
 from watchloom.storage.scratch import materialize
@@ -24,3 +26,11 @@ def test_chained_steps_share_one_process_and_get_small_batches(spark):
     found = rows(map_vectors(once, note, "other bigint, bytes bigint"), "one", "other", "bytes")
     assert len(found) == 800
     assert all(one == other and size < 3 << 20 for one, other, size in found)
+
+
+def test_pooling_takes_one_process_on_each_side_of_its_shuffle(spark, awkward_dir):
+    assert re.findall("MapInArrow|Exchange", plan(video_vectors(spark, awkward_dir))) == [
+        "MapInArrow",
+        "Exchange",
+        "MapInArrow",
+    ]
