@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from tests.brute_force import assert_is_clustering, matrix_of
 from tests.compare import plan, rows
 from watchloom.embeddings.queries import video_vectors
 from watchloom.functions.matrices import pack
+from watchloom.operators import kmeans
 from watchloom.operators.vectors import map_vectors
 from watchloom.storage.scratch import materialize
 
@@ -34,3 +36,10 @@ def test_pooling_takes_one_process_on_each_side_of_its_shuffle(spark, awkward_di
         "Exchange",
         "MapInArrow",
     ]
+
+
+def test_points_are_placed_and_measured_in_one_process_without_a_join(spark):
+    measured = kmeans.with_center_distance(kmeans.cluster(random_points(spark, 60, 3), 60, 2))
+    assert re.findall("MapInArrow|Join", plan(measured)) == ["MapInArrow"]
+    found = measured.toArrow()
+    assert_is_clustering(matrix_of(found), found["cell"].to_pylist(), found["center_distance"].to_pylist(), k=2)
