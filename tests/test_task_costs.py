@@ -2,9 +2,12 @@
 
 import os
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.brute_force import assert_is_clustering, matrix_of
 from tests.compare import plan, rows
@@ -43,3 +46,26 @@ def test_points_are_placed_and_measured_in_one_process_without_a_join(spark):
     assert re.findall("MapInArrow|Join", plan(measured)) == ["MapInArrow"]
     found = measured.toArrow()
     assert_is_clustering(matrix_of(found), found["cell"].to_pylist(), found["center_distance"].to_pylist(), k=2)
+
+
+@pytest.fixture
+def traced_bytes():
+    """Gives the bytes that the test holds now, and the most that it has held."""
+    tracemalloc.start()
+    yield tracemalloc.get_traced_memory
+    tracemalloc.stop()
+
+
+def test_the_nearest_of_many_centers_are_found_in_little_memory(traced_bytes):
+    points = np.random.default_rng(0).normal(size=(5000, 16))
+    page = SimpleNamespace(value=pa.table({"cell": np.arange(1400, dtype=np.int32), "vector": pack(points[:1400])}))
+    held = traced_bytes()[0]
+    cells, _ = kmeans._keep_nearest(page, 8, points, pa.record_batch({"vector": pack(points)}))
+    assert traced_bytes()[1] - held < 24 << 20
+    assert [nearest[0] for nearest in cells.to_pylist()[:1400]] == list(range(1400))
+
+
+def test_vectors_need_not_come_back_with_their_nearest_centers(spark):
+    points = random_points(spark, 5, 3)
+    centers = kmeans.Centers(points.selectExpr("int(id) AS cell", "vector"), page_bytes=60)
+    assert rows(kmeans.nearest_centers(points, centers, 1, drop=["vector"])) == [(cell, [cell]) for cell in range(5)]
