@@ -1,5 +1,6 @@
 """What the tasks of vector and ranking jobs hold in memory, and what they move."""
 
+import itertools
 import os
 import re
 import tracemalloc
@@ -13,7 +14,7 @@ from tests.brute_force import assert_is_clustering, matrix_of
 from tests.compare import plan, rows
 from watchloom.embeddings.queries import video_vectors
 from watchloom.functions.matrices import pack
-from watchloom.operators import kmeans
+from watchloom.operators import kmeans, neighbors
 from watchloom.operators.vectors import map_vectors
 from watchloom.storage.scratch import materialize
 
@@ -69,3 +70,17 @@ def test_vectors_need_not_come_back_with_their_nearest_centers(spark):
     points = random_points(spark, 5, 3)
     centers = kmeans.Centers(points.selectExpr("int(id) AS cell", "vector"), page_bytes=60)
     assert rows(kmeans.nearest_centers(points, centers, 1, drop=["vector"])) == [(cell, [cell]) for cell in range(5)]
+
+
+def test_a_tile_is_held_only_once_while_its_queries_pass(traced_bytes):
+    def batch(start, size, is_query):
+        matrix = np.random.default_rng(start).random((size, 1408), np.float32)
+        ids = [f"p{number}" for number in range(start, start + size)]
+        return pa.record_batch({"is_query": [is_query] * size, "id": ids, "vector": pack(matrix)})
+
+    queries = batch(0, 5, True)
+    held = traced_bytes()[0] + pa.total_allocated_bytes()
+    members = (batch(start, 100, False) for start in range(0, 4000, 100))
+    matches = neighbors._search_tiles(3, itertools.chain(members, [queries]))
+    assert len(next(matches)) == 5 * 4
+    assert traced_bytes()[0] + pa.total_allocated_bytes() - held < 1.25 * 4000 * 1408 * 4
