@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 
 from tests.brute_force import assert_is_clustering, matrix_of
-from tests.compare import plan, rows
+from tests.compare import plan, rows, traffic
+from tests.made_up import june
 from watchloom.embeddings.queries import video_vectors
 from watchloom.functions.matrices import pack
-from watchloom.operators import kmeans, neighbors
+from watchloom.models import recommender
+from watchloom.operators import kmeans, neighbors, ranking
 from watchloom.operators.vectors import map_vectors
 from watchloom.storage.scratch import materialize
 
@@ -84,3 +86,21 @@ def test_a_tile_is_held_only_once_while_its_queries_pass(traced_bytes):
     matches = neighbors._search_tiles(3, itertools.chain(members, [queries]))
     assert len(next(matches)) == 5 * 4
     assert traced_bytes()[0] + pa.total_allocated_bytes() - held < 1.25 * 4000 * 1408 * 4
+
+
+def test_the_places_of_readers_are_not_shuffled_one_by_one(spark):
+    lists = ranking.rank_all(spark.range(100).selectExpr("0 AS list", "id AS item"), ["list"], ["item"])
+    readers = materialize(spark.range(5000).selectExpr("id AS reader", "0 AS list"))
+    seen = materialize(spark.range(50).selectExpr("id AS reader", "id AS item"))
+    with traffic(spark) as records:
+        assert ranking.first_unseen(readers, lists, seen, 10).count() == 50_000
+    assert records["shuffled"] < 10_000
+
+
+def test_repeated_offers_are_removed_only_from_the_best(spark):
+    columns = "string(id DIV 3) AS user_id", "string(id * id % 31) AS video_id"
+    pairs = spark.range(90).selectExpr(*columns, "timestamp_ntz'2024-06-01' AS last_watched_timestamp").distinct()
+    found = recommender.recommend(pairs, june(2), limit=3)
+    assert "Aggregate" not in plan(found).partition("WindowGroupLimit")[2]
+    assert rows(found.groupBy("list_position").count()) == [(1, 30), (2, 30), (3, 30)]
+    assert len(set(rows(found, "user_id", "video_id"))) == 90
