@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import plan, rows
 from watchloom.features.popularity import LOCAL_SCORE
-from watchloom.operators.joins import lookup
+from watchloom.operators.joins import lookup, sized_join
 from watchloom.operators.sizing import estimated_bytes
 from watchloom.serving import candidates, feed, weights
 from watchloom.storage.scratch import materialize
@@ -45,3 +45,12 @@ def test_the_candidates_of_all_viewers_are_not_broadcast_to_a_longer_ranking(spa
     broadcast_columns = re.findall(r"BroadcastExchange.*?FileScan parquet \[(.*?)\]", plan(found), re.DOTALL)
     assert "reader" not in "".join(broadcast_columns)
     assert rows(found.groupBy("list_position", "score").count()) == [(place, -place, 2000) for place in range(1, 21)]
+
+
+@pytest.mark.parametrize("join", [lookup, sized_join])
+@pytest.mark.parametrize("key", ["string(id)", "struct(int(id % 7), struct(0, string(id)))"])
+def test_narrow_rows_are_not_broadcast_if_their_hash_table_is_over_the_limit(spark, join, key):
+    table = materialize(spark.range(150_000).selectExpr(f"{key} AS key", "id"))
+    assert estimated_bytes(table) < 10 << 20
+    assert "Broadcast" not in plan(join(table.select("key"), table, "key"))
+    assert "Broadcast" in plan(join(table.select("key"), table.where("id < 30000"), "key"))
