@@ -54,3 +54,16 @@ def test_narrow_rows_are_not_broadcast_if_their_hash_table_is_over_the_limit(spa
     assert estimated_bytes(table) < 10 << 20
     assert "Broadcast" not in plan(join(table.select("key"), table, "key"))
     assert "Broadcast" in plan(join(table.select("key"), table.where("id < 30000"), "key"))
+
+
+def test_viewers_who_share_a_long_region_name_are_not_broadcast(spark):
+    # The name is made up for the test.
+    geo = "named_struct('region', repeat('north', 4000)) AS geo"
+    facts = materialize(spark.range(1000, numPartitions=1).selectExpr("string(id) AS user_id", geo))
+    pairs = materialize(facts.selectExpr("user_id", "'clip' AS video_id"))
+    assert estimated_bytes(facts) < 100 << 10
+    viewers = candidates.viewers(pairs, facts)
+    assert "Broadcast" not in plan(viewers)
+    assert "Broadcast" not in plan(lookup(facts.select("geo"), facts.select("geo"), "geo", "left_semi"))
+    assert "Broadcast" in plan(candidates.viewers(pairs, facts.where("length(user_id) < 3")))
+    assert rows(viewers.groupBy("region").count()) == [("north" * 4000, 1000)]
